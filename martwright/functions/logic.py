@@ -1,0 +1,30 @@
+"""Combine any number of conditions."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def none_null(columns: Iterable[str]) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this reaches the Parquet scan."""
+    return all_of(F.isnotnull(name) for name in columns)
+
+
+def first_that_holds(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first true condition, or null if there is none."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
