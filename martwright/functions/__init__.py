@@ -1 +1,6 @@
-"""Native column expressions. None uses Python at run time or depends on the session time zone."""
+"""Macros that build native Spark SQL expressions.
+
+Each takes and returns SQL text, ready for ``selectExpr``, ``where`` or ``expr``. Text reaches the
+JVM in one call, whereas a ``Column`` takes a dozen calls per operator, which adds up to seconds for
+a plan that types a hundred fields. No expression runs Python or depends on the session time zone.
+"""

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.sql import Sql, literal, quoted
 
 
-def hash_key(*columns: str) -> Column:
+def hash_key(*names: str) -> Sql:
     """A 64-bit key that is never null and tells ``(1, 23)`` from ``(12, 3)``.
 
     ``xxhash64`` skips nulls, so each value is followed by its null flag. Among 100 million keys
     the chance of any collision is about 0.03%; test for uniqueness where that matters.
     """
-    return F.xxhash64(*(part for name in columns for part in (name, F.isnull(name))))
+    parts = ", ".join(f"{column}, isnull({column})" for column in map(quoted, names))
+    return f"xxhash64({parts})"
 
 
-def surrogate_key(*columns: str, null_marker: str = "_null_") -> Column:
+def surrogate_key(*names: str, null_marker: str = "_null_") -> Sql:
     """The hex MD5 of the values joined by ``-``, with ``null_marker`` standing in for nulls."""
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit(null_marker)) for name in columns]
-    return F.md5(F.concat_ws("-", *texts))
+    texts = ", ".join(f"coalesce(string({quoted(name)}), {literal(null_marker)})" for name in names)
+    return f"md5(concat_ws('-', {texts}))"
 
 
-def concat_digest(*columns: str) -> Column:
+def concat_digest(*names: str) -> Sql:
     """The hex SHA-1 of the values run together; null if any of them is null."""
-    return F.sha1(F.concat(*(F.col(name).cast("string") for name in columns)))
+    texts = ", ".join(f"string({quoted(name)})" for name in names)
+    return f"sha1(concat({texts}))"

@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.sql import Sql, first_that_holds, literal
 
 
-def safe_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+def safe_ratio(numerator: Sql, denominator: Sql, places: int = 2) -> Sql:
     """The quotient rounded half away from zero; null when the denominator is zero."""
-    return F.round(F.try_divide(numerator, denominator), places)
+    return f"round(try_divide({numerator}, {denominator}), {places})"
 
 
-def is_finite(number: Column) -> Column:
-    """Whether a double is neither NaN nor infinite, as a range that Parquet can skip by."""
-    return (number > float("-inf")) & (number < float("inf"))
+def is_finite(number: Sql) -> Sql:
+    """Whether a double is neither NaN nor infinite."""
+    return f"(abs({number}) < double('inf'))"
 
 
-def band(
-    value: Column,
-    passes: Callable[[Column, float], Column],
-    limits: Mapping[str, float],
-    default: str,
-) -> Column:
-    """The first label whose limit ``value`` passes; ``default`` otherwise, also for null.
+def band(value: Sql, tests: Mapping[str, Sql], default: str) -> Sql:
+    """The first label whose test, such as ``< 100``, ``value`` passes; null gets ``default``."""
+    return first_that_holds({label: f"{value} {test}" for label, test in tests.items()}, default)
 
-    ``passes`` is a comparison such as ``operator.lt``.
-    """
-    labels = [F.when(passes(value, limit), label) for label, limit in limits.items()]
-    return F.coalesce(*labels, F.lit(default))
 
-
-def money_label(amount: Column, currency: str, places: int = 1) -> Column:
+def money_label(amount: Sql, currency: str, places: int = 1) -> Sql:
     """An amount for display, such as ``INR 1,234.5``, rounded half to even."""
-    return F.concat(F.lit(f"{currency} "), F.format_number(F.bround(amount, places), places))
+    return f"concat({literal(currency)}, ' ', format_number(bround({amount}, {places}), {places}))"

@@ -10,12 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.sql import Sql, literal, literals
 
-from martwright.functions.times import time_literal
-
-Reader = Callable[[Column], Column]
+Reader = Callable[[Sql], Sql]
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
@@ -38,88 +35,96 @@ ISO_MICROS = rf"({_DAY}T{_CLOCK}(?:\.\d{{1,6}})?)"
 TRUTHY = ("Y", "YES", "1", "TRUE")
 
 
-def _padded(form: str) -> str:
-    return rf"\A *+(?:{form}) *+\z"
+def _padded(form: str) -> Sql:
+    return literal(rf"\A *+(?:{form}) *+\z")
+
+
+def _has_form(text: Sql, form: str) -> Sql:
+    return f"rlike({text}, {_padded(form)})"
 
 
-def null_if_token(text: Column, tokens: Sequence[str]) -> Column:
+def null_if_token(text: Sql, tokens: Sequence[str]) -> Sql:
     """Null where ``text`` is exactly one of the tokens that a feed writes for a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return f"if({text} IN ({literals(tokens)}), NULL, {text})"
+
+
+def read_trimmed(text: Sql) -> Sql:
+    """The text without its outer spaces."""
+    return f"trim({text})"
 
 
-def read_decimal(text: Column, precision: int, scale: int) -> Column:
+def read_decimal(text: Sql, precision: int, scale: int) -> Sql:
     """A number with optional sign, point and exponent, rounded half away from zero."""
-    digits = (
-        F.when(text.rlike(_padded(_MANTISSA)), text)
-        .when(text.rlike(_padded(_VANISHING)), "0")
-        .when(text.rlike(_padded(_NUMBER)), text)
-    )
-    return digits.try_cast(f"decimal({precision},{scale})")
+    digits = f"""CASE
+        WHEN {_has_form(text, _MANTISSA)} THEN {text}
+        WHEN {_has_form(text, _VANISHING)} THEN '0'
+        WHEN {_has_form(text, _NUMBER)} THEN {text}
+    END"""
+    return f"try_cast({digits} AS decimal({precision}, {scale}))"
 
 
-def read_whole(text: Column) -> Column:
+def read_whole(text: Sql) -> Sql:
     """A number rounded to a ``bigint``, so that ``007``, `` 7 `` and ``7.0`` are the same id."""
-    plain_digits = text.rlike(r"\A\d{1,18}+\z")
-    return F.when(plain_digits, text.try_cast("long")).otherwise(
-        read_decimal(text, 38, 0).try_cast("long")
-    )
+    # The integer cast is lax only at the ends of the text, and far cheaper than a regex.
+    plain = f"{_starts_with_digit(text)} AND {_starts_with_digit(f'substr({text}, -1)')}"
+    return f"""coalesce(
+        if({plain} AND NOT contains({text}, '.'), try_cast({text} AS bigint), NULL),
+        try_cast({read_decimal(text, 38, 0)} AS bigint)
+    )"""
 
 
-def read_iso_date(text: Column) -> Column:
+def _starts_with_digit(text: Sql) -> Sql:
+    return f"{text} >= '0' AND {text} < ':'"
+
+
+def read_iso_date(text: Sql) -> Sql:
     """A date written as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_padded(_DAY)), text).try_cast("date")
+    return f"try_cast(if({_has_form(text, _DAY)}, {text}, NULL) AS date)"
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: Sql) -> Sql:
     """A date written as ``yyyy-MM-dd``, ``M/d/yyyy`` or ``d-MMM-yyyy``."""
-    slashed = text.rlike(_padded(rf"\d\d?/\d\d?/{_YEAR}"))
-    named_month = text.rlike(_padded(rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}"))
-    return F.coalesce(
-        read_iso_date(text),
-        F.when(slashed, F.try_to_date(F.trim(text), "M/d/yyyy")),
-        F.when(named_month, F.try_to_date(F.trim(text), "d-MMM-yyyy")),
-    )
+    slashed, named_month = rf"\d\d?/\d\d?/{_YEAR}", rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}"
+    return f"""CASE
+        WHEN {_has_form(text, _DAY)} THEN try_cast({text} AS date)
+        WHEN {_has_form(text, slashed)} THEN try_to_date(trim({text}), 'M/d/yyyy')
+        WHEN {_has_form(text, named_month)} THEN try_to_date(trim({text}), 'd-MMM-yyyy')
+    END"""
 
 
-def read_time(text: Column, form: str = ANY_TIME) -> Column:
+def read_time(text: Sql, form: str = ANY_TIME) -> Sql:
     """A ``timestamp_ntz`` in the given form, cut to microseconds; an offset is ignored."""
-    return F.regexp_extract(text, _padded(form), 1).try_cast("timestamp_ntz")
+    return f"try_cast(regexp_extract({text}, {_padded(form)}, 1) AS timestamp_ntz)"
 
 
-def read_utc_time(text: Column) -> Column:
+def read_utc_time(text: Sql) -> Sql:
     """A time in any form, moved to UTC by its offset; without one it is taken to be UTC."""
-    tail = F.substring(F.rtrim(text), -6, 6)
-    signed_hhmm = F.when(tail.rlike(_OFFSET), F.replace(tail, F.lit(":"))).try_cast("int")
-    minutes = (signed_hhmm / 100).cast("int") * 60 + signed_hhmm % 100
-    utc = F.timestamp_add("MINUTE", -F.coalesce(minutes, F.lit(0)), read_time(text))
-    return F.when(utc.between(time_literal(datetime.min), time_literal(datetime.max)), utc)
+    tail = f"substring(rtrim({text}), -6)"
+    hhmm = f"if(rlike({tail}, {literal(_OFFSET)}), try_cast(replace({tail}, ':') AS int), 0)"
+    utc = f"timestampadd(MINUTE, -({hhmm} DIV 100 * 60 + {hhmm} % 100), {read_time(text)})"
+    return f"if({utc} BETWEEN {literal(datetime.min)} AND {literal(datetime.max)}, {utc}, NULL)"
 
 
-def read_boolean(text: Column) -> Column:
+def read_boolean(text: Sql) -> Sql:
     """``true`` or ``false`` in any case; anything else is null."""
-    return F.when(text.rlike(_padded("(?i)true|false")), text).try_cast("boolean")
+    return f"try_cast(if({_has_form(text, '(?i)true|false')}, {text}, NULL) AS boolean)"
 
 
-def is_truthy(text: Column) -> Column:
+def is_truthy(text: Sql) -> Sql:
     """Whether a flag is set, in any case; null is not set."""
-    return F.coalesce(F.upper(F.trim(text)).isin(*TRUTHY), F.lit(False))
-
-
-def is_unreadable(text: Column, value: Column) -> Column:
-    """Whether ``text`` was there but reading it gave no ``value``."""
-    return text.isNotNull() & value.isNull()
+    return f"coalesce({_has_form(text, '(?iu)' + '|'.join(TRUTHY))}, false)"
 
 
-def read_or_fail(text: Column, read: Reader) -> Column:
+def read_or_fail(text: Sql, read: Reader) -> Sql:
     """Like ``read(text)``, but unreadable text fails the job instead of becoming null."""
-    complaint = F.raise_error(F.concat(F.lit("unreadable value: "), text))
-    return F.when(text.isNotNull(), F.coalesce(read(text), complaint))
+    complaint = f"raise_error(concat('unreadable value: ', {text}))"
+    return f"if({text} IS NULL, NULL, coalesce({read(text)}, {complaint}))"
 
 
-def parsed_once(*values: Column) -> Column:
+def parsed_once(*values: Sql) -> Sql:
     """Select costly, named ``values`` so that later filters on them don't compute them again.
 
     Catalyst copies a projected expression into every filter that uses it, which doubles the cost
     of a parsing scan. It moves no filter through a generator, and this one yields a single row.
     """
-    return F.inline(F.array(F.struct(*values)))
+    return f"inline(array(struct({', '.join(values)})))"

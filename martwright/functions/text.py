@@ -5,50 +5,47 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.sql import Sql, literal, literals
 
 # Punctuation after which, as after white space, a new word starts.
 WORD_BREAKS = r'!?@"^#$&~_,.:;+-*%/|\[](){}<>'
 
 _BREAK = r"\s" + "".join(f"\\{mark}" for mark in WORD_BREAKS)
 _WORD = rf"[^{_BREAK}]++[{_BREAK}]*+|[{_BREAK}]++"
+_EMAIL = r"\A[^@]*+@[^.]*+\."
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: Sql) -> Sql:
     """Trim, and capitalize each word: ``sci-fi (the) o'er`` becomes ``Sci-Fi (The) O'er``.
 
     Spark's ``initcap`` starts words after spaces only.
     """
-    words = F.regexp_extract_all(F.trim(text), F.lit(_WORD), 0)
-    return F.array_join(F.transform(words, _capitalize), "")
+    words = f"regexp_extract_all(trim({text}), {literal(_WORD)}, 0)"
+    capitalize = "word -> concat(upper(substr(word, 1, 1)), lower(substr(word, 2)))"
+    return f"array_join(transform({words}, {capitalize}), '')"
 
 
-def _capitalize(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
-
-
-def split_on(text: Column, separator: str) -> Column:
+def split_on(text: Sql, separator: str) -> Sql:
     """Split at a literal separator, keeping empty items."""
-    return F.split(text, re.escape(separator))
+    return f"split({text}, {literal(re.escape(separator))})"
 
 
-def looks_like_email(text: Column) -> Column:
+def looks_like_email(text: Sql) -> Sql:
     """Whether there is an ``@`` with a dot anywhere after it; false for null."""
-    return F.coalesce(text.rlike(r"\A[^@]*+@[^.]*+\."), F.lit(False))
+    return f"coalesce(rlike({text}, {literal(_EMAIL)}), false)"
 
 
-def clean_email(text: Column) -> Column:
+def clean_email(text: Sql) -> Sql:
     """The address trimmed and in lower case, or null if it doesn't look like one."""
-    return F.when(looks_like_email(text), F.lower(F.trim(text)))
+    return f"if({looks_like_email(text)}, lower(trim({text})), NULL)"
 
 
-def decode(text: Column, meanings: Mapping[str, str], default: Column) -> Column:
+def decode(text: Sql, meanings: Mapping[str, str], default: Sql) -> Sql:
     """Look ``text`` up in a fixed code list. The list is part of the plan, so nothing is joined."""
-    table = F.create_map(*(F.lit(item) for pair in meanings.items() for item in pair))
-    return F.coalesce(F.try_element_at(table, text), default)
+    table = f"map_from_arrays(array({literals(meanings)}), array({literals(meanings.values())}))"
+    return f"coalesce(try_element_at({table}, {text}), {default})"
 
 
-def fix_spelling(text: Column, corrections: Mapping[str, str]) -> Column:
+def fix_spelling(text: Sql, corrections: Mapping[str, str]) -> Sql:
     """Replace known misspellings, given in lower case and matched in any case."""
-    return decode(F.lower(text), corrections, default=text)
+    return decode(f"lower({text})", corrections, default=text)

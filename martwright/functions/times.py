@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martwright.functions.sql import Sql, literal
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -13,38 +12,36 @@ _FIRST_SECOND = (datetime.min - EPOCH) // timedelta(seconds=1)
 _LAST_SECOND = (datetime.max - EPOCH) // timedelta(seconds=1)
 
 
-def time_literal(moment: datetime | None) -> Column:
-    """``moment`` as a ``timestamp_ntz``; a plain literal would shift with the local zone."""
-    return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
+def from_epoch(seconds: Sql) -> Sql:
+    """Unix seconds as a UTC time; null outside the years 1 to 9999."""
+    in_range = f"{seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}"
+    return f"if({in_range}, timestampadd(SECOND, {seconds}, {literal(EPOCH)}), NULL)"
 
 
-def from_epoch(seconds: Column) -> Column:
-    """Unix seconds as a UTC time; null outside the years 1 to 9999."""
-    return F.when(
-        seconds.between(_FIRST_SECOND, _LAST_SECOND),
-        F.timestamp_add("SECOND", seconds, time_literal(EPOCH)),
-    )
+def from_epoch_micros(micros: Sql) -> Sql:
+    """Microseconds since 1970 as a UTC time."""
+    return f"timestampadd(MICROSECOND, {micros}, {literal(EPOCH)})"
 
 
-def in_utc(instant: Column) -> Column:
-    """A zoned timestamp as the ``timestamp_ntz`` that a UTC clock showed at that instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
+def utc_now() -> Sql:
+    """The UTC time at which the query starts."""
+    return from_epoch_micros("unix_micros(current_timestamp())")
 
 
-def date_parts(day: Column) -> dict[str, Column]:
-    """Calendar attributes of a date. Weeks are ISO weeks, and Sunday is day 0 of the week."""
-    return {
-        "year_nbr": F.year(day),
-        "quarter_nbr": F.quarter(day),
-        "month_nbr": F.month(day),
-        "week_of_year": F.weekofyear(day),
-        "day_of_year": F.dayofyear(day),
-        "day_of_week": F.dayofweek(day) - 1,
-        "day_of_month": F.dayofmonth(day),
-        "weekday_name": F.dayname(day),
-    }
+def date_parts(day: Sql) -> list[Sql]:
+    """Named calendar attributes of a date. Weeks are ISO weeks, and Sunday is day 0 of the week."""
+    return [
+        f"year({day}) AS year_nbr",
+        f"quarter({day}) AS quarter_nbr",
+        f"month({day}) AS month_nbr",
+        f"weekofyear({day}) AS week_of_year",
+        f"dayofyear({day}) AS day_of_year",
+        f"dayofweek({day}) - 1 AS day_of_week",
+        f"dayofmonth({day}) AS day_of_month",
+        f"dayname({day}) AS weekday_name",
+    ]
 
 
-def month_label(month: Column) -> Column:
+def month_label(month: Sql) -> Sql:
     """``Jan`` to ``Dec`` for the months 1 to 12."""
-    return F.monthname(F.make_date(F.lit(EPOCH.year), month, F.lit(1)))
+    return f"monthname(make_date({EPOCH.year}, {month}, 1))"

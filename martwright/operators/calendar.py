@@ -5,35 +5,31 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.hashing import hash_key
+from martwright.functions.sql import Sql, literal
 from martwright.functions.times import date_parts
 
 MAX_CALENDAR_DAYS = 10_000
 DEFAULT_LOOKBACK_YEARS = 5
 
 
-def date_spine(rows: DataFrame, time: str, as_of: date) -> DataFrame:
+def date_spine(rows: DataFrame, time: Sql, as_of: date) -> DataFrame:
     """One ``calendar_date`` per day from the earliest ``time`` in ``rows`` through ``as_of``.
 
     Without any time the spine starts five years back. It ends after `MAX_CALENDAR_DAYS` at the
     latest, which makes it safe to broadcast.
     """
-    fallback = F.add_months(F.lit(as_of), -12 * DEFAULT_LOOKBACK_YEARS)
-    start = F.col("start")
-    days = F.least(F.datediff(F.lit(as_of), start) + 1, F.lit(MAX_CALENDAR_DAYS))
+    fallback = f"add_months({literal(as_of)}, -12 * {DEFAULT_LOOKBACK_YEARS})"
+    days = f"least(datediff({literal(as_of)}, first_day) + 1, {MAX_CALENDAR_DAYS})"
     return (
-        rows.agg(F.coalesce(F.min(time).cast("date"), fallback).alias("start"))
-        .select(start, F.explode(F.when(days > 0, F.sequence(F.lit(0), days - 1))).alias("offset"))
-        .select(F.date_add(start, "offset").alias("calendar_date"))
+        rows.selectExpr(f"coalesce(date(min({time})), {fallback}) AS first_day")
+        .selectExpr("first_day", f"explode(if({days} > 0, sequence(0, {days} - 1), NULL)) AS step")
+        .selectExpr("date_add(first_day, step) AS calendar_date")
     )
 
 
-def calendar_dimension(rows: DataFrame, time: str, as_of: date) -> DataFrame:
+def calendar_dimension(rows: DataFrame, time: Sql, as_of: date) -> DataFrame:
     """The `date_spine` with calendar attributes and a key that depends on the date alone."""
-    return (
-        date_spine(rows, time, as_of)
-        .select(hash_key("calendar_date").alias("date_dim_hk"), "calendar_date")
-        .withColumns(date_parts(F.col("calendar_date")))
-    )
+    key = f"{hash_key('calendar_date')} AS date_dim_hk"
+    return date_spine(rows, time, as_of).selectExpr(key, "*", *date_parts("calendar_date"))

@@ -8,22 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from martwright.functions.sql import literal, quoted, struct_of
+from martwright.operators.frames import aggregate, columns_except, pick
 from martwright.operators.joins import lookup
 from martwright.operators.merge import latest_per_key
 
-ACTION = "change_action"
-IS_UPDATE = "is_update"
-BATCH_ID = "batch_id"
-
-INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+CHANGE_COLUMNS = ("change_action", "is_update")
 
 
 def as_changes(rows: DataFrame, action: str) -> DataFrame:
-    """Mark every row as a plain insert or delete."""
-    return rows.withColumns({ACTION: F.lit(action), IS_UPDATE: F.lit(False)})
+    """Mark every row as a plain ``INSERT`` or ``DELETE``."""
+    return rows.selectExpr("*", f"{literal(action)} AS change_action", "false AS is_update")
 
 
 def change_feed(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,14 +30,14 @@ def change_feed(before: DataFrame | None, after: DataFrame, keys: Sequence[str])
     which gives plain inserts and deletes only.
     """
     if before is None:
-        return as_changes(after, INSERT)
+        return as_changes(after, "INSERT")
     if not keys:
-        before = before.select(*after.columns)
-        deleted = as_changes(before.exceptAll(after), DELETE)
-        return deleted.unionByName(as_changes(after.exceptAll(before), INSERT))
+        before = pick(before, after.columns)
+        deleted = as_changes(before.exceptAll(after), "DELETE")
+        return deleted.unionByName(as_changes(after.exceptAll(before), "INSERT"))
 
-    values = F.struct(*(name for name in after.columns if name not in keys))
-    old, new = before.select(*keys, values.alias("_old")), after.select(*keys, values.alias("_new"))
+    values = struct_of(columns_except(after, *keys))
+    old, new = pick(before, keys, f"{values} AS _old"), pick(after, keys, f"{values} AS _new")
     return _changes_between(old.join(new, list(keys), "full"), keys)
 
 
@@ -56,55 +53,44 @@ def net_changes(
     No key's changes are replayed in sequence, or even brought together. The outcome follows from
     three of them: the last delete, the first insert after it, and the last update.
     """
-    names = [name for name in changes.columns if name not in (*keys, *order_by, ACTION, IS_UPDATE)]
-    deciding = _deciding_changes(changes, keys, F.struct(*order_by), F.struct(*names))
-    stored = changes.limit(0) if target is None else target
-    old = stored.select(*keys, F.struct(*names).alias("_old"))
-
-    survives = F.col("_old").isNotNull() & F.col("_deleted_at").isNull()
-    new = (
-        F.when(survives, F.coalesce("_update.row", "_old"))
-        .when(F.col("_update.at") > F.col("_insert.at"), F.col("_update.row"))
-        .otherwise(F.col("_insert.row"))
-    )
-    outcomes = deciding.join(old.hint("merge"), list(keys), "left").withColumn("_new", new)
-    return _changes_between(outcomes, keys)
-
-
-def _deciding_changes(
-    changes: DataFrame, keys: Sequence[str], position: Column, row: Column
-) -> DataFrame:
-    action, is_update = F.col(ACTION), F.col(IS_UPDATE)
-    last_deletes = (
-        changes.where((action == DELETE) & ~is_update)
-        .groupBy(*keys)
-        .agg(F.max(position).alias("_deleted_at"))
+    values = struct_of(columns_except(changes, *keys, *order_by, *CHANGE_COLUMNS))
+    kind = """CASE
+        WHEN change_action = 'UPDATE' OR (change_action = 'INSERT' AND is_update) THEN 'UPDATE'
+        WHEN NOT is_update THEN change_action
+    END"""
+    steps = pick(
+        changes, keys, f"{kind} AS _kind", f"{struct_of(order_by)} AS _at", f"{values} AS _row"
     )
-    after_delete = F.col("_deleted_at").isNull() | (position > F.col("_deleted_at"))
-    inserts = (action == INSERT) & ~is_update & after_delete
-    updates = (action == UPDATE) | ((action == INSERT) & is_update)
-    change = F.struct(position.alias("at"), row.alias("row"))
-    return (
-        lookup(changes, last_deletes, keys, "left")
-        .groupBy(*keys)
-        .agg(
-            F.max("_deleted_at").alias("_deleted_at"),
-            F.min(F.when(inserts, change)).alias("_insert"),
-            F.max(F.when(updates, change)).alias("_update"),
-        )
+    by_key = [quoted(name) for name in keys]
+    last_deletes = aggregate(steps.where("_kind = 'DELETE'"), by_key, "max(_at) AS _deleted_at")
+    live_insert = "_kind = 'INSERT' AND (_deleted_at IS NULL OR _at > _deleted_at)"
+    deciding = aggregate(
+        lookup(steps, last_deletes, keys, "left"),
+        by_key,
+        "bool_or(_deleted_at IS NOT NULL) AS _was_deleted",
+        f"min(struct(_at, _row)) FILTER (WHERE {live_insert}) AS _insert",
+        "max(struct(_at, _row)) FILTER (WHERE _kind = 'UPDATE') AS _update",
     )
 
+    old = pick(changes.limit(0) if target is None else target, keys, f"{values} AS _old")
+    new = """CASE
+        WHEN _old IS NOT NULL AND NOT _was_deleted THEN coalesce(_update._row, _old)
+        WHEN _update._at > _insert._at THEN _update._row
+        ELSE _insert._row
+    END"""
+    outcomes = deciding.join(old.hint("merge"), list(keys), "left")
+    return _changes_between(pick(outcomes, keys, "_old", f"{new} AS _new"), keys)
+
 
 def _changes_between(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn each key's ``_old`` and ``_new`` row, either of which may be null, into changes."""
-    old, new = F.col("_old"), F.col("_new")
-    images = F.stack(F.lit(2), F.lit(DELETE), old, F.lit(INSERT), new).alias(ACTION, "_row")
-    return (
-        pairs.where(~old.eqNullSafe(new))
-        .select(*keys, images, (old.isNotNull() & new.isNotNull()).alias(IS_UPDATE))
-        .where(F.col("_row").isNotNull())
-        .select(*keys, "_row.*", ACTION, IS_UPDATE)
+    images = pick(
+        pairs.where("_old IS DISTINCT FROM _new"),
+        keys,
+        "explode(map('DELETE', _old, 'INSERT', _new)) AS (change_action, _row)",
+        "_old IS NOT NULL AND _new IS NOT NULL AS is_update",
     )
+    return pick(images.where("_row IS NOT NULL"), keys, "_row.*", *CHANGE_COLUMNS)
 
 
 def apply_changes(
@@ -115,14 +101,13 @@ def apply_changes(
     ``order_by`` can be left out when no key changes twice, as in a `change_feed`.
     """
     net = net_changes(target, changes, keys, order_by)
-    untouched = target.join(net.select(*keys), list(keys), "left_anti")
-    written = net.where(F.col(ACTION) == INSERT).drop(ACTION, IS_UPDATE)
-    return untouched.unionByName(written).select(*target.columns)
+    untouched = target.join(pick(net, keys), list(keys), "left_anti")
+    written = net.where("change_action = 'INSERT'").drop(*CHANGE_COLUMNS)
+    return pick(untouched.unionByName(written), target.columns)
 
 
 def restore_before(log: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """A table as it stood before a batch, from a log of each batch's net changes."""
-    earlier = log.where(F.col(BATCH_ID) < batch_id)
+    """A table as it stood before a batch, from a log of net changes with their ``batch_id``."""
     # INSERT sorts after DELETE, so the new image of an update wins within its batch.
-    last = latest_per_key(earlier, keys, [BATCH_ID, ACTION])
-    return last.where(F.col(ACTION) == INSERT).drop(BATCH_ID, ACTION, IS_UPDATE)
+    last = latest_per_key(log.where(f"batch_id < {batch_id}"), keys, ["batch_id", "change_action"])
+    return last.where("change_action = 'INSERT'").drop("batch_id", *CHANGE_COLUMNS)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.functions.logic import all_of, first_that_holds, none_null
-from martwright.functions.parsing import Reader, is_unreadable, parsed_once
+from martwright.functions.parsing import Reader, parsed_once
+from martwright.functions.sql import Sql, any_of, first_that_holds, literal, none_null, quoted
+from martwright.operators.frames import pick
+from martwright.operators.governance import column_tags, tag_columns
 
 
 @dataclass(frozen=True)
@@ -34,22 +34,22 @@ class Field:
     strict: bool = False
     max_length: int | None = None
 
-    @cached_property
-    def value(self) -> Column:
-        """The typed column."""
-        text = F.col(self.raw)
-        return (self.read(text) if self.read else text).alias(self.name)
+    @property
+    def value(self) -> Sql:
+        """The typed, named column."""
+        text = quoted(self.raw)
+        return f"{self.read(text) if self.read else text} AS {quoted(self.name)}"
 
-    @cached_property
-    def faults(self) -> dict[str, Column]:
+    @property
+    def faults(self) -> dict[str, Sql]:
         """The ways in which the field can reject its row, by name."""
-        text, faults = F.col(self.raw), {}
+        text, faults = quoted(self.raw), {}
         if self.required:
-            faults["null"] = text.isNull()
+            faults["null"] = f"{text} IS NULL"
         if self.read and (self.required or self.strict):
-            faults["unreadable"] = is_unreadable(text, self.value)
+            faults["unreadable"] = f"{text} IS NOT NULL AND {self.read(text)} IS NULL"
         if self.max_length is not None:
-            faults["too_long"] = text.isNotNull() & (F.length(text) > self.max_length)
+            faults["too_long"] = f"{text} IS NOT NULL AND length({text}) > {self.max_length}"
         return faults
 
 
@@ -57,7 +57,7 @@ def conform(
     raw: DataFrame,
     fields: Sequence[Field],
     keep: Sequence[str] = (),
-    defaults: Mapping[str, Column] | None = None,
+    defaults: Mapping[str, Sql] | None = None,
 ) -> DataFrame:
     """The acceptable rows of ``raw`` as typed columns.
 
@@ -73,15 +73,15 @@ def conform(
         for name, fault in field.faults.items()
         if name == "too_long" or not field.required
     ]
-    typed = raw.where(all_of(~fault for fault in other_faults)).select(
+    typed = raw.where(f"NOT {any_of(other_faults)}").selectExpr(
         parsed_once(*(field.value for field in required)),
         *(field.value for field in fields if not field.required),
-        *keep,
+        *map(quoted, keep),
     )
-    return typed.where(none_null(field.name for field in required)).select(
-        *(field.name for field in fields),
-        *keep,
-        *(value.alias(name) for name, value in (defaults or {}).items()),
+    return pick(
+        typed.where(none_null(field.name for field in required)),
+        [*(field.name for field in fields), *keep],
+        *(f"{value} AS {quoted(name)}" for name, value in (defaults or {}).items()),
     )
 
 
@@ -91,17 +91,17 @@ def rejected_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Each violation has a ``column_name``, the name of the ``violation`` and the ``bad_value``.
     """
     checked = [field for field in fields if field.faults]
-    verdicts = [
-        F.struct(
-            F.lit(field.raw).alias("column_name"),
-            first_that_holds(field.faults).alias("violation"),
-            F.col(field.raw).alias("bad_value"),
-        )
+    verdicts = ", ".join(
+        f"""struct(
+            {literal(field.raw)} AS column_name,
+            {first_that_holds(field.faults)} AS violation,
+            {quoted(field.raw)} AS bad_value
+        )"""
         for field in checked
-    ]
-    violations = F.filter(F.array(*verdicts), lambda verdict: verdict["violation"].isNotNull())
-    acceptable = all_of(~fault for field in checked for fault in field.faults.values())
-    return raw.where(~acceptable).withColumn("violations", violations)
+    )
+    violations = f"filter(array({verdicts}), verdict -> verdict.violation IS NOT NULL)"
+    faulty = raw.where(any_of(fault for field in checked for fault in field.faults.values()))
+    return faulty.selectExpr("*", f"{violations} AS violations")
 
 
 class SchemaDriftError(ValueError):
@@ -127,11 +127,6 @@ def match_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     }
     if drift:
         raise SchemaDriftError(drift)
-    return rows.select(
-        *(
-            F.col(column.name).alias(column.name, metadata=column.metadata)
-            if column.metadata
-            else column.name
-            for column in schema
-        )
-    )
+    lost_tags = column_tags(schema).items() - column_tags(rows.schema).items()
+    ordered = rows if rows.columns == schema.names else pick(rows, schema.names)
+    return tag_columns(ordered, dict(lost_tags))

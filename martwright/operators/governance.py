@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SENSITIVITY = "sensitivity"
 
@@ -23,13 +24,13 @@ def tag_columns(rows: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     for name, tag in tags.items():
         if tag not in SENSITIVITY_TAGS:
             raise ValueError(f"tag {tag!r} of column {name!r} is not one of {SENSITIVITY_TAGS}")
-        rows = rows.withMetadata(name, {**rows.schema[name].metadata, SENSITIVITY: tag})
+        rows = rows.withMetadata(name, {SENSITIVITY: tag})
     return rows
 
 
-def column_tags(rows: DataFrame) -> dict[str, str]:
+def column_tags(schema: StructType) -> dict[str, str]:
     """The sensitivity tag of each column that has one."""
-    tags = {column.name: column.metadata.get(SENSITIVITY) for column in rows.schema}
+    tags = {column.name: column.metadata.get(SENSITIVITY) for column in schema}
     return {name: tag for name, tag in tags.items() if tag}
 
 
@@ -38,14 +39,8 @@ def mask_columns(rows: DataFrame, masks: Mapping[str, str]) -> DataFrame:
     unknown = sorted(set(masks) - set(rows.columns))
     if unknown:
         raise ValueError(f"no such columns to mask: {unknown}")
-    return rows.select(
-        *(
-            F.lit(masks[column.name]).alias(column.name, metadata=column.metadata)
-            if column.name in masks
-            else column.name
-            for column in rows.schema
-        )
-    )
+    tags = {name: tag for name, tag in column_tags(rows.schema).items() if name in masks}
+    return tag_columns(rows.withColumns({name: F.lit(masks[name]) for name in masks}), tags)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -1,47 +1,58 @@
 """Version history of keyed rows: type 2 dimensions and snapshots.
 
-A dimension dates its versions by when the warehouse saw a change, and detects changes by comparing
-attributes. A snapshot dates them by the source's own update time, and detects changes by that time
-alone. Both operators return only the versions that they close or open, so closed history is never
-read back or written again.
+A dimension dates its versions by when the warehouse saw a change (``eff_start_ts``, ``eff_end_ts``,
+``is_current_row``), and detects changes by comparing attributes. A snapshot dates them by the
+source's own update time (``valid_from``, ``valid_to``), and detects changes by that time alone.
+Both operators return only the versions that they close or open, so closed history is never written
+again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from martwright.functions.hashing import surrogate_key
-from martwright.functions.logic import none_null
-from martwright.functions.times import time_literal
+from martwright.functions.sql import Sql, listed, literal, none_null, quoted, struct_of
+from martwright.operators.frames import aggregate, columns_except, pick
 from martwright.operators.joins import lookup
 from martwright.operators.merge import latest_per_key
 
-EFFECTIVE_FROM, EFFECTIVE_TO, IS_CURRENT = "eff_start_ts", "eff_end_ts", "is_current_row"
-VALID_FROM, VALID_TO, UPDATED_AT = "valid_from", "valid_to", "updated_at"
-OPENED_AT, VERSION_ID = "opened_at", "scd_id"
-
-# What a null attribute is taken to equal when a dimension looks for changes, as SQL literals.
+# What a null attribute of each type is taken to equal when a dimension looks for changes.
 NULL_STAND_INS = {
-    T.StringType: "''",
-    T.DecimalType: "0",
-    T.LongType: "-1",
-    T.BooleanType: "false",
-    T.DateType: "date'1900-01-01'",
+    T.StringType: "",
+    T.DecimalType: 0,
+    T.LongType: -1,
+    T.BooleanType: False,
+    T.DateType: date(1900, 1, 1),
 }
 
 
-def _comparable(rows: DataFrame, attributes: Sequence[str]) -> Column:
+def _comparable(rows: DataFrame, attributes: Sequence[str]) -> Sql:
     """The attributes as one struct in which each null has become its stand-in."""
-    stand_ins = {
-        name: NULL_STAND_INS.get(type(rows.schema[name].dataType), "null") for name in attributes
-    }
-    values = ", ".join(f"coalesce(`{name}`, {value})" for name, value in stand_ins.items())
-    return F.expr(f"struct({values})")
+
+    def filled(name: str) -> Sql:
+        stand_in = NULL_STAND_INS.get(type(rows.schema[name].dataType))
+        return f"coalesce({quoted(name)}, {literal(stand_in)})"
+
+    return f"struct({', '.join(map(filled, attributes))})"
+
+
+def _time(moment: datetime | None) -> Sql:
+    return f"cast({literal(moment)} AS timestamp_ntz)"
+
+
+def _succession(
+    changed: DataFrame, keys: Sequence[str], end: str, closed_at: Sql, open_end: datetime | None
+) -> DataFrame:
+    """A row for each key's ``_old`` version, now ended, and one for its ``_new`` version."""
+    closed = f"struct(_old AS _version, {closed_at} AS {end})"
+    opened = f"struct(_new AS _version, {_time(open_end)} AS {end})"
+    versions = pick(changed, keys, f"inline(array({closed}, {opened}))")
+    return pick(versions.where("_version IS NOT NULL"), keys, "_version.*", end)
 
 
 def dimension_changes(
@@ -55,24 +66,17 @@ def dimension_changes(
             load's time as ``eff_start_ts``. One that equals its current version changes nothing.
             Deleted keys are simply not passed, and stay current.
     """
-    attributes = [name for name in images.columns if name not in (*keys, EFFECTIVE_FROM)]
-    opened = images.withColumns({EFFECTIVE_TO: time_literal(None), IS_CURRENT: F.lit(True)})
     if current is None:
-        return opened
-
-    version = F.struct(*attributes, EFFECTIVE_FROM, EFFECTIVE_TO, IS_CURRENT)
-    values = _comparable(images, attributes)
-    old = current.select(*keys, version.alias("_old"), values.alias("_old_values"))
-    new = opened.select(*keys, version.alias("_new"), values.alias("_new_values"))
-    changed = new.join(old.hint("merge"), list(keys), "left").where(
-        ~F.col("_new_values").eqNullSafe(F.col("_old_values"))
-    )
-    closed = (
-        F.col("_old")
-        .withField(EFFECTIVE_TO, F.col("_new")[EFFECTIVE_FROM])
-        .withField(IS_CURRENT, F.lit(False))
-    )
-    return _as_rows(changed, keys, closed, F.col("_new"))
+        versions = images.selectExpr("*", f"{_time(None)} AS eff_end_ts")
+    else:
+        attributes = columns_except(images, *keys, "eff_start_ts")
+        version, values = struct_of([*attributes, "eff_start_ts"]), _comparable(images, attributes)
+        old = pick(current, keys, f"{version} AS _old", f"{values} AS _old_values")
+        new = pick(images, keys, f"{version} AS _new", f"{values} AS _new_values")
+        pairs = new.join(old.hint("merge"), list(keys), "left")
+        changed = pairs.where("_new_values IS DISTINCT FROM _old_values")
+        versions = _succession(changed, keys, "eff_end_ts", "_new.eff_start_ts", open_end=None)
+    return versions.selectExpr("*", "eff_end_ts IS NULL AS is_current_row")
 
 
 def current_versions(images: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,16 +85,13 @@ def current_versions(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``images`` has one row per key and load, so a key's window is no longer than the list of loads.
     The result is an aggregate, and a caller that uses only the keys pays for no comparison.
     """
-    attributes = [name for name in images.columns if name not in (*keys, EFFECTIVE_FROM)]
+    attributes = columns_except(images, *keys, "eff_start_ts")
     values = _comparable(images, attributes)
-    previous = F.lag(values).over(Window.partitionBy(*keys).orderBy(EFFECTIVE_FROM))
-    opens_at = F.when(~values.eqNullSafe(previous), F.col(EFFECTIVE_FROM))
-    return (
-        images.withColumn("_opens_at", opens_at)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*attributes, EFFECTIVE_FROM), "_opens_at").alias("_current"))
-        .select(*keys, "_current.*")
-    )
+    previous = f"lag({values}) OVER (PARTITION BY {listed(keys)} ORDER BY eff_start_ts)"
+    opens_at = f"if({values} IS DISTINCT FROM {previous}, eff_start_ts, NULL) AS _opens_at"
+    current = f"max_by({struct_of([*attributes, 'eff_start_ts'])}, _opens_at) AS _current"
+    per_key = aggregate(images.selectExpr("*", opens_at), map(quoted, keys), current)
+    return pick(per_key, keys, "_current.*")
 
 
 def snapshot_changes(
@@ -103,7 +104,7 @@ def snapshot_changes(
     open_end: datetime | None = None,
     close_missing: bool = False,
 ) -> DataFrame:
-    """The snapshot versions that one look at ``source`` closes or opens.
+    """The snapshot versions that one look at ``source`` closes or opens, each with an ``scd_id``.
 
     A key without an open version opens one at its ``source_time``. A strictly later time closes
     the open version and opens the next. Rows with a null key or time are skipped, and of a key's
@@ -116,55 +117,38 @@ def snapshot_changes(
         close_missing: Close, at ``clock``, the keys that ``source`` no longer has.
     """
     usable = source.where(none_null([*keys, source_time]))
-    candidates = latest_per_key(usable, keys, [source_time]).withColumns(
-        {
-            VALID_FROM: F.col(source_time),
-            VALID_TO: time_literal(open_end),
-            UPDATED_AT: F.col(source_time),
-            OPENED_AT: time_literal(clock),
-        }
+    candidates = latest_per_key(usable, keys, [source_time]).selectExpr(
+        "*", f"{literal(clock)} AS opened_at", f"{quoted(source_time)} AS valid_from"
     )
-    version_id = surrogate_key(*keys, VALID_FROM, OPENED_AT)
     if newest is None:
-        return candidates.withColumn(VERSION_ID, version_id)
-
-    version = F.struct(*(name for name in candidates.columns if name not in keys))
-    still_open = newest.where(F.col(VALID_TO).eqNullSafe(time_literal(open_end)))
-    pairs = candidates.select(*keys, version.alias("_new")).join(
-        still_open.select(*keys, version.alias("_old")).hint("merge"),
-        list(keys),
-        "full" if close_missing else "left",
-    )
-    old, new = F.col("_old"), F.col("_new")
-    changed = pairs.where(old.isNull() | new.isNull() | (new[VALID_FROM] > old[VALID_FROM]))
-    closed = old.withField(VALID_TO, F.coalesce(new[VALID_FROM], time_literal(clock)))
-    return _as_rows(changed, keys, closed, new).withColumn(VERSION_ID, version_id)
-
-
-def _as_rows(pairs: DataFrame, keys: Sequence[str], closed: Column, opened: Column) -> DataFrame:
-    """One row for each of a key's closed and opened version that is not null."""
-    return (
-        pairs.select(*keys, F.explode(F.array(closed, opened)).alias("_version"))
-        .where(F.col("_version").isNotNull())
-        .select(*keys, "_version.*")
-    )
+        versions = candidates.selectExpr("*", f"{_time(open_end)} AS valid_to")
+    else:
+        version = struct_of(columns_except(candidates, *keys))
+        old = pick(newest.where(f"valid_to <=> {_time(open_end)}"), keys, f"{version} AS _old")
+        new = pick(candidates, keys, f"{version} AS _new")
+        pairs = new.join(old.hint("merge"), list(keys), "full" if close_missing else "left")
+        changed = pairs.where("_old IS NULL OR _new IS NULL OR _new.valid_from > _old.valid_from")
+        closed_at = f"coalesce(_new.valid_from, {literal(clock)})"
+        versions = _succession(changed, keys, "valid_to", closed_at, open_end)
+    version_id = surrogate_key(*keys, "valid_from", "opened_at")
+    return versions.selectExpr("*", "valid_from AS updated_at", f"{version_id} AS scd_id")
 
 
 def join_as_of(rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add two structs to each row: the version in force at its ``time``, and the newest one.
+    """Add two structs to each row: the version ``in_force`` at its ``time``, and the ``newest``.
 
-    They are named ``then`` and ``now``, and are null where there is no such version. A run opens at
-    most one version per key, so a key's history is small enough to travel as one array. That makes
-    this a single equi-join that never multiplies ``rows``.
+    Each is null where there is no such version. A run opens at most one version per key, so a key's
+    history is short enough to travel as one array. That makes this a single equi-join that never
+    multiplies ``rows``.
     """
-    version = F.struct(*(name for name in snapshot.columns if name not in keys))
-    histories = snapshot.groupBy(*keys).agg(
-        F.collect_list(version).alias("_history"), F.max_by(version, OPENED_AT).alias("now")
+    version = struct_of(columns_except(snapshot, *keys))
+    histories = aggregate(
+        snapshot,
+        map(quoted, keys),
+        f"collect_list({version}) AS _history",
+        f"max_by({version}, opened_at) AS newest",
     )
-
-    def in_force(candidate: Column) -> Column:
-        not_ended = candidate[VALID_TO].isNull() | (F.col(time) < candidate[VALID_TO])
-        return (candidate[VALID_FROM] <= F.col(time)) & not_ended
-
-    then = F.get(F.filter("_history", in_force), 0)
-    return lookup(rows, histories, keys, "left").withColumn("then", then).drop("_history")
+    moment = quoted(time)
+    covers = f"v -> v.valid_from <= {moment} AND (v.valid_to IS NULL OR {moment} < v.valid_to)"
+    in_force = f"get(filter(_history, {covers}), 0) AS in_force"
+    return pick(lookup(rows, histories, keys, "left"), rows.columns, in_force, "newest")

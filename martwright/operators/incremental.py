@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.functions.times import time_literal
+from martwright.functions.sql import Sql, literal, quoted
+from martwright.operators.frames import aggregate, pick, with_scalar
 from martwright.operators.joins import broadcast_if_small
 
 
@@ -19,20 +19,20 @@ class HighWaterMark:
     The first load is taken whole. Late, tied and undated rows of later loads are dropped for good.
 
     Attributes:
-        time: The column that dates a row.
+        time: What dates a row.
         floor: The mark of a table that has rows but no dated one. Without a floor, such a table
             keeps taking loads whole.
     """
 
-    time: str
+    time: Sql
     floor: datetime | None = None
 
     def new_rows(self, target: DataFrame | None, source: DataFrame) -> DataFrame:
         """The rows of ``source`` to append to ``target``, which is None before the first load."""
         if target is None:
             return source
-        newest = F.coalesce(F.max(self.time), time_literal(self.floor))
-        return source.where(self._passes(target.agg(F.when(F.count("*") > 0, newest)).scalar()))
+        mark = f"if(count(*) > 0, coalesce(max({self.time}), {literal(self.floor)}), NULL)"
+        return with_scalar(source, "mark", target, mark).where(self._passes).drop("mark")
 
     def marks(self, rows: DataFrame, load: str) -> DataFrame:
         """For each ``load``, the ``mark`` that its rows must exceed; null if it is taken whole.
@@ -40,35 +40,29 @@ class HighWaterMark:
         A dropped row never exceeds the mark, so the marks follow from each load's greatest time
         without replaying anything. The window sees one row per load.
         """
-        in_order = Window.orderBy(load)
-        floor = F.when(F.row_number().over(in_order) == 1, time_literal(self.floor))
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return broadcast_if_small(
-            rows.groupBy(load)
-            .agg(F.max(self.time).alias("_newest"))
-            .withColumn("_newest", F.coalesce("_newest", floor))
-            .select(load, F.max("_newest").over(earlier).alias("mark"))
-        )
+        in_order = f"ORDER BY {quoted(load)}"
+        floor = f"if(row_number() OVER ({in_order}) = 1, {literal(self.floor)}, NULL)"
+        earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        loads = aggregate(rows, [quoted(load)], f"max({self.time}) AS newest")
+        loads = pick(loads, [load], f"coalesce(newest, {floor}) AS newest")
+        return broadcast_if_small(pick(loads, [load], f"max(newest) OVER {earlier} AS mark"))
 
     def kept_rows(self, rows: DataFrame, load: str) -> DataFrame:
         """Without a shuffle of ``rows``, what appending every load in turn would keep."""
-        marked = rows.join(self.marks(rows, load), load)
-        return marked.where(self._passes(F.col("mark"))).select(*rows.columns)
+        return pick(rows.join(self.marks(rows, load), load).where(self._passes), rows.columns)
 
     def audit(self, rows: DataFrame, load: str) -> DataFrame:
         """Per load, how many rows are offered and loaded, and why the others are dropped."""
-        time, mark = F.col(self.time), F.col("mark")
-        return (
-            rows.join(self.marks(rows, load), load)
-            .groupBy(load, "mark")
-            .agg(
-                F.count("*").alias("offered"),
-                F.count_if(self._passes(mark)).alias("loaded"),
-                F.count_if(time < mark).alias("late"),
-                F.count_if(time == mark).alias("tied"),
-                F.count_if(time.isNull() & mark.isNotNull()).alias("undated"),
-            )
+        return aggregate(
+            rows.join(self.marks(rows, load), load),
+            [quoted(load), "mark"],
+            "count(*) AS offered",
+            f"count_if({self._passes}) AS loaded",
+            f"count_if({self.time} < mark) AS late",
+            f"count_if({self.time} = mark) AS tied",
+            f"count_if({self.time} IS NULL AND mark IS NOT NULL) AS undated",
         )
 
-    def _passes(self, mark: Column) -> Column:
-        return mark.isNull() | (F.col(self.time) > mark)
+    @property
+    def _passes(self) -> Sql:
+        return f"mark IS NULL OR {self.time} > mark"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import all_of
+from martwright.functions.sql import all_of, quoted
+from martwright.operators.frames import pick
 
 MAX_SUMMARY_ROWS = 100_000
 
@@ -21,13 +22,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     on the join's partitioning, which a table just grouped by the key would prevent. Joining on a
     copy of the key that the planner can't trace back keeps both conditions true.
     """
-    copies = {f"_lookup_{name}": _untraceable(name) for name in keys}
-    matches = all_of(key == F.col(copy) for copy, key in copies.items())
-    return rows.join(table.withColumns(copies).drop(*keys), matches, how).drop(*copies)
+    aside = {name: f"_lookup_{position}" for position, name in enumerate(keys)}
+    matches = all_of(f"{_untraceable(name)} = {_untraceable(aside[name])}" for name in keys)
+    return rows.join(table.withColumnsRenamed(aside), F.expr(matches), how).drop(*aside.values())
 
 
-def _untraceable(name: str) -> Column:
-    return F.greatest(name, name)
+def _untraceable(name: str) -> str:
+    return f"greatest({quoted(name)}, {quoted(name)})"
 
 
 def small_copy(narrow: DataFrame, max_rows: int) -> DataFrame | None:
@@ -67,7 +68,7 @@ def wide_table(
     """Left-join the extensions to ``base`` in order; one may match on a column of an earlier."""
     for step in extensions:
         table = tables[step.table].withColumnsRenamed(dict(step.renames))
-        base = lookup(base, table.select(*step.keys, *step.columns), step.keys, "left")
+        base = lookup(base, pick(table, [*step.keys, *step.columns]), step.keys, "left")
     return base
 
 
@@ -77,5 +78,5 @@ def expand_to_children(parents: DataFrame, children: DataFrame, keys: Sequence[s
     This is a left join whose *right* side may be hot, which Spark can't split. An inner join can
     be split on either side, so the childless parents are found separately.
     """
-    childless = lookup(parents, children.select(*keys).distinct(), keys, "left_anti")
+    childless = lookup(parents, pick(children, keys).distinct(), keys, "left_anti")
     return lookup(parents, children, keys).unionByName(childless, allowMissingColumns=True)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martwright.functions.hashing import hash_key
+from martwright.functions.sql import listed, quoted
+from martwright.operators.frames import columns_except, with_scalar
 
 SEQUENCE_LANES = 65_536
 
@@ -26,15 +27,14 @@ def assign_sequence_keys(
     the outcome depends on the data alone, so a retried task or run issues the same keys. Like any
     database sequence, the numbers have gaps.
     """
-    if sequence_key not in rows.columns:
-        rows = rows.withColumn(sequence_key, F.lit(None).cast("long"))
-    highest = F.lit(0)
+    given = quoted(sequence_key) if sequence_key in rows.columns else "cast(NULL AS bigint)"
+    others = [quoted(name) for name in columns_except(rows, sequence_key)]
+    rows = rows.selectExpr("*", f"pmod({hash_key(*keys)}, {lanes}) AS _lane")
+    highest = "0"
     if issued is not None:
-        highest = F.coalesce(issued.agg(F.max(sequence_key)).scalar(), highest)
-
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(sequence_key, *keys))
-    fresh = highest + (turn.cast("long") - 1) * lanes + F.col("_lane") + 1
-    others = [name for name in rows.columns if name != sequence_key]
-    return rows.withColumn("_lane", F.pmod(hash_key(*keys), F.lit(lanes))).select(
-        F.coalesce(sequence_key, fresh).alias(sequence_key), *others
-    )
+        rows = with_scalar(rows, "_highest", issued, f"max({quoted(sequence_key)})")
+        highest = "coalesce(_highest, 0)"
+
+    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {given} NULLS FIRST, {listed(keys)})"
+    fresh = f"{highest} + ({turn} - 1L) * {lanes} + _lane + 1"
+    return rows.selectExpr(f"coalesce({given}, {fresh}) AS {quoted(sequence_key)}", *others)

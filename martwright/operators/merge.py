@@ -8,29 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.functions.logic import any_of, none_null
+from martwright.functions.sql import Sql, any_of, none_null, quoted, struct_of
+from martwright.operators.frames import aggregate, columns_except, pick
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order_by`` values, null being lowest."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = F.max_by(values, F.struct(*order_by)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    latest = f"max_by({struct_of(columns_except(rows, *keys))}, {struct_of(order_by)}) AS _latest"
+    return pick(aggregate(rows, map(quoted, keys), latest), keys, "_latest.*")
 
 
 def only_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows as they are, but a repeated key fails the job."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    complaint = F.concat(F.lit("repeated merge key: "), F.struct(*keys).cast("string"))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.first(values).alias("_only"), F.count("*").alias("_copies"))
-        .where(F.assert_true(F.col("_copies") == 1, complaint).isNull())
-        .select(*keys, "_only.*")
-    )
+    only = f"first({struct_of(columns_except(rows, *keys))}) AS _only"
+    complaint = f"concat('repeated merge key: ', string({struct_of(keys)}))"
+    counted = aggregate(rows, map(quoted, keys), only, "count(*) AS _copies")
+    return pick(counted.where(f"assert_true(_copies = 1, {complaint}) IS NULL"), keys, "_only.*")
 
 
 def upsert_changes(
@@ -57,18 +52,24 @@ def upsert_changes(
     if target is None:
         return source
 
-    carried = [name for name in target.columns if name not in source.columns]
+    carried = columns_except(target, *source.columns)
     needed = dict.fromkeys([*carried, *fixed, *compare])
-    matches = target.select(*keys, F.struct(*needed).alias("_stored"))
+    matches = pick(target, keys, f"{struct_of(needed)} AS _stored")
     # The source leaves its aggregate partitioned and sorted by key, which a merge join reuses.
     merged = source.join(matches.hint("merge"), list(keys), "left")
-
-    stored = F.col("_stored")
     if compare:
-        differs = any_of(~F.col(name).eqNullSafe(stored[name]) for name in compare)
-        merged = merged.where(stored.isNull() | differs)
-    kept = {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in fixed}
-    return merged.withColumns(kept | {name: stored[name] for name in carried}).drop("_stored")
+        differs = any_of(f"{name} IS DISTINCT FROM _stored.{name}" for name in map(quoted, compare))
+        merged = merged.where(f"_stored IS NULL OR {differs}")
+
+    def outcome(name: str) -> Sql:
+        column = quoted(name)
+        if name in carried:
+            return f"_stored.{column} AS {column}"
+        if name in fixed:
+            return f"if(_stored IS NULL, {column}, _stored.{column}) AS {column}"
+        return column
+
+    return merged.selectExpr(*map(outcome, [*source.columns, *carried]))
 
 
 def overlay(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,8 +77,8 @@ def overlay(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
 
     When the changed keys are few, Spark broadcasts them and ``target`` is not shuffled at all.
     """
-    untouched = target.join(changes.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(changes, allowMissingColumns=True).select(*target.columns)
+    untouched = target.join(pick(changes, keys), list(keys), "left_anti")
+    return pick(untouched.unionByName(changes), target.columns)
 
 
 def upsert(
@@ -96,7 +97,7 @@ def upsert(
     keyed = none_null(keys)
     changes = upsert_changes(
         target, source.where(keyed), keys, order_by=order_by, fixed=fixed, compare=compare
-    ).unionByName(source.where(~keyed), allowMissingColumns=True)
+    ).unionByName(source.where(f"NOT {keyed}"), allowMissingColumns=True)
     return changes if target is None else overlay(target, changes, keys)
 
 
@@ -108,14 +109,13 @@ def upsert_all_loads(
     Within a ``load`` the greatest ``serial``, a unique integer, wins. ``fixed`` columns come from
     the winner of a key's first load, and the others from the winner of its last.
     """
-    first = F.min_by(F.struct(*fixed), F.struct(load, F.bitwise_not(serial))).alias("_first")
+    first = f"min_by({struct_of(fixed)}, struct({quoted(load)}, ~{quoted(serial)})) AS _first"
     # One aggregate per column lets Catalyst drop, and never parse, those that go unused.
-    arrival = F.struct(load, serial)
-    others = [name for name in rows.columns if name not in (*keys, *fixed, load, serial)]
-    last = [F.max_by(name, arrival).alias(name) for name in others]
-    return rows.groupBy(*keys).agg(first, *last).select(*keys, "_first.*", *others)
+    others = [quoted(name) for name in columns_except(rows, *keys, *fixed, load, serial)]
+    last = [f"max_by({column}, {struct_of([load, serial])}) AS {column}" for column in others]
+    return pick(aggregate(rows, map(quoted, keys), first, *last), keys, "_first.*", *others)
 
 
-def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
+def delete_where(rows: DataFrame, condition: Sql) -> DataFrame:
     """The rows that SQL's DELETE would leave: a null condition keeps its row."""
-    return rows.where(~condition.eqNullSafe(True))
+    return rows.where(f"({condition}) IS NOT TRUE")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import safe_ratio
+from martwright.functions.sql import Sql, quoted
+from martwright.operators.frames import aggregate
 
 REVENUE_KPIS = (
     "total_revenue",
@@ -19,31 +20,22 @@ REVENUE_KPIS = (
 )
 
 
-def revenue_kpis(lines: DataFrame, grain: Sequence[str | Column]) -> DataFrame:
+def revenue_kpis(lines: DataFrame, grain: Sequence[Sql]) -> DataFrame:
     """The five `REVENUE_KPIS` per ``grain``, from lines with ``order_id`` and ``subtotal``.
 
     "Per item" divides by the number of lines, not by quantity, and ``max_order_value`` is the
     largest single line. Spark counts distinct orders by first grouping on grain and order, so even
     a grain with few values is spread over all tasks.
     """
-    totals = lines.groupBy(*grain).agg(
-        F.sum("subtotal").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count("*").alias("total_lines"),
-        F.max("subtotal").alias("max_order_value"),
-    )
-    money = totals.schema["total_revenue"].dataType
-
-    def revenue_per(count: str) -> Column:
-        return safe_ratio(F.col("total_revenue"), F.col(count)).cast(money)
-
-    return totals.select(
-        *totals.columns[: len(grain)],
-        "total_revenue",
-        "total_orders",
-        revenue_per("total_orders").alias("avg_revenue_per_order"),
-        revenue_per("total_lines").alias("avg_revenue_per_item"),
-        "max_order_value",
+    revenue, orders = "sum(subtotal)", "count(DISTINCT order_id)"
+    return aggregate(
+        lines,
+        grain,
+        f"{revenue} AS total_revenue",
+        f"{orders} AS total_orders",
+        f"cast({safe_ratio(revenue, orders)} AS decimal(24, 2)) AS avg_revenue_per_order",
+        f"cast({safe_ratio(revenue, 'count(*)')} AS decimal(24, 2)) AS avg_revenue_per_item",
+        "max(subtotal) AS max_order_value",
     )
 
 
@@ -52,10 +44,12 @@ def period_over_period(summary: DataFrame, period: str, measures: Sequence[str])
 
     ``summary`` has one row per integer period, so one task can order it.
     """
-    period_before = Window.orderBy(period).rangeBetween(-1, -1)
-    return summary.withColumns(
-        {f"{name}_delta": F.col(name) - F.first(name).over(period_before) for name in measures}
-    )
+    before = f"(ORDER BY {quoted(period)} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    deltas = [
+        f"{quoted(name)} - first({quoted(name)}) OVER {before} AS {quoted(name + '_delta')}"
+        for name in measures
+    ]
+    return summary.selectExpr("*", *deltas)
 
 
 def top_k(rows: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -65,13 +59,3 @@ def top_k(rows: DataFrame, k: int, *order: Column) -> DataFrame:
     """
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     return rows.orderBy(*order).limit(k).select(place, "*")
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the parts, with columns matched by name."""
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
-
-
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the named parts, with each part's name in a first column called ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -6,12 +6,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.functions.logic import none_null
+from martwright.functions.sql import Sql, literal, none_null, quoted
+from martwright.operators.frames import aggregate, union_all
 from martwright.operators.joins import lookup
-from martwright.operators.metrics import union_all, union_labelled
 
 logger = logging.getLogger(__name__)
 
@@ -20,18 +19,18 @@ WARN, ERROR = "warn", "error"
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct value of a column, null included, with its ``n_records``."""
-    return rows.groupBy(column).agg(F.count("*").alias("n_records"))
+    return aggregate(rows, [quoted(column)], "count(*) AS n_records")
 
 
 def duplicates(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value that occurs more than once, as ``unique_field`` and ``n_records``."""
     counted = value_counts(rows.where(none_null([column])), column)
-    return counted.where(F.col("n_records") > 1).withColumnRenamed(column, "unique_field")
+    return counted.where("n_records > 1").withColumnRenamed(column, "unique_field")
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """The children whose ``column`` has a value that is no parent's ``key``."""
-    known = parents.select(F.col(key).alias(column)).distinct()
+    known = parents.selectExpr(f"{quoted(key)} AS {quoted(column)}").distinct()
     return lookup(children.where(none_null([column])), known, [column], "left_anti")
 
 
@@ -43,7 +42,7 @@ class Check:
     column_name: str
     test_name: str
     rows: DataFrame
-    fails: Column
+    fails: Sql
     severity: str = ERROR
 
     def failing_rows(self) -> DataFrame:
@@ -61,15 +60,15 @@ class ModelChecks:
 
     def not_null(self, column: str) -> Check:
         """The column always has a value."""
-        return self.never(F.isnull(column), column, "not_null")
+        return self.never(f"{quoted(column)} IS NULL", column, "not_null")
 
     def no_nulls(self) -> Check:
         """Every column always has a value."""
-        return self.never(~none_null(self.rows.columns), "*", "no_nulls")
+        return self.never(f"NOT {none_null(self.rows.columns)}", "*", "no_nulls")
 
     def at_least(self, column: str, minimum: float) -> Check:
         """No value is below ``minimum``; null passes."""
-        return self.never(F.col(column) < minimum, column, "at_least")
+        return self.never(f"{quoted(column)} < {literal(minimum)}", column, "at_least")
 
     def unique(self, column: str) -> Check:
         """No non-null value repeats; each repeated value is one failure."""
@@ -79,12 +78,12 @@ class ModelChecks:
         """Every non-null value is the ``key`` of a parent."""
         return self._none_of(orphans(self.rows, column, parents, key), column, "relationships")
 
-    def never(self, condition: Column, column: str, test_name: str) -> Check:
+    def never(self, condition: Sql, column: str, test_name: str) -> Check:
         """No row meets ``condition``."""
         return Check(self.model, column, test_name, self.rows, condition, self.severity)
 
     def _none_of(self, failures: DataFrame, column: str, test_name: str) -> Check:
-        return Check(self.model, column, test_name, failures, F.lit(True), self.severity)
+        return Check(self.model, column, test_name, failures, "true", self.severity)
 
 
 def quality_report(checks: Sequence[Check]) -> DataFrame:
@@ -93,26 +92,25 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
     for check in checks:
         scans.setdefault(id(check.rows), []).append(check)
 
-    failed = F.col("failures") != 0
-    return (
-        union_all(_count_failures(shared) for shared in scans.values())
-        .withColumns({"should_warn": failed, "should_error": failed & (F.col("severity") == ERROR)})
-        .drop("severity")
+    return union_all(_count_failures(shared) for shared in scans.values()).selectExpr(
+        "* EXCEPT (severity)",
+        "failures > 0 AS should_warn",
+        f"failures > 0 AND severity = {literal(ERROR)} AS should_error",
     )
 
 
 def _count_failures(checks: Sequence[Check]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(check.model).alias("model"),
-            F.lit(check.column_name).alias("column_name"),
-            F.lit(check.test_name).alias("test_name"),
-            F.lit(check.severity).alias("severity"),
-            F.count_if(check.fails).alias("failures"),
-        )
+    results = ", ".join(
+        f"""struct(
+            {literal(check.model)} AS model,
+            {literal(check.column_name)} AS column_name,
+            {literal(check.test_name)} AS test_name,
+            {literal(check.severity)} AS severity,
+            count_if({check.fails}) AS failures
+        )"""
         for check in checks
-    ]
-    return checks[0].rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    return checks[0].rows.selectExpr(f"inline(array({results}))")
 
 
 class DataQualityError(RuntimeError):
@@ -133,21 +131,19 @@ def enforce(report: DataFrame) -> None:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table: its position, type, row count and null count."""
-    return union_labelled("table_name", {name: _profile(rows) for name, rows in tables.items()})
-
-
-def _profile(rows: DataFrame) -> DataFrame:
-    names, types = (F.lit(list(items)) for items in zip(*rows.dtypes))
-    filled = F.array(*(F.count(f"`{name}`") for name in rows.columns))
-    index = F.col("pos") + 1
-    return (
-        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        .select("row_count", F.posexplode("filled").alias("pos", "filled"))
-        .select(
-            F.element_at(names, index).alias("column_name"),
-            index.alias("column_index"),
-            F.element_at(types, index).alias("data_type"),
-            "row_count",
-            (F.col("row_count") - F.col("filled")).alias("null_count"),
-        )
+    return union_all(_profile(name, rows) for name, rows in tables.items())
+
+
+def _profile(table_name: str, rows: DataFrame) -> DataFrame:
+    columns = ", ".join(
+        f"""struct(
+            {literal(table_name)} AS table_name,
+            {literal(name)} AS column_name,
+            {position} AS column_index,
+            {literal(data_type)} AS data_type,
+            count(*) AS row_count,
+            count(*) - count({quoted(name)}) AS null_count
+        )"""
+        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     )
+    return rows.selectExpr(f"inline(array({columns}))")

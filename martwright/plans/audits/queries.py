@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.operators.metrics import union_labelled
+from martwright.operators.frames import union_labelled
 from martwright.operators.quality import duplicates, profile_tables
 from martwright.plans.food.feeds import FEEDS
 from martwright.plans.food.queries import add_food_files
@@ -16,7 +15,7 @@ from martwright.plans.hotel.queries import add_hotel_files
 from martwright.plans.movie import models as movie
 from martwright.plans.rental import models as rental
 from martwright.session import run_together
-from martwright.sources.archive import LOADED_AT, Archive
+from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
@@ -48,7 +47,8 @@ def file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the food and hotel files, and list them with size, time, fingerprint and records."""
     archive = Archive(spark, source_dir)
     replay = FileReplay(Stage(Folder.scratch(spark, "stage")))
-    run_together(spark, [partial(add, replay, archive) for add in (add_food_files, add_hotel_files)])
+    exports = [partial(add, replay, archive) for add in (add_food_files, add_hotel_files)]
+    run_together(spark, exports)
     replay.deliver_all(backdate=True)
     return replay.stage.inventory([feed.name for feed in FEEDS], line_feeds=[hotel.FEED])
 
@@ -63,19 +63,18 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "rental_booking": duplicates(rental.BOOKING.staged(archive), "booking_id"),
         "hotel_booking": duplicates(hotel.archived_bronze(archive), "booking_id"),
     }
-    as_text = F.col("unique_field").cast("string")
-    return union_labelled(
-        "subject", {name: rows.withColumn("unique_field", as_text) for name, rows in repeated.items()}
-    )
+    as_text = "string(unique_field) AS unique_field", "n_records"
+    subjects = {name: rows.selectExpr(*as_text) for name, rows in repeated.items()}
+    return union_labelled("subject", subjects)
 
 
 def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed and load, the rows that incremental loading drops as late, tied or undated."""
     archive = Archive(spark, source_dir)
     audits = {
-        entity.name: partial(rental.NEWER_ROWS_ONLY.audit, entity.staged(archive), LOADED_AT)
+        entity.name: partial(rental.NEWER_ROWS_ONLY.audit, entity.staged(archive), "loaded_at")
         for entity in rental.ENTITIES
     }
     ratings = movie.offered_ratings(movie.Staging(archive))
-    audits["rating"] = partial(movie.NEWER_RATINGS_ONLY.audit, ratings, LOADED_AT)
+    audits["rating"] = partial(movie.NEWER_RATINGS_ONLY.audit, ratings, "loaded_at")
     return union_labelled("feed", dict(zip(audits, run_together(spark, audits.values()))))

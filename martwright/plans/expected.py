@@ -8,15 +8,36 @@ the source tables and the other files by name. It may also call the `HELPERS` on
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
+from martwright.plans.food.geography import MARKET_TIERS, STATE_CODES
+
 _DAY = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _WORD_BREAKS = r"\t\n\x0B\f\r !?@\"^#$&~_,.:;+*%/|\\\[\](){}<>-"
 
 # `#0` is a helper's first argument and `#1` the rest. A helper may use those below it.
 HELPERS = {
+    "kpis": (
+        "sum(#0)::DECIMAL(24, 2) AS total_revenue, count(DISTINCT order_id) AS total_orders, "
+        "$revenue_per(#0, DISTINCT order_id) AS avg_revenue_per_order, "
+        "$revenue_per(#0, *) AS avg_revenue_per_item, max(#0) AS max_order_value"
+    ),
+    "revenue_per": (
+        "(sign(sum(#0)) * ((abs(sum(#0)) * 200)::HUGEINT // count(#1) + 1) // 2 * 0.01)"
+        "::DECIMAL(24, 2)"
+    ),
+    "nulls": "SELECT '#0', '#1', 'not_null', count(*) - count(#1) FROM #0",
+    "catalog": (
+        "SELECT '#0' AS table_name, name AS column_name, (cid + 1)::INT AS column_index, "
+        "CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
+        "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(type) END AS data_type, "
+        "(SELECT count(*) FROM #0) AS row_count, nulls AS null_count "
+        "FROM pragma_table_info('#0') JOIN (SELECT count(*) - count(COLUMNS(*)) FROM #0) "
+        "UNPIVOT (nulls FOR name IN (COLUMNS(*))) USING (name)"
+    ),
     "text": r"nullif(nullif(nullif(#0, ''), 'NULL'), '\N')",
     "value": "nullif(nullif(nullif(#0, ''), 'NULL'), 'null')",
     "whole": "try_cast($decimal(#0, 38, 0) AS BIGINT)",
@@ -53,9 +74,28 @@ HELPERS = {
 }
 
 
+def _expanded(sql: str) -> str:
+    for name, body in HELPERS.items():
+        sql = re.sub(
+            rf"\${name}\(([^,()]+)(?:, ('[^']*'|[^()]+))?\)",
+            lambda call, body=body: body.replace("#0", call[1]).replace("#1", call[2] or ""),
+            sql,
+        )
+    return sql
+
+
+def _code_list(columns: str, pairs: Iterable[tuple[str, str]]) -> str:
+    return f"SELECT * FROM (VALUES {', '.join(map(repr, pairs))}) AS codes ({columns})\n"
+
+
 @cache
 def _statements() -> dict[str, str]:
-    return {file.stem: file.read_text() for file in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    tiers = [(city, tier) for tier, cities in MARKET_TIERS.items() for city in cities]
+    return {file.stem: _expanded(file.read_text()) for file in files} | {
+        "state_codes": _code_list("sent_state, code", STATE_CODES.items()),
+        "city_tiers": _code_list("city, tier", tiers),
+    }
 
 
 def _inputs(select: str, found: dict[str, str]) -> dict[str, str]:
@@ -69,14 +109,7 @@ def _inputs(select: str, found: dict[str, str]) -> dict[str, str]:
 def standalone(select: str) -> str:
     """``select`` as one statement that needs nothing but the source tables."""
     steps = ",\n".join(f"{name} AS (\n{body})" for name, body in _inputs(select, {}).items())
-    sql = f"WITH {steps}\nSELECT * FROM (\n{select}\n)" if steps else select
-    for name, body in HELPERS.items():
-        sql = re.sub(
-            rf"\${name}\(([^,()]+)(?:, ('[^']*'|[^()]+))?\)",
-            lambda call, body=body: body.replace("#0", call[1]).replace("#1", call[2] or ""),
-            sql,
-        )
-    return sql
+    return f"WITH {steps}\nSELECT * FROM (\n{select})" if steps else select
 
 
 def expected_sql(name: str) -> str:

@@ -6,17 +6,14 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.functions.logic import first_that_holds
-from martwright.functions.times import time_literal
+from martwright.functions.sql import first_that_holds, literal
 from martwright.operators.constraints import conform, rejected_rows
-from martwright.operators.metrics import union_labelled
+from martwright.operators.frames import aggregate, union_labelled
 from martwright.operators.quality import orphans
 from martwright.plans.food.feeds import DIM_RESTAURANT, RESTAURANTS
-from martwright.plans.food.hubs import REFINED_AT
 from martwright.plans.food.star import LINKS, Star
-from martwright.sources.stage import FILE_LINEAGE
+from martwright.sources.landing import FILE_LINEAGE
 from martwright.sources.tables import Table, batch_at
 
 # Each child's foreign keys, by the parent that they name.
@@ -60,9 +57,8 @@ def missing_parents(star: Star) -> DataFrame:
 
     def missing(child: str, parent: str, column: str) -> DataFrame:
         children, child_id = tables[child]
-        return orphans(children, column, *tables[parent]).select(
-            F.col(child_id).alias("child_id"), F.col(column).cast("string").alias("from_field")
-        )
+        found = orphans(children, column, *tables[parent])
+        return found.selectExpr(f"{child_id} AS child_id", f"string({column}) AS from_field")
 
     return union_labelled(
         "relationship",
@@ -76,39 +72,37 @@ def missing_parents(star: Star) -> DataFrame:
 
 def reconcile_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose header and lines don't both exist or don't add up, with the ``issue``."""
-    declared = headers.select(
-        "order_id", F.col("order_total_inr").alias("header_total"), F.lit(True).alias("has_header")
-    )
-    summed = lines.groupBy(F.col("order_id_fk").alias("order_id")).agg(
-        F.sum("line_total_inr").alias("lines_total"),
-        F.count("*").alias("lines"),
-        F.count("line_total_inr").alias("priced_lines"),
-    )
-    difference = F.col("header_total") - F.col("lines_total")
-    issue = first_that_holds(
-        {
-            "no_header": F.isnull("has_header"),
-            "no_lines": F.isnull("lines"),
-            "missing_amount": F.isnull("header_total") | (F.col("priced_lines") < F.col("lines")),
-            "mismatch": difference != 0,
-        }
+    declared = headers.selectExpr("order_id", "order_total_inr AS header_total", "true AS declared")
+    summed = aggregate(
+        lines,
+        ["order_id_fk AS order_id"],
+        "sum(line_total_inr) AS lines_total",
+        "count(*) AS line_count",
+        "bool_or(line_total_inr IS NULL) AS lacks_amount",
     )
+    issues = {
+        "no_header": "declared IS NULL",
+        "no_lines": "line_count IS NULL",
+        "missing_amount": "header_total IS NULL OR lacks_amount",
+        "mismatch": "header_total <> lines_total",
+    }
     return (
         declared.join(summed, "order_id", "full")
-        .select(
+        .selectExpr(
             "order_id",
-            issue.alias("issue"),
+            f"{first_that_holds(issues)} AS issue",
             "header_total",
             "lines_total",
-            F.coalesce("lines", F.lit(0)).alias("line_count"),
-            difference.alias("difference"),
+            "coalesce(line_count, 0) AS line_count",
+            "header_total - lines_total AS difference",
         )
-        .where(F.isnotnull("issue"))
+        .where("issue IS NOT NULL")
     )
 
 
 def insert_sound_restaurants(table: Table, landed: DataFrame, clock: datetime) -> DataFrame:
     """Append the restaurants that meet every constraint, and return the violations of the rest."""
-    defaults = {REFINED_AT: time_literal(clock)}
+    defaults = {"refined_at": literal(clock)}
     table.append(batch_at(clock), conform(landed, STRICT_RESTAURANT_FIELDS, FILE_LINEAGE, defaults))
-    return rejected_rows(landed, STRICT_RESTAURANT_FIELDS).select("row_no", F.inline("violations"))
+    rejected = rejected_rows(landed, STRICT_RESTAURANT_FIELDS)
+    return rejected.selectExpr("row_no", "inline(violations)")

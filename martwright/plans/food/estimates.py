@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from martwright.functions.sql import Sql, literals
+from martwright.operators.frames import aggregate
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 SKETCH_PRECISION = 15
@@ -18,42 +20,38 @@ def approximate_activity(orders: DataFrame) -> DataFrame:
 
     ``orders`` may hold any number of records per order. Years merge their months' sketches.
     """
-    customer = F.when(F.isnotnull("customer_uid_fk"), F.xxhash64("customer_uid_fk"))
-    monthly = (
-        orders.groupBy(F.trunc("ordered_at", "month").alias("first_day"))
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.hll_sketch_agg("order_id", SKETCH_PRECISION).alias("orders"),
-            F.hll_sketch_agg(customer, SKETCH_PRECISION).alias("customers"),
-        )
-        .where(F.isnotnull("first_day"))
+    customer = "if(customer_uid_fk IS NULL, NULL, xxhash64(customer_uid_fk))"
+    monthly = aggregate(
+        orders,
+        ["trunc(ordered_at, 'month') AS first_day"],
+        "count(ordered_at) AS raw_rows",
+        f"hll_sketch_agg(order_id, {SKETCH_PRECISION}) AS orders",
+        f"hll_sketch_agg({customer}, {SKETCH_PRECISION}) AS customers",
     )
-    return (
-        monthly.withColumn("month", F.explode(F.array(F.month("first_day"), F.lit(None))))
-        .groupBy(F.year("first_day").alias("year"), "month")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            _estimate("orders").alias("approx_orders"),
-            _estimate("customers").alias("approx_customers"),
-        )
+    periods = "explode(array(month(first_day), NULL)) AS month"
+    return aggregate(
+        monthly.where("raw_rows > 0").selectExpr("*", periods),
+        ["year(first_day) AS year", "month"],
+        "sum(raw_rows) AS raw_rows",
+        f"{_estimate('orders')} AS approx_orders",
+        f"{_estimate('customers')} AS approx_customers",
     )
 
 
-def _estimate(sketches: str) -> Column:
-    merged = F.hll_union_agg(sketches)
+def _estimate(sketches: Sql) -> Sql:
+    merged = f"hll_union_agg({sketches})"
     # A sketch that never met another estimates from the order of its updates. After a union it
     # uses its registers alone, so resending or reordering rows can't move the estimate.
-    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
 
 
 def order_value_quantiles(headers: DataFrame) -> DataFrame:
     """Per restaurant, the number of orders with a total and the `QUANTILES` of those totals."""
-    values = F.percentile_approx("order_total_inr", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        headers.where(F.isnotnull("order_total_inr"))
-        .groupBy("restaurant_id_fk")
-        .agg(
-            F.count("*").alias("order_count"),
-            *(values[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    shares = f"array({literals(QUANTILES.values())})"
+    values = f"percentile_approx(order_total_inr, {shares}, {QUANTILE_ACCURACY})"
+    return aggregate(
+        headers.where("order_total_inr IS NOT NULL"),
+        ["restaurant_id_fk"],
+        "count(*) AS order_count",
+        *(f"{values}[{index}] AS {name}" for index, name in enumerate(QUANTILES)),
     )

@@ -7,18 +7,22 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions import parsing
 from martwright.functions.hashing import hash_key
-from martwright.functions.parsing import read_boolean, read_iso_date, read_time, read_whole
+from martwright.functions.parsing import (
+    read_boolean,
+    read_iso_date,
+    read_time,
+    read_trimmed,
+    read_whole,
+)
 from martwright.operators.constraints import Field, conform
-from martwright.operators.governance import EMAIL_MASK, PHONE_MASK, tag_columns
-from martwright.operators.history import EFFECTIVE_FROM
+from martwright.operators.governance import EMAIL_MASK, PHONE_MASK
 from martwright.plans.food.geography import GEOGRAPHY, add_geography
-from martwright.sources.archive import LOADED_AT, ROW_NO, SRC_FILE, Archive, Source
+from martwright.sources.archive import Archive, Source
 from martwright.sources.csv_files import CsvLayout
-from martwright.sources.stage import FILE_KEY, FILE_LINEAGE, FILE_TIME, INGESTED_AT
+from martwright.sources.landing import FILE_LINEAGE
 
 # What the feeds write for a missing value.
 NULL_TOKENS = ("", "NULL", r"\N")
@@ -48,23 +52,23 @@ class Feed:
 
     def layout(self, numbered: bool = False) -> CsvLayout:
         """The layout of the files; ``numbered`` records end with their serial number."""
-        serial = [ROW_NO] if numbered else []
+        serial = ["row_no"] if numbered else []
         return CsvLayout([*(column.raw for column in self.fields), *serial], NULL_TOKENS)
 
     def landed(self, archive: Archive) -> DataFrame:
         """The feed's archived rows in the shape of its landing table."""
-        return archive.read(self.source).select(
+        return archive.read(self.source).selectExpr(
             *self.layout().values(),
-            ROW_NO,
-            SRC_FILE,
-            F.col(LOADED_AT).alias(FILE_TIME),
-            F.hex(hash_key(SRC_FILE, LOADED_AT)).alias(FILE_KEY),
-            F.col(LOADED_AT).alias(INGESTED_AT),
+            "row_no",
+            "src_file",
+            "loaded_at AS src_file_ts",
+            f"hex({hash_key('src_file', 'loaded_at')}) AS src_file_key",
+            "loaded_at AS ingested_at",
         )
 
     def accepted(self, landed: DataFrame) -> DataFrame:
         """The landed rows that the hub accepts, typed, with their lineage and order of arrival."""
-        typed = conform(landed, self.fields, keep=[*FILE_LINEAGE, INGESTED_AT, ROW_NO])
+        typed = conform(landed, self.fields, keep=[*FILE_LINEAGE, "ingested_at", "row_no"])
         return self.enrich(typed) if self.enrich else typed
 
 
@@ -89,14 +93,13 @@ class Dimension:
 
     def images(self, hub_rows: DataFrame, clock: str) -> DataFrame:
         """The key and attributes of hub rows, effective from their ``clock`` column."""
-        renamed = hub_rows.withColumnsRenamed({**self.renames, clock: EFFECTIVE_FROM})
-        names = [self.renames.get(name, name) for name in self.attributes]
-        return renamed.select(self.key, *names, EFFECTIVE_FROM)
+        names = (*self.feed.keys, *self.attributes)
+        renamed = [f"{name} AS {self.renames.get(name, name)}" for name in names]
+        return hub_rows.selectExpr(*renamed, f"{clock} AS eff_start_ts")
 
     def keyed(self, versions: DataFrame) -> DataFrame:
-        """The versions with their hash key and column tags."""
-        version_key = hash_key(self.key, EFFECTIVE_FROM).alias(self.hash_key)
-        return tag_columns(versions.select(version_key, "*"), self.feed.tags)
+        """The versions with their hash key in front."""
+        return versions.selectExpr(f"{hash_key(self.key, 'eff_start_ts')} AS {self.hash_key}", "*")
 
 
 def _decimal(precision: int, scale: int) -> parsing.Reader:
@@ -124,10 +127,10 @@ LOCATIONS = Feed(
     source=Source("food_masters", "location"),
     fields=(
         Field("locationid", "location_id", read_whole, required=True),
-        Field("city", "city", F.trim, required=True),
-        Field("state", "state", F.trim, required=True),
-        Field("zipcode", "postal_code", F.trim, required=True),
-        Field("activeflag", "is_active", F.trim, required=True),
+        Field("city", "city", read_trimmed, required=True),
+        Field("state", "state", read_trimmed, required=True),
+        Field("zipcode", "postal_code", read_trimmed, required=True),
+        Field("activeflag", "is_active", read_trimmed, required=True),
         Field("createddate", "row_effective_ts", _time(parsing.SPACED_SECONDS), required=True),
         Field("modifieddate", "row_updated_ts", _time(parsing.SPACED_SECONDS), strict=True),
     ),
@@ -166,15 +169,15 @@ CUSTOMERS = Feed(
     name="customer",
     source=Source("food_masters", "customer"),
     fields=(
-        Field("customerid", "customer_uid", F.trim, required=True),
-        Field("name", "full_name", F.trim, required=True),
-        Field("mobile", "phone", F.trim),
-        Field("email", "email_addr", F.trim),
-        Field("loginbyusing", "auth_channel", F.trim),
-        Field("gender", "gender_code", F.trim),
+        Field("customerid", "customer_uid", read_trimmed, required=True),
+        Field("name", "full_name", read_trimmed, required=True),
+        Field("mobile", "phone", read_trimmed),
+        Field("email", "email_addr", read_trimmed),
+        Field("loginbyusing", "auth_channel", read_trimmed),
+        Field("gender", "gender_code", read_trimmed),
         Field("dob", "birth_date", read_iso_date),
         Field("anniversary", "anniversary_date", read_iso_date),
-        Field("preferences", "prefs_text", F.trim),
+        Field("preferences", "prefs_text", read_trimmed),
         *_audit_times(_time(parsing.ISO_MICROS)),
     ),
     keys=("customer_uid",),
@@ -187,7 +190,7 @@ ADDRESSES = Feed(
     source=Source("food_masters", "customer-address"),
     fields=(
         Field("addressid", "address_id", read_whole, required=True),
-        Field("customerid", "customer_uid_fk", F.trim, required=True),
+        Field("customerid", "customer_uid_fk", read_trimmed, required=True),
         Field("flatno", "flat_no"),
         Field("houseno", "house_no"),
         Field("floorno", "floor_label"),
@@ -212,12 +215,12 @@ MENUS = Feed(
     fields=(
         Field("menuid", "menu_id", read_whole, required=True),
         Field("restaurantid", "restaurant_id_fk", read_whole, required=True),
-        Field("itemname", "dish_title", F.trim, required=True),
-        Field("description", "dish_blurb", F.trim),
+        Field("itemname", "dish_title", read_trimmed, required=True),
+        Field("description", "dish_blurb", read_trimmed),
         Field("price", "list_price_inr", _decimal(12, 2), required=True),
-        Field("category", "menu_section", F.trim),
+        Field("category", "menu_section", read_trimmed),
         Field("availability", "is_offered", read_boolean),
-        Field("itemtype", "diet_tag", F.trim),
+        Field("itemtype", "diet_tag", read_trimmed),
         *_audit_times(),
     ),
     keys=("menu_id",),
@@ -229,12 +232,12 @@ AGENTS = Feed(
     source=Source("food_masters", "delivery-agent"),
     fields=(
         Field("deliveryagentid", "rider_id", read_whole, required=True),
-        Field("name", "rider_name", F.trim, required=True),
-        Field("phone", "rider_phone", F.trim, required=True),
-        Field("vehicletype", "vehicle_class", F.trim, required=True),
+        Field("name", "rider_name", read_trimmed, required=True),
+        Field("phone", "rider_phone", read_trimmed, required=True),
+        Field("vehicletype", "vehicle_class", read_trimmed, required=True),
         Field("locationid", "home_location_id", read_whole),
-        Field("status", "rider_state", F.trim),
-        Field("gender", "gender_code", F.trim),
+        Field("status", "rider_state", read_trimmed),
+        Field("gender", "gender_code", read_trimmed),
         Field("rating", "avg_rating", _decimal(4, 2)),
         *_audit_times(),
     ),
@@ -249,8 +252,8 @@ DELIVERIES = Feed(
         Field("deliveryid", "delivery_id", read_whole, required=True),
         Field("orderid", "order_id_fk", read_whole, required=True),
         Field("deliveryagentid", "rider_id_fk", read_whole, required=True),
-        Field("deliverystatus", "ship_status", F.trim),
-        Field("estimatedtime", "eta_text", F.trim),
+        Field("deliverystatus", "ship_status", read_trimmed),
+        Field("estimatedtime", "eta_text", read_trimmed),
         Field("addressid", "ship_to_address_id", read_whole, required=True),
         Field("deliverydate", "delivered_ts", read_time),
         *_audit_times(),
@@ -264,12 +267,12 @@ ORDERS = Feed(
     source=Source("food_orders"),
     fields=(
         Field("orderid", "order_id", read_whole, required=True),
-        Field("customerid", "customer_uid_fk", F.trim),
+        Field("customerid", "customer_uid_fk", read_trimmed),
         Field("restaurantid", "restaurant_id_fk", read_whole),
         Field("orderdate", "ordered_at", read_time),
         Field("totalamount", "order_total_inr", _decimal(14, 2)),
-        Field("status", "lifecycle_status", F.trim),
-        Field("paymentmethod", "pay_instrument", F.trim),
+        Field("status", "lifecycle_status", read_trimmed),
+        Field("paymentmethod", "pay_instrument", read_trimmed),
         *_audit_times(parsing.read_utc_time),
     ),
     keys=("order_id",),

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.functions.logic import any_of
+from martwright.functions.sql import first_that_holds, literal, literals
 from martwright.functions.text import decode
 
 # The two-letter code of each state or union territory, and the code of any other.
@@ -60,16 +59,13 @@ GEOGRAPHY = ("state_iso", "is_union_territory", "is_state_capital_city", "market
 
 def add_geography(locations: DataFrame) -> DataFrame:
     """Add the `GEOGRAPHY` columns, judged by the exact ``city`` and ``state`` as sent."""
-    city, state, code = F.col("city"), F.col("state"), F.col("state_iso")
-    tiers = [F.when(city.isin(cities), tier) for tier, cities in MARKET_TIERS.items()]
-    coded = locations.withColumn("state_iso", decode(state, STATE_CODES, F.lit(UNKNOWN_STATE)))
-    return coded.withColumns(
-        {
-            "state": decode(state, STATE_NAMES, state),
-            "is_union_territory": code.isin(*UNION_TERRITORIES),
-            "is_state_capital_city": any_of(
-                (code == state_code) & (city == capital) for state_code, capital in CAPITALS.items()
-            ),
-            "market_tier": F.coalesce(*tiers, F.lit(LOWEST_TIER)),
-        }
+    code = decode("state", STATE_CODES, default=literal(UNKNOWN_STATE))
+    tiers = {tier: f"city IN ({literals(cities)})" for tier, cities in MARKET_TIERS.items()}
+    return locations.selectExpr(
+        "* EXCEPT (state)",
+        f"{decode('state', STATE_NAMES, default='state')} AS state",
+        f"{code} AS state_iso",
+        f"{code} IN ({literals(UNION_TERRITORIES)}) AS is_union_territory",
+        f"city <=> {decode(code, CAPITALS, default='NULL')} AS is_state_capital_city",
+        f"{first_that_holds(tiers, LOWEST_TIER)} AS market_tier",
     )

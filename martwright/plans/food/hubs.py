@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.constraints import rejected_rows
 from martwright.operators.governance import mask_columns, tag_columns
-from martwright.operators.history import EFFECTIVE_FROM, current_versions, dimension_changes
+from martwright.operators.history import current_versions, dimension_changes
 from martwright.operators.keys import assign_sequence_keys
 from martwright.operators.merge import latest_per_key, upsert_all_loads, upsert_changes
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.session import run_together
-from martwright.sources.archive import ROW_NO, Archive
+from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
-from martwright.sources.stage import INGESTED_AT
+from martwright.sources.replay import replay_into
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.readers import appended_rows
 from martwright.streaming.sinks import load_by_load, run_stream
 
-INSERTED_AT, REFINED_AT, UPDATE_COUNT = "inserted_at", "refined_at", "update_count"
-
 
 class FeedTables:
     """The stored tables that one feed passes through, from landing to its optional dimension.
@@ -39,10 +37,14 @@ class FeedTables:
         self.rejected = Table(root / "rejected" / feed.name)
         self.hub = KeyedTable(root / "refined" / feed.name, feed.keys)
         self.history = dimension and KeyedTable(
-            root / "analytics" / dimension.name, [dimension.key], version=EFFECTIVE_FROM
+            root / "analytics" / dimension.name, [dimension.key], version="eff_start_ts"
         )
         self._checkpoint = root / "checkpoints" / feed.name
 
+    def replay(self, archive: Archive) -> Iterator[int]:
+        """Land the feed's archived loads one at a time, yielding each batch once it is there."""
+        yield from replay_into(self.landing, self.feed.landed(archive), "ingested_at")
+
     def refine(self, batch: int) -> None:
         """Take the feed's share of a batch, if any, through quarantine, hub and dimension."""
         if batch in self.landing.batches():
@@ -52,8 +54,8 @@ class FeedTables:
 
     def follow(self, every: str | None = None) -> StreamingQuery:
         """Instead of calling `refine`, consume the landing table as a stream; see `run_stream`."""
-        landed = appended_rows(self.landing, self.landing.schema())
-        return run_stream(landed, load_by_load(self._take, INGESTED_AT), self._checkpoint, every)
+        landed = appended_rows(self.landing, self.landing.schema)
+        return run_stream(landed, load_by_load(self._take, "ingested_at"), self._checkpoint, every)
 
     def masked_history(self) -> DataFrame:
         """The dimension as its readers see it. Stored values stay clear, for later comparisons."""
@@ -74,46 +76,51 @@ class FeedTables:
 
     def _hub_changes(self, landed: DataFrame) -> DataFrame:
         feed = self.feed
-        records = (
-            feed.accepted(landed)
-            .withColumnRenamed(INGESTED_AT, REFINED_AT)
-            .withColumn(INSERTED_AT, F.col(REFINED_AT))
+        records = feed.accepted(landed).selectExpr(
+            "* EXCEPT (ingested_at)", "ingested_at AS inserted_at", "ingested_at AS refined_at"
         )
-        stored = self.hub.current(wanted=records.select(*feed.keys))
+        stored = self.hub.current(wanted=records.selectExpr(*feed.keys))
         changes = upsert_changes(
             stored,
             records,
             feed.keys,
-            order_by=[ROW_NO],
-            fixed=[*feed.fixed, INSERTED_AT],
+            order_by=["row_no"],
+            fixed=[*feed.fixed, "inserted_at"],
             compare=feed.compare,
         )
-        overwrites = F.lit(0) if stored is None else F.coalesce(F.col(UPDATE_COUNT) + 1, F.lit(0))
-        changes = changes.withColumn(UPDATE_COUNT, overwrites.cast("long"))
+        if stored is None:
+            changes = changes.selectExpr("*", "0L AS update_count")
+        else:
+            overwrites = "coalesce(update_count + 1, 0) AS update_count"
+            changes = changes.selectExpr("* EXCEPT (update_count)", overwrites)
         issued = None if stored is None else self.hub.log()
         keyed = assign_sequence_keys(changes, issued, feed.keys, feed.sequence_key)
         return tag_columns(keyed, feed.tags)
 
     def _history_changes(self, hub_changes: DataFrame) -> DataFrame:
         dimension = self.dimension
-        images = dimension.images(hub_changes, REFINED_AT)
-        current = self.history.current(wanted=images.select(dimension.key))
-        return dimension.keyed(dimension_changes(current, images, [dimension.key]))
+        images = dimension.images(hub_changes, "refined_at")
+        current = self.history.current(wanted=images.selectExpr(dimension.key))
+        versions = dimension.keyed(dimension_changes(current, images, [dimension.key]))
+        return tag_columns(versions, self.feed.tags)
+
+
+def _archived_records(archive: Archive, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    records = feed.accepted(feed.landed(archive))
+    return records.selectExpr(*feed.keys, *columns, "ingested_at", "row_no")
 
 
 def final_hub_rows(archive: Archive, feed: Feed, *columns: str) -> DataFrame:
     """The keys and some columns of a hub after every archived load, computed without storing it."""
-    records = feed.accepted(feed.landed(archive)).select(*feed.keys, *columns, INGESTED_AT, ROW_NO)
+    records = _archived_records(archive, feed, columns)
     fixed = [name for name in columns if name in feed.fixed]
-    return upsert_all_loads(records, feed.keys, INGESTED_AT, ROW_NO, fixed)
+    return upsert_all_loads(records, feed.keys, "ingested_at", "row_no", fixed)
 
 
 def final_versions(archive: Archive, dimension: Dimension) -> DataFrame:
     """The current versions of a dimension after every archived load, without storing it."""
     feed = dimension.feed
-    records = feed.accepted(feed.landed(archive)).select(
-        *feed.keys, *dimension.attributes, INGESTED_AT, ROW_NO
-    )
-    winners = latest_per_key(records, [*feed.keys, INGESTED_AT], [ROW_NO])
-    images = dimension.images(winners, INGESTED_AT)
+    records = _archived_records(archive, feed, dimension.attributes)
+    winners = latest_per_key(records, [*feed.keys, "ingested_at"], ["row_no"])
+    images = dimension.images(winners, "ingested_at")
     return dimension.keyed(current_versions(images, [dimension.key]))

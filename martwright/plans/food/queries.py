@@ -11,28 +11,22 @@ from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from martwright.functions.sql import listed
 from martwright.operators.calendar import calendar_dimension
+from martwright.operators.frames import union_labelled
 from martwright.operators.governance import PII_MASK, mask_columns, publish_view
-from martwright.operators.metrics import union_labelled
 from martwright.plans.food import checks, estimates, feeds, reports
 from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY, merge_fact
 from martwright.plans.food.feeds import Dimension, Feed
-from martwright.plans.food.hubs import (
-    INSERTED_AT,
-    REFINED_AT,
-    UPDATE_COUNT,
-    FeedTables,
-    final_hub_rows,
-)
+from martwright.plans.food.hubs import FeedTables, final_hub_rows
 from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Star
 from martwright.plans.food.warehouse import FoodWarehouse, run_food_warehouse
 from martwright.session import materialize, run_together
-from martwright.sources.archive import SRC_FILE, Archive
+from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
-from martwright.sources.replay import FileReplay, replay_into
-from martwright.sources.stage import INGESTED_AT, Stage
+from martwright.sources.replay import FileReplay
+from martwright.sources.stage import Stage
 from martwright.sources.tables import KeyedTable, Table, batch_at, row_counts
 
 # The day of the run: the last day of the calendar.
@@ -67,7 +61,7 @@ def _replayed(
     spark: SparkSession, source_dir: str, feed: Feed, dimension: Dimension | None = None
 ) -> FeedTables:
     tables = FeedTables(Folder.scratch(spark, "food"), feed, dimension)
-    for batch in replay_into(tables.landing, feed.landed(Archive(spark, source_dir)), INGESTED_AT):
+    for batch in tables.replay(Archive(spark, source_dir)):
         tables.refine(batch)
     return tables
 
@@ -76,14 +70,14 @@ def _streamed(
     spark: SparkSession, source_dir: str, feed: Feed, dimension: Dimension | None = None
 ) -> FeedTables:
     tables = FeedTables(Folder.scratch(spark, "food"), feed, dimension)
-    for _ in replay_into(tables.landing, feed.landed(Archive(spark, source_dir)), INGESTED_AT):
+    for _ in tables.replay(Archive(spark, source_dir)):
         tables.follow()
     return tables
 
 
 def _hub(spark: SparkSession, source_dir: str, feed: Feed, *more: str) -> DataFrame:
     hub = _replayed(spark, source_dir, feed).hub.read()
-    return hub.select(feed.sequence_key, *_columns(feed), SRC_FILE, *more)
+    return hub.selectExpr(feed.sequence_key, *_columns(feed), "src_file", *more)
 
 
 def _dimension(spark: SparkSession, source_dir: str, dimension: Dimension) -> DataFrame:
@@ -115,8 +109,8 @@ def landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse.land(replay.stage, clock)
 
     def records(tables: FeedTables) -> DataFrame:
-        fields = F.array(*tables.feed.layout().fields).alias("fields")
-        return tables.landing.read().select(SRC_FILE, INGESTED_AT, fields)
+        fields = f"array({listed(tables.feed.layout().fields)}) AS fields"
+        return tables.landing.read().selectExpr("src_file", "ingested_at", fields)
 
     return union_labelled("feed", {name: records(each) for name, each in warehouse.feeds.items()})
 
@@ -125,7 +119,7 @@ def location_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest state of each served location, with its state code, flags and market tier."""
     hub = _replayed(spark, source_dir, feeds.LOCATIONS).hub.read()
     attributes = feeds.DIM_LOCATION.attributes
-    return hub.select("location_id", *attributes, "row_effective_ts", "row_updated_ts")
+    return hub.selectExpr("location_id", *attributes, "row_effective_ts", "row_updated_ts")
 
 
 def restaurant_hub(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +129,7 @@ def restaurant_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest state of each customer, unmasked, with the load that last wrote it."""
-    return _hub(spark, source_dir, feeds.CUSTOMERS, REFINED_AT)
+    return _hub(spark, source_dir, feeds.CUSTOMERS, "refined_at")
 
 
 def address_hub(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,7 +167,8 @@ def agents_when_changed(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension = feeds.DIM_AGENT
     feed = replace(dimension.feed, compare=dimension.attributes)
     hub = _replayed(spark, source_dir, feed).hub.read()
-    riders = hub.select(*feed.keys, *dimension.attributes, SRC_FILE, REFINED_AT, UPDATE_COUNT)
+    lineage = ("src_file", "refined_at", "update_count")
+    riders = hub.selectExpr(*feed.keys, *dimension.attributes, *lineage)
     return riders.withColumnsRenamed(dict(dimension.renames))
 
 
@@ -182,7 +177,7 @@ def masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     hub = _replayed(spark, source_dir, feeds.CUSTOMERS).hub.read()
     profile = ("full_name", "phone", "email_addr", "auth_channel", "gender_code", "birth_date")
     masks = {**feeds.DIM_CUSTOMER.masks, "gender_code": PII_MASK}
-    masked = mask_columns(hub.select("customer_uid", *profile), masks)
+    masked = mask_columns(hub.selectExpr("customer_uid", *profile), masks)
     return publish_view(masked, "food_masked_customers")
 
 
@@ -236,11 +231,7 @@ def fact_incremental(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
     """The fact maintained load by load, where untouched rows keep their old dimension versions."""
     archive = Archive(spark, source_dir)
     warehouse = FoodWarehouse(Folder.scratch(spark, "food"))
-
-    def land(tables: FeedTables) -> list[int]:
-        return list(replay_into(tables.landing, tables.feed.landed(archive), INGESTED_AT))
-
-    run_together(spark, [partial(land, tables) for tables in warehouse.feeds.values()])
+    run_together(spark, [partial(list, each.replay(archive)) for each in warehouse.feeds.values()])
     warehouse.refine(as_of)
     return warehouse.fact_with_versions()
 
@@ -330,8 +321,8 @@ def restaurant_constraint_check(spark: SparkSession, source_dir: str) -> DataFra
 
 def approximate_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct orders and customers per month and year, straight from the raw feed."""
-    orders = feeds.ORDERS
-    return estimates.approximate_activity(orders.accepted(orders.landed(Archive(spark, source_dir))))
+    landed = feeds.ORDERS.landed(Archive(spark, source_dir))
+    return estimates.approximate_activity(feeds.ORDERS.accepted(landed))
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,8 +335,8 @@ def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order hub, kept current by a stream that is stopped and restarted between loads."""
     hub = _streamed(spark, source_dir, feeds.ORDERS).hub.read()
-    loads_seen = (F.col(UPDATE_COUNT) + 1).alias("loads_seen")
-    return hub.select(*_columns(feeds.ORDERS), INSERTED_AT, REFINED_AT, loads_seen)
+    loads_seen = "update_count + 1 AS loads_seen"
+    return hub.selectExpr(*_columns(feeds.ORDERS), "inserted_at", "refined_at", loads_seen)
 
 
 def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,60 +6,57 @@ for a window without partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_label
+from martwright.functions.sql import Sql, literal
 from martwright.functions.times import month_label
+from martwright.operators.frames import aggregate, with_scalar
 from martwright.operators.metrics import REVENUE_KPIS, period_over_period, revenue_kpis, top_k
 from martwright.plans.food.star import LOCATION, MENU, RESTAURANT
 
-DELIVERED = "Delivered"
+IS_DELIVERED = "delivery_status = 'Delivered'"
 CURRENCY = "INR"
 LEADERBOARD_SIZE = 10
 
-_DATE_PARTS = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth}
 
+def _ordered_in(*parts: str) -> list[Sql]:
+    return [f"{part}(order_date) AS {part}" for part in parts]
 
-def _ordered_in(*parts: str) -> list[Column]:
-    return [_DATE_PARTS[part]("order_date").alias(part) for part in parts]
 
-
-def _is_delivered() -> Column:
-    return F.col("delivery_status") == DELIVERED
-
-
-def _greatest(value: Column | str) -> Column:
-    return F.max(value).over(Window.partitionBy())
+def _in_year(months: DataFrame, year: int | None, candidate: Sql = "year") -> DataFrame:
+    """The months of ``year`` or, without one, of the greatest ``candidate``."""
+    chosen = f"coalesce({literal(year)}, max({candidate}) OVER ())"
+    return months.selectExpr("*", f"{chosen} AS chosen").where("year = chosen")
 
 
 def yearly_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per year."""
-    return revenue_kpis(fact.where(_is_delivered()), _ordered_in("year"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year"))
 
 
 def monthly_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per month."""
-    return revenue_kpis(fact.where(_is_delivered()), _ordered_in("year", "month"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year", "month"))
 
 
 def daily_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per day."""
-    return revenue_kpis(fact.where(_is_delivered()), _ordered_in("year", "month", "day"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year", "month", "day"))
 
 
 def restaurant_monthly(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The revenue KPIs of all lines per month, delivery status and restaurant brand."""
-    brand = F.col("brand_name").alias("restaurant_name")
     return revenue_kpis(
-        RESTAURANT.follow(fact, restaurants, "brand_name"),
-        [*_ordered_in("year", "month"), "delivery_status", brand],
+        RESTAURANT.follow(fact, restaurants, "brand_name AS restaurant_name"),
+        [*_ordered_in("year", "month"), "delivery_status", "restaurant_name"],
     )
 
 
 def revenue_by_market(fact: DataFrame, locations: DataFrame, menus: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per quarter, state, market tier and menu section."""
-    lines = LOCATION.follow(fact.where(_is_delivered()), locations, "state_iso", "market_tier")
+    lines = LOCATION.follow(fact.where(IS_DELIVERED), locations, "state_iso", "market_tier")
     return revenue_kpis(
         MENU.follow(lines, menus, "menu_section"),
         [*_ordered_in("year", "quarter"), "state_iso", "market_tier", "menu_section"],
@@ -68,31 +65,29 @@ def revenue_by_market(fact: DataFrame, locations: DataFrame, menus: DataFrame) -
 
 def lifetime_kpis(yearly: DataFrame) -> DataFrame:
     """One row with the revenue, orders and largest line of all years."""
-    revenue = F.sum("total_revenue")
-    return yearly.agg(
-        revenue.alias("lifetime_revenue"),
-        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("lifetime_orders"),
-        F.max("max_order_value").alias("peak_line_value"),
-        money_label(revenue, CURRENCY).alias("revenue_label"),
+    return yearly.selectExpr(
+        "sum(total_revenue) AS lifetime_revenue",
+        "coalesce(sum(total_orders), 0) AS lifetime_orders",
+        "max(max_order_value) AS peak_line_value",
+        f"{money_label('sum(total_revenue)', CURRENCY)} AS revenue_label",
     )
 
 
 def year_over_year(yearly: DataFrame) -> DataFrame:
     """Each year's KPIs with their change on the year before; the last year ``is_latest``."""
     changes = period_over_period(yearly, "year", REVENUE_KPIS)
-    return changes.withColumn("is_latest", F.col("year") == _greatest("year"))
+    return changes.selectExpr("*", "year = max(year) OVER () AS is_latest")
 
 
 def monthly_trend(monthly: DataFrame, year: int | None = None) -> DataFrame:
     """A year's revenue by labelled month, in calendar order; by default the latest year's."""
     return (
-        monthly.withColumn("chosen", _greatest("year") if year is None else F.lit(year))
-        .where("year = chosen")
-        .select(
+        _in_year(monthly, year)
+        .selectExpr(
             "year",
             "month",
-            month_label(F.col("month")).alias("month_label"),
-            F.col("total_revenue").cast("decimal(18,2)"),
+            f"{month_label('month')} AS month_label",
+            "cast(total_revenue AS decimal(18, 2)) AS total_revenue",
         )
         .orderBy("month")
     )
@@ -104,15 +99,13 @@ def active_months(activity: DataFrame, year: int | None = None) -> DataFrame:
     ``activity`` is any frame with ``year``, ``month`` and ``delivery_status``, such as
     `restaurant_monthly` or `dated_statuses`.
     """
-    months = activity.groupBy("year", "month").agg(F.bool_or(_is_delivered()).alias("delivered"))
-    latest = _greatest(F.when(F.col("delivered"), F.col("year")))
-    chosen = months.withColumn("chosen", latest if year is None else F.lit(year))
-    return chosen.where("year = chosen").select("year", "month")
+    months = aggregate(activity, ["year", "month"], f"bool_or({IS_DELIVERED}) AS delivered")
+    return _in_year(months, year, "if(delivered, year, NULL)").selectExpr("year", "month")
 
 
 def dated_statuses(fact: DataFrame) -> DataFrame:
     """The year, month and delivery status of each line."""
-    return fact.select(*_ordered_in("year", "month"), "delivery_status")
+    return fact.selectExpr(*_ordered_in("year", "month"), "delivery_status")
 
 
 def top_restaurants(
@@ -122,16 +115,14 @@ def top_restaurants(
 
     Status is not filtered, so a brand can appear once per status.
     """
-    months = active_months(by_restaurant, year)
-    if month is not None:
-        months = months.where(F.col("month") == month)
-    period = F.col("year") * 100 + F.col("month")
+    period = f"max(year) * 100 + coalesce({literal(month)}, max(month))"
+    rows = with_scalar(by_restaurant, "chosen", active_months(by_restaurant, year), period)
     leaders = top_k(
-        by_restaurant.where(period == months.agg(F.max(period)).scalar()),
+        rows.where("year * 100 + month = chosen"),
         LEADERBOARD_SIZE,
         F.desc_nulls_first("total_revenue"),
         F.asc("restaurant_name"),
         F.asc_nulls_last("delivery_status"),
     )
     labels = ("place", "year", "month", "restaurant_name", "delivery_status")
-    return leaders.select(*labels, *REVENUE_KPIS)
+    return leaders.selectExpr(*labels, *REVENUE_KPIS)

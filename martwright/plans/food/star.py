@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import first_that_holds
 from martwright.functions.parsing import is_truthy
+from martwright.functions.sql import first_that_holds
 from martwright.operators.calendar import calendar_dimension
+from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.operators.merge import latest_per_key
 from martwright.plans.food import feeds
 from martwright.plans.food.feeds import Dimension
 from martwright.plans.food.hubs import final_hub_rows, final_versions
+from martwright.session import run_together
 from martwright.sources.archive import Archive
 
 
@@ -30,7 +33,7 @@ class Link:
 
     def targets(self, versions: DataFrame, *columns: str) -> DataFrame:
         """Some columns of the dimension's versions, keyed by the fact's name for their key."""
-        return versions.select(F.col(self.dimension.hash_key).alias(self.column), *columns)
+        return versions.selectExpr(f"{self.dimension.hash_key} AS {self.column}", *columns)
 
     def follow(self, fact: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
         """Add to each fact row some columns of the version that it points to."""
@@ -62,9 +65,16 @@ REQUIREMENTS = (
     "date",
 )
 
+# The hub columns that a star is made of, besides the keys.
+_HUB_INPUTS = (
+    (feeds.ORDER_LINES, ("order_id_fk", "menu_id_fk", "qty", "unit_price_inr", "line_total_inr")),
+    (feeds.ORDERS, ("customer_uid_fk", "restaurant_id_fk", "ordered_at")),
+    (feeds.DELIVERIES, ("ship_status", "eta_text", "ship_to_address_id", "updated_ts")),
+)
+
 
 def _provides(rows: DataFrame, requirement: str) -> DataFrame:
-    return rows.withColumn(f"has_{requirement}", F.lit(True))
+    return rows.selectExpr("*", f"true AS has_{requirement}")
 
 
 @dataclass(frozen=True)
@@ -80,61 +90,49 @@ class Star:
     @classmethod
     def from_archive(cls, archive: Archive, as_of: date) -> Star:
         """The star after every archived load, as one lazy plan that stores nothing."""
-        headers = final_hub_rows(
-            archive, feeds.ORDERS, "customer_uid_fk", "restaurant_id_fk", "ordered_at"
-        )
-        amounts = ("qty", "unit_price_inr", "line_total_inr")
-        return cls(
-            lines=final_hub_rows(archive, feeds.ORDER_LINES, "order_id_fk", "menu_id_fk", *amounts),
-            headers=headers,
-            deliveries=final_hub_rows(
-                archive,
-                feeds.DELIVERIES,
-                "ship_status",
-                "eta_text",
-                "ship_to_address_id",
-                "updated_ts",
-            ),
-            dimensions={link.role: final_versions(archive, link.dimension) for link in LINKS},
-            calendar=calendar_dimension(headers, "ordered_at", as_of),
-        )
+        hubs = [partial(final_hub_rows, archive, feed, *columns) for feed, columns in _HUB_INPUTS]
+        dimensions = [partial(final_versions, archive, link.dimension) for link in LINKS]
+        lines, headers, deliveries, *versions = run_together(archive.spark, [*hubs, *dimensions])
+        by_role = {link.role: rows for link, rows in zip(LINKS, versions)}
+        calendar = calendar_dimension(headers, "ordered_at", as_of)
+        return cls(lines, headers, deliveries, by_role, calendar)
 
     def fact(self) -> DataFrame:
         """One row per order line that meets all `REQUIREMENTS`."""
-        return self._matched_lines("inner").select(*FACT_IDS, *FACT_LINKS, *FACT_MEASURES)
+        return self._matched_lines("inner").selectExpr(*FACT_IDS, *FACT_LINKS, *FACT_MEASURES)
 
     def gaps(self) -> DataFrame:
         """Every other order line, with the first requirement that it misses as ``reason``."""
-        reason = first_that_holds({name: F.isnull(f"has_{name}") for name in REQUIREMENTS})
+        reason = first_that_holds({name: f"has_{name} IS NULL" for name in REQUIREMENTS})
         return (
             self._matched_lines("left")
-            .select("order_line_id", "order_id", reason.alias("reason"), "subtotal")
-            .where(F.isnotnull("reason"))
+            .selectExpr("order_line_id", "order_id", f"{reason} AS reason", "subtotal")
+            .where("reason IS NOT NULL")
         )
 
     def _matched_lines(self, how: str) -> DataFrame:
         # All but the dish depends on the order alone, so the many lines pass only two joins.
-        lines = self.lines.select(
+        lines = self.lines.selectExpr(
             "order_line_id",
-            F.col("order_id_fk").alias("order_id"),
-            F.col("menu_id_fk").alias("menu_id"),
-            F.col("qty").alias("quantity"),
-            F.col("unit_price_inr").alias("price"),
-            F.col("line_total_inr").alias("subtotal"),
+            "order_id_fk AS order_id",
+            "menu_id_fk AS menu_id",
+            "qty AS quantity",
+            "unit_price_inr AS price",
+            "line_total_inr AS subtotal",
         )
         lines = lookup(lines, self._keys(MENU), ["menu_id"], how)
         return lookup(lines, self._matched_orders(how), ["order_id"], how)
 
     def _matched_orders(self, how: str) -> DataFrame:
-        headers = self.headers.select(
+        headers = self.headers.selectExpr(
             "order_id",
-            F.col("customer_uid_fk").alias("customer_id"),
-            F.col("restaurant_id_fk").alias("restaurant_id"),
-            F.col("ordered_at").cast("date").alias("order_date"),
+            "customer_uid_fk AS customer_id",
+            "restaurant_id_fk AS restaurant_id",
+            "date(ordered_at) AS order_date",
         )
-        days = self.calendar.select(
-            F.col("calendar_date").alias("order_date"),
-            F.col("date_dim_hk").alias("order_date_dim_key"),
+        days = self.calendar.selectExpr(
+            "calendar_date AS order_date",
+            "date_dim_hk AS order_date_dim_key",
         )
         customers = self._keys(CUSTOMER).join(self._primary_addresses(), "customer_id", how)
         restaurants = self._keys(RESTAURANT, "location_id_fk")
@@ -156,22 +154,24 @@ class Star:
 
     def _primary_addresses(self) -> DataFrame:
         """Of each customer's primary addresses, the one with the lowest id."""
-        primary = self.dimensions[ADDRESS.role].where(is_truthy(F.col("is_primary")))
-        lowest = primary.groupBy(F.col("customer_uid_fk").alias("customer_id")).agg(
-            F.min("address_id").alias("address_id"),
-            F.min_by(ADDRESS.dimension.hash_key, "address_id").alias(ADDRESS.column),
+        primary = self.dimensions[ADDRESS.role].where(is_truthy("is_primary"))
+        lowest = aggregate(
+            primary,
+            ["customer_uid_fk AS customer_id"],
+            "min(address_id) AS address_id",
+            f"min_by({ADDRESS.dimension.hash_key}, address_id) AS {ADDRESS.column}",
         )
         return _provides(lowest, "primary_address")
 
     def _latest_deliveries(self) -> DataFrame:
         """Of each order's deliveries, the one that was updated last."""
-        deliveries = self.deliveries.select(
-            F.col("order_id_fk").alias("order_id"),
+        deliveries = self.deliveries.selectExpr(
+            "order_id_fk AS order_id",
             "updated_ts",
             "delivery_id",
-            F.col("rider_id_fk").alias("delivery_agent_id"),
-            F.col("ship_status").alias("delivery_status"),
-            F.col("eta_text").alias("estimated_time"),
+            "rider_id_fk AS delivery_agent_id",
+            "ship_status AS delivery_status",
+            "eta_text AS estimated_time",
         )
         recency = ["updated_ts", "delivery_id", "delivery_agent_id"]
         return _provides(latest_per_key(deliveries, ["order_id"], recency), "delivery")

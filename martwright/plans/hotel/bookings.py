@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import read_date, read_decimal, read_whole
+from martwright.functions.sql import Sql, literal
 from martwright.functions.text import clean_email, fix_spelling, looks_like_email, title_case
 from martwright.operators.constraints import Field, conform, rejected_rows
-from martwright.sources.archive import SRC_FILE, Archive
-from martwright.sources.csv_files import LINE, CsvLayout, well_formed
+from martwright.sources.archive import Archive
+from martwright.sources.csv_files import CsvLayout, well_formed
 from martwright.sources.replay import mark_headers
 
 FEED = "hotel"
@@ -20,11 +20,11 @@ STATUS_CORRECTIONS = {"confirmeeed": "Confirmed", "confirmd": "Confirmed"}
 
 
 def booking_fields(amount_places: int = 0) -> tuple[Field, ...]:
-    """The fields of an export in file order. Amounts lose their sign, and by default their cents."""
+    """An export's fields in file order. Amounts lose their sign, and by default their cents."""
 
-    def read_amount(text: Column) -> Column:
+    def read_amount(text: Sql) -> Sql:
         amount = read_decimal(text, 38, amount_places) if amount_places else read_whole(text)
-        return F.abs(amount.cast("double"))
+        return f"abs(double({amount}))"
 
     def same_name(name: str, *args, **options) -> Field:
         return Field(name, name, *args, **options)
@@ -52,26 +52,25 @@ LAYOUT = CsvLayout([field.raw for field in FIELDS], null_tokens=("", "NULL", "nu
 
 def archived_bronze(archive: Archive) -> DataFrame:
     """The rows that loading every archived file would put into bronze, without storing them."""
-    lines = mark_headers(archive.table(SOURCE_TABLE)).where("not is_header")
-    return well_formed(lines.select(SRC_FILE, LINE), LAYOUT)
+    lines = mark_headers(archive.table(SOURCE_TABLE)).where("NOT is_header")
+    return well_formed(lines.selectExpr("src_file", "csv_line"), LAYOUT)
 
 
 def audit(bronze: DataFrame) -> DataFrame:
     """In one scan, a row per raw booking and check that it fails, with the offending text."""
-    email, amount = F.col("customer_email"), F.col("total_amount")
-    check_in, check_out = F.col("check_in_date"), F.col("check_out_date")
-    nothing = F.lit(None).cast("string")
-
-    def finding(name: str, fails: Column, bad: Column, other: Column = nothing) -> Column:
-        columns = F.lit(name).alias("check_name"), "booking_id", bad.alias("bad_value")
-        return F.when(fails, F.struct(*columns, other.alias("other_value")))
-
-    findings = F.array(
-        finding("email", ~looks_like_email(email), email),
-        finding("negative_amount", read_whole(amount) < 0, amount),
-        finding("date_order", read_date(check_out) < read_date(check_in), check_out, check_in),
-    )
-    return bronze.select(F.inline(findings)).where(F.isnotnull("check_name"))
+
+    def finding(name: str, fails: Sql, bad_value: Sql, other_value: Sql = "string(NULL)") -> Sql:
+        values = f"booking_id, {bad_value} AS bad_value, {other_value} AS other_value"
+        return f"if({fails}, struct({literal(name)} AS check_name, {values}), NULL)"
+
+    reversed_stay = f"{read_date('check_out_date')} < {read_date('check_in_date')}"
+    findings = [
+        finding("email", f"NOT {looks_like_email('customer_email')}", "customer_email"),
+        finding("negative_amount", f"{read_whole('total_amount')} < 0", "total_amount"),
+        finding("date_order", reversed_stay, "check_out_date", "check_in_date"),
+    ]
+    outcomes = bronze.selectExpr(f"inline(array({', '.join(findings)}))")
+    return outcomes.where("check_name IS NOT NULL")
 
 
 def cleanse(bronze: DataFrame, fields: tuple[Field, ...] = FIELDS) -> DataFrame:
@@ -79,7 +78,7 @@ def cleanse(bronze: DataFrame, fields: tuple[Field, ...] = FIELDS) -> DataFrame:
 
     Repeats are kept and currencies are not converted.
     """
-    return conform(bronze, fields).where(F.col("check_out_date") >= F.col("check_in_date"))
+    return conform(bronze, fields).where("check_out_date >= check_in_date")
 
 
 def unreadable_bookings(bronze: DataFrame) -> DataFrame:

@@ -7,12 +7,22 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.sql import literal
 from martwright.session import materialize
 
-CANCELLED = "Cancelled"
+# What the model may know of a booking. Numbers are on a log scale, where outliers weigh little.
+FEATURES = {
+    "city": "hotel_city",
+    "room": "room_type",
+    "month": "monthname(check_in_date)",
+    "weekday": "dayname(check_in_date)",
+    "nights": "log1p(datediff(check_out_date, check_in_date))",
+    "guests": "log1p(greatest(num_guests, 0))",
+    "amount": "log1p(greatest(total_amount, 0))",
+}
 
 # Categories are hashed, so the model has a fixed size and copes with values it has never seen.
 HASHED_FEATURES = 2**14
@@ -20,44 +30,26 @@ REGULARIZATION = 0.05
 MAX_ITERATIONS = 15
 
 
-def _log_scale(amount: Column) -> Column:
-    """A magnitude on which outliers weigh little; 0 for null or negative amounts."""
-    return F.log1p(F.greatest(amount, F.lit(0)))
-
-
-def _features() -> dict[str, Column]:
-    return {
-        "city": F.col("hotel_city"),
-        "room": F.col("room_type"),
-        "month": F.monthname("check_in_date"),
-        "weekday": F.dayname("check_in_date"),
-        "nights": _log_scale(F.datediff("check_out_date", "check_in_date")),
-        "guests": _log_scale(F.col("num_guests")),
-        "amount": _log_scale(F.col("total_amount")),
-    }
-
-
 def forecast(bookings: DataFrame, forecast_from: date) -> DataFrame:
     """The ``cancel_probability`` of each stay from ``forecast_from`` on, learned from earlier ones.
 
     Bookings without a status take no part. With no earlier stays every probability is one half.
     """
-    features = _features()
     outcome = ["booking_id", "check_in_date", "is_cancelled"]
-    examples = materialize(
-        bookings.where(F.isnotnull("booking_status"))
-        .withColumns({"is_cancelled": F.col("booking_status") == CANCELLED, **features})
-        .select(*outcome, *features),
-        "cancellation-examples",
+    examples = bookings.where("booking_status IS NOT NULL").selectExpr(
+        "booking_id",
+        "check_in_date",
+        "booking_status = 'Cancelled' AS is_cancelled",
+        *(f"{value} AS {name}" for name, value in FEATURES.items()),
     )
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*features], outputCol="features")
-    examples = hasher.transform(examples)
-    is_past = F.col("check_in_date") < F.lit(forecast_from)
-    past, upcoming = examples.where(is_past), examples.where(~is_past)
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*FEATURES], outputCol="features")
+    examples = hasher.transform(materialize(examples, "cancellation-examples"))
+    is_past = f"check_in_date < {literal(forecast_from)}"
+    past, upcoming = examples.where(is_past), examples.where(f"NOT {is_past}")
     if past.isEmpty():
-        return upcoming.select(*outcome, F.lit(0.5).alias("cancel_probability"))
+        return upcoming.selectExpr(*outcome, "0.5D AS cancel_probability")
 
     learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    model = learner.fit(past.withColumn("label", F.col("is_cancelled").cast("double")))
+    model = learner.fit(past.selectExpr("features", "double(is_cancelled) AS label"))
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(upcoming).select(*outcome, chance.alias("cancel_probability"))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from martwright.operators.frames import aggregate
 from martwright.operators.quality import value_counts
 from martwright.plans.hotel import bookings, cancellations, reports
 from martwright.plans.hotel.warehouse import (
@@ -19,10 +19,11 @@ from martwright.plans.hotel.warehouse import (
     run_hotel_warehouse,
 )
 from martwright.session import local_frame
-from martwright.sources.archive import LOADED_AT, SRC_FILE, Archive
+from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
+from martwright.sources.landing import MalformedLoadError, land_lines_strictly
 from martwright.sources.replay import FileReplay
-from martwright.sources.stage import INGESTED_AT, MalformedLoadError, Stage, land_lines_strictly
+from martwright.sources.stage import Stage
 from martwright.sources.tables import Table, row_counts, store
 
 # The cancellation model learns from stays that begin before this day.
@@ -72,7 +73,7 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the exports by position into an all-text table, skipping malformed lines."""
     warehouse = HotelWarehouse(Folder.scratch(spark, "hotel"))
     warehouse.land(*_all_staged(spark, source_dir))
-    return warehouse.tables["raw_bookings"].read().select(SRC_FILE, *bookings.LAYOUT.fields)
+    return warehouse.tables["raw_bookings"].read().selectExpr("src_file", *bookings.LAYOUT.fields)
 
 
 def strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
     table = Table(Folder.scratch(spark, "strict"))
     attempts, tried = [], set()
     for clock in replay.deliver():
-        files = [file for file in replay.stage.new_files(bookings.FEED, table) if file not in tried]
+        files = [file for file in replay.stage.files(bookings.FEED) if file not in tried]
         tried.update(files)
         try:
             land_lines_strictly(table, files, bookings.LAYOUT, clock)
@@ -94,11 +95,10 @@ def strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, attempts, "loaded_at timestamp_ntz, files long, malformed_lines long, outcome string"
     ).where("files > 0")
     if not table.exists():
-        return report.withColumn("rows_landed", F.lit(0).cast("long"))
-    landed = table.read().groupBy(F.col(INGESTED_AT).alias(LOADED_AT)).count()
-    return report.join(landed, LOADED_AT, "left").select(
-        *report.columns, F.coalesce("count", F.lit(0)).alias("rows_landed")
-    )
+        return report.selectExpr("*", "0L AS rows_landed")
+    landed = aggregate(table.read(), ["ingested_at AS loaded_at"], "count(*) AS landed")
+    counted = report.join(landed, "loaded_at", "left")
+    return counted.selectExpr(*report.columns, "coalesce(landed, 0) AS rows_landed")
 
 
 def bronze_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,59 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import aggregate
 from martwright.operators.metrics import top_k
 
 TOP_CITIES = 5
 BREAKDOWNS = ["booking_status", "room_type"]
 
+_REVENUE = "sum(total_amount) AS total_revenue"
+
 
 def daily_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings and revenue per check-in ``date``."""
-    return bookings.groupBy(F.col("check_in_date").alias("date")).agg(
-        F.count("*").alias("total_booking"), F.sum("total_amount").alias("total_revenue")
-    )
+    return aggregate(bookings, ["check_in_date AS date"], "count(*) AS total_booking", _REVENUE)
 
 
 def add_to_daily_bookings(daily: DataFrame | None, bookings: DataFrame) -> DataFrame:
     """A `daily_bookings` table with more bookings counted in, however old their dates."""
     if daily is None:
         return daily_bookings(bookings)
-    one_each = bookings.select("check_in_date", F.lit(1), "total_amount")
-    totals = [F.sum(name).alias(name) for name in ("total_booking", "total_revenue")]
-    return daily.union(one_each).groupBy("date").agg(*totals)
+    one_each = bookings.selectExpr("check_in_date", "1", "total_amount")
+    totals = [f"sum({name}) AS {name}" for name in ("total_booking", "total_revenue")]
+    return aggregate(daily.union(one_each), ["date"], *totals)
 
 
 def city_sales(bookings: DataFrame) -> DataFrame:
     """Revenue per hotel city."""
-    return bookings.groupBy("hotel_city").agg(F.sum("total_amount").alias("total_revenue"))
+    return aggregate(bookings, ["hotel_city"], _REVENUE)
 
 
 def kpis(bookings: DataFrame) -> DataFrame:
     """One row with the mean booking value and the totals of guests, bookings and revenue."""
-    return bookings.agg(
-        F.avg("total_amount").alias("avg_booking_value"),
-        F.sum("num_guests").alias("total_guests"),
-        F.count("*").alias("total_bookings"),
-        F.sum("total_amount").alias("total_revenue"),
+    return bookings.selectExpr(
+        "avg(total_amount) AS avg_booking_value",
+        "sum(num_guests) AS total_guests",
+        "count(*) AS total_bookings",
+        _REVENUE,
     )
 
 
 def trends(daily: DataFrame) -> DataFrame:
     """The two line charts in long form: a ``value`` per ``series`` and ``date``, in order."""
     series = daily.unpivot("date", ["total_booking", "total_revenue"], "series", "value")
-    return series.select("series", "date", "value").orderBy("series", "date")
+    return series.selectExpr("series", "date", "value").orderBy("series", "date")
 
 
 def top_cities(sales: DataFrame) -> DataFrame:
     """The `city_sales` rows with most revenue."""
-    earning = sales.where(F.isnotnull("total_revenue"))
+    earning = sales.where("total_revenue IS NOT NULL")
     return top_k(earning, TOP_CITIES, F.desc("total_revenue"), F.asc_nulls_last("hotel_city"))
 
 
 def booking_mix(bookings: DataFrame) -> DataFrame:
     """In one scan, the number of bookings per ``category`` of each of the `BREAKDOWNS`."""
-    return (
-        bookings.unpivot([], BREAKDOWNS, "breakdown", "category")
-        .groupBy("breakdown", "category")
-        .agg(F.count("*").alias("total_bookings"))
-    )
+    categories = bookings.unpivot([], BREAKDOWNS, "breakdown", "category")
+    return aggregate(categories, ["breakdown", "category"], "count(*) AS total_bookings")

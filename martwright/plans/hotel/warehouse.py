@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -11,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.plans.hotel import bookings, reports
 from martwright.session import run_together
 from martwright.sources.folders import Folder
-from martwright.sources.stage import Stage, land_lines
+from martwright.sources.landing import land_lines, new_files
+from martwright.sources.stage import Stage
 from martwright.sources.tables import Table
 from martwright.streaming.readers import arriving_lines
 from martwright.streaming.sinks import run_stream
 
+Model = Callable[[DataFrame], DataFrame]
+
 PREVIEW_ROWS = 30
 
 _LAYERS = {
@@ -37,7 +41,7 @@ class HotelWarehouse:
     def land(self, stage: Stage, clock: datetime) -> None:
         """Load the stage's new exports into bronze, setting malformed lines aside."""
         bronze, malformed = self.tables["raw_bookings"], self.tables["malformed_lines"]
-        files = stage.new_files(bookings.FEED, bronze)
+        files = new_files(bronze, stage.files(bookings.FEED))
         land_lines(bronze, malformed, files, bookings.LAYOUT, clock)
 
     def refine(self) -> None:
@@ -68,12 +72,12 @@ class HotelWarehouse:
         """Any few rows of a table."""
         return self.tables[name].read().limit(rows)
 
-    def _derive(self, source_name: str, name: str, transform) -> None:
+    def _derive(self, source_name: str, name: str, transform: Model) -> None:
         source, table = self.tables[source_name], self.tables[name]
         for batch in filter(table.needs, source.batches()):
             table.append(batch, transform(source.increment(batch)))
 
-    def _summarize(self, name: str, report) -> None:
+    def _summarize(self, name: str, report: Model) -> None:
         silver = self.tables["bookings"]
         self.tables[name].replace(silver.last_batch(), report(silver.read()))
 

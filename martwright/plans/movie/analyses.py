@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.operators.metrics import top_k
 
@@ -21,11 +22,9 @@ _SCORE_UNITS = 10_000
 
 def top_rated(ratings: DataFrame, movies: DataFrame, more_than: int = MIN_RATINGS) -> DataFrame:
     """The best-rated movies among those with ``more_than`` so many ratings."""
-    qualified = (
-        ratings.groupBy("movie_id")
-        .agg(F.avg("rating").alias("average_rating"), F.count("*").alias("total_ratings"))
-        .where(F.col("total_ratings") > more_than)
-    )
+    qualified = aggregate(
+        ratings, ["movie_id"], "avg(rating) AS average_rating", "count(*) AS total_ratings"
+    ).where(f"total_ratings > {more_than}")
     return top_k(
         lookup(movies.select("movie_id", "movie_title"), qualified, ["movie_id"]),
         LIST_LENGTH,
@@ -37,45 +36,36 @@ def top_rated(ratings: DataFrame, movies: DataFrame, more_than: int = MIN_RATING
 
 def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre, the mean of all its ratings and the number of its rated movies."""
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.sum("rating").alias("stars"), F.count("*").alias("ratings")
-    )
-    return (
-        lookup(movies, per_movie, ["movie_id"])
-        .withColumn("genre", F.explode("genre_array"))
-        .groupBy("genre")
-        .agg(
-            (F.sum("stars") / F.sum("ratings")).alias("average_rating"),
-            F.count_distinct("movie_id").alias("total_movies"),
-        )
+    per_movie = aggregate(ratings, ["movie_id"], "sum(rating) AS stars", "count(*) AS ratings")
+    return aggregate(
+        lookup(movies, per_movie, ["movie_id"]).selectExpr("*", "explode(genre_array) AS genre"),
+        ["genre"],
+        "sum(stars) / sum(ratings) AS average_rating",
+        "count(DISTINCT movie_id) AS total_movies",
     )
 
 
 def user_engagement(ratings: DataFrame) -> DataFrame:
     """The users who rate most, with the mean rating that they give."""
-    per_user = ratings.groupBy("user_id").agg(
-        F.count("*").alias("number_of_ratings"), F.avg("rating").alias("average_rating_given")
+    per_user = aggregate(
+        ratings, ["user_id"], "count(*) AS number_of_ratings", "avg(rating) AS average_rating_given"
     )
     return top_k(per_user, LIST_LENGTH, F.desc("number_of_ratings"), F.asc_nulls_last("user_id"))
 
 
 def release_trend(releases: DataFrame) -> DataFrame:
     """The number of movies released per year."""
-    return releases.groupBy(F.year("release_date").alias("release_year")).agg(
-        F.count_distinct("movie_id").alias("movies_released")
-    )
+    year = "year(release_date) AS release_year"
+    return aggregate(releases, [year], "count(DISTINCT movie_id) AS movies_released")
 
 
 def tag_relevance(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """The tag names with the highest mean relevance, and how many movies each is scored for."""
     # Whole units add up exactly in any order, so equal means tie instead of ranking by noise.
-    units = F.rint(F.col("relevance_score") * _SCORE_UNITS)
-    per_name = (
-        lookup(scores, tags, ["tag_id"])
-        .groupBy("tag_name")
-        .agg(
-            (F.avg(units) / _SCORE_UNITS).alias("avg_relevance"),
-            F.count_distinct("movie_id").alias("movies_tagged"),
-        )
+    per_name = aggregate(
+        lookup(scores, tags, ["tag_id"]),
+        ["tag_name"],
+        f"avg(rint(relevance_score * {_SCORE_UNITS})) / {_SCORE_UNITS} AS avg_relevance",
+        "count(DISTINCT movie_id) AS movies_tagged",
     )
     return top_k(per_name, LIST_LENGTH, F.desc("avg_relevance"), F.asc_nulls_last("tag_name"))

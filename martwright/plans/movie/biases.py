@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.functions.logic import none_null
-from martwright.functions.times import time_literal
+from martwright.functions.sql import Sql, literal, none_null
+from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.session import materialize
-from martwright.sources.archive import LOADED_AT, load_times, one_load
+from martwright.sources.archive import load_times, one_load
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
@@ -28,13 +27,13 @@ PAIR = ["user_id", "movie_id"]
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:
     """Per known user and movie, the number of ``ratings`` on the scale and their sum, ``stars``."""
-    usable = ratings.where(none_null(PAIR) & F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
-    return usable.groupBy(*PAIR).agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
+    usable = f"{none_null(PAIR)} AND rating >= {LOWEST_RATING} AND rating <= {HIGHEST_RATING}"
+    return aggregate(ratings.where(usable), PAIR, "count(*) AS ratings", "sum(rating) AS stars")
 
 
-def on_scale(rating: Column) -> Column:
+def on_scale(rating: Sql) -> Sql:
     """The rating, moved to the nearer end of the scale if it lies outside."""
-    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return f"least(greatest({rating}, {LOWEST_RATING}), {HIGHEST_RATING})"
 
 
 @dataclass(frozen=True)
@@ -55,52 +54,53 @@ class Biases:
         All sweeps form one plan, in which Spark shuffles the pairs once by user and once by movie
         and reuses both shuffles. Only biases and partial sums move in each sweep.
         """
-        mean = pairs.agg(F.sum("stars") / F.sum("ratings")).first()[0]
+        mean = pairs.selectExpr("sum(stars) / sum(ratings)").first()[0]
         mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
 
-        def estimate(rows: DataFrame, side: str, other_bias: Column) -> DataFrame:
-            unexplained = F.sum(F.col("stars") - F.col("ratings") * (other_bias + mean))
-            return rows.groupBy(f"{side}_id").agg(
-                F.sum("ratings").alias("ratings"),
-                F.sum("stars").alias("stars"),
-                (unexplained / (F.sum("ratings") + damping)).alias(f"{side}_bias"),
+        def estimate(rows: DataFrame, side: str, other_bias: Sql) -> DataFrame:
+            unexplained = f"sum(stars - ratings * ({literal(mean)} + {other_bias}))"
+            return aggregate(
+                rows,
+                [f"{side}_id"],
+                "sum(ratings) AS ratings",
+                "sum(stars) AS stars",
+                f"{unexplained} / (sum(ratings) + {damping}) AS {side}_bias",
             )
 
         def estimate_given(side: str, other: str, biases: DataFrame) -> DataFrame:
-            known = biases.select(f"{other}_id", f"{other}_bias").hint("shuffle_hash")
-            return estimate(lookup(pairs, known, [f"{other}_id"]), side, F.col(f"{other}_bias"))
+            known = biases.selectExpr(f"{other}_id", f"{other}_bias").hint("shuffle_hash")
+            return estimate(lookup(pairs, known, [f"{other}_id"]), side, f"{other}_bias")
 
-        movies = estimate(pairs, "movie", F.lit(0.0))
+        movies = estimate(pairs, "movie", other_bias="0")
         for _ in range(sweeps - 1):
             movies = estimate_given("movie", "user", estimate_given("user", "movie", movies))
         return cls(mean, movies, estimate_given("user", "movie", movies))
 
     def expect(self, pairs: DataFrame) -> DataFrame:
         """Add each pair's ``expected`` rating. An unseen user or movie has no bias."""
-        biased = lookup(pairs, self.movies.select("movie_id", "movie_bias"), ["movie_id"], "left")
-        biased = lookup(biased, self.users.select("user_id", "user_bias"), ["user_id"], "left")
-        expected = F.zeroifnull("movie_bias") + F.zeroifnull("user_bias") + self.mean
-        return biased.select(*pairs.columns, expected.alias("expected"))
+        movies = self.movies.selectExpr("movie_id", "movie_bias")
+        users = self.users.selectExpr("user_id", "user_bias")
+        biased = lookup(lookup(pairs, movies, ["movie_id"], "left"), users, ["user_id"], "left")
+        expected = f"{literal(self.mean)} + zeroifnull(movie_bias) + zeroifnull(user_bias)"
+        return biased.selectExpr(*pairs.columns, f"{expected} AS expected")
 
 
 def adjusted_ratings(ratings: DataFrame) -> DataFrame:
     """Each movie's plain mean rating beside the one that an average rater would give it."""
     model = Biases.fit(materialize(rating_pairs(ratings), "rating-pairs"), **PUBLISHED_FIT)
-    return model.movies.select(
+    return model.movies.selectExpr(
         "movie_id",
-        F.col("ratings").alias("total_ratings"),
-        (F.col("stars") / F.col("ratings")).alias("average_rating"),
-        (F.col("movie_bias") + model.mean).alias("adjusted_rating"),
+        "ratings AS total_ratings",
+        "stars / ratings AS average_rating",
+        f"{literal(model.mean)} + movie_bias AS adjusted_rating",
     )
 
 
 def predict_last_load(ratings: DataFrame) -> DataFrame:
     """Each pair rated in the last load: its mean rating there, and what earlier loads predict."""
     last = load_times(ratings)[-1]
-    earlier = rating_pairs(ratings.where(F.col(LOADED_AT) < time_literal(last)))
+    earlier = rating_pairs(ratings.where(f"loaded_at < {literal(last)}"))
     model = Biases.fit(materialize(earlier, "rating-pairs"), **PREDICTIVE_FIT)
-    return model.expect(rating_pairs(one_load(ratings, last))).select(
-        *PAIR,
-        (F.col("stars") / F.col("ratings")).alias("actual_rating"),
-        on_scale(F.col("expected")).alias("predicted_rating"),
+    return model.expect(rating_pairs(one_load(ratings, last))).selectExpr(
+        *PAIR, "stars / ratings AS actual_rating", f"{on_scale('expected')} AS predicted_rating"
     )

@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import is_finite
 from martwright.functions.text import split_on, title_case
 from martwright.functions.times import from_epoch
+from martwright.operators.frames import with_scalar
 from martwright.operators.incremental import HighWaterMark
 from martwright.operators.joins import expand_to_children, lookup
 from martwright.operators.quality import Check, ModelChecks
-from martwright.sources.archive import LOADED_AT, Archive, Source, arrived_by
+from martwright.sources.archive import Archive, Source, arrived_by
 
-RATINGS, TAGS = Source("movie_ratings"), Source("movie_tags")
+RATINGS = Source("movie_ratings")
+TAGS = Source("movie_tags")
+SCORES = Source("movie_genome_scores")
 RELEASE_SCHEMA = "movie_id bigint, release_date date"
 NEWER_RATINGS_ONLY = HighWaterMark("rating_timestamp")
 
@@ -55,40 +57,40 @@ class Staging:
 
     def genome_scores(self) -> DataFrame:
         """How well each labelled tag fits a movie."""
-        return self._read(Source("movie_genome_scores")).select("movie_id", "tag_id", "relevance")
+        return self._read(SCORES).selectExpr("movie_id", "tag_id", "relevance")
 
     def ratings(self) -> DataFrame:
         """Every rating given, with its load."""
-        rated_at = from_epoch(F.col("unix_time")).alias("rating_timestamp")
-        return self._loaded(RATINGS).select("user_id", "movie_id", "rating", rated_at, LOADED_AT)
+        return self._activity(RATINGS, "rating")
 
     def tag_extracts(self) -> DataFrame:
         """Users' tags in every load; each load is a full extract."""
-        tagged_at = from_epoch(F.col("unix_time")).alias("tag_timestamp")
-        return self._loaded(TAGS).select("user_id", "movie_id", "tag", tagged_at, LOADED_AT)
+        return self._activity(TAGS, "tag")
 
     def tags(self) -> DataFrame:
         """Users' tags in the last extract."""
         extracts = self.tag_extracts()
-        return extracts.where(F.col(LOADED_AT) == extracts.agg(F.max(LOADED_AT)).scalar())
+        dated = with_scalar(extracts, "last_load", extracts, "max(loaded_at)")
+        return dated.where("loaded_at = last_load").drop("last_load")
 
     def _read(self, source: Source) -> DataFrame:
         return self.sources.read(source).withColumnsRenamed(_SNAKE_CASE)
 
     def _master(self, feed: str, *columns: str) -> DataFrame:
-        return self._read(Source("movie_masters", feed)).select(*columns)
+        return self._read(Source("movie_masters", feed)).selectExpr(*columns)
 
-    def _loaded(self, source: Source) -> DataFrame:
-        rows = self._read(source)
+    def _activity(self, source: Source, what: str) -> DataFrame:
+        when = f"{from_epoch('unix_time')} AS {what}_timestamp"
+        rows = self._read(source).selectExpr("user_id", "movie_id", what, when, "loaded_at")
         return rows if self.clock is None else arrived_by(rows, self.clock)
 
 
 def dim_movies(staging: Staging) -> DataFrame:
     """Movies with a standardized title and their genres as a list."""
-    return staging.movies().select(
+    return staging.movies().selectExpr(
         "movie_id",
-        title_case(F.col("title")).alias("movie_title"),
-        split_on(F.col("genres"), "|").alias("genre_array"),
+        f"{title_case('title')} AS movie_title",
+        f"{split_on('genres', '|')} AS genre_array",
         "genres",
     )
 
@@ -100,41 +102,36 @@ def dim_users(staging: Staging) -> DataFrame:
 
 def dim_tags(staging: Staging) -> DataFrame:
     """The scored tags with a readable name."""
-    return staging.genome_tags().select("tag_id", title_case(F.col("tag")).alias("tag_name"))
+    return staging.genome_tags().selectExpr("tag_id", f"{title_case('tag')} AS tag_name")
 
 
 def fact_scores(staging: Staging) -> DataFrame:
     """The positive relevance scores to four places; a tiny one is kept as 0.0."""
-    relevance = F.col("relevance")
-    return (
-        staging.genome_scores()
-        .where(is_finite(relevance) & (relevance > 0))
-        .select("movie_id", "tag_id", F.round(relevance, 4).alias("relevance_score"))
-    )
+    positive = staging.genome_scores().where(f"relevance > 0 AND {is_finite('relevance')}")
+    return positive.selectExpr("movie_id", "tag_id", "round(relevance, 4) AS relevance_score")
 
 
 def offered_ratings(staging: Staging) -> DataFrame:
     """The ratings that have a value, and so are offered to the fact, with their load."""
-    return staging.ratings().where(is_finite(F.col("rating")))
+    return staging.ratings().where(is_finite("rating"))
 
 
 def final_fact_ratings(staging: Staging) -> DataFrame:
     """The ratings that the fact holds after every load, computed without storing it."""
-    return NEWER_RATINGS_ONLY.kept_rows(offered_ratings(staging), LOADED_AT).drop(LOADED_AT)
+    return NEWER_RATINGS_ONLY.kept_rows(offered_ratings(staging), "loaded_at").drop("loaded_at")
 
 
 def movies_with_tags(movies: DataFrame, scores: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per movie and scored tag, and one for each movie that has no score."""
     named_scores = lookup(scores, tags, ["tag_id"], "left")
     expanded = expand_to_children(movies, named_scores, ["movie_id"])
-    return expanded.select("movie_id", "movie_title", "genres", "tag_name", "relevance_score")
+    return expanded.selectExpr("movie_id", "movie_title", "genres", "tag_name", "relevance_score")
 
 
 def release_mart(ratings: DataFrame, releases: DataFrame) -> DataFrame:
     """Every rating, saying whether the release date of its movie is ``known`` or ``unknown``."""
-    available = F.when(F.isnull("release_date"), "unknown").otherwise("known")
-    dated = lookup(ratings, releases, ["movie_id"], "left")
-    return dated.select(*ratings.columns, available.alias("release_info_available"))
+    available = "if(release_date IS NULL, 'unknown', 'known') AS release_info_available"
+    return lookup(ratings, releases, ["movie_id"], "left").selectExpr(*ratings.columns, available)
 
 
 # The columns of each model that must always have a value.

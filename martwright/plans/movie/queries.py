@@ -9,15 +9,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.functions.hashing import concat_digest, hash_key, surrogate_key
-from martwright.functions.logic import none_null
-from martwright.functions.times import time_literal
+from martwright.functions.sql import literal, none_null
 from martwright.operators import quality
-from martwright.operators.changes import ACTION, IS_UPDATE, change_feed
+from martwright.operators.changes import CHANGE_COLUMNS, change_feed
+from martwright.operators.frames import aggregate
 from martwright.operators.governance import publish_view
-from martwright.operators.history import OPENED_AT, VALID_FROM, VALID_TO
 from martwright.plans.movie import analyses, biases, models, recommender
 from martwright.plans.movie.models import Staging
 from martwright.plans.movie.warehouse import (
@@ -26,7 +24,7 @@ from martwright.plans.movie.warehouse import (
     MovieWarehouse,
     run_movie_warehouse,
 )
-from martwright.sources.archive import LOADED_AT, Archive, load_times, one_load
+from martwright.sources.archive import Archive, load_times, one_load
 from martwright.sources.csv_files import read_seed, write_seed
 from martwright.sources.folders import Folder
 from martwright.sources.tables import Table, batch_at, row_counts, store
@@ -65,12 +63,12 @@ def staged_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staging model of every rating given, with a real timestamp."""
-    return _staging(spark, source_dir).ratings().drop(LOADED_AT)
+    return _staging(spark, source_dir).ratings().drop("loaded_at")
 
 
 def staged_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staging model of the last extract of users' tags, with a real timestamp."""
-    return _staging(spark, source_dir).tags().drop(LOADED_AT)
+    return _staging(spark, source_dir).tags().drop("loaded_at")
 
 
 def dim_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +118,7 @@ def tag_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark, source_dir)
     warehouse.snapshot_tags(datetime.max)
     versions = warehouse.tables["movie_tag_snapshot"].read()
-    return versions.select("row_key", *TAG_KEY, VALID_FROM, VALID_TO, OPENED_AT)
+    return versions.selectExpr("row_key", *TAG_KEY, "valid_from", "valid_to", "opened_at")
 
 
 def tag_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,22 +127,21 @@ def tag_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     log, before = Table(Folder.scratch(spark, "tag-changes")), None
     for clock in load_times(tags):
         extract = one_load(tags, clock).where(none_null(_RAW_TAG_KEY))
-        after = extract.groupBy(*_RAW_TAG_KEY).agg(F.max("unix_time").alias("unix_time"))
+        after = aggregate(extract, _RAW_TAG_KEY, "max(unix_time) AS unix_time")
         changes = change_feed(before, after, _RAW_TAG_KEY)
-        log.append(batch_at(clock), changes.withColumn(LOADED_AT, time_literal(clock)))
+        log.append(batch_at(clock), changes.selectExpr("*", f"{literal(clock)} AS loaded_at"))
         before = after
-    return log.read().select(LOADED_AT, *_RAW_TAG_KEY, ACTION, IS_UPDATE, "unix_time")
+    return log.read().selectExpr("loaded_at", *_RAW_TAG_KEY, *CHANGE_COLUMNS, "unix_time")
 
 
 def tag_keys(spark: SparkSession, source_dir: str, null_marker: str = "_null_") -> DataFrame:
     """A digest, a text key and a numeric key for each distinct user, movie and tag."""
-    distinct = Archive(spark, source_dir).read(models.TAGS).select(*_RAW_TAG_KEY).distinct()
-    return distinct.withColumns(
-        {
-            "concat_digest": concat_digest(*_RAW_TAG_KEY),
-            "surrogate_key": surrogate_key(*_RAW_TAG_KEY, null_marker=null_marker),
-            "hash_key": hash_key(*_RAW_TAG_KEY),
-        }
+    distinct = Archive(spark, source_dir).read(models.TAGS).selectExpr(*_RAW_TAG_KEY).distinct()
+    return distinct.selectExpr(
+        "*",
+        f"{concat_digest(*_RAW_TAG_KEY)} AS concat_digest",
+        f"{surrogate_key(*_RAW_TAG_KEY, null_marker=null_marker)} AS surrogate_key",
+        f"{hash_key(*_RAW_TAG_KEY)} AS hash_key",
     )
 
 

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.logic import none_null
+from martwright.functions.sql import literal, none_null
+from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.plans.movie.biases import PAIR, PREDICTIVE_FIT, Biases, on_scale, rating_pairs
 from martwright.session import local_frame, materialize, run_together
@@ -35,25 +36,24 @@ TAG_FEATURES = 128
 _WHOLE_CATALOG = -1
 _PAGE_PLACES = 16
 _BIAS_PLACES = 3
-_TIE_LANES = 64
+
+# Orders movies of equal score before their id does, and spreads them over tasks.
+TIE_LANE = "pmod(xxhash64(movie_id), 64)"
 
 
 def movie_themes(scores: DataFrame, themes: int = THEMES) -> DataFrame:
     """The ``theme`` of each scored movie, by k-means on its tag relevance."""
-    feature = F.pmod("tag_id", F.lit(TAG_FEATURES)).cast("int").alias("feature")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(TAG_FEATURES - 1)),
-        lambda index: F.zeroifnull(F.try_element_at("profile", index)),
+    features = aggregate(
+        scores.where(none_null(["movie_id", "tag_id"])),
+        ["movie_id", f"int(pmod(tag_id, {TAG_FEATURES})) AS feature"],
+        "avg(least(relevance_score, 1)) AS relevance",
     )
-    profiles = materialize(
-        scores.where(none_null(["movie_id", "tag_id"]))
-        .groupBy("movie_id", feature)
-        .agg(F.avg(F.least("relevance_score", F.lit(1.0))).alias("relevance"))
-        .groupBy("movie_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "relevance"))).alias("profile"))
-        .select("movie_id", array_to_vector(dense).alias("features")),
-        "movie-profiles",
+    sparse = "map_from_entries(collect_list(struct(feature, relevance)))"
+    dense = f"transform(sequence(0, {TAG_FEATURES - 1}), feature -> zeroifnull(sparse[feature]))"
+    vectors = aggregate(features, ["movie_id"], f"{sparse} AS sparse").select(
+        "movie_id", array_to_vector(F.expr(dense)).alias("features")
     )
+    profiles = materialize(vectors, "movie-profiles")
     if profiles.isEmpty():
         return local_frame(scores.sparkSession, [], "movie_id bigint, theme int")
     clusters = KMeans(k=themes, maxIter=10, seed=1, predictionCol="theme").fit(profiles)
@@ -75,8 +75,8 @@ class Tastes:
         def fit_biases() -> tuple[DataFrame, Biases]:
             pairs = materialize(rating_pairs(ratings), "rating-pairs")
             lazy = Biases.fit(pairs, **PREDICTIVE_FIT)
-            stored = materialize(lazy.movies, "movie-biases"), materialize(lazy.users, "user-biases")
-            return pairs, Biases(lazy.mean, *stored)
+            movies, users = (materialize(rows, "biases") for rows in (lazy.movies, lazy.users))
+            return pairs, Biases(lazy.mean, movies, users)
 
         (pairs, biases), themes = run_together(
             ratings.sparkSession, [fit_biases, lambda: materialize(movie_themes(scores), "themes")]
@@ -85,34 +85,27 @@ class Tastes:
 
     def affinities(self) -> DataFrame:
         """Each user's ``affinity`` for the themes that they like."""
-        surprise = F.sum(F.col("stars") - F.col("ratings") * F.col("expected"))
-        return (
-            self.biases.expect(self.rated)
-            .groupBy("user_id", "theme")
-            .agg((surprise / (F.sum("ratings") + AFFINITY_DAMPING)).alias("affinity"))
-            .where(F.col("affinity") > 0)
-        )
+        affinity = f"sum(stars - ratings * expected) / (sum(ratings) + {AFFINITY_DAMPING})"
+        rated = self.biases.expect(self.rated)
+        per_theme = aggregate(rated, ["user_id", "theme"], f"{affinity} AS affinity")
+        return per_theme.where("affinity > 0")
 
     def catalog(self, movies: DataFrame) -> DataFrame:
         """One row per known movie, with its title, ``theme`` if it has one, and ``movie_bias``."""
-        titled = movies.where(F.isnotnull("movie_id")).groupBy("movie_id")
+        known = movies.where("movie_id IS NOT NULL")
+        bias = f"round(zeroifnull(movie_bias), {_BIAS_PLACES}) AS movie_bias"
         return (
-            titled.agg(F.min("movie_title").alias("movie_title"))
+            aggregate(known, ["movie_id"], "min(movie_title) AS movie_title")
             .join(self.themes, "movie_id", "left")
-            .join(self.biases.movies.select("movie_id", "movie_bias"), "movie_id", "left")
-            .withColumn("movie_bias", F.round(F.zeroifnull("movie_bias"), _BIAS_PLACES))
+            .join(self.biases.movies, "movie_id", "left")
+            .selectExpr("movie_id", "movie_title", "theme", bias)
         )
 
 
 def _on_its_charts(rows: DataFrame) -> DataFrame:
     """Each row once for the whole catalog's ``chart``, and once for its theme's."""
-    charts = F.array_compact(F.array(F.lit(_WHOLE_CATALOG), "theme"))
-    return rows.withColumn("chart", F.explode(charts))
-
-
-def tie_lane() -> Column:
-    """Orders movies of equal score before their id does, and spreads them over tasks."""
-    return F.pmod(F.xxhash64("movie_id"), F.lit(_TIE_LANES))
+    charts = f"explode(array({_WHOLE_CATALOG}, theme)) AS chart"
+    return rows.selectExpr("*", charts).where("chart IS NOT NULL")
 
 
 def _charts(catalog: DataFrame) -> DataFrame:
@@ -122,53 +115,42 @@ def _charts(catalog: DataFrame) -> DataFrame:
     scale allows a fixed number, are put in order by one task per chart.
     """
     cell = ["chart", "movie_bias", "lane"]
-    entries = _on_its_charts(catalog).withColumn("lane", tie_lane())
-    best_first = Window.partitionBy("chart").orderBy(F.desc("movie_bias"), "lane")
-    ahead = (F.sum("count").over(best_first) - F.col("count")).alias("ahead")
-    within = F.row_number().over(Window.partitionBy(*cell).orderBy("movie_id"))
-    return entries.join(entries.groupBy(*cell).count().select(*cell, ahead), cell).select(
-        "chart", (F.col("ahead") + within - 1).alias("position"), "movie_id", "movie_bias"
+    entries = _on_its_charts(catalog).selectExpr("*", f"{TIE_LANE} AS lane")
+    ahead = "sum(movies) OVER (PARTITION BY chart ORDER BY movie_bias DESC, lane) - movies"
+    cells = aggregate(entries, cell, "count(*) AS movies").selectExpr(*cell, f"{ahead} AS ahead")
+    within = "row_number() OVER (PARTITION BY chart, movie_bias, lane ORDER BY movie_id) - 1"
+    return entries.join(cells, cell).selectExpr(
+        "chart", f"ahead + {within} AS position", "movie_id", "movie_bias"
     )
 
 
-def _page(position: str) -> Column:
-    return F.floor(F.col(position) / _PAGE_PLACES)
-
-
 def recommend(
     tastes: Tastes, ratings: DataFrame, movies: DataFrame, n: int = RECOMMENDATIONS
 ) -> DataFrame:
     """For every user in ``ratings``, the ``n`` best movies of those they have no row for."""
     catalog = materialize(tastes.catalog(movies), "catalog")
-    seen = ratings.where(F.isnotnull("user_id")).select(*PAIR).distinct()
-    seen = materialize(lookup(seen, tastes.themes, ["movie_id"], "left"), "seen")
+    seen = ratings.where("user_id IS NOT NULL").selectExpr(*PAIR).distinct()
 
-    liked = tastes.affinities().withColumnRenamed("theme", "chart")
+    charted = _on_its_charts(lookup(seen, tastes.themes, ["movie_id"], "left"))
     readings = (
-        _on_its_charts(seen)
-        .groupBy("user_id", "chart")
-        .agg((F.count("movie_id") + n - 1).alias("deepest"))
-        .join(liked, ["user_id", "chart"], "left")
-        .where((F.col("chart") == _WHOLE_CATALOG) | F.isnotnull("affinity"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), _page("deepest"))))
-    )
-    pages = _charts(catalog).withColumn("page", _page("position"))
-    candidates = (
-        lookup(readings, pages, ["chart", "page"])
-        .where(F.col("position") <= F.col("deepest"))
-        .groupBy(*PAIR)
-        .agg(F.max(F.col("movie_bias") + F.zeroifnull("affinity")).alias("appeal"))
-        .join(seen, PAIR, "left_anti")
+        aggregate(charted, ["user_id", "chart"], f"count(movie_id) + {n - 1} AS deepest")
+        .join(tastes.affinities().withColumnRenamed("theme", "chart"), ["user_id", "chart"], "left")
+        .where(f"chart = {_WHOLE_CATALOG} OR affinity IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, deepest DIV {_PAGE_PLACES})) AS page")
     )
+    pages = _charts(catalog).selectExpr("*", f"position DIV {_PAGE_PLACES} AS page")
+    offers = lookup(readings, pages, ["chart", "page"]).where("position <= deepest")
+    candidates = aggregate(offers, PAIR, "max(movie_bias + zeroifnull(affinity)) AS appeal")
 
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("appeal"), "lane", "movie_id")
+    # Spark turns a filter on this rank into a per-task limit ahead of the shuffle.
+    place = f"row_number() OVER (PARTITION BY user_id ORDER BY appeal DESC, {TIE_LANE}, movie_id)"
     best = (
-        candidates.withColumn("lane", tie_lane())
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= n)
-        .join(tastes.biases.users.select("user_id", "user_bias"), "user_id", "left")
+        candidates.join(seen, PAIR, "left_anti")
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place <= {n}")
+        .join(tastes.biases.users, "user_id", "left")
     )
-    predicted = on_scale(F.col("appeal") + F.zeroifnull("user_bias") + tastes.biases.mean)
-    return lookup(best, catalog.select("movie_id", "movie_title"), ["movie_id"]).select(
-        "user_id", "place", "movie_id", "movie_title", predicted.alias("predicted_rating")
+    predicted = on_scale(f"{literal(tastes.biases.mean)} + zeroifnull(user_bias) + appeal")
+    return lookup(best, catalog, ["movie_id"]).selectExpr(
+        "user_id", "place", "movie_id", "movie_title", f"{predicted} AS predicted_rating"
     )

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.hashing import surrogate_key
 from martwright.operators.governance import publish_view
-from martwright.operators.history import OPENED_AT, snapshot_changes
+from martwright.operators.history import snapshot_changes
 from martwright.operators.quality import quality_report
 from martwright.plans.movie import models
 from martwright.plans.movie.models import Staging
 from martwright.session import run_together
-from martwright.sources.archive import LOADED_AT, Archive, load_times, new_to, one_load
+from martwright.sources.archive import Archive, load_times, new_to, one_load
 from martwright.sources.csv_files import read_seed
 from martwright.sources.folders import Folder
 from martwright.sources.tables import KeyedTable, Table, batch_at, clock_of
@@ -40,7 +40,7 @@ class MovieWarehouse:
         names = [*REBUILT_MODELS, "movie_fact_ratings", "movie_with_tags", "movie_release_mart"]
         self.tables = {name: Table(root / "models" / name) for name in names}
         self.tables["movie_tag_snapshot"] = KeyedTable(
-            root / "models" / "movie_tag_snapshot", TAG_KEY, version=OPENED_AT
+            root / "models" / "movie_tag_snapshot", TAG_KEY, version="opened_at"
         )
         self.test_results = Table(root / "test_results")
 
@@ -55,18 +55,18 @@ class MovieWarehouse:
         fact = self.tables["movie_fact_ratings"]
         offered = new_to(fact, models.offered_ratings(Staging(self.sources)), clock)
         newer = models.NEWER_RATINGS_ONLY.new_rows(fact.read_if_exists(), offered)
-        fact.append(batch_at(clock), newer.drop(LOADED_AT))
+        fact.append(batch_at(clock), newer.drop("loaded_at"))
 
     def snapshot_tags(self, clock: datetime) -> None:
         """Apply, in order, each tag extract loaded by ``clock`` that the snapshot hasn't seen."""
         snapshot = self.tables["movie_tag_snapshot"]
         extracts = Staging(self.sources).tag_extracts()
         for loaded_at in load_times(new_to(snapshot, extracts, clock)):
-            extract = one_load(extracts, loaded_at).drop(LOADED_AT)
+            extract = one_load(extracts, loaded_at).drop("loaded_at")
             changes = snapshot_changes(
                 snapshot.current(), extract, TAG_KEY, "tag_timestamp", loaded_at, close_missing=True
             )
-            keyed = changes.select(surrogate_key(*TAG_KEY).alias("row_key"), "*")
+            keyed = changes.selectExpr(f"{surrogate_key(*TAG_KEY)} AS row_key", "*")
             snapshot.merge(batch_at(loaded_at), keyed)
 
     def _build(self, releases: DataFrame, clock: datetime) -> None:
@@ -103,8 +103,8 @@ def publish_staging(staging: Staging, releases: DataFrame) -> dict[str, DataFram
         "src_links": staging.links(),
         "src_genome_tags": staging.genome_tags(),
         "src_genome_scores": staging.genome_scores(),
-        "src_ratings": staging.ratings().drop(LOADED_AT),
-        "src_tags": staging.tags().drop(LOADED_AT),
+        "src_ratings": staging.ratings().drop("loaded_at"),
+        "src_tags": staging.tags().drop("loaded_at"),
         "release_dates": releases,
     }
     return {name: publish_view(rows, name) for name, rows in views.items()}

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import band
-from martwright.operators.history import VALID_FROM, join_as_of
+from martwright.operators.frames import aggregate
+from martwright.operators.history import join_as_of
 from martwright.operators.incremental import HighWaterMark
 from martwright.operators.joins import Extension, wide_table
 from martwright.operators.merge import latest_per_key
 from martwright.operators.quality import WARN, Check, ModelChecks
-from martwright.sources.archive import LOADED_AT, ROW_NO, Archive, Source
+from martwright.sources.archive import Archive, Source
 
-CREATED_AT = "created_at"
-NEWER_ROWS_ONLY = HighWaterMark(CREATED_AT, floor=datetime(1900, 1, 1))
+NEWER_ROWS_ONLY = HighWaterMark("created_at", floor=datetime(1900, 1, 1))
 
 # The end of a snapshot version that is still open.
 OPEN_END = datetime(9999, 12, 31)
 
-# Nightly prices below these limits, and response rates above these, earn the label.
-PRICE_BANDS, TOP_PRICE_BAND = {"low": 100, "medium": 200}, "high"
-RESPONSE_BANDS, BOTTOM_RESPONSE_BAND = {"VERY GOOD": 95, "GOOD": 80, "FAIR": 60}, "POOR"
+# The labels of whole nightly prices and of response rates in percent.
+PRICE_BANDS, TOP_PRICE_BAND = {"low": "< 100", "medium": "< 200"}, "high"
+RESPONSE_BANDS, BOTTOM_RESPONSE_BAND = {"VERY GOOD": "> 95", "GOOD": "> 80", "FAIR": "> 60"}, "POOR"
 
 MINIMUM_BOOKING_AMOUNT = 200
 
@@ -38,21 +36,24 @@ _PROFILE = ("host_name", "host_since", "is_superhost")
 
 
 def _price_stays(bookings: DataFrame) -> DataFrame:
-    total = (F.col("nights_booked") * F.col("booking_amount")).cast("decimal(23,2)")
-    return bookings.select(
-        *_STAY, total.alias("total_amount"), *_FEES, "booking_status", CREATED_AT
-    )
+    total = "cast(nights_booked * booking_amount AS decimal(23, 2)) AS total_amount"
+    return bookings.selectExpr(*_STAY, total, *_FEES, "booking_status", "created_at")
 
 
 def _band_prices(listings: DataFrame) -> DataFrame:
-    tag = band(F.round("price_per_night"), operator.lt, PRICE_BANDS, TOP_PRICE_BAND)
-    return listings.select(*LISTING.columns, tag.alias("price_per_night_tag"), CREATED_AT)
+    tag = band("round(price_per_night)", PRICE_BANDS, TOP_PRICE_BAND)
+    return listings.selectExpr(*LISTING.columns, f"{tag} AS price_per_night_tag", "created_at")
 
 
 def _grade_hosts(hosts: DataFrame) -> DataFrame:
-    quality = band(F.col("response_rate"), operator.gt, RESPONSE_BANDS, BOTTOM_RESPONSE_BAND)
-    return hosts.withColumn("host_name", F.replace("host_name", F.lit(" "), F.lit("_"))).select(
-        *HOST.columns, quality.alias("response_rate_quality"), CREATED_AT
+    return hosts.selectExpr(
+        "host_id",
+        "replace(host_name, ' ', '_') AS host_name",
+        "host_since",
+        "is_superhost",
+        "response_rate",
+        f"{band('response_rate', RESPONSE_BANDS, BOTTOM_RESPONSE_BAND)} AS response_rate_quality",
+        "created_at",
     )
 
 
@@ -77,16 +78,17 @@ class Entity:
 
     def staged(self, archive: Archive) -> DataFrame:
         """Every record that the feed has sent."""
-        return archive.read(self.source).select(ROW_NO, LOADED_AT, *self.columns, CREATED_AT)
+        records = archive.read(self.source)
+        return records.selectExpr("row_no", "loaded_at", *self.columns, "created_at")
 
     def final_bronze(self, archive: Archive) -> DataFrame:
         """The records that bronze holds after every load, computed without storing it."""
-        return NEWER_ROWS_ONLY.kept_rows(self.staged(archive), LOADED_AT)
+        return NEWER_ROWS_ONLY.kept_rows(self.staged(archive), "loaded_at")
 
     def silver(self, bronze: DataFrame) -> DataFrame:
         """One refined row per non-null key, from its latest record."""
-        records = bronze.where(F.isnotnull(self.key)).drop(LOADED_AT)
-        return self.refine(latest_per_key(records, [self.key], [CREATED_AT, ROW_NO]))
+        records = bronze.where(f"{self.key} IS NOT NULL").drop("loaded_at")
+        return self.refine(latest_per_key(records, [self.key], ["created_at", "row_no"]))
 
 
 BOOKING = Entity(
@@ -111,13 +113,13 @@ WIDE_EXTENSIONS = (
         LISTING.name,
         keys=["listing_id"],
         columns=[*LISTING.columns[1:], "price_per_night_tag", "listing_created_at"],
-        renames={CREATED_AT: "listing_created_at"},
+        renames={"created_at": "listing_created_at"},
     ),
     Extension(
         HOST.name,
         keys=["host_id"],
         columns=[*HOST.columns[1:], "response_rate_quality", "host_created_at"],
-        renames={CREATED_AT: "host_created_at"},
+        renames={"created_at": "host_created_at"},
     ),
 )
 
@@ -133,7 +135,7 @@ class Snapshot:
 
 
 DIM_BOOKINGS = Snapshot(
-    "rental_dim_bookings", "booking_id", ("booking_date", "booking_status"), CREATED_AT
+    "rental_dim_bookings", "booking_id", ("booking_date", "booking_status"), "created_at"
 )
 DIM_HOSTS = Snapshot(
     "rental_dim_hosts", "host_id", (*_PROFILE, "response_rate_quality"), "host_created_at"
@@ -158,7 +160,7 @@ def fact(wide_rows: DataFrame) -> DataFrame:
     columns and drop no booking, so they need no join.
     """
     measures = ("total_amount", *_FEES, *_CAPACITY, "price_per_night", "response_rate")
-    return wide_rows.select(BOOKING.key, LISTING.key, HOST.key, *measures)
+    return wide_rows.selectExpr(BOOKING.key, LISTING.key, HOST.key, *measures)
 
 
 def source_check(staged: DataFrame, minimum: float = MINIMUM_BOOKING_AMOUNT) -> Check:
@@ -168,31 +170,30 @@ def source_check(staged: DataFrame, minimum: float = MINIMUM_BOOKING_AMOUNT) ->
 
 def stays(bronze: DataFrame, flag: int, columns: Sequence[str]) -> DataFrame:
     """Some columns of the stays of several nights if ``flag`` is 1, and else of one night."""
-    nights = F.col("nights_booked")
-    return bronze.where(nights > 1 if flag == 1 else nights == 1).select(*columns)
+    return bronze.where("nights_booked > 1" if flag == 1 else "nights_booked = 1").select(*columns)
 
 
 def revenue_by_segment(wide_rows: DataFrame) -> DataFrame:
     """Bookings, listings, revenue and fees by place, price band and host response quality."""
-    return wide_rows.groupBy(
-        "country", "city", "price_per_night_tag", "response_rate_quality"
-    ).agg(
-        F.count("*").alias("bookings"),
-        F.count_distinct("listing_id").alias("listings"),
-        F.sum("total_amount").alias("stay_revenue"),
-        F.sum("service_fee").alias("service_fees"),
-        F.sum("cleaning_fee").alias("cleaning_fees"),
+    return aggregate(
+        wide_rows,
+        ["country", "city", "price_per_night_tag", "response_rate_quality"],
+        "count(*) AS bookings",
+        "count(DISTINCT listing_id) AS listings",
+        "sum(total_amount) AS stay_revenue",
+        "sum(service_fee) AS service_fees",
+        "sum(cleaning_fee) AS cleaning_fees",
     )
 
 
 def price_band_then_and_now(bookings: DataFrame, listing_history: DataFrame) -> DataFrame:
     """Each booking with its listing's price band when it was recorded, and today."""
     bands = listing_history.drop(*_PLACE)
-    return join_as_of(bookings, bands, [LISTING.key], CREATED_AT).select(
+    return join_as_of(bookings, bands, [LISTING.key], "created_at").selectExpr(
         BOOKING.key,
         LISTING.key,
-        CREATED_AT,
-        F.col("then")[VALID_FROM].alias(VALID_FROM),
-        F.col("then.price_per_night_tag").alias("tag_then"),
-        F.col("now.price_per_night_tag").alias("tag_now"),
+        "created_at",
+        "in_force.valid_from AS valid_from",
+        "in_force.price_per_night_tag AS tag_then",
+        "newest.price_per_night_tag AS tag_now",
     )

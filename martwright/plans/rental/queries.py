@@ -11,16 +11,15 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.operators.history import OPENED_AT
-from martwright.operators.metrics import union_labelled
+from martwright.functions.sql import literal
+from martwright.operators.frames import union_labelled
 from martwright.operators.quality import enforce, quality_report
 from martwright.plans.rental import models
 from martwright.plans.rental.models import BOOKING, ENTITIES, HOST, LISTING, Entity, Snapshot
 from martwright.plans.rental.warehouse import RentalWarehouse, run_rental_warehouse
 from martwright.session import run_together
-from martwright.sources.archive import LOADED_AT, ROW_NO, Archive, arrived_by, load_times, one_load
+from martwright.sources.archive import Archive, arrived_by, load_times, one_load
 from martwright.sources.folders import Folder
 from martwright.sources.tables import row_counts, store
 
@@ -77,9 +76,9 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     def load(entity: Entity) -> DataFrame:
         for clock in load_times(entity.staged(warehouse.sources)):
             warehouse.load_bronze(entity, clock)
-        record_key = F.col(entity.key).cast("string").alias("record_key")
+        record_key = f"string({entity.key}) AS record_key"
         bronze = warehouse.bronze[entity.name].read()
-        return bronze.select(ROW_NO, record_key, models.CREATED_AT, LOADED_AT)
+        return bronze.selectExpr("row_no", record_key, "created_at", "loaded_at")
 
     loaded = run_together(spark, [partial(load, entity) for entity in ENTITIES])
     return union_labelled("feed", {entity.name: rows for entity, rows in zip(ENTITIES, loaded)})
@@ -117,20 +116,20 @@ def dim_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     # Only a booking that a load brings can have a new version.
     for clock in load_times(BOOKING.staged(warehouse.sources)):
         warehouse.take_snapshot(models.DIM_BOOKINGS, BOOKING.silver(one_load(bronze, clock)), clock)
-    return warehouse.snapshots[models.DIM_BOOKINGS.name].read().drop(OPENED_AT)
+    return warehouse.snapshots[models.DIM_BOOKINGS.name].read().drop("opened_at")
 
 
 def dim_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of booked listings in source time."""
     sources = Archive(spark, source_dir)
     bronze = _final_bronze(sources, [BOOKING, LISTING])
-    return _snapshot(sources, models.DIM_LISTINGS, bronze).drop(OPENED_AT)
+    return _snapshot(sources, models.DIM_LISTINGS, bronze).drop("opened_at")
 
 
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of the hosts of booked listings in source time."""
     sources = Archive(spark, source_dir)
-    return _snapshot(sources, models.DIM_HOSTS, _final_bronze(sources, ENTITIES)).drop(OPENED_AT)
+    return _snapshot(sources, models.DIM_HOSTS, _final_bronze(sources, ENTITIES)).drop("opened_at")
 
 
 def listing_as_of_booking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,8 +151,8 @@ def source_test(
     """Log a warning about, and return, the staged bookings whose amount is under ``minimum``."""
     check = models.source_check(BOOKING.staged(Archive(spark, source_dir)), minimum)
     enforce(quality_report([check]))
-    severity = F.lit(check.severity).alias("severity")
-    return check.failing_rows().select(ROW_NO, BOOKING.key, check.column_name, severity)
+    severity = f"{literal(check.severity)} AS severity"
+    return check.failing_rows().selectExpr("row_no", BOOKING.key, check.column_name, severity)
 
 
 def stays_by_flag(

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.history import OPENED_AT, snapshot_changes
+from martwright.operators.history import snapshot_changes
 from martwright.operators.quality import enforce, quality_report
 from martwright.plans.rental import models
 from martwright.plans.rental.models import Entity, Snapshot
@@ -29,7 +29,7 @@ class RentalWarehouse:
             for each in models.ENTITIES
         }
         self.snapshots = {
-            each.name: KeyedTable(root / "gold" / each.name, [each.key], version=OPENED_AT)
+            each.name: KeyedTable(root / "gold" / each.name, [each.key], version="opened_at")
             for each in models.SNAPSHOTS
         }
         self.wide = Table(root / "gold" / "rental_wide")
@@ -62,7 +62,7 @@ class RentalWarehouse:
         table = self.snapshots[snapshot.name]
         changes = snapshot_changes(
             table.current(),
-            rows.select(snapshot.key, *snapshot.attributes, snapshot.source_time),
+            rows.selectExpr(snapshot.key, *snapshot.attributes, snapshot.source_time),
             [snapshot.key],
             snapshot.source_time,
             clock,

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.times import time_literal
-from martwright.operators.changes import ACTION, INSERT, IS_UPDATE
+from martwright.functions.sql import literal
 from martwright.plans.sales.warehouse import LAYOUT, CleanSales, RawSales, changes_since
-from martwright.sources.archive import LOADED_AT, SRC_FILE, Archive, load_times, one_load
+from martwright.sources.archive import Archive, load_times, one_load
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay, replay_into
 from martwright.sources.stage import Stage
@@ -20,9 +18,9 @@ SOURCE_TABLE = "daily_sales_changes"
 def ingested_sales(spark: SparkSession, source_dir: str) -> RawSales:
     """A raw table that has received each load's plain inserts as CSV, with restarts in between."""
     changes = Archive(spark, source_dir).table(SOURCE_TABLE)
-    lines = changes.where((F.col(ACTION) == INSERT) & ~F.col(IS_UPDATE))
+    lines = changes.where("change_action = 'INSERT' AND NOT is_update")
     replay = FileReplay(Stage(Folder.scratch(spark, "drop")))
-    replay.add_records("sales", lines.withColumn(SRC_FILE, F.lit("sales.csv")), LAYOUT.fields)
+    replay.add_records("sales", lines.selectExpr("*", "'sales.csv' AS src_file"), LAYOUT.fields)
     raw = RawSales(Folder.scratch(spark, "raw-sales"))
     for _ in replay.deliver():
         raw.ingest(replay.stage.folder)
@@ -50,7 +48,7 @@ def restore_before_last_load(spark: SparkSession, source_dir: str) -> DataFrame:
     root = Folder.scratch(spark, "sales")
     clean, copy = CleanSales(root / "clean"), Table(root / "restored")
     sound_batch, mistaken_batch = range(2)
-    clean.merge(sound_batch, changes.where(F.col(LOADED_AT) < time_literal(mistake)))
+    clean.merge(sound_batch, changes.where(f"loaded_at < {literal(mistake)}"))
     clean.merge(mistaken_batch, one_load(changes, mistake))
     clean.restore(mistaken_batch, copy)
     return changes_since(copy.read(), clean.table.read())

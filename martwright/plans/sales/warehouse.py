@@ -8,24 +8,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.parsing import read_date, read_whole
-from martwright.functions.times import in_utc
-from martwright.operators.changes import (
-    ACTION,
-    DELETE,
-    INSERT,
-    IS_UPDATE,
-    as_changes,
-    net_changes,
-)
+from martwright.functions.sql import Sql, first_that_holds
+from martwright.functions.times import utc_now
+from martwright.operators.changes import CHANGE_COLUMNS, as_changes, net_changes
 from martwright.operators.constraints import Field, conform, rejected_rows
-from martwright.operators.metrics import union_all
+from martwright.operators.frames import union_all
 from martwright.session import local_frame, run_together
-from martwright.sources.archive import LOADED_AT, ROW_NO
 from martwright.sources.csv_files import CsvLayout
 from martwright.sources.folders import Folder
 from martwright.sources.tables import ChangeTable, Table
@@ -44,8 +36,8 @@ FIELDS = (
 SALE_KEY = ["sale_date"]
 MERGE_INTERVAL = "1 minute"
 
-_ARRIVAL = [LOADED_AT, ROW_NO]
-_ROW_ID = ["inserted_in", ROW_NO]
+_ARRIVAL = ["loaded_at", "row_no"]
+_ROW_ID = ["inserted_in", "row_no"]
 
 
 class RawSales:
@@ -69,36 +61,36 @@ class RawSales:
         """Add rows of ``date_text`` and ``sales_text``, logging an insert for each."""
         self._insert(self._correction_batch(), rows)
 
-    def delete(self, condition: Column) -> None:
+    def delete(self, condition: Sql) -> None:
         """Remove the rows for which ``condition`` is true, logging a delete for each."""
         if self.log.exists():
-            self._record(self._correction_batch(), self._live_rows().where(condition), DELETE)
+            self._record(self._correction_batch(), self._live_rows().where(condition), "DELETE")
 
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.log.exists():
             return local_frame(self.log.spark, [], LAYOUT.schema)
-        return self._live_rows().select(*LAYOUT.fields)
+        return self._live_rows().selectExpr(*LAYOUT.fields)
 
     def _insert(self, batch: int, rows: DataFrame) -> None:
-        row_id = (F.lit(batch).cast("long"), F.monotonically_increasing_id())
-        self._record(batch, rows.withColumns(dict(zip(_ROW_ID, row_id))), INSERT)
+        row_id = f"{batch}L AS inserted_in", "monotonically_increasing_id() AS row_no"
+        self._record(batch, rows.selectExpr("*", *row_id), "INSERT")
 
     def _record(self, batch: int, rows: DataFrame, action: str) -> None:
-        changes = as_changes(rows.select(*_ROW_ID, *LAYOUT.fields), action)
-        self.log.append(batch, changes.withColumn(LOADED_AT, in_utc(F.current_timestamp())))
+        changes = as_changes(rows.selectExpr(*_ROW_ID, *LAYOUT.fields), action)
+        self.log.append(batch, changes.selectExpr("*", f"{utc_now()} AS loaded_at"))
 
     def _correction_batch(self) -> int:
         """The next number between the stream's last batch and its next one."""
         return max(self.log.batches(), default=-BATCHES_PER_TRIGGER) + 1
 
     def _live_rows(self) -> DataFrame:
-        inserted = self.log.read().where(F.col(ACTION) == INSERT)
+        inserted = self.log.read().where("change_action = 'INSERT'")
         corrections = [batch for batch in self.log.batches() if batch % BATCHES_PER_TRIGGER]
         if not corrections:
             return inserted
-        deleted = union_all(map(self.log.increment, corrections)).where(F.col(ACTION) == DELETE)
-        return inserted.join(deleted.select(*_ROW_ID), _ROW_ID, "left_anti")
+        deleted = union_all(map(self.log.increment, corrections)).where("change_action = 'DELETE'")
+        return inserted.join(deleted.selectExpr(*_ROW_ID), _ROW_ID, "left_anti")
 
 
 class CleanSales:
@@ -116,15 +108,13 @@ class CleanSales:
 
     def merge(self, batch: int, raw_changes: DataFrame) -> None:
         """Apply raw changes in their order of arrival, and quarantine the unreadable ones."""
-        bookkeeping = [*_ARRIVAL, ACTION, IS_UPDATE]
-        raw = raw_changes.select(*bookkeeping, *LAYOUT.values())
+        bookkeeping = [*_ARRIVAL, *CHANGE_COLUMNS]
+        raw = raw_changes.selectExpr(*bookkeeping, *LAYOUT.values())
         changes = conform(raw, FIELDS, keep=bookkeeping)
         net = net_changes(self.table.read_if_exists(), changes, SALE_KEY, _ARRIVAL)
         unreadable = rejected_rows(raw, FIELDS).hint("rebalance")
-        run_together(
-            self.table.spark,
-            [partial(self.table.merge, batch, net), partial(self.rejected.append, batch, unreadable)],
-        )
+        quarantine = partial(self.rejected.append, batch, unreadable)
+        run_together(self.table.spark, [partial(self.table.merge, batch, net), quarantine])
 
     def restore(self, before_batch: int, copy: Table) -> None:
         """Write the table as it stood before a batch to ``copy``; the live table is not touched."""
@@ -133,11 +123,7 @@ class CleanSales:
 
 def changes_since(restored: DataFrame, live: DataFrame) -> DataFrame:
     """Each restored row with what became of it ``since_then``: deleted, changed or the same."""
-    now = live.select(*SALE_KEY, F.struct("sale_amount").alias("now"))
-    since_then = (
-        F.when(F.isnull("now"), "deleted")
-        .when(F.col("sale_amount").eqNullSafe(F.col("now.sale_amount")), "same")
-        .otherwise("changed")
-    )
-    compared = restored.join(now, SALE_KEY, "left")
-    return compared.select(*restored.columns, since_then.alias("since_then"))
+    now = live.selectExpr(*SALE_KEY, "struct(sale_amount) AS live")
+    fates = {"deleted": "live IS NULL", "same": "sale_amount <=> live.sale_amount"}
+    since_then = f"{first_that_holds(fates, default='changed')} AS since_then"
+    return restored.join(now, SALE_KEY, "left").selectExpr(*restored.columns, since_then)

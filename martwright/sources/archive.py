@@ -9,16 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.times import EPOCH, time_literal
-from martwright.operators.metrics import union_all
+from martwright.functions.sql import literal
+from martwright.functions.times import EPOCH
+from martwright.operators.frames import union_all
 from martwright.sources.tables import Table, clock_of
 
-LOADED_AT, ROW_NO, SRC_FILE = "loaded_at", "row_no", "src_file"
-
 
 @dataclass(frozen=True)
 class Source:
@@ -42,18 +41,20 @@ class Archive:
         self._folder = folder
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Its files are listed once, so all readers see the same rows."""
-        if name not in self._opened:
-            path = self._locations.get(name, f"{self._folder}/{name}.parquet")
-            self._opened[name] = self.spark.read.parquet(path)
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._opened:
+                path = self._locations.get(name, f"{self._folder}/{name}.parquet")
+                self._opened[name] = self.spark.read.parquet(path)
         return self._opened[name]
 
     def read(self, source: Source) -> DataFrame:
         """The rows of a source."""
         rows = self.table(source.table)
-        return rows.where(F.col("feed") == source.feed) if source.feed else rows
+        return rows.where(f"feed = {literal(source.feed)}") if source.feed else rows
 
 
 def in_order(clocks: Iterable[datetime]) -> list[datetime]:
@@ -63,22 +64,22 @@ def in_order(clocks: Iterable[datetime]) -> list[datetime]:
 
 def load_times(*tables: DataFrame) -> list[datetime]:
     """The clocks of the loads in any of the tables, in order; see `in_order`."""
-    clocks = union_all(rows.select(LOADED_AT) for rows in tables).distinct()
-    return in_order(row[LOADED_AT] for row in clocks.collect())
+    clocks = union_all(rows.selectExpr("loaded_at") for rows in tables).distinct()
+    return in_order(row.loaded_at for row in clocks.collect())
 
 
-def one_load(rows: DataFrame, clock: datetime | None) -> DataFrame:
+def one_load(rows: DataFrame, clock: datetime) -> DataFrame:
     """The rows that arrived at ``clock``."""
-    return rows.where(F.col(LOADED_AT) == time_literal(clock))
+    return rows.where(f"loaded_at = {literal(clock)}")
 
 
 def arrived_by(rows: DataFrame, clock: datetime) -> DataFrame:
     """The rows that a run at ``clock`` can see."""
-    return rows.where(F.col(LOADED_AT) <= time_literal(clock))
+    return rows.where(f"loaded_at <= {literal(clock)}")
 
 
 def new_to(table: Table, rows: DataFrame, clock: datetime) -> DataFrame:
     """The rows that have arrived by ``clock`` since the last run that wrote ``table``."""
     last = table.last_batch()
     rows = arrived_by(rows, clock)
-    return rows if last is None else rows.where(F.col(LOADED_AT) > time_literal(clock_of(last)))
+    return rows if last is None else rows.where(f"loaded_at > {literal(clock_of(last))}")

@@ -11,20 +11,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions.parsing import null_if_token, parsed_once
-
-LINE, FILE_URI = "csv_line", "_file_uri"
+from martwright.functions.sql import Sql, literal, quoted
+from martwright.operators.frames import columns_except, pick
 
 # With a separator and a quote that no line can hold, Spark treats each line as a single value.
 WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
 QUOTED_RECORDS = {"header": True, "escape": '"'}
 
-_FIELD = r'"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|(?!")[^,\r\n]*+'
+FILE_URI = "_metadata.file_path AS file_uri"
+
+_BLANK = r"\A[\x00-\x20]*+\z"
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
 @dataclass(frozen=True)
@@ -39,38 +41,35 @@ class CsvLayout:
         """The all-text schema of a record."""
         return StructType([StructField(name, StringType()) for name in self.fields])
 
-    def values(self) -> list[Column]:
+    def values(self) -> list[Sql]:
         """The fields with their null tokens read as null."""
-        return [null_if_token(F.col(name), self.null_tokens).alias(name) for name in self.fields]
-
-
-def _file_uri() -> Column:
-    return F.col("_metadata.file_path").alias(FILE_URI)
+        columns = map(quoted, self.fields)
+        return [f"{null_if_token(column, self.null_tokens)} AS {column}" for column in columns]
 
 
 def read_records(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], layout: CsvLayout
 ) -> DataFrame:
-    """The records of the files, each with its ``_file_uri``; a malformed one fails the job.
+    """The records of the files, each with its ``file_uri``; a malformed one fails the job.
 
     Spark checks only the fields that a query uses, so store all of them before selecting some.
     """
     records = reader.schema(layout.schema).options(
         **QUOTED_RECORDS, multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR"
     )
-    return records.csv(paths).select(*layout.values(), _file_uri())
+    return records.csv(paths).selectExpr(*layout.values(), FILE_URI)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Each ``csv_line`` below the files' headers, with its ``_file_uri``, except blank ones."""
-    lines = reader.schema(f"{LINE} string").options(**WHOLE_LINES).csv(paths)
-    return lines.select(LINE, _file_uri())
+    """Each ``csv_line`` below the files' headers, with its ``file_uri``, except blank ones."""
+    lines = reader.schema("csv_line string").options(**WHOLE_LINES).csv(paths)
+    return lines.selectExpr("csv_line", FILE_URI)
 
 
 def read_blank_lines(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
     """The lines that Spark's CSV reader, and so `read_lines`, passes over."""
-    lines = reader.text(paths).select(F.col("value").alias(LINE), _file_uri())
-    return lines.where(F.col(LINE).rlike(r"\A[\x00-\x20]*+\z"))
+    lines = reader.text(paths).selectExpr("value AS csv_line", FILE_URI)
+    return lines.where(f"rlike(csv_line, {literal(_BLANK)})")
 
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -83,31 +82,42 @@ def write_seed(rows: DataFrame, path: str) -> None:
     rows.write.options(**QUOTED_RECORDS).csv(path)
 
 
-def is_well_formed(layout: CsvLayout) -> Column:
+def is_well_formed(layout: CsvLayout) -> Sql:
     """Whether a ``csv_line`` is exactly the layout's number of fields; false for null.
 
     A field that starts with a quote runs to its closing quote, which must end the field. Inside
     it a doubled quote is one quote. Other quotes, and all backslashes, are data.
     """
-    record = rf"\A(?:(?:{_FIELD}),){{{len(layout.fields) - 1}}}+(?:{_FIELD})\z"
-    return F.coalesce(F.col(LINE).rlike(record), F.lit(False))
+    return _has_all_fields(_raw_fields(layout), layout)
 
 
 def well_formed(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The well-formed lines split into the layout's fields, after their other columns."""
-    line = F.col(LINE)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    values = F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-    others = [name for name in lines.columns if name != LINE]
-    by_position = [F.get("_values", index).alias(name) for index, name in enumerate(layout.fields)]
-    return (
-        lines.where(is_well_formed(layout))
-        .select(*others, parsed_once(values.alias("_values")))
-        .select(*others, *by_position)
-        .select(*others, *layout.values())
-    )
+    others = columns_except(lines, "csv_line")
+    split = pick(lines, others, parsed_once(f"{_raw_fields(layout)} AS _fields"))
+    values = [
+        f"{_unquoted(f'get(_fields, {position})')} AS {quoted(name)}"
+        for position, name in enumerate(layout.fields)
+    ]
+    complete = split.where(_has_all_fields("_fields", layout))
+    return pick(pick(complete, others, *values), others, *layout.values())
+
+
+def _raw_fields(layout: CsvLayout) -> Sql:
+    """The fields of ``csv_line`` with their quotes. Most lines have none, and need no regex."""
+    record = rf"\A(?:(?:{_FIELD}),){{{len(layout.fields) - 1}}}+(?:{_FIELD})\z"
+    return rf"""CASE
+        WHEN contains(csv_line, '\r') OR contains(csv_line, '\n') THEN NULL
+        WHEN NOT contains(csv_line, '"') THEN split(csv_line, ',')
+        WHEN rlike(csv_line, {literal(record)})
+            THEN regexp_extract_all(concat(csv_line, ','), {literal(f"({_FIELD}),")}, 1)
+    END"""
+
+
+def _has_all_fields(fields: Sql, layout: CsvLayout) -> Sql:
+    return f"(array_size({fields}) <=> {len(layout.fields)})"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquoted(field: Sql) -> Sql:
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""

@@ -13,34 +13,34 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from martwright.functions.sql import quoted
+from martwright.operators.frames import aggregate, pick
 from martwright.operators.joins import broadcast_if_small
 from martwright.session import run_together
-from martwright.sources.archive import LOADED_AT, ROW_NO, SRC_FILE, in_order
-from martwright.sources.csv_files import LINE, QUOTED_RECORDS, WHOLE_LINES
+from martwright.sources.archive import in_order
+from martwright.sources.csv_files import QUOTED_RECORDS, WHOLE_LINES
 from martwright.sources.folders import Folder
 from martwright.sources.stage import DELTA, INITIAL, Stage
 from martwright.sources.tables import Table, batch_at
 
-_LOAD = "load"
+_FILE = ["loaded_at", "src_file"]
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _load_folders(folder: Folder) -> dict[datetime, Folder]:
     """The folders that Spark made under ``folder`` when it partitioned by load."""
-    prefix = f"{_LOAD}="
     return {
-        datetime.fromisoformat(unquote(name[len(prefix) :])): folder / name
+        datetime.fromisoformat(unquote(name.removeprefix("load="))): folder / name
         for name in folder.names()
-        if name.startswith(prefix)
+        if name.startswith("load=")
     }
 
 
-def replay_into(table: Table, rows: DataFrame, clock: str = LOADED_AT) -> Iterator[int]:
+def replay_into(table: Table, rows: DataFrame, clock: str = "loaded_at") -> Iterator[int]:
     """Append ``rows`` to ``table`` load by load, yielding each batch once it has arrived."""
     outbox = Folder.scratch(table.spark, "outbox")
-    rows.withColumn(_LOAD, F.col(clock)).write.partitionBy(_LOAD).parquet(outbox.path)
+    rows.selectExpr("*", f"{quoted(clock)} AS load").write.partitionBy("load").parquet(outbox.path)
     written = _load_folders(outbox)
     for loaded_at in in_order(written):
         batch = batch_at(loaded_at)
@@ -53,10 +53,8 @@ def replay_into(table: Table, rows: DataFrame, clock: str = LOADED_AT) -> Iterat
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header`` to archived lines: true for the first line of each file."""
-    file = [LOADED_AT, SRC_FILE]
-    starts = broadcast_if_small(lines.groupBy(*file).agg(F.min(ROW_NO).alias("_start")))
-    is_header = (F.col(ROW_NO) == F.col("_start")).alias("is_header")
-    return lines.join(starts, file).select(*lines.columns, is_header)
+    starts = broadcast_if_small(aggregate(lines, _FILE, "min(row_no) AS first_row_no"))
+    return pick(lines.join(starts, _FILE), lines.columns, "row_no = first_row_no AS is_header")
 
 
 class FileReplay:
@@ -72,8 +70,7 @@ class FileReplay:
 
     def add_records(self, feed: str, rows: DataFrame, fields: Sequence[str]) -> None:
         """Prepare the files of a feed whose archive has a column per field."""
-        values = rows.select(LOADED_AT, SRC_FILE, *fields)
-        self._write(feed, values, {**QUOTED_RECORDS, "quoteAll": True})
+        self._write(feed, pick(rows, [*_FILE, *fields]), {**QUOTED_RECORDS, "quoteAll": True})
 
     def add_lines(self, feed: str, lines: DataFrame, fields: Sequence[str]) -> None:
         """Prepare the files of a feed whose archive has a row per line, headers included.
@@ -81,12 +78,14 @@ class FileReplay:
         A file can't hold a null line or a line with a line break inside. These are written as
         lines that are just as malformed: a blank, and a quote that is never closed.
         """
-        line = F.col(LINE)
-        unclosed = F.concat(F.lit('"'), F.translate(line, '"\r\n', "'  "))
-        written = F.when(line.rlike(r"[\r\n]"), unclosed).otherwise(F.coalesce(line, F.lit("")))
-        # The writer skips nulls and heads each part with the column's name.
-        body = F.when(~F.col("is_header"), written).alias(",".join(fields))
-        values = mark_headers(lines).select(LOADED_AT, SRC_FILE, body)
+        # The writer skips nulls, and heads each part with the column's name.
+        line = r"""CASE
+            WHEN is_header THEN NULL
+            WHEN contains(csv_line, '\r') OR contains(csv_line, '\n')
+                THEN concat('"', translate(csv_line, '"\r\n', '   '))
+            ELSE coalesce(csv_line, '')
+        END"""
+        values = pick(mark_headers(lines), _FILE, f"{line} AS {quoted(','.join(fields))}")
         self._write(feed, values, {**WHOLE_LINES, "comment": "\n", "emptyValue": " "})
 
     def deliver(self, backdate: bool = False) -> Iterator[datetime]:
@@ -116,11 +115,14 @@ class FileReplay:
     def _write(self, feed: str, values: DataFrame, options: dict) -> None:
         def write(codec: str) -> None:
             (
-                values.where(F.col(SRC_FILE).endswith(".gz") == (codec == "gzip"))
-                .withColumnRenamed(LOADED_AT, _LOAD)
-                .hint("rebalance", _LOAD, SRC_FILE)
-                .withColumn(SRC_FILE, F.url_encode(SRC_FILE))
-                .write.partitionBy(_LOAD, SRC_FILE)
+                values.where(f"endswith(src_file, '.gz') = {codec == 'gzip'}")
+                .hint("rebalance", *_FILE)
+                .selectExpr(
+                    "loaded_at AS load",
+                    "url_encode(src_file) AS src_file",
+                    "* EXCEPT (loaded_at, src_file)",
+                )
+                .write.partitionBy("load", "src_file")
                 .options(**options, **_VERBATIM, compression=codec)
                 .csv((self._outbox / feed / codec).path)
             )

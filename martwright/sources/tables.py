@@ -18,24 +18,26 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
+from martwright.functions.sql import listed, literal, quoted
 from martwright.functions.times import EPOCH
-from martwright.operators.changes import ACTION, BATCH_ID, INSERT, IS_UPDATE, restore_before
+from martwright.operators.changes import CHANGE_COLUMNS, restore_before
 from martwright.operators.constraints import match_schema
+from martwright.operators.frames import union_all
 from martwright.operators.joins import small_copy
 from martwright.operators.merge import overlay
-from martwright.operators.metrics import union_all
 from martwright.sources.folders import Folder, literal_path
 
 COMPACT_AFTER_BATCHES = 16
 LARGE_TABLE_BYTES = 2**30
 MAX_BROADCAST_KEYS = 1_000_000
 
+_BATCH_PREFIX = "batch_id="
 _NOTE = "_note.json"
 
 
@@ -49,28 +51,51 @@ def clock_of(batch: int) -> datetime:
     return EPOCH + timedelta(microseconds=batch)
 
 
-def _batches_in(folder: Folder) -> list[int]:
-    prefix = f"{BATCH_ID}="
-    return sorted(int(name[len(prefix) :]) for name in folder.names() if name.startswith(prefix))
+class BatchFolders:
+    """Parquet data partitioned by ``batch_id``. It is listed once, and then tracks what it adds."""
 
+    def __init__(self, root: Folder):
+        self.root = root
 
-def _batch_folder(folder: Folder, batch: int) -> Folder:
-    return folder / f"{BATCH_ID}={batch}"
+    @cached_property
+    def batches(self) -> list[int]:
+        """The batches that are there, in order."""
+        names = [name for name in self.root.names() if name.startswith(_BATCH_PREFIX)]
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+
+    def folder(self, batch: int) -> Folder:
+        """Where a batch is kept."""
+        return self.root / f"{_BATCH_PREFIX}{batch}"
+
+    def add(self, batch: int, written: Folder) -> None:
+        """Make a finished folder the newest batch."""
+        batches = self.batches
+        written.move_to(self.folder(batch))
+        batches.append(batch)
+
+    def scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
+        """The rows of some batches, with their ``batch_id``."""
+        reader = self.root.spark.read.option("basePath", self.root.path)
+        paths = [literal_path(self.folder(batch).path) for batch in batches]
+        numbered = StructType([*schema, StructField("batch_id", LongType())])
+        return reader.schema(numbered).parquet(*paths)
 
 
 class Table:
-    """A bag of rows that batches append to or replace."""
+    """A bag of rows that batches append to or replace.
+
+    An instance sees the batches that were there when it was first used, and its own.
+    """
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
-        self.increments = folder / "increments"
-        self.images = folder / "images"
-        self._schema: StructType | None = None
+        self.increments = BatchFolders(folder / "increments")
+        self.images = BatchFolders(folder / "images")
 
     def batches(self) -> list[int]:
         """The batches that the table has taken, in order."""
-        return sorted({*_batches_in(self.increments), *_batches_in(self.images)})
+        return sorted({*self.increments.batches, *self.images.batches})
 
     def last_batch(self) -> int | None:
         """The newest batch; None if the table doesn't exist yet."""
@@ -82,7 +107,7 @@ class Table:
 
     def needs(self, batch: int) -> bool:
         """Whether ``batch`` is newer than all that the table has taken."""
-        return all(taken < batch for taken in self.batches())
+        return not self.exists() or self.last_batch() < batch
 
     def append(self, batch: int, rows: DataFrame, note: Any = None) -> None:
         """Add ``rows``, unless the table has the batch already.
@@ -94,43 +119,39 @@ class Table:
             SchemaDriftError: If the columns or types are not the table's. Nothing is written.
         """
         if self.needs(batch):
-            rows = match_schema(rows, self.schema()) if self.exists() else rows
-            self._commit(_batch_folder(self.increments, batch), rows, note)
+            self._commit(self.increments, batch, self._matched(rows), note)
 
     def append_folder(self, batch: int, written: Folder, schema: StructType) -> None:
         """Add a folder of Parquet files that Spark has written with the table's schema."""
         if self.needs(batch):
-            written.move_to(_batch_folder(self.increments, batch))
-            self._schema = schema
+            self.increments.add(batch, written)
+            self.schema = schema
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Create or replace the table, unless it has the batch already."""
         if self.needs(batch):
-            self._commit(_batch_folder(self.images, batch), rows)
+            self._commit(self.images, batch, rows)
 
     def refill(self, batch: int, rows: DataFrame) -> None:
         """Like `replace`, but keep the table's schema and refuse rows that don't have it."""
-        self.replace(batch, match_schema(rows, self.schema()) if self.exists() else rows)
+        self.replace(batch, self._matched(rows))
 
     def compact(self) -> None:
         """Store the content as one image, so that reads no longer open earlier batches."""
         _, increments = self._live_batches()
         if increments:
-            image = _batch_folder(self.images, increments[-1])
-            self._commit(image, self._content().hint("rebalance"))
+            self._commit(self.images, increments[-1], self._content().hint("rebalance"))
 
+    @cached_property
     def schema(self) -> StructType:
         """The table's columns, with their tags."""
-        if self._schema is None:
-            image, increments = self._live_batches()
-            folder = self.increments if increments else self.images
-            newest = _batch_folder(folder, [*image, *increments][-1])
-            self._schema = self.spark.read.parquet(literal_path(newest.path)).schema
-        return self._schema
+        _, increments = self._live_batches()
+        newest = (self.increments if increments else self.images).folder(self.last_batch())
+        return self.spark.read.parquet(literal_path(newest.path)).schema
 
     def read(self) -> DataFrame:
         """The table's rows. Batches committed later don't change the returned frame."""
-        return self.log().drop(BATCH_ID)
+        return self.log().drop("batch_id")
 
     def read_if_exists(self) -> DataFrame | None:
         """The table's rows, or None before its first batch."""
@@ -142,50 +163,45 @@ class Table:
 
     def increment(self, batch: int) -> DataFrame:
         """The rows that one batch added or changed."""
-        return self._scan([], [batch]).drop(BATCH_ID)
+        return self._scan([], [batch]).drop("batch_id")
 
     def note(self, batch: int) -> Any:
         """The note that was appended with a batch."""
-        return json.loads(_batch_folder(self.increments, batch).read_text(_NOTE))
+        return json.loads(self.increments.folder(batch).read_text(_NOTE))
+
+    def _matched(self, rows: DataFrame) -> DataFrame:
+        return match_schema(rows, self.schema) if self.exists() else rows
 
     def _content(self) -> DataFrame:
         """What an image of the table holds."""
         return self.read()
 
-    def _commit(self, target: Folder, rows: DataFrame, note: Any = None) -> None:
+    def _commit(self, target: BatchFolders, batch: int, rows: DataFrame, note: Any = None) -> None:
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
         rows.write.parquet(attempt.path)
         if note is not None:
             attempt.write_text(_NOTE, json.dumps(note))
-        attempt.move_to(target)
-        self._schema = rows.schema
+        target.add(batch, attempt)
+        self.schema = rows.schema
 
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
+    def _live_batches(self, before: float = float("inf")) -> tuple[list[int], list[int]]:
         """The newest image, if there is one, and the increments after it."""
-        images, increments = (
-            [batch for batch in _batches_in(folder) if before is None or batch < before]
-            for folder in (self.images, self.increments)
-        )
-        if not images and not increments:
-            raise FileNotFoundError(f"no batch of the table at {self.folder.path} to read")
-        return images[-1:], [batch for batch in increments if not images or batch > images[-1]]
-
-    def _scan(self, images: Sequence[int], increments: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema(), StructField(BATCH_ID, LongType())])
-        return union_all(
-            self.spark.read.schema(schema)
-            .option("basePath", folder.path)
-            .parquet(*(literal_path(_batch_folder(folder, batch).path) for batch in batches))
-            for folder, batches in ((self.images, images), (self.increments, increments))
-            if batches
-        )
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        image = [batch for batch in self.images.batches if batch < before][-1:]
+        after = max(image, default=float("-inf"))
+        return image, [batch for batch in self.increments.batches if after < batch < before]
+
+    def _scan(self, image: Sequence[int], increments: Sequence[int]) -> DataFrame:
+        parts = (self.images, image), (self.increments, increments)
+        return union_all(kind.scan(batches, self.schema) for kind, batches in parts if batches)
 
 
 class KeyedTable(Table):
     """A table in which a row replaces the earlier row with its key.
 
     A merge writes only the rows that it changes, and readers pick each key's newest row. A history
-    table also names the column that tells the ``version``s of a key apart.
+    table also names the column that tells one ``version`` of a key from the next.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], version: str | None = None):
@@ -203,7 +219,7 @@ class KeyedTable(Table):
         """The table's rows. The oldest batch, usually by far the largest, is only anti-joined."""
         image, increments = self._live_batches()
         oldest, later = ([], increments) if image else (increments[:1], increments[1:])
-        base = self._scan(image, oldest).drop(BATCH_ID)
+        base = self._scan(image, oldest).drop("batch_id")
         if not later:
             return base
         identity = [*self.keys, *self._version]
@@ -226,9 +242,9 @@ class KeyedTable(Table):
 
     def _newest(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
         # A key has at most one row per batch and version, so no window is large.
-        newest_first = [F.desc(name) for name in (BATCH_ID, *self._version)]
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first))
-        return log.withColumn("_age", age).where("_age = 1").drop("_age", BATCH_ID)
+        newest_first = ", ".join(f"{quoted(name)} DESC" for name in ("batch_id", *self._version))
+        age = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first}) AS _age"
+        return log.selectExpr("*", age).where("_age = 1").drop("_age", "batch_id")
 
 
 class ChangeTable(KeyedTable):
@@ -236,20 +252,20 @@ class ChangeTable(KeyedTable):
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
         # INSERT sorts after DELETE, so the new image of an update is its batch's newest version.
-        super().__init__(folder, keys, version=ACTION)
+        super().__init__(folder, keys, version="change_action")
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._content().drop(ACTION, IS_UPDATE)
+        return self._content().drop(*CHANGE_COLUMNS)
 
     def before(self, batch: int) -> DataFrame:
         """The table's rows as they stood before ``batch``."""
-        earlier = min(self.batches()) < batch
-        log = self._scan(*self._live_batches(before=batch)) if earlier else self.log()
+        has_earlier = min(self.batches()) < batch
+        log = self._scan(*self._live_batches(before=batch)) if has_earlier else self.log()
         return restore_before(log, self.keys, batch)
 
     def _content(self) -> DataFrame:
-        return self._newest(self.log(), self.keys).where(F.col(ACTION) == INSERT)
+        return self._newest(self.log(), self.keys).where("change_action = 'INSERT'")
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
@@ -264,11 +280,8 @@ def row_counts(layers: Mapping[str, Mapping[str, Table | DataFrame]]) -> DataFra
 
     def count(layer: str, name: str, table: Table | DataFrame) -> DataFrame:
         rows = table.read() if isinstance(table, Table) else table
-        return rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
+        labels = f"{literal(layer)} AS layer", f"{literal(name)} AS table_name"
+        return rows.selectExpr(*labels, "count(*) AS row_count")
 
     return union_all(
         count(layer, name, table) for layer in layers for name, table in layers[layer].items()

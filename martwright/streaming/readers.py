@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from martwright.sources import csv_files
-from martwright.sources.csv_files import FILE_URI, CsvLayout
+from martwright.sources.csv_files import CsvLayout
 from martwright.sources.folders import Folder
 from martwright.sources.tables import Table
 
@@ -27,15 +27,16 @@ def arriving_records(folder: Folder, layout: CsvLayout, max_files: int | None =
     Args:
         max_files: The most files to take in one batch; the rest wait for the next.
     """
-    return csv_files.read_records(_watch(folder, max_files), folder.path, layout).drop(FILE_URI)
+    return csv_files.read_records(_watch(folder, max_files), folder.path, layout).drop("file_uri")
 
 
 def arriving_lines(folder: Folder, layout: CsvLayout, max_files: int | None = None) -> DataFrame:
     """Like `arriving_records`, but each line is a record and malformed lines are skipped."""
-    lines = csv_files.read_lines(_watch(folder, max_files), folder.path).drop(FILE_URI)
+    lines = csv_files.read_lines(_watch(folder, max_files), folder.path).drop("file_uri")
     return csv_files.well_formed(lines, layout)
 
 
 def appended_rows(table: Table, schema: StructType | str) -> DataFrame:
     """The rows appended to ``table``. Each of its batches is consumed whole, and in order."""
-    return _watch(table.increments).schema(schema).parquet(table.increments.path)
+    folder = table.increments.root
+    return _watch(folder).schema(schema).parquet(folder.path)

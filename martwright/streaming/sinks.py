@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.times import time_literal
+from martwright.functions.sql import literal, quoted
 from martwright.sources.folders import Folder
 
 BatchHandler = Callable[[int, DataFrame], None]
@@ -47,6 +46,6 @@ def load_by_load(handle: BatchHandler, clock: str) -> BatchHandler:
     def handle_each(batch: int, rows: DataFrame) -> None:
         clocks = sorted(row[clock] for row in rows.select(clock).distinct().collect())
         for step, loaded_at in enumerate(clocks):
-            handle(batch + step, rows.where(F.col(clock) == time_literal(loaded_at)))
+            handle(batch + step, rows.where(f"{quoted(clock)} = {literal(loaded_at)}"))
 
     return handle_each
