@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
@@ -29,7 +30,8 @@ def literal(value: str | float | bool | date | datetime | None) -> Sql:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would take an unescaped "${name}" for a setting to substitute.
+        return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", value) + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ'{value}'"
     if isinstance(value, date):
@@ -60,4 +62,4 @@ def none_null(names: Iterable[str]) -> Sql:
 def first_that_holds(conditions: Mapping[str, Sql], default: str | None = None) -> Sql:
     """The name of the first true condition, or ``default`` if there is none."""
     cases = " ".join(f"WHEN {holds} THEN {literal(name)}" for name, holds in conditions.items())
-    return f"CASE {cases} ELSE {literal(default)} END"
+    return f"CASE {cases} ELSE {literal(default)} END" if cases else literal(default)

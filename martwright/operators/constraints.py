@@ -90,17 +90,16 @@ def rejected_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Each violation has a ``column_name``, the name of the ``violation`` and the ``bad_value``.
     """
-    checked = [field for field in fields if field.faults]
     verdicts = ", ".join(
         f"""struct(
             {literal(field.raw)} AS column_name,
             {first_that_holds(field.faults)} AS violation,
             {quoted(field.raw)} AS bad_value
         )"""
-        for field in checked
+        for field in fields
     )
     violations = f"filter(array({verdicts}), verdict -> verdict.violation IS NOT NULL)"
-    faulty = raw.where(any_of(fault for field in checked for fault in field.faults.values()))
+    faulty = raw.where(any_of(fault for field in fields for fault in field.faults.values()))
     return faulty.selectExpr("*", f"{violations} AS violations")
 
 

@@ -17,6 +17,7 @@ from martwright.functions.parsing import (
     read_trimmed,
     read_whole,
 )
+from martwright.functions.sql import Sql
 from martwright.operators.constraints import Field, conform
 from martwright.operators.governance import EMAIL_MASK, PHONE_MASK
 from martwright.plans.food.geography import GEOGRAPHY, add_geography
@@ -91,11 +92,15 @@ class Dimension:
     renames: Mapping[str, str] = field(default_factory=dict)
     masks: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[Sql]:
+        """The key and attributes of a hub row, under their names in the dimension."""
+        names = (*self.feed.keys, *self.attributes)
+        return [f"{name} AS {self.renames.get(name, name)}" for name in names]
+
     def images(self, hub_rows: DataFrame, clock: str) -> DataFrame:
         """The key and attributes of hub rows, effective from their ``clock`` column."""
-        names = (*self.feed.keys, *self.attributes)
-        renamed = [f"{name} AS {self.renames.get(name, name)}" for name in names]
-        return hub_rows.selectExpr(*renamed, f"{clock} AS eff_start_ts")
+        return hub_rows.selectExpr(*self.columns, f"{clock} AS eff_start_ts")
 
     def keyed(self, versions: DataFrame) -> DataFrame:
         """The versions with their hash key in front."""

@@ -117,6 +117,16 @@ def final_hub_rows(archive: Archive, feed: Feed, *columns: str) -> DataFrame:
     return upsert_all_loads(records, feed.keys, "ingested_at", "row_no", fixed)
 
 
+def final_attributes(archive: Archive, dimension: Dimension) -> DataFrame:
+    """A cheap stand-in for `final_versions`: each key's last attributes, with a null hash key.
+
+    It compares nothing, so only the attributes in use are read. An attribute can be null where the
+    current version has the stand-in for null, or vice versa.
+    """
+    hub_rows = final_hub_rows(archive, dimension.feed, *dimension.attributes)
+    return hub_rows.selectExpr(f"bigint(NULL) AS {dimension.hash_key}", *dimension.columns)
+
+
 def final_versions(archive: Archive, dimension: Dimension) -> DataFrame:
     """The current versions of a dimension after every archived load, without storing it."""
     feed = dimension.feed

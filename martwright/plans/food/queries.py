@@ -20,7 +20,7 @@ from martwright.plans.food import checks, estimates, feeds, reports
 from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY, merge_fact
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.plans.food.hubs import FeedTables, final_hub_rows
-from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Star
+from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Link, Star
 from martwright.plans.food.warehouse import FoodWarehouse, run_food_warehouse
 from martwright.session import materialize, run_together
 from martwright.sources.archive import Archive
@@ -84,8 +84,8 @@ def _dimension(spark: SparkSession, source_dir: str, dimension: Dimension) -> Da
     return _replayed(spark, source_dir, dimension.feed, dimension).masked_history()
 
 
-def _star(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Star:
-    return Star.from_archive(Archive(spark, source_dir), as_of)
+def _star(spark: SparkSession, source_dir: str, *links: Link) -> Star:
+    return Star.from_archive(Archive(spark, source_dir), AS_OF, links)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def dim_date(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataF
 
 def fact_order_line(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored order-line fact, built once from the final hubs and dimensions."""
-    star = _star(spark, source_dir, as_of)
+    star = Star.from_archive(Archive(spark, source_dir), as_of)
     fact = KeyedTable(Folder.scratch(spark, "fact"), LINE_KEY)
     merge_fact(fact, batch_at(_run_clock(as_of)), star.fact(), star.lines)
     return fact.read().drop(FACT_SEQUENCE_KEY)
@@ -265,7 +265,7 @@ def restaurant_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue by quarter, state, market tier and menu section."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, LOCATION, MENU)
     locations, menus = star.dimensions[LOCATION.role], star.dimensions[MENU.role]
     return reports.revenue_by_market(star.fact(), locations, menus)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,7 +18,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.merge import latest_per_key
 from martwright.plans.food import feeds
 from martwright.plans.food.feeds import Dimension
-from martwright.plans.food.hubs import final_hub_rows, final_versions
+from martwright.plans.food.hubs import final_attributes, final_hub_rows, final_versions
 from martwright.session import run_together
 from martwright.sources.archive import Archive
 
@@ -88,10 +88,21 @@ class Star:
     calendar: DataFrame
 
     @classmethod
-    def from_archive(cls, archive: Archive, as_of: date) -> Star:
-        """The star after every archived load, as one lazy plan that stores nothing."""
+    def from_archive(cls, archive: Archive, as_of: date, links: Collection[Link] = LINKS) -> Star:
+        """The star after every archived load, as one lazy plan that stores nothing.
+
+        Args:
+            links: The dimensions whose versions matter to the caller. The fact has the same rows
+                without the others, but null in place of their keys.
+        """
+
+        def current(link: Link) -> DataFrame:
+            # A restaurant's version, not its last record, decides which location it has.
+            build = final_versions if link in (RESTAURANT, *links) else final_attributes
+            return build(archive, link.dimension)
+
         hubs = [partial(final_hub_rows, archive, feed, *columns) for feed, columns in _HUB_INPUTS]
-        dimensions = [partial(final_versions, archive, link.dimension) for link in LINKS]
+        dimensions = [partial(current, link) for link in LINKS]
         lines, headers, deliveries, *versions = run_together(archive.spark, [*hubs, *dimensions])
         by_role = {link.role: rows for link, rows in zip(LINKS, versions)}
         calendar = calendar_dimension(headers, "ordered_at", as_of)

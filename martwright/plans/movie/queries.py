@@ -52,8 +52,8 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, root = Archive(spark, source_dir), Folder.scratch(spark, "movie")
     release_csv = _release_csv(Staging(sources))
     for clock in load_times(sources.read(models.RATINGS), sources.read(models.TAGS)):
-        layers = run_movie_warehouse(sources, release_csv, root.path, clock)
-    return row_counts(layers)
+        warehouse = run_movie_warehouse(sources, release_csv, root.path, clock)
+    return row_counts(warehouse.layers())
 
 
 def staged_links(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,9 +43,11 @@ class MovieWarehouse:
             root / "models" / "movie_tag_snapshot", TAG_KEY, version="opened_at"
         )
         self.test_results = Table(root / "test_results")
+        self.views: dict[str, DataFrame] = {}
 
     def run(self, releases: DataFrame, clock: datetime) -> None:
         """Build and test every model as of ``clock``, after finishing a stopped run."""
+        self.views = _publish_staging(Staging(self.sources, clock), releases)
         begun = {batch for table in self.tables.values() for batch in table.batches()[-1:]}
         for batch in filter(self.test_results.needs, sorted({*begun, batch_at(clock)})):
             self._build(releases, clock_of(batch))
@@ -69,6 +71,10 @@ class MovieWarehouse:
             keyed = changes.selectExpr(f"{surrogate_key(*TAG_KEY)} AS row_key", "*")
             snapshot.merge(batch_at(loaded_at), keyed)
 
+    def layers(self) -> dict[str, dict[str, Table | DataFrame]]:
+        """The views of the last run and the warehouse's tables, by layer and name."""
+        return {"staging": self.views, "model": self.tables}
+
     def _build(self, releases: DataFrame, clock: datetime) -> None:
         staging, batch = Staging(self.sources, clock), batch_at(clock)
 
@@ -96,7 +102,7 @@ class MovieWarehouse:
         self.test_results.replace(batch, quality_report(models.data_tests(built)))
 
 
-def publish_staging(staging: Staging, releases: DataFrame) -> dict[str, DataFrame]:
+def _publish_staging(staging: Staging, releases: DataFrame) -> dict[str, DataFrame]:
     """Publish the staging models and the release list as views, and return them by name."""
     views = {
         "src_movies": staging.movies(),
@@ -112,14 +118,11 @@ def publish_staging(staging: Staging, releases: DataFrame) -> dict[str, DataFram
 
 def run_movie_warehouse(
     sources: Archive, release_csv: str, warehouse_folder: str, clock: datetime
-) -> dict[str, dict[str, Table | DataFrame]]:
-    """Bring the warehouse up to ``clock``, and return its views and tables by layer and name.
+) -> MovieWarehouse:
+    """Bring the warehouse up to ``clock``. After a stop, call it again with that or a later one.
 
-    After a stop, call it again with the same or a later clock. Failed tests don't stop a run;
-    their results are stored as `MovieWarehouse.test_results`.
+    Failed tests don't stop a run; their results are stored as `MovieWarehouse.test_results`.
     """
-    releases = read_seed(sources.spark, release_csv, models.RELEASE_SCHEMA)
     warehouse = MovieWarehouse(sources, Folder(sources.spark, warehouse_folder))
-    views = publish_staging(Staging(sources, clock), releases)
-    warehouse.run(releases, clock)
-    return {"staging": views, "model": warehouse.tables}
+    warehouse.run(read_seed(sources.spark, release_csv, models.RELEASE_SCHEMA), clock)
+    return warehouse

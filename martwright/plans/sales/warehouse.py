@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.parsing import read_date, read_whole
@@ -121,6 +121,18 @@ class CleanSales:
         copy.replace(before_batch, self.table.before(before_batch))
 
 
+def run_sales_warehouse(
+    spark: SparkSession, drop_folder: str, warehouse_folder: str, every: str | None = MERGE_INTERVAL
+) -> list[StreamingQuery]:
+    """Start both streams, from arriving files to the raw table and from there to the clean one.
+
+    With ``every=None`` each handles what is pending, and both have ended on return.
+    """
+    root = Folder(spark, warehouse_folder)
+    raw, clean = RawSales(root / "raw"), CleanSales(root / "clean")
+    return [raw.ingest(Folder(spark, drop_folder), every), clean.follow(raw.log, every)]
+
+
 def changes_since(restored: DataFrame, live: DataFrame) -> DataFrame:
     """Each restored row with what became of it ``since_then``: deleted, changed or the same."""
     now = live.selectExpr(*SALE_KEY, "struct(sale_amount) AS live")

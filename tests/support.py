@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
+
+from martwright.sources.folders import Folder
+from martwright.sources.tables import BatchFolders
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -25,6 +32,29 @@ def day(number: int) -> datetime:
     return datetime(2025, 3, number)
 
 
+def write_file(folder: Folder, name: str, text: str) -> Path:
+    """Create a file below ``folder``, compressed if its name ends in ``.gz``."""
+    path = Path(folder.path) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return path
+
+
+@contextmanager
+def stop_before_writing(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die just before committing to a table, ``after`` so many commits."""
+    add, commits = BatchFolders.add, count()
+
+    def add_or_stop(self: BatchFolders, batch: int, written: Folder) -> None:
+        if f"/{table}/" in self.root.path and next(commits) >= after:
+            raise RuntimeError("stopped by the test")
+        add(self, batch, written)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(BatchFolders, "add", add_or_stop)
+        yield
+
+
 def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, (list, tuple)) else value
 
@@ -60,8 +90,11 @@ def _close(left, right) -> bool:
 
 def assert_matches_sql(
     result: DataFrame, sql: str, folder: str, generated: Sequence[str] = ()
-) -> None:
-    """Compare names, types and rows. ``generated`` columns, which SQL lacks, must not be null."""
+) -> list[Row]:
+    """Compare names, types and rows, and return the rows.
+
+    ``generated`` columns, which the SQL lacks, need only have a value.
+    """
     columns, expected = run_sql(sql, folder)
     assert [column for column in result.dtypes if column[0] not in generated] == columns
 
@@ -73,6 +106,7 @@ def assert_matches_sql(
     assert len(missing) == len(surplus), f"missing {missing[:3]}, surplus {surplus[:3]}"
     for wanted, found in zip(missing, surplus):
         assert all(map(_close, wanted, found)), f"expected {wanted}, found {found}"
+    return rows
 
 
 def final_plan(rows: DataFrame) -> str:
