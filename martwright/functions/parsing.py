@@ -119,12 +119,3 @@ def read_or_fail(text: Sql, read: Reader) -> Sql:
     """Like ``read(text)``, but unreadable text fails the job instead of becoming null."""
     complaint = f"raise_error(concat('unreadable value: ', {text}))"
     return f"if({text} IS NULL, NULL, coalesce({read(text)}, {complaint}))"
-
-
-def parsed_once(*values: Sql) -> Sql:
-    """Select costly, named ``values`` so that later filters on them don't compute them again.
-
-    Catalyst copies a projected expression into every filter that uses it, which doubles the cost
-    of a parsing scan. It moves no filter through a generator, and this one yields a single row.
-    """
-    return f"inline(array(struct({', '.join(values)})))"

@@ -63,3 +63,12 @@ def first_that_holds(conditions: Mapping[str, Sql], default: str | None = None)
     """The name of the first true condition, or ``default`` if there is none."""
     cases = " ".join(f"WHEN {holds} THEN {literal(name)}" for name, holds in conditions.items())
     return f"CASE {cases} ELSE {literal(default)} END" if cases else literal(default)
+
+
+def computed_once(*values: Sql) -> Sql:
+    """Select costly, named ``values`` so that later steps don't compute them again.
+
+    Catalyst copies a projected expression into every filter that uses it, which doubles the cost
+    of a parsing scan. It copies nothing out of a generator, and this one yields a single row.
+    """
+    return f"inline(array(struct({', '.join(values)})))"

@@ -12,17 +12,21 @@ WORD_BREAKS = r'!?@"^#$&~_,.:;+-*%/|\[](){}<>'
 
 _BREAK = r"\s" + "".join(f"\\{mark}" for mark in WORD_BREAKS)
 _WORD = rf"[^{_BREAK}]++[{_BREAK}]*+|[{_BREAK}]++"
+_PLAIN_WORDS = r"\A[A-Za-z0-9' ]*+\z"
 _EMAIL = r"\A[^@]*+@[^.]*+\."
 
 
 def title_case(text: Sql) -> Sql:
     """Trim, and capitalize each word: ``sci-fi (the) o'er`` becomes ``Sci-Fi (The) O'er``.
 
-    Spark's ``initcap`` starts words after spaces only.
+    Spark's ``initcap`` starts words after spaces only, so it can take just the plain cases.
     """
     words = f"regexp_extract_all(trim({text}), {literal(_WORD)}, 0)"
     capitalize = "word -> concat(upper(substr(word, 1, 1)), lower(substr(word, 2)))"
-    return f"array_join(transform({words}, {capitalize}), '')"
+    return f"""CASE
+        WHEN rlike({text}, {literal(_PLAIN_WORDS)}) THEN initcap(trim({text}))
+        ELSE array_join(transform({words}, {capitalize}), '')
+    END"""
 
 
 def split_on(text: Sql, separator: str) -> Sql:

@@ -8,8 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.functions.parsing import Reader, parsed_once
-from martwright.functions.sql import Sql, any_of, first_that_holds, literal, none_null, quoted
+from martwright.functions.parsing import Reader
+from martwright.functions.sql import (
+    Sql,
+    any_of,
+    computed_once,
+    first_that_holds,
+    literal,
+    none_null,
+    quoted,
+)
 from martwright.operators.frames import pick
 from martwright.operators.governance import column_tags, tag_columns
 
@@ -74,7 +82,7 @@ def conform(
         if name == "too_long" or not field.required
     ]
     typed = raw.where(f"NOT {any_of(other_faults)}").selectExpr(
-        parsed_once(*(field.value for field in required)),
+        computed_once(*(field.value for field in required)),
         *(field.value for field in fields if not field.required),
         *map(quoted, keep),
     )

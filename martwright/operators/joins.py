@@ -12,6 +12,9 @@ from martwright.functions.sql import all_of, quoted
 from martwright.operators.frames import pick
 
 MAX_SUMMARY_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,22 +34,29 @@ def _untraceable(name: str) -> str:
     return f"greatest({quoted(name)}, {quoted(name)})"
 
 
-def small_copy(narrow: DataFrame, max_rows: int) -> DataFrame | None:
-    """A few short columns computed now and marked for broadcast; None beyond ``max_rows``."""
-    head = narrow.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return None
-    return F.broadcast(narrow.sparkSession.createDataFrame(head, narrow.schema))
-
-
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """A `small_copy` of a summary, or the summary itself, to be shuffled, if it is too long.
+    """Compute a summary of a few short columns now, and mark it for broadcast if it is small.
 
     The planner takes a summary to be as large as its input, and would start shuffling the other
-    side of a join before learning better.
+    side of a join before learning better. One with more than `MAX_SUMMARY_ROWS` is returned as it
+    is, to be shuffled.
+    """
+    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows > MAX_SUMMARY_ROWS:
+        return summary
+    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match a ``wanted`` one, if those measure small enough to broadcast.
+
+    Otherwise all ``rows``: filtering would take the very shuffle that it is meant to save.
     """
-    copy = small_copy(summary, MAX_SUMMARY_ROWS)
-    return summary if copy is None else copy
+    lengths = [f"zeroifnull(octet_length(string({quoted(name)})))" for name in wanted.columns]
+    size = wanted.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {' + '.join(lengths)})").first()[0]
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -8,33 +8,26 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.hashing import hash_key
 from martwright.functions.sql import listed, quoted
-from martwright.operators.frames import columns_except, with_scalar
+from martwright.operators.frames import columns_except
 
-SEQUENCE_LANES = 65_536
+SEQUENCE_LANES = 2**16
+KEYS_PER_BLOCK = 2**40
 
 
 def assign_sequence_keys(
-    rows: DataFrame,
-    issued: DataFrame | None,
-    keys: Sequence[str],
-    sequence_key: str,
-    lanes: int = SEQUENCE_LANES,
+    rows: DataFrame, keys: Sequence[str], sequence_key: str, block: int, lanes: int = SEQUENCE_LANES
 ) -> DataFrame:
-    """Give every row that has no ``sequence_key`` yet one greater than all in ``issued``.
+    """Give every row that has no ``sequence_key`` yet a new, positive one.
 
-    ``rows`` has one row per business key. Each hashes to a lane, and lane ``i`` hands out the
-    numbers ``i + 1``, ``i + 1 + lanes`` and so on. Lanes count independently and in parallel, and
-    the outcome depends on the data alone, so a retried task or run issues the same keys. Like any
-    database sequence, the numbers have gaps.
+    Each load of a table draws from its own ``block`` of the sequence, counted from 0, so its keys
+    exceed all earlier ones without a look at the table. ``rows`` has one row per business key. Each
+    hashes to a lane, and lane ``i`` hands out the numbers ``i + 1``, ``i + 1 + lanes`` and so on.
+    Lanes count independently and in parallel, and the outcome depends on the data alone, so a
+    retried task or run issues the same keys. Like any database sequence, the numbers have gaps.
     """
-    given = quoted(sequence_key) if sequence_key in rows.columns else "cast(NULL AS bigint)"
-    others = [quoted(name) for name in columns_except(rows, sequence_key)]
-    rows = rows.selectExpr("*", f"pmod({hash_key(*keys)}, {lanes}) AS _lane")
-    highest = "0"
-    if issued is not None:
-        rows = with_scalar(rows, "_highest", issued, f"max({quoted(sequence_key)})")
-        highest = "coalesce(_highest, 0)"
-
-    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {given} NULLS FIRST, {listed(keys)})"
-    fresh = f"{highest} + ({turn} - 1L) * {lanes} + _lane + 1"
+    given = quoted(sequence_key) if sequence_key in rows.columns else "NULL"
+    lane = f"pmod({hash_key(*keys)}, {lanes})"
+    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {listed(keys)}) - 1L"
+    fresh = f"{block * KEYS_PER_BLOCK} + ({turn}) * {lanes} + {lane} + 1"
+    others = map(quoted, columns_except(rows, sequence_key))
     return rows.selectExpr(f"coalesce({given}, {fresh}) AS {quoted(sequence_key)}", *others)

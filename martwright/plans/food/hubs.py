@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from martwright.sources.folders import Folder
 from martwright.sources.replay import replay_into
 from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.readers import appended_rows
-from martwright.streaming.sinks import load_by_load, run_stream
+from martwright.streaming.sinks import run_stream, split_by_load
 
 
 class FeedTables:
@@ -45,25 +45,38 @@ class FeedTables:
         """Land the feed's archived loads one at a time, yielding each batch once it is there."""
         yield from replay_into(self.landing, self.feed.landed(archive), "ingested_at")
 
-    def refine(self, batch: int) -> None:
-        """Take the feed's share of a batch, if any, through quarantine, hub and dimension."""
-        if batch in self.landing.batches():
-            self._take(batch, self.landing.increment(batch))
-        else:
-            self._take(batch, self.landing.read().limit(0))
+    def refine(self, batches: Iterable[int]) -> None:
+        """Take the feed's share of each batch, if any, through quarantine, hub and dimension."""
+        for batch in batches:
+            if batch in self.landing.batches():
+                self._take(batch, self.landing.increment(batch))
+            else:
+                self._take(batch, self.landing.read().limit(0))
+        self._update_history(self.hub.batches())
 
     def follow(self, every: str | None = None) -> StreamingQuery:
         """Instead of calling `refine`, consume the landing table as a stream; see `run_stream`."""
-        landed = appended_rows(self.landing, self.landing.schema)
-        return run_stream(landed, load_by_load(self._take, "ingested_at"), self._checkpoint, every)
+
+        def handle(batch: int, landed: DataFrame) -> None:
+            for load in split_by_load(batch, landed, "ingested_at"):
+                self._take(*load)
+            self._update_history(self.hub.batches())
+
+        landing = appended_rows(self.landing, self.landing.schema)
+        return run_stream(landing, handle, self._checkpoint, every)
 
     def masked_history(self) -> DataFrame:
         """The dimension as its readers see it. Stored values stay clear, for later comparisons."""
         return mask_columns(self.history.read(), self.dimension.masks)
 
     def _take(self, batch: int, landed: DataFrame) -> None:
-        steps = (self._quarantine, self._merge)
-        run_together(self.hub.spark, [partial(step, batch, landed) for step in steps])
+        """Split a load between quarantine and hub, while the dimension takes the load before."""
+        steps = [
+            partial(self._quarantine, batch, landed),
+            partial(self._merge, batch, landed),
+            partial(self._update_history, self.hub.batches()),
+        ]
+        run_together(self.hub.spark, steps)
 
     def _quarantine(self, batch: int, landed: DataFrame) -> None:
         self.rejected.append(batch, rejected_rows(landed, self.feed.fields).hint("rebalance"))
@@ -71,8 +84,11 @@ class FeedTables:
     def _merge(self, batch: int, landed: DataFrame) -> None:
         if self.hub.needs(batch):
             self.hub.merge(batch, self._hub_changes(landed))
-        if self.history and self.history.needs(batch):
-            self.history.merge(batch, self._history_changes(self.hub.increment(batch)))
+
+    def _update_history(self, batches: Sequence[int]) -> None:
+        if self.history:
+            for batch in filter(self.history.needs, batches):
+                self.history.merge(batch, self._history_changes(self.hub.increment(batch)))
 
     def _hub_changes(self, landed: DataFrame) -> DataFrame:
         feed = self.feed
@@ -93,8 +109,7 @@ class FeedTables:
         else:
             overwrites = "coalesce(update_count + 1, 0) AS update_count"
             changes = changes.selectExpr("* EXCEPT (update_count)", overwrites)
-        issued = None if stored is None else self.hub.log()
-        keyed = assign_sequence_keys(changes, issued, feed.keys, feed.sequence_key)
+        keyed = assign_sequence_keys(changes, feed.keys, feed.sequence_key, len(self.hub.batches()))
         return tag_columns(keyed, feed.tags)
 
     def _history_changes(self, hub_changes: DataFrame) -> DataFrame:

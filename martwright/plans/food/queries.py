@@ -16,8 +16,9 @@ from martwright.functions.sql import listed
 from martwright.operators.calendar import calendar_dimension
 from martwright.operators.frames import union_labelled
 from martwright.operators.governance import PII_MASK, mask_columns, publish_view
+from martwright.operators.keys import assign_sequence_keys
 from martwright.plans.food import checks, estimates, feeds, reports
-from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY, merge_fact
+from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.plans.food.hubs import FeedTables, final_hub_rows
 from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Link, Star
@@ -61,8 +62,7 @@ def _replayed(
     spark: SparkSession, source_dir: str, feed: Feed, dimension: Dimension | None = None
 ) -> FeedTables:
     tables = FeedTables(Folder.scratch(spark, "food"), feed, dimension)
-    for batch in tables.replay(Archive(spark, source_dir)):
-        tables.refine(batch)
+    tables.refine(tables.replay(Archive(spark, source_dir)))
     return tables
 
 
@@ -97,7 +97,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse = run_food_warehouse(
             spark, replay.stage.folder.path, root.path, clock, as_of=AS_OF, numbered=True
         )
-    return row_counts(warehouse.layers())
+    return row_counts(spark, warehouse.layers())
 
 
 def landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,7 +223,8 @@ def fact_order_line(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     """The stored order-line fact, built once from the final hubs and dimensions."""
     star = Star.from_archive(Archive(spark, source_dir), as_of)
     fact = KeyedTable(Folder.scratch(spark, "fact"), LINE_KEY)
-    merge_fact(fact, batch_at(_run_clock(as_of)), star.fact(), star.lines)
+    rows = assign_sequence_keys(star.fact(), LINE_KEY, FACT_SEQUENCE_KEY, block=0)
+    fact.merge(batch_at(_run_clock(as_of)), rows)
     return fact.read().drop(FACT_SEQUENCE_KEY)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import is_truthy
-from martwright.functions.sql import first_that_holds
+from martwright.functions.sql import Sql, first_that_holds
 from martwright.operators.calendar import calendar_dimension
 from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
@@ -66,8 +66,9 @@ REQUIREMENTS = (
 )
 
 # The hub columns that a star is made of, besides the keys.
+LINE_INPUTS = ("order_id_fk", "menu_id_fk", "qty", "unit_price_inr", "line_total_inr")
 _HUB_INPUTS = (
-    (feeds.ORDER_LINES, ("order_id_fk", "menu_id_fk", "qty", "unit_price_inr", "line_total_inr")),
+    (feeds.ORDER_LINES, LINE_INPUTS),
     (feeds.ORDERS, ("customer_uid_fk", "restaurant_id_fk", "ordered_at")),
     (feeds.DELIVERIES, ("ship_status", "eta_text", "ship_to_address_id", "updated_ts")),
 )
@@ -108,9 +109,10 @@ class Star:
         calendar = calendar_dimension(headers, "ordered_at", as_of)
         return cls(lines, headers, deliveries, by_role, calendar)
 
-    def fact(self) -> DataFrame:
-        """One row per order line that meets all `REQUIREMENTS`."""
-        return self._matched_lines("inner").selectExpr(*FACT_IDS, *FACT_LINKS, *FACT_MEASURES)
+    def fact(self, *more: Sql) -> DataFrame:
+        """One row per order line that meets all `REQUIREMENTS`, plus ``more`` columns."""
+        matched = self._matched_lines("inner")
+        return matched.selectExpr(*FACT_IDS, *FACT_LINKS, *FACT_MEASURES, *more)
 
     def gaps(self) -> DataFrame:
         """Every other order line, with the first requirement that it misses as ``reason``."""
@@ -124,7 +126,7 @@ class Star:
     def _matched_lines(self, how: str) -> DataFrame:
         # All but the dish depends on the order alone, so the many lines pass only two joins.
         lines = self.lines.selectExpr(
-            "order_line_id",
+            "*",
             "order_id_fk AS order_id",
             "menu_id_fk AS menu_id",
             "qty AS quantity",

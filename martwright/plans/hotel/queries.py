@@ -61,7 +61,7 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole warehouse from CSV exports, and count the rows of each of its tables."""
-    return row_counts(_built(spark, source_dir).layers())
+    return row_counts(spark, _built(spark, source_dir).layers())
 
 
 def booking_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
     table = Table(Folder.scratch(spark, "strict"))
     attempts, tried = [], set()
     for clock in replay.deliver():
-        files = [file for file in replay.stage.files(bookings.FEED) if file not in tried]
+        staged = replay.stage.files(bookings.FEED)[bookings.FEED]
+        files = [file for file in staged if file not in tried]
         tried.update(files)
         try:
             land_lines_strictly(table, files, bookings.LAYOUT, clock)
@@ -147,7 +148,7 @@ def stream_daily_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     gold = Table(Folder.scratch(spark, "daily"))
     for _ in replay.deliver():
         follow_daily_bookings(replay.stage.folder, gold)
-    return gold.read()
+    return gold.read() if gold.exists() else local_frame(spark, [], reports.DAILY_SCHEMA)
 
 
 def cancellation_model(

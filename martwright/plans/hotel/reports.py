@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import aggregate
 from martwright.operators.metrics import top_k
 
+DAILY_SCHEMA = "date date, total_booking bigint, total_revenue double"
 TOP_CITIES = 5
 BREAKDOWNS = ["booking_status", "room_type"]
 

@@ -41,7 +41,7 @@ class HotelWarehouse:
     def land(self, stage: Stage, clock: datetime) -> None:
         """Load the stage's new exports into bronze, setting malformed lines aside."""
         bronze, malformed = self.tables["raw_bookings"], self.tables["malformed_lines"]
-        files = new_files(bronze, stage.files(bookings.FEED))
+        files = new_files(bronze, stage.files(bookings.FEED)[bookings.FEED])
         land_lines(bronze, malformed, files, bookings.LAYOUT, clock)
 
     def refine(self) -> None:

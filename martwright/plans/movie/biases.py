@@ -22,6 +22,9 @@ LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 PUBLISHED_FIT = {"sweeps": 10, "damping": 10}
 PREDICTIVE_FIT = {"sweeps": 2, "damping": 3}
 
+MAX_BROADCAST_BIASES = 1_000_000
+SWEEPS_PER_PLAN = 3
+
 PAIR = ["user_id", "movie_id"]
 
 
@@ -51,11 +54,12 @@ class Biases:
     def fit(cls, pairs: DataFrame, sweeps: int, damping: float) -> Biases:
         """Estimate movie biases, then user biases, ``sweeps`` times over stored `rating_pairs`.
 
-        All sweeps form one plan, in which Spark shuffles the pairs once by user and once by movie
-        and reuses both shuffles. Only biases and partial sums move in each sweep.
+        A side's biases are broadcast if there are few enough of them. Otherwise the pairs are
+        shuffled by that side once per plan, and each sweep of the plan reuses that shuffle.
         """
-        mean = pairs.selectExpr("sum(stars) / sum(ratings)").first()[0]
-        mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
+        counts = [f"approx_count_distinct({side}_id) AS {side}" for side in ("user", "movie")]
+        totals = pairs.selectExpr("sum(stars) / sum(ratings) AS mean", *counts).first()
+        mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if totals.mean is None else totals.mean
 
         def estimate(rows: DataFrame, side: str, other_bias: Sql) -> DataFrame:
             unexplained = f"sum(stars - ratings * ({literal(mean)} + {other_bias}))"
@@ -68,12 +72,15 @@ class Biases:
             )
 
         def estimate_given(side: str, other: str, biases: DataFrame) -> DataFrame:
-            known = biases.selectExpr(f"{other}_id", f"{other}_bias").hint("shuffle_hash")
+            strategy = "broadcast" if totals[other] <= MAX_BROADCAST_BIASES else "shuffle_hash"
+            known = biases.selectExpr(f"{other}_id", f"{other}_bias").hint(strategy)
             return estimate(lookup(pairs, known, [f"{other}_id"]), side, f"{other}_bias")
 
         movies = estimate(pairs, "movie", other_bias="0")
-        for _ in range(sweeps - 1):
+        for remaining in reversed(range(sweeps - 1)):
             movies = estimate_given("movie", "user", estimate_given("user", "movie", movies))
+            if remaining % SWEEPS_PER_PLAN == 0:
+                movies = materialize(movies, "movie-biases")
         return cls(mean, movies, estimate_given("user", "movie", movies))
 
     def expect(self, pairs: DataFrame) -> DataFrame:

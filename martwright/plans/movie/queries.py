@@ -53,7 +53,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     release_csv = _release_csv(Staging(sources))
     for clock in load_times(sources.read(models.RATINGS), sources.read(models.TAGS)):
         warehouse = run_movie_warehouse(sources, release_csv, root.path, clock)
-    return row_counts(warehouse.layers())
+    return row_counts(spark, warehouse.layers())
 
 
 def staged_links(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ it, which makes the work linear in users plus ratings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql import literal, none_null
+from martwright.functions.sql import computed_once, literal, none_null
 from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.plans.movie.biases import PAIR, PREDICTIVE_FIT, Biases, on_scale, rating_pairs
@@ -48,10 +48,11 @@ def movie_themes(scores: DataFrame, themes: int = THEMES) -> DataFrame:
         ["movie_id", f"int(pmod(tag_id, {TAG_FEATURES})) AS feature"],
         "avg(least(relevance_score, 1)) AS relevance",
     )
-    sparse = "map_from_entries(collect_list(struct(feature, relevance)))"
     dense = f"transform(sequence(0, {TAG_FEATURES - 1}), feature -> zeroifnull(sparse[feature]))"
-    vectors = aggregate(features, ["movie_id"], f"{sparse} AS sparse").select(
-        "movie_id", array_to_vector(F.expr(dense)).alias("features")
+    vectors = (
+        aggregate(features, ["movie_id"], "collect_list(struct(feature, relevance)) AS entries")
+        .selectExpr("movie_id", computed_once("map_from_entries(entries) AS sparse"))
+        .select("movie_id", array_to_vector(F.expr(dense)).alias("features"))
     )
     profiles = materialize(vectors, "movie-profiles")
     if profiles.isEmpty():
@@ -74,9 +75,8 @@ class Tastes:
 
         def fit_biases() -> tuple[DataFrame, Biases]:
             pairs = materialize(rating_pairs(ratings), "rating-pairs")
-            lazy = Biases.fit(pairs, **PREDICTIVE_FIT)
-            movies, users = (materialize(rows, "biases") for rows in (lazy.movies, lazy.users))
-            return pairs, Biases(lazy.mean, movies, users)
+            biases = Biases.fit(pairs, **PREDICTIVE_FIT)
+            return pairs, replace(biases, users=materialize(biases.users, "user-biases"))
 
         (pairs, biases), themes = run_together(
             ratings.sparkSession, [fit_biases, lambda: materialize(movie_themes(scores), "themes")]

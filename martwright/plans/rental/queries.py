@@ -66,7 +66,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, root = Archive(spark, source_dir), Folder.scratch(spark, "rental")
     for clock in _clocks(sources):
         warehouse = run_rental_warehouse(sources, root.path, clock)
-    return row_counts(warehouse.layers())
+    return row_counts(spark, warehouse.layers())
 
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     return f"{shared.rstrip('/')}/martwright/{name}-{uuid.uuid4().hex}"

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martwright.functions.parsing import null_if_token, parsed_once
-from martwright.functions.sql import Sql, literal, quoted
+from martwright.functions.parsing import null_if_token
+from martwright.functions.sql import Sql, computed_once, literal, quoted
 from martwright.operators.frames import columns_except, pick
 
 # With a separator and a quote that no line can hold, Spark treats each line as a single value.
@@ -94,7 +94,7 @@ def is_well_formed(layout: CsvLayout) -> Sql:
 def well_formed(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The well-formed lines split into the layout's fields, after their other columns."""
     others = columns_except(lines, "csv_line")
-    split = pick(lines, others, parsed_once(f"{_raw_fields(layout)} AS _fields"))
+    split = pick(lines, others, computed_once(f"{_raw_fields(layout)} AS _fields"))
     values = [
         f"{_unquoted(f'get(_fields, {position})')} AS {quoted(name)}"
         for position, name in enumerate(layout.fields)

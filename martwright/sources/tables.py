@@ -17,28 +17,28 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from martwright.functions.sql import listed, literal, quoted
+from martwright.functions.sql import listed, quoted
 from martwright.functions.times import EPOCH
 from martwright.operators.changes import CHANGE_COLUMNS, restore_before
 from martwright.operators.constraints import match_schema
-from martwright.operators.frames import union_all
-from martwright.operators.joins import small_copy
-from martwright.operators.merge import overlay
+from martwright.operators.frames import pick, union_all
+from martwright.operators.joins import narrow_to
+from martwright.session import local_frame, run_together
 from martwright.sources.folders import Folder, literal_path
 
 COMPACT_AFTER_BATCHES = 16
-LARGE_TABLE_BYTES = 2**30
-MAX_BROADCAST_KEYS = 1_000_000
+LARGE_TABLE_BYTES = 32 * 2**20
 
 _BATCH_PREFIX = "batch_id="
-_NOTE = "_note.json"
+_DESCRIPTION = "_batch.json"
 
 
 def batch_at(clock: datetime) -> int:
@@ -63,6 +63,12 @@ class BatchFolders:
         names = [name for name in self.root.names() if name.startswith(_BATCH_PREFIX)]
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
+    def up_to(self, last: int) -> BatchFolders:
+        """The same folders without the batches after ``last``."""
+        earlier = BatchFolders(self.root)
+        earlier.batches = [batch for batch in self.batches if batch <= last]
+        return earlier
+
     def folder(self, batch: int) -> Folder:
         """Where a batch is kept."""
         return self.root / f"{_BATCH_PREFIX}{batch}"
@@ -109,6 +115,12 @@ class Table:
         """Whether ``batch`` is newer than all that the table has taken."""
         return not self.exists() or self.last_batch() < batch
 
+    def as_of(self, batch: int) -> Self:
+        """The table without the batches after ``batch``, for reading."""
+        earlier = copy(self)
+        earlier.increments, earlier.images = self.increments.up_to(batch), self.images.up_to(batch)
+        return earlier
+
     def append(self, batch: int, rows: DataFrame, note: Any = None) -> None:
         """Add ``rows``, unless the table has the batch already.
 
@@ -124,8 +136,7 @@ class Table:
     def append_folder(self, batch: int, written: Folder, schema: StructType) -> None:
         """Add a folder of Parquet files that Spark has written with the table's schema."""
         if self.needs(batch):
-            self.increments.add(batch, written)
-            self.schema = schema
+            self._publish(self.increments, batch, written, schema)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Create or replace the table, unless it has the batch already."""
@@ -147,7 +158,7 @@ class Table:
         """The table's columns, with their tags."""
         _, increments = self._live_batches()
         newest = (self.increments if increments else self.images).folder(self.last_batch())
-        return self.spark.read.parquet(literal_path(newest.path)).schema
+        return StructType.fromJson(json.loads(newest.read_text(_DESCRIPTION))["schema"])
 
     def read(self) -> DataFrame:
         """The table's rows. Batches committed later don't change the returned frame."""
@@ -157,6 +168,10 @@ class Table:
         """The table's rows, or None before its first batch."""
         return self.read() if self.exists() else None
 
+    def count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
+
     def log(self) -> DataFrame:
         """The rows written since the newest image, that one included, with their ``batch_id``."""
         return self._scan(*self._live_batches())
@@ -167,7 +182,7 @@ class Table:
 
     def note(self, batch: int) -> Any:
         """The note that was appended with a batch."""
-        return json.loads(self.increments.folder(batch).read_text(_NOTE))
+        return json.loads(self.increments.folder(batch).read_text(_DESCRIPTION))["note"]
 
     def _matched(self, rows: DataFrame) -> DataFrame:
         return match_schema(rows, self.schema) if self.exists() else rows
@@ -179,18 +194,21 @@ class Table:
     def _commit(self, target: BatchFolders, batch: int, rows: DataFrame, note: Any = None) -> None:
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
         rows.write.parquet(attempt.path)
-        if note is not None:
-            attempt.write_text(_NOTE, json.dumps(note))
-        target.add(batch, attempt)
-        self.schema = rows.schema
+        self._publish(target, batch, attempt, rows.schema, note)
+
+    def _publish(
+        self, target: BatchFolders, batch: int, files: Folder, schema: StructType, note: Any = None
+    ) -> None:
+        files.write_text(_DESCRIPTION, json.dumps({"schema": schema.jsonValue(), "note": note}))
+        target.add(batch, files)
+        self.schema = schema
 
-    def _live_batches(self, before: float = float("inf")) -> tuple[list[int], list[int]]:
+    def _live_batches(self) -> tuple[list[int], list[int]]:
         """The newest image, if there is one, and the increments after it."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        image = [batch for batch in self.images.batches if batch < before][-1:]
-        after = max(image, default=float("-inf"))
-        return image, [batch for batch in self.increments.batches if after < batch < before]
+        image = self.images.batches[-1:]
+        return image, [batch for batch in self.increments.batches if not image or batch > image[0]]
 
     def _scan(self, image: Sequence[int], increments: Sequence[int]) -> DataFrame:
         parts = (self.images, image), (self.increments, increments)
@@ -208,6 +226,7 @@ class KeyedTable(Table):
         super().__init__(folder)
         self.keys = list(keys)
         self._version = [version] if version else []
+        self._identity = [*self.keys, *self._version]
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Insert or overwrite rows, given once each, unless the table has the batch already."""
@@ -222,8 +241,13 @@ class KeyedTable(Table):
         base = self._scan(image, oldest).drop("batch_id")
         if not later:
             return base
-        identity = [*self.keys, *self._version]
-        return overlay(base, self._newest(self._scan([], later), identity), identity)
+        changes = self._scan([], later)
+        untouched = pick(base.join(changes, self._identity, "left_anti"), base.columns)
+        return untouched.unionByName(self._newest(changes, self._identity))
+
+    def count(self) -> int:
+        """The number of rows."""
+        return pick(self.log(), self._identity).distinct().count()
 
     def current(self, wanted: DataFrame | None = None) -> DataFrame | None:
         """Each key's newest row, partitioned for a join on the key; None before the first batch.
@@ -236,8 +260,7 @@ class KeyedTable(Table):
             return None
         log = self.log()
         if wanted is not None and self.folder.size() >= LARGE_TABLE_BYTES:
-            few = small_copy(wanted.distinct(), MAX_BROADCAST_KEYS)
-            log = log if few is None else log.join(few, wanted.columns, "left_semi")
+            log = narrow_to(log, wanted)
         return self._newest(log, self.keys)
 
     def _newest(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -260,9 +283,12 @@ class ChangeTable(KeyedTable):
 
     def before(self, batch: int) -> DataFrame:
         """The table's rows as they stood before ``batch``."""
-        has_earlier = min(self.batches()) < batch
-        log = self._scan(*self._live_batches(before=batch)) if has_earlier else self.log()
-        return restore_before(log, self.keys, batch)
+        earlier = self.as_of(batch - 1)
+        return restore_before((earlier if earlier.exists() else self).log(), self.keys, batch)
+
+    def count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
 
     def _content(self) -> DataFrame:
         return self._newest(self.log(), self.keys).where("change_action = 'INSERT'")
@@ -275,14 +301,11 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return table.read()
 
 
-def row_counts(layers: Mapping[str, Mapping[str, Table | DataFrame]]) -> DataFrame:
+def row_counts(
+    spark: SparkSession, layers: Mapping[str, Mapping[str, Table | DataFrame]]
+) -> DataFrame:
     """One row per table or view of a warehouse: its ``layer``, ``table_name`` and ``row_count``."""
-
-    def count(layer: str, name: str, table: Table | DataFrame) -> DataFrame:
-        rows = table.read() if isinstance(table, Table) else table
-        labels = f"{literal(layer)} AS layer", f"{literal(name)} AS table_name"
-        return rows.selectExpr(*labels, "count(*) AS row_count")
-
-    return union_all(
-        count(layer, name, table) for layer in layers for name, table in layers[layer].items()
-    )
+    tables = {(layer, name): table for layer in layers for name, table in layers[layer].items()}
+    counts = run_together(spark, [table.count for table in tables.values()])
+    rows = [(*names, count) for names, count in zip(tables, counts)]
+    return local_frame(spark, rows, "layer string, table_name string, row_count bigint")

@@ -7,7 +7,7 @@ between any two writes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +40,8 @@ def run_stream(
     return query
 
 
-def load_by_load(handle: BatchHandler, clock: str) -> BatchHandler:
-    """Make ``handle`` see one load at a time, in ``clock`` order, however many arrive together."""
-
-    def handle_each(batch: int, rows: DataFrame) -> None:
-        clocks = sorted(row[clock] for row in rows.select(clock).distinct().collect())
-        for step, loaded_at in enumerate(clocks):
-            handle(batch + step, rows.where(f"{quoted(clock)} = {literal(loaded_at)}"))
-
-    return handle_each
+def split_by_load(batch: int, rows: DataFrame, clock: str) -> Iterator[tuple[int, DataFrame]]:
+    """The loads that arrived together in a micro-batch, in ``clock`` order, each as a batch."""
+    clocks = sorted(row[0] for row in rows.selectExpr(quoted(clock)).distinct().collect())
+    for step, loaded_at in enumerate(clocks or [None]):
+        yield batch + step, rows.where(f"{quoted(clock)} = {literal(loaded_at)}")

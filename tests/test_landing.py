@@ -27,7 +27,7 @@ def table(folder) -> Table:
 
 
 def land(stage: Stage, table: Table, clock: datetime) -> None:
-    landing.land_records(table, new_files(table, stage.files("feed")), LAYOUT, clock)
+    landing.land_records(table, new_files(table, stage.files("feed")["feed"]), LAYOUT, clock)
 
 
 def test_records_are_read_by_position_with_lineage(stage, table):
@@ -83,7 +83,7 @@ def test_malformed_lines_are_set_aside_or_abort_a_strict_load(stage, table, fold
     sound = {'"x,""y""",z"': ('x,"y"', 'z"'), '"NULL", ': (None, " "), "#\\,": ("#\\", None)}
     broken = ["", " ", "1", "1,2,3", '"open,2', '"a"b,2']
     write_file(stage.folder, "delta/feed/x.csv", "\n".join(["a,b", *broken, *sound]))
-    files, malformed = stage.files("feed"), Table(folder / "malformed")
+    files, malformed = stage.files("feed")["feed"], Table(folder / "malformed")
 
     with pytest.raises(MalformedLoadError) as refusal:
         landing.land_lines_strictly(table, files, LAYOUT, day(1))

@@ -69,13 +69,14 @@ def test_delete_keeps_rows_whose_condition_is_null(frame):
 
 
 def test_sequence_keys_are_distinct_stable_and_grow_with_each_load(spark, frame):
-    first = assign_sequence_keys(spark.range(500), None, ["id"], "sk", lanes=7)
+    first = assign_sequence_keys(spark.range(500), ["id"], "sk", block=0, lanes=7)
     old = {row.id: row.sk for row in first.collect()}
     assert len(set(old.values())) == 500 and min(old.values()) >= 1
 
     shuffled = spark.range(500).repartition(5)
-    assert bag(assign_sequence_keys(shuffled, None, ["id"], "sk", lanes=7)) == bag(first)
+    assert bag(assign_sequence_keys(shuffled, ["id"], "sk", block=0, lanes=7)) == bag(first)
 
     load = frame("id bigint, sk bigint", (3, old[3]), (500, None), (501, None))
-    new = {row.id: row.sk for row in assign_sequence_keys(load, first, ["id"], "sk", 1).collect()}
-    assert new == {3: old[3], 500: max(old.values()) + 1, 501: max(old.values()) + 2}
+    new = {row.id: row.sk for row in assign_sequence_keys(load, ["id"], "sk", block=1).collect()}
+    assert new.pop(3) == old[3]
+    assert len(set(new.values())) == 2 and min(new.values()) > max(old.values())

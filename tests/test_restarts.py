@@ -29,6 +29,11 @@ def run_with_stops(run, clocks, stops):
     return run(clock + timedelta(days=1))
 
 
+def assert_has_all_rows(warehouse, sql_name: str, source_dir: str) -> None:
+    counts = row_counts(warehouse.spark, warehouse.layers())
+    assert_matches_sql(counts, expected_sql(sql_name), source_dir)
+
+
 def test_food_warehouse(spark, folder, odd_sources):
     replay = FileReplay(Stage(folder / "stage"))
     add_food_files(replay, Archive(spark, odd_sources), numbered=True)
@@ -39,8 +44,8 @@ def test_food_warehouse(spark, folder, odd_sources):
 
     stops = ["landing/menu", "food_fact_incremental", "food_dim_customer"]
     warehouse = run_with_stops(run, replay.deliver(), stops)
-    counts, fact = row_counts(warehouse.layers()), warehouse.fact_with_versions()
-    assert_matches_sql(counts, expected_sql("food_warehouse_build"), odd_sources)
+    assert_has_all_rows(warehouse, "food_warehouse_build", odd_sources)
+    fact = warehouse.fact_with_versions()
     lines = assert_matches_sql(fact, expected_sql("food_fact_incremental"), odd_sources)
 
     keys_ever_written = bag(warehouse.fact.log(), "order_line_id", FACT_SEQUENCE_KEY)
@@ -59,8 +64,8 @@ def test_hotel_warehouse(spark, folder, odd_sources):
 
     stops = ["malformed_lines", "silver/bookings", "city_sales", "raw_bookings"]
     warehouse = run_with_stops(run, replay.deliver(), stops)
-    counts, sales = row_counts(warehouse.layers()), warehouse.tables["city_sales"].read()
-    assert_matches_sql(counts, expected_sql("hotel_warehouse_build"), odd_sources)
+    assert_has_all_rows(warehouse, "hotel_warehouse_build", odd_sources)
+    sales = warehouse.tables["city_sales"].read()
     assert_matches_sql(sales, expected_sql("hotel_city_sales"), odd_sources)
     assert warehouse.preview("raw_bookings", 3).count() == 3
 
@@ -74,9 +79,8 @@ def test_rental_warehouse_restarted_with_a_later_clock(spark, folder, odd_source
     for clock in (LOADS[2], LOADS[2] + timedelta(days=1)):
         warehouse = run_rental_warehouse(sources, folder.path, clock)
 
-    counts, hosts = row_counts(warehouse.layers()), warehouse.snapshots["rental_dim_hosts"].read()
-    assert_matches_sql(counts, expected_sql("rental_warehouse_build"), odd_sources)
-    generated = ["opened_at", "scd_id"]
+    assert_has_all_rows(warehouse, "rental_warehouse_build", odd_sources)
+    hosts, generated = warehouse.snapshots["rental_dim_hosts"].read(), ["opened_at", "scd_id"]
     assert_matches_sql(hosts, expected_sql("rental_dim_hosts"), odd_sources, generated)
 
 
@@ -89,6 +93,6 @@ def test_movie_warehouse(spark, folder, odd_sources):
 
     stops = ["movie_fact_ratings", "movie_tag_snapshot", "movie_release_mart"]
     warehouse = run_with_stops(run, LOADS, stops)
-    counts, results = row_counts(warehouse.layers()), warehouse.test_results.read()
-    assert_matches_sql(counts, expected_sql("movie_warehouse_build"), odd_sources)
+    assert_has_all_rows(warehouse, "movie_warehouse_build", odd_sources)
+    results = warehouse.test_results.read()
     assert_matches_sql(results, expected_sql("movie_quality_report"), odd_sources)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from martwright.operators import joins
 from martwright.operators.changes import change_feed
 from martwright.operators.constraints import SchemaDriftError
 from martwright.sources import tables
@@ -90,7 +91,7 @@ def test_compaction_keeps_content_and_increments(frame, folder, monkeypatch):
 
 def test_a_large_table_is_narrowed_to_few_wanted_keys_only(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     table = KeyedTable(folder, ["id"])
     table.merge(1, spark.range(10))
     assert bag(table.current(wanted=spark.range(3))) == bag(spark.range(3))
