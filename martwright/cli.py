@@ -12,9 +12,10 @@ from martwright.plans.food.warehouse import run_food_warehouse
 from martwright.plans.hotel.warehouse import run_hotel_warehouse
 from martwright.plans.movie.warehouse import run_movie_warehouse
 from martwright.plans.rental.warehouse import run_rental_warehouse
-from martwright.plans.sales.warehouse import MERGE_INTERVAL, run_sales_warehouse
+from martwright.plans.sales.warehouse import MERGE_INTERVAL, SalesWarehouse
 from martwright.session import build_session
 from martwright.sources.archive import Archive
+from martwright.sources.folders import Folder
 
 
 def _food(spark: SparkSession, args: Namespace) -> None:
@@ -41,7 +42,8 @@ def _movie(spark: SparkSession, args: Namespace) -> None:
 
 def _sales(spark: SparkSession, args: Namespace) -> None:
     """Ingest arriving sales CSV files and merge their changes into the clean table."""
-    run_sales_warehouse(spark, args.stage, args.warehouse, None if args.drain else args.every)
+    warehouse = SalesWarehouse(Folder(spark, args.warehouse))
+    warehouse.run(Folder(spark, args.stage), None if args.drain else args.every)
     if not args.drain:
         spark.streams.awaitAnyTermination()
 

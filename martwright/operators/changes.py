@@ -17,6 +17,8 @@ from martwright.operators.merge import latest_per_key
 
 CHANGE_COLUMNS = ("change_action", "is_update")
 
+_RUN_COPIES = 100_000
+
 
 def as_changes(rows: DataFrame, action: str) -> DataFrame:
     """Mark every row as a plain ``INSERT`` or ``DELETE``."""
@@ -32,15 +34,25 @@ def change_feed(before: DataFrame | None, after: DataFrame, keys: Sequence[str])
     if before is None:
         return as_changes(after, "INSERT")
     if not keys:
-        before = pick(before, after.columns)
-        deleted = as_changes(before.exceptAll(after), "DELETE")
-        return deleted.unionByName(as_changes(after.exceptAll(before), "INSERT"))
+        return _bag_changes(before, after)
 
     values = struct_of(columns_except(after, *keys))
     old, new = pick(before, keys, f"{values} AS _old"), pick(after, keys, f"{values} AS _new")
     return _changes_between(old.join(new, list(keys), "full"), keys)
 
 
+def _bag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One change per copy of a row gained or lost. Many copies are written out by many tasks."""
+    signed = after.selectExpr("*", "1 AS _sign").unionByName(before.selectExpr("*", "-1 AS _sign"))
+    balance = aggregate(signed, map(quoted, after.columns), "sum(_sign) AS _gain")
+    starts = f"explode(sequence(1, abs(_gain), {_RUN_COPIES})) AS _first"
+    tasks = after.sparkSession.sparkContext.defaultParallelism
+    runs = balance.where("_gain <> 0").selectExpr("*", starts).repartition(tasks)
+    copies = f"explode(sequence(_first, least(abs(_gain), _first + {_RUN_COPIES - 1}))) AS _copy"
+    action = "if(_gain > 0, 'INSERT', 'DELETE') AS change_action"
+    return pick(runs, after.columns, action, "false AS is_update", copies).drop("_copy")
+
+
 def net_changes(
     target: DataFrame | None, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

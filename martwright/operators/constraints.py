@@ -93,6 +93,11 @@ def conform(
     )
 
 
+def is_rejected(fields: Sequence[Field]) -> Sql:
+    """Whether `conform` leaves a raw row out."""
+    return any_of(fault for field in fields for fault in field.faults.values())
+
+
 def rejected_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The rows that `conform` leaves out, unchanged, with an array of their ``violations``.
 
@@ -107,8 +112,7 @@ def rejected_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for field in fields
     )
     violations = f"filter(array({verdicts}), verdict -> verdict.violation IS NOT NULL)"
-    faulty = raw.where(any_of(fault for field in fields for fault in field.faults.values()))
-    return faulty.selectExpr("*", f"{violations} AS violations")
+    return raw.where(is_rejected(fields)).selectExpr("*", f"{violations} AS violations")
 
 
 class SchemaDriftError(ValueError):

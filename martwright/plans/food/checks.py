@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from martwright.functions.sql import first_that_holds, literal
-from martwright.operators.constraints import conform, rejected_rows
+from martwright.operators.constraints import conform, is_rejected, rejected_rows
 from martwright.operators.frames import aggregate, union_labelled
 from martwright.operators.quality import orphans
-from martwright.plans.food.feeds import DIM_RESTAURANT, RESTAURANTS
+from martwright.plans.food.feeds import DIM_RESTAURANT, RESTAURANTS, Feed
 from martwright.plans.food.star import LINKS, Star
 from martwright.sources.landing import FILE_LINEAGE
 from martwright.sources.tables import Table, batch_at
@@ -46,6 +46,12 @@ STRICT_RESTAURANT_FIELDS = tuple(
 )
 
 
+def rejections(feed: Feed, landed: DataFrame) -> DataFrame:
+    """Per load, the number of landed ``records`` and how many of them are ``rejected``."""
+    rejected = f"count_if({is_rejected(feed.fields)}) AS rejected"
+    return aggregate(landed, ["ingested_at"], "count(*) AS records", rejected)
+
+
 def missing_parents(star: Star) -> DataFrame:
     """One row per child and foreign key whose value names no parent."""
     tables = {

@@ -18,17 +18,18 @@ from martwright.operators.frames import union_labelled
 from martwright.operators.governance import PII_MASK, mask_columns, publish_view
 from martwright.operators.keys import assign_sequence_keys
 from martwright.plans.food import checks, estimates, feeds, reports
-from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY
+from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY, fact_table
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.plans.food.hubs import FeedTables, final_hub_rows
 from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Link, Star
 from martwright.plans.food.warehouse import FoodWarehouse, run_food_warehouse
+from martwright.plans.results import row_counts
 from martwright.session import materialize, run_together
 from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
-from martwright.sources.tables import KeyedTable, Table, batch_at, row_counts
+from martwright.sources.tables import Table, batch_at
 
 # The day of the run: the last day of the calendar.
 AS_OF = date(2025, 10, 1)
@@ -97,7 +98,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouse = run_food_warehouse(
             spark, replay.stage.folder.path, root.path, clock, as_of=AS_OF, numbered=True
         )
-    return row_counts(spark, warehouse.layers())
+    return row_counts(warehouse)
 
 
 def landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,10 +223,10 @@ def dim_date(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataF
 def fact_order_line(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored order-line fact, built once from the final hubs and dimensions."""
     star = Star.from_archive(Archive(spark, source_dir), as_of)
-    fact = KeyedTable(Folder.scratch(spark, "fact"), LINE_KEY)
+    fact = fact_table(Folder.scratch(spark, "fact"))
     rows = assign_sequence_keys(star.fact(), LINE_KEY, FACT_SEQUENCE_KEY, block=0)
     fact.merge(batch_at(_run_clock(as_of)), rows)
-    return fact.read().drop(FACT_SEQUENCE_KEY)
+    return fact.read().drop(FACT_SEQUENCE_KEY, "order_year")
 
 
 def fact_incremental(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -313,6 +314,13 @@ def orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.missing_parents(_star(spark, source_dir))
 
 
+def rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and load, how many records the hub rejects, to spot a sender that has broken."""
+    archive = Archive(spark, source_dir)
+    counts = {feed.name: checks.rejections(feed, feed.landed(archive)) for feed in feeds.FEEDS}
+    return union_labelled("feed", counts)
+
+
 def restaurant_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the restaurant records that fit a strict table, and list how the others don't."""
     landed = feeds.RESTAURANTS.landed(Archive(spark, source_dir))

@@ -21,8 +21,9 @@ CURRENCY = "INR"
 LEADERBOARD_SIZE = 10
 
 
-def _ordered_in(*parts: str) -> list[Sql]:
-    return [f"{part}(order_date) AS {part}" for part in parts]
+def _period(*below_year: str) -> list[Sql]:
+    """Parts of the order date. The year is the fact's partition, so a filter on it skips files."""
+    return ["order_year AS year", *(f"{part}(order_date) AS {part}" for part in below_year)]
 
 
 def _in_year(months: DataFrame, year: int | None, candidate: Sql = "year") -> DataFrame:
@@ -33,24 +34,24 @@ def _in_year(months: DataFrame, year: int | None, candidate: Sql = "year") -> Da
 
 def yearly_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per year."""
-    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _period())
 
 
 def monthly_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per month."""
-    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year", "month"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _period("month"))
 
 
 def daily_kpis(fact: DataFrame) -> DataFrame:
     """The revenue KPIs of delivered lines per day."""
-    return revenue_kpis(fact.where(IS_DELIVERED), _ordered_in("year", "month", "day"))
+    return revenue_kpis(fact.where(IS_DELIVERED), _period("month", "day"))
 
 
 def restaurant_monthly(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The revenue KPIs of all lines per month, delivery status and restaurant brand."""
     return revenue_kpis(
         RESTAURANT.follow(fact, restaurants, "brand_name AS restaurant_name"),
-        [*_ordered_in("year", "month"), "delivery_status", "restaurant_name"],
+        [*_period("month"), "delivery_status", "restaurant_name"],
     )
 
 
@@ -59,7 +60,7 @@ def revenue_by_market(fact: DataFrame, locations: DataFrame, menus: DataFrame) -
     lines = LOCATION.follow(fact.where(IS_DELIVERED), locations, "state_iso", "market_tier")
     return revenue_kpis(
         MENU.follow(lines, menus, "menu_section"),
-        [*_ordered_in("year", "quarter"), "state_iso", "market_tier", "menu_section"],
+        [*_period("quarter"), "state_iso", "market_tier", "menu_section"],
     )
 
 
@@ -105,7 +106,7 @@ def active_months(activity: DataFrame, year: int | None = None) -> DataFrame:
 
 def dated_statuses(fact: DataFrame) -> DataFrame:
     """The year, month and delivery status of each line."""
-    return fact.selectExpr(*_ordered_in("year", "month"), "delivery_status")
+    return fact.selectExpr(*_period("month"), "delivery_status")
 
 
 def top_restaurants(

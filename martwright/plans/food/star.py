@@ -111,8 +111,9 @@ class Star:
 
     def fact(self, *more: Sql) -> DataFrame:
         """One row per order line that meets all `REQUIREMENTS`, plus ``more`` columns."""
-        matched = self._matched_lines("inner")
-        return matched.selectExpr(*FACT_IDS, *FACT_LINKS, *FACT_MEASURES, *more)
+        return self._matched_lines("inner").selectExpr(
+            *FACT_IDS, *FACT_LINKS, *FACT_MEASURES, *more, "year(order_date) AS order_year"
+        )
 
     def gaps(self) -> DataFrame:
         """Every other order line, with the first requirement that it misses as ``reason``."""

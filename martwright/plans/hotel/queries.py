@@ -18,13 +18,14 @@ from martwright.plans.hotel.warehouse import (
     follow_daily_bookings,
     run_hotel_warehouse,
 )
+from martwright.plans.results import row_counts, store
 from martwright.session import local_frame
 from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.landing import MalformedLoadError, land_lines_strictly
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
-from martwright.sources.tables import Table, row_counts, store
+from martwright.sources.tables import Table
 
 # The cancellation model learns from stays that begin before this day.
 FORECAST_FROM = date(2025, 7, 1)
@@ -61,7 +62,7 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole warehouse from CSV exports, and count the rows of each of its tables."""
-    return row_counts(spark, _built(spark, source_dir).layers())
+    return row_counts(_built(spark, source_dir))
 
 
 def booking_clean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,10 +24,11 @@ from martwright.plans.movie.warehouse import (
     MovieWarehouse,
     run_movie_warehouse,
 )
+from martwright.plans.results import row_counts, store
 from martwright.sources.archive import Archive, load_times, one_load
 from martwright.sources.csv_files import read_seed, write_seed
 from martwright.sources.folders import Folder
-from martwright.sources.tables import Table, batch_at, row_counts, store
+from martwright.sources.tables import Table, batch_at
 
 _RAW_TAG_KEY = ["userid", "movieid", "tag"]
 
@@ -53,7 +54,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     release_csv = _release_csv(Staging(sources))
     for clock in load_times(sources.read(models.RATINGS), sources.read(models.TAGS)):
         warehouse = run_movie_warehouse(sources, release_csv, root.path, clock)
-    return row_counts(spark, warehouse.layers())
+    return row_counts(warehouse)
 
 
 def staged_links(spark: SparkSession, source_dir: str) -> DataFrame:

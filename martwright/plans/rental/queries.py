@@ -18,10 +18,10 @@ from martwright.operators.quality import enforce, quality_report
 from martwright.plans.rental import models
 from martwright.plans.rental.models import BOOKING, ENTITIES, HOST, LISTING, Entity, Snapshot
 from martwright.plans.rental.warehouse import RentalWarehouse, run_rental_warehouse
+from martwright.plans.results import row_counts, store
 from martwright.session import run_together
 from martwright.sources.archive import Archive, arrived_by, load_times, one_load
 from martwright.sources.folders import Folder
-from martwright.sources.tables import row_counts, store
 
 STAY_COLUMNS = ("nights_booked", "booking_id", "booking_amount")
 
@@ -66,7 +66,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, root = Archive(spark, source_dir), Folder.scratch(spark, "rental")
     for clock in _clocks(sources):
         warehouse = run_rental_warehouse(sources, root.path, clock)
-    return row_counts(spark, warehouse.layers())
+    return row_counts(warehouse)
 
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,28 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.sql import literal
-from martwright.plans.sales.warehouse import LAYOUT, CleanSales, RawSales, changes_since
+from martwright.functions.times import from_epoch_micros
+from martwright.plans.results import row_counts
+from martwright.plans.sales.warehouse import (
+    LAYOUT,
+    CleanSales,
+    RawSales,
+    SalesWarehouse,
+    changes_since,
+)
 from martwright.sources.archive import Archive, load_times, one_load
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay, replay_into
 from martwright.sources.stage import Stage
-from martwright.sources.tables import Table
+from martwright.sources.tables import Table, batch_at
 
 SOURCE_TABLE = "daily_sales_changes"
 
 
-def ingested_sales(spark: SparkSession, source_dir: str) -> RawSales:
-    """A raw table that has received each load's plain inserts as CSV, with restarts in between."""
+def _sales_files(spark: SparkSession, source_dir: str) -> FileReplay:
+    """The plain inserts of the change log, as the CSV files in which they arrived."""
     changes = Archive(spark, source_dir).table(SOURCE_TABLE)
     lines = changes.where("change_action = 'INSERT' AND NOT is_update")
     replay = FileReplay(Stage(Folder.scratch(spark, "drop")))
     replay.add_records("sales", lines.selectExpr("*", "'sales.csv' AS src_file"), LAYOUT.fields)
-    raw = RawSales(Folder.scratch(spark, "raw-sales"))
+    return replay
+
+
+def ingested_sales(spark: SparkSession, source_dir: str) -> RawSales:
+    """A raw table that has received each load's files, with a restart after every load."""
+    replay, raw = _sales_files(spark, source_dir), RawSales(Folder.scratch(spark, "raw-sales"))
     for _ in replay.deliver():
         raw.ingest(replay.stage.folder)
     return raw
 
 
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain all arrived files through both streams, and count the rows of each table."""
+    replay = _sales_files(spark, source_dir)
+    replay.deliver_all()
+    warehouse = SalesWarehouse(Folder.scratch(spark, "sales"))
+    warehouse.run(replay.stage.folder, every=None)
+    return row_counts(warehouse)
+
+
 def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw sales table after every arriving file was appended exactly once."""
     return ingested_sales(spark, source_dir).read()
@@ -41,6 +63,16 @@ def stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.table.read()
 
 
+def change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each load did to the clean table, net, which shows where a mistake came in."""
+    changes = Archive(spark, source_dir).table(SOURCE_TABLE)
+    clean = CleanSales(Folder.scratch(spark, "sales"))
+    for clock in load_times(changes):
+        clean.merge(batch_at(clock), one_load(changes, clock))
+    loaded_at = f"{from_epoch_micros('batch_id')} AS loaded_at"
+    return clean.table.changes().selectExpr(loaded_at, "* EXCEPT (batch_id)")
+
+
 def restore_before_last_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """A copy of the clean table from just before the last load, compared with the live table."""
     changes = Archive(spark, source_dir).table(SOURCE_TABLE)

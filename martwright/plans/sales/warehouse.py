@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.parsing import read_date, read_whole
@@ -121,16 +121,27 @@ class CleanSales:
         copy.replace(before_batch, self.table.before(before_batch))
 
 
-def run_sales_warehouse(
-    spark: SparkSession, drop_folder: str, warehouse_folder: str, every: str | None = MERGE_INTERVAL
-) -> list[StreamingQuery]:
-    """Start both streams, from arriving files to the raw table and from there to the clean one.
+class SalesWarehouse:
+    """The raw and the clean table under one folder."""
 
-    With ``every=None`` each handles what is pending, and both have ended on return.
-    """
-    root = Folder(spark, warehouse_folder)
-    raw, clean = RawSales(root / "raw"), CleanSales(root / "clean")
-    return [raw.ingest(Folder(spark, drop_folder), every), clean.follow(raw.log, every)]
+    def __init__(self, root: Folder):
+        self.spark = root.spark
+        self.raw = RawSales(root / "raw")
+        self.clean = CleanSales(root / "clean")
+
+    def run(self, drop: Folder, every: str | None = MERGE_INTERVAL) -> list[StreamingQuery]:
+        """Start both streams, from arriving files to the raw table and from there to the clean one.
+
+        With ``every=None`` each handles what is pending, and both have ended on return.
+        """
+        return [self.raw.ingest(drop, every), self.clean.follow(self.raw.log, every)]
+
+    def layers(self) -> dict[str, dict[str, Table | DataFrame]]:
+        """The warehouse's tables by layer and name. Until a file arrives, all are empty."""
+        raw = self.raw.read()
+        clean = {"sales": self.clean.table, "rejected": self.clean.rejected}
+        missing = {name: raw.limit(0) for name, table in clean.items() if not table.exists()}
+        return {"raw": {"sales": raw}, "clean": clean | missing}
 
 
 def changes_since(restored: DataFrame, live: DataFrame) -> DataFrame:

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from copy import copy
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from martwright.functions.sql import listed, quoted
@@ -31,7 +31,6 @@ from martwright.operators.changes import CHANGE_COLUMNS, restore_before
 from martwright.operators.constraints import match_schema
 from martwright.operators.frames import pick, union_all
 from martwright.operators.joins import narrow_to
-from martwright.session import local_frame, run_together
 from martwright.sources.folders import Folder, literal_path
 
 COMPACT_AFTER_BATCHES = 16
@@ -91,11 +90,15 @@ class Table:
     """A bag of rows that batches append to or replace.
 
     An instance sees the batches that were there when it was first used, and its own.
+
+    Args:
+        partition_by: Columns, last in the schema, by which each batch is split into folders.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
+        self._partition_by = list(partition_by)
         self.increments = BatchFolders(folder / "increments")
         self.images = BatchFolders(folder / "images")
 
@@ -193,7 +196,7 @@ class Table:
 
     def _commit(self, target: BatchFolders, batch: int, rows: DataFrame, note: Any = None) -> None:
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
-        rows.write.parquet(attempt.path)
+        rows.write.parquet(attempt.path, partitionBy=self._partition_by or None)
         self._publish(target, batch, attempt, rows.schema, note)
 
     def _publish(
@@ -222,8 +225,14 @@ class KeyedTable(Table):
     table also names the column that tells one ``version`` of a key from the next.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], version: str | None = None):
-        super().__init__(folder)
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        version: str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(folder, partition_by)
         self.keys = list(keys)
         self._version = [version] if version else []
         self._identity = [*self.keys, *self._version]
@@ -281,6 +290,10 @@ class ChangeTable(KeyedTable):
         """The table's rows."""
         return self._content().drop(*CHANGE_COLUMNS)
 
+    def changes(self) -> DataFrame:
+        """Every change ever made, with its ``batch_id``."""
+        return self._scan([], self.increments.batches)
+
     def before(self, batch: int) -> DataFrame:
         """The table's rows as they stood before ``batch``."""
         earlier = self.as_of(batch - 1)
@@ -292,20 +305,3 @@ class ChangeTable(KeyedTable):
 
     def _content(self) -> DataFrame:
         return self._newest(self.log(), self.keys).where("change_action = 'INSERT'")
-
-
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Create a table from ``rows`` in the session's scratch space, and read it back."""
-    table = Table(Folder.scratch(rows.sparkSession, name))
-    table.replace(0, rows)
-    return table.read()
-
-
-def row_counts(
-    spark: SparkSession, layers: Mapping[str, Mapping[str, Table | DataFrame]]
-) -> DataFrame:
-    """One row per table or view of a warehouse: its ``layer``, ``table_name`` and ``row_count``."""
-    tables = {(layer, name): table for layer in layers for name, table in layers[layer].items()}
-    counts = run_together(spark, [table.count for table in tables.values()])
-    rows = [(*names, count) for names, count in zip(tables, counts)]
-    return local_frame(spark, rows, "layer string, table_name string, row_count bigint")

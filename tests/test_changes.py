@@ -26,9 +26,10 @@ def test_an_update_is_a_flagged_pair_and_null_equals_only_null(frame):
     )
 
 
-def test_tables_without_keys_compare_as_bags(frame):
-    changes = change_feed(frame(ROW, (1, 1), (1, 1)), frame(ROW, (1, 1), (2, None)), [])
-    assert bag(changes) == bag([(1, 1, "DELETE", False), (2, None, "INSERT", False)])
+def test_tables_without_keys_compare_as_bags(frame, monkeypatch):
+    monkeypatch.setattr("martwright.operators.changes._RUN_COPIES", 2)
+    changes = change_feed(frame(ROW, (1, 1), (1, 1)), frame(ROW, (1, 1), *[(2, None)] * 5), [])
+    assert bag(changes) == {(1, 1, "DELETE", False): 1, (2, None, "INSERT", False): 5}
 
 
 def test_applying_a_feed_rebuilds_the_newer_state(frame):

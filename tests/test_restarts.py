@@ -1,5 +1,6 @@
 """Each warehouse is stopped in the middle of its runs, restarted, and run once too often."""
 
+import re
 from datetime import timedelta
 
 from martwright.plans.expected import expected_sql
@@ -11,13 +12,13 @@ from martwright.plans.hotel.warehouse import run_hotel_warehouse
 from martwright.plans.movie.models import Staging
 from martwright.plans.movie.warehouse import run_movie_warehouse
 from martwright.plans.rental.warehouse import run_rental_warehouse
+from martwright.plans.results import row_counts
 from martwright.sources.archive import Archive
 from martwright.sources.csv_files import write_seed
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
-from martwright.sources.tables import row_counts
 from tests.odd_sources import LOADS
-from tests.support import assert_matches_sql, bag, stop_before_writing
+from tests.support import assert_matches_sql, bag, final_plan, stop_before_writing
 
 
 def run_with_stops(run, clocks, stops):
@@ -30,8 +31,7 @@ def run_with_stops(run, clocks, stops):
 
 
 def assert_has_all_rows(warehouse, sql_name: str, source_dir: str) -> None:
-    counts = row_counts(warehouse.spark, warehouse.layers())
-    assert_matches_sql(counts, expected_sql(sql_name), source_dir)
+    assert_matches_sql(row_counts(warehouse), expected_sql(sql_name), source_dir)
 
 
 def test_food_warehouse(spark, folder, odd_sources):
@@ -53,6 +53,8 @@ def test_food_warehouse(spark, folder, odd_sources):
     assert set(bag(spark.table("food_dim_customer"), "phone")) == {("[phone redacted]",)}
     delivered = {line.order_id for line in lines if line.delivery_status == "Delivered"}
     assert bag(spark.table("food_yearly_kpis"), "sum(total_orders)") == bag([(len(delivered),)])
+    one_year = final_plan(spark.table("food_monthly_kpis").where("year = 2024"))
+    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2024", one_year)
 
 
 def test_hotel_warehouse(spark, folder, odd_sources):

@@ -9,7 +9,7 @@ from martwright.plans.expected import expected_sql
 from martwright.plans.food import feeds
 from martwright.plans.food.hubs import FeedTables
 from martwright.plans.hotel.warehouse import follow_daily_bookings
-from martwright.plans.sales.warehouse import LAYOUT, CleanSales, RawSales, run_sales_warehouse
+from martwright.plans.sales.warehouse import LAYOUT, CleanSales, RawSales, SalesWarehouse
 from martwright.sources.archive import Archive
 from martwright.sources.replay import replay_into
 from martwright.sources.tables import Table
@@ -19,14 +19,14 @@ from tests.support import assert_matches_sql, bag, stop_before_writing, write_fi
 def test_files_flow_through_raw_to_clean_and_a_mistake_can_be_undone(spark, frame, folder):
     drop, root = folder / "drop", folder / "sales"
     write_file(drop, "1.csv", "day,amount\n2025-12-05,10.5\n12/6/2025,NULL\ntotal,99\n")
-    run_sales_warehouse(spark, drop.path, root.path, every=None)
+    SalesWarehouse(root).run(drop, every=None)
 
     raw = RawSales(root / "raw")
     raw.insert(frame(LAYOUT.schema, ("7-Dec-2025", "7"), (None, None)))
     raw.delete("date_text = '2025-12-05'")
     write_file(drop, "2.csv", "day,amount\n2025-12-06,1\n")
-    run_sales_warehouse(spark, drop.path, root.path, every=None)
-    run_sales_warehouse(spark, drop.path, root.path, every=None)
+    SalesWarehouse(root).run(drop, every=None)
+    SalesWarehouse(root).run(drop, every=None)
 
     raw, clean = RawSales(root / "raw"), CleanSales(root / "clean")
     assert raw.read().count() == 5
@@ -41,7 +41,7 @@ def test_files_flow_through_raw_to_clean_and_a_mistake_can_be_undone(spark, fram
 
 def test_streams_on_an_interval_keep_picking_up_files(spark, folder):
     drop, root = folder / "drop", folder / "sales"
-    queries = run_sales_warehouse(spark, drop.path, root.path, every="100 milliseconds")
+    queries = SalesWarehouse(root).run(drop, every="100 milliseconds")
     try:
         for number in (1, 2):
             unfinished = write_file(drop, "_upload", f"day,amount\n2025-12-0{number},{number}\n")
