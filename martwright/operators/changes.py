@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.sql import literal, quoted, struct_of
 from martwright.operators.frames import aggregate, columns_except, pick
-from martwright.operators.joins import lookup
+from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.operators.merge import latest_per_key
 
 CHANGE_COLUMNS = ("change_action", "is_update")
@@ -77,7 +77,7 @@ def net_changes(
     last_deletes = aggregate(steps.where("_kind = 'DELETE'"), by_key, "max(_at) AS _deleted_at")
     live_insert = "_kind = 'INSERT' AND (_deleted_at IS NULL OR _at > _deleted_at)"
     deciding = aggregate(
-        lookup(steps, last_deletes, keys, "left"),
+        lookup(steps, broadcast_if_small(last_deletes), keys, "left"),
         by_key,
         "bool_or(_deleted_at IS NOT NULL) AS _was_deleted",
         f"min(struct(_at, _row)) FILTER (WHERE {live_insert}) AS _insert",

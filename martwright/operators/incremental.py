@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.sql import Sql, literal, quoted
 from martwright.operators.frames import aggregate, pick, with_scalar
-from martwright.operators.joins import broadcast_if_small
+from martwright.operators.joins import broadcast_if_small, lookup
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ class HighWaterMark:
 
     def kept_rows(self, rows: DataFrame, load: str) -> DataFrame:
         """Without a shuffle of ``rows``, what appending every load in turn would keep."""
-        return pick(rows.join(self.marks(rows, load), load).where(self._passes), rows.columns)
+        return lookup(rows, self.marks(rows, load), [load]).where(self._passes).drop("mark")
 
     def audit(self, rows: DataFrame, load: str) -> DataFrame:
         """Per load, how many rows are offered and loaded, and why the others are dropped."""
         return aggregate(
-            rows.join(self.marks(rows, load), load),
+            lookup(rows, self.marks(rows, load), [load]),
             [quoted(load), "mark"],
             "count(*) AS offered",
             f"count_if({self._passes}) AS loaded",

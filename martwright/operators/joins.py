@@ -23,7 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts ``table`` if it measures small, and otherwise splits the partitions of hot
     keys. But it splits only when both sides come straight from a shuffle and no later step leans
     on the join's partitioning, which a table just grouped by the key would prevent. Joining on a
-    copy of the key that the planner can't trace back keeps both conditions true.
+    copy of the key that the planner can't trace back keeps both conditions true. Only another
+    lookup on the same key could lean on it, so join such tables to each other first.
     """
     aside = {name: f"_lookup_{position}" for position, name in enumerate(keys)}
     matches = all_of(f"{_untraceable(name)} = {_untraceable(aside[name])}" for name in keys)

@@ -14,63 +14,62 @@ from pathlib import Path
 
 from martwright.plans.food.geography import MARKET_TIERS, STATE_CODES
 
-_DAY = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_WORD_BREAKS = r"\t\n\x0B\f\r !?@\"^#$&~_,.:;+*%/|\\\[\](){}<>-"
-
 # `#0` is a helper's first argument and `#1` the rest. A helper may use those below it.
 HELPERS = {
-    "kpis": (
-        "sum(#0)::DECIMAL(24, 2) AS total_revenue, count(DISTINCT order_id) AS total_orders, "
-        "$revenue_per(#0, DISTINCT order_id) AS avg_revenue_per_order, "
-        "$revenue_per(#0, *) AS avg_revenue_per_item, max(#0) AS max_order_value"
-    ),
-    "revenue_per": (
-        "(sign(sum(#0)) * ((abs(sum(#0)) * 200)::HUGEINT // count(#1) + 1) // 2 * 0.01)"
-        "::DECIMAL(24, 2)"
-    ),
+    "kpis": """
+        sum(#0)::DECIMAL(24, 2) AS total_revenue,
+        count(DISTINCT order_id) AS total_orders,
+        $revenue_per(#0, DISTINCT order_id) AS avg_revenue_per_order,
+        $revenue_per(#0, *) AS avg_revenue_per_item,
+        max(#0) AS max_order_value""",
+    "revenue_per": """
+        (sign(sum(#0)) * ((abs(sum(#0)) * 200)::HUGEINT // count(#1) + 1) // 2 * 0.01)
+            ::DECIMAL(24, 2)""",
     "nulls": "SELECT '#0', '#1', 'not_null', count(*) - count(#1) FROM #0",
-    "catalog": (
-        "SELECT '#0' AS table_name, name AS column_name, (cid + 1)::INT AS column_index, "
-        "CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
-        "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(type) END AS data_type, "
-        "(SELECT count(*) FROM #0) AS row_count, nulls AS null_count "
-        "FROM pragma_table_info('#0') JOIN (SELECT count(*) - count(COLUMNS(*)) FROM #0) "
-        "UNPIVOT (nulls FOR name IN (COLUMNS(*))) USING (name)"
-    ),
+    "catalog": """
+        SELECT '#0' AS table_name, name AS column_name, (cid + 1)::INT AS column_index,
+            CASE type
+                WHEN 'VARCHAR' THEN 'string'
+                WHEN 'INTEGER' THEN 'int'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                ELSE lower(type)
+            END AS data_type,
+            (SELECT count(*) FROM #0) AS row_count, nulls AS null_count
+        FROM pragma_table_info('#0')
+        JOIN (SELECT count(*) - count(COLUMNS(*)) FROM #0) UNPIVOT (nulls FOR name IN (COLUMNS(*)))
+            USING (name)""",
     "text": r"nullif(nullif(nullif(#0, ''), 'NULL'), '\N')",
     "value": "nullif(nullif(nullif(#0, ''), 'NULL'), 'null')",
     "whole": "try_cast($decimal(#0, 38, 0) AS BIGINT)",
-    "decimal": (
-        r"CASE WHEN regexp_full_match(#0, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') "
-        "THEN try_cast(trim(#0, ' ') AS DECIMAL(#1)) END"
-    ),
-    "date": (
-        r"CASE WHEN regexp_full_match(#0, ' *(\d\d?/\d\d?/|\d\d?-[A-Za-z]{3}-)\d{4} *') "
-        "AND NOT contains(#0, '0000') "
-        "THEN try_strptime(trim(#0, ' '), ['%m/%d/%Y', '%d-%b-%Y'])::DATE ELSE $iso_date(#0) END"
-    ),
-    "iso_date": (
-        f"CASE WHEN regexp_full_match(#0, ' *{_DAY} *') AND NOT contains(#0, '0000') "
-        "THEN try_cast(trim(#0, ' ') AS DATE) END"
-    ),
-    "utc_time": (
-        r"($time(#0) - coalesce(try_cast(replace(nullif(regexp_extract(#0, "
-        r"'([+-]\d\d:\d\d) *$', 1), ''), '+', '') || ':00' AS INTERVAL), INTERVAL 0 MINUTE))"
-    ),
+    "decimal": r"""
+        CASE WHEN regexp_full_match(#0, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            THEN try_cast(trim(#0, ' ') AS DECIMAL(#1))
+        END""",
+    "date": r"""
+        CASE WHEN regexp_full_match(#0, ' *(\d\d?/\d\d?/|\d\d?-[A-Za-z]{3}-)\d{4} *')
+                AND NOT contains(#0, '0000')
+            THEN try_strptime(trim(#0, ' '), ['%m/%d/%Y', '%d-%b-%Y'])::DATE
+            ELSE $iso_date(#0)
+        END""",
+    "iso_date": r"""
+        CASE WHEN regexp_full_match(#0, ' *\d{4}-\d\d-\d\d *') AND NOT contains(#0, '0000')
+            THEN try_cast(trim(#0, ' ') AS DATE)
+        END""",
+    "utc_time": "($time(#0) - coalesce(try_cast($offset(#0) AS INTERVAL), INTERVAL 0 MINUTE))",
+    "offset": r"replace(nullif(regexp_extract(#0, '([+-]\d\d:\d\d) *$', 1), ''), '+', '') || ':00'",
     "time_like": "CASE WHEN regexp_full_match(trim(#0, ' '), #1) THEN $time(#0) END",
-    "time": (
-        rf"CASE WHEN regexp_full_match(#0, ' *{_DAY}([ T]{_CLOCK}(\.\d{{1,9}})?"
-        r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)? *') AND NOT starts_with(trim(#0, ' '), '0000') "
-        r"THEN try_cast(regexp_extract(#0, '\S{10}([ T]\S{8}(\.\d{1,6})?)?') AS TIMESTAMP) END"
-    ),
-    "epoch": (
-        "CASE WHEN #0 BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(#0 * 1000000) END"
-    ),
-    "title": (
-        f"array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN regexp_extract_all("
-        f"trim(#0, ' '), '[{_WORD_BREAKS}]|[^{_WORD_BREAKS}]*')], '')"
-    ),
+    "time": r"""
+        CASE WHEN regexp_full_match(#0, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
+                    || '(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)? *')
+                AND NOT starts_with(trim(#0, ' '), '0000')
+            THEN try_cast(regexp_extract(#0, '\S{10}([ T]\S{8}(\.\d{1,6})?)?') AS TIMESTAMP)
+        END""",
+    "epoch": """
+        CASE WHEN #0 BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(#0 * 1000000) END""",
+    "title": """
+        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN $words(#0) || ['']], '')""",
+    "words": r"""
+        regexp_extract_all(trim(#0, ' '), '(?s)[^\t-\r !?@"^#$&~_,.:;+*%/|\\\[\](){}<>-]+|.')""",
 }
 
 

@@ -46,11 +46,35 @@ STATE_NAMES = {"Delhi": "New Delhi"}
 
 # The cities of the two largest market tiers, and the tier of any other.
 MARKET_TIERS = {
-    "TIER_1": "Mumbai Delhi Bengaluru Hyderabad Chennai Kolkata Pune Ahmedabad".split(),
+    "TIER_1": (
+        "Mumbai",
+        "Delhi",
+        "Bengaluru",
+        "Hyderabad",
+        "Chennai",
+        "Kolkata",
+        "Pune",
+        "Ahmedabad",
+    ),
     "TIER_2": (
-        "Jaipur Lucknow Kanpur Nagpur Indore Bhopal Patna Vadodara Coimbatore Ludhiana Agra "
-        "Nashik Ranchi Meerut Raipur Guwahati Chandigarh"
-    ).split(),
+        "Jaipur",
+        "Lucknow",
+        "Kanpur",
+        "Nagpur",
+        "Indore",
+        "Bhopal",
+        "Patna",
+        "Vadodara",
+        "Coimbatore",
+        "Ludhiana",
+        "Agra",
+        "Nashik",
+        "Ranchi",
+        "Meerut",
+        "Raipur",
+        "Guwahati",
+        "Chandigarh",
+    ),
 }
 LOWEST_TIER = "TIER_3_OR_BELOW"
 

@@ -16,9 +16,8 @@ from martwright.functions.sql import listed
 from martwright.operators.calendar import calendar_dimension
 from martwright.operators.frames import union_labelled
 from martwright.operators.governance import PII_MASK, mask_columns, publish_view
-from martwright.operators.keys import assign_sequence_keys
 from martwright.plans.food import checks, estimates, feeds, reports
-from martwright.plans.food.fact import FACT_SEQUENCE_KEY, LINE_KEY, fact_table
+from martwright.plans.food.fact import FACT_SEQUENCE_KEY, fact_table, merge_whole_fact
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.plans.food.hubs import FeedTables, final_hub_rows
 from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Link, Star
@@ -224,8 +223,7 @@ def fact_order_line(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     """The stored order-line fact, built once from the final hubs and dimensions."""
     star = Star.from_archive(Archive(spark, source_dir), as_of)
     fact = fact_table(Folder.scratch(spark, "fact"))
-    rows = assign_sequence_keys(star.fact(), LINE_KEY, FACT_SEQUENCE_KEY, block=0)
-    fact.merge(batch_at(_run_clock(as_of)), rows)
+    merge_whole_fact(fact, batch_at(_run_clock(as_of)), star.fact())
     return fact.read().drop(FACT_SEQUENCE_KEY, "order_year")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import aggregate
-from martwright.operators.joins import lookup
+from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.operators.metrics import top_k
 
 LIST_LENGTH = 20
@@ -63,7 +63,7 @@ def tag_relevance(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """The tag names with the highest mean relevance, and how many movies each is scored for."""
     # Whole units add up exactly in any order, so equal means tie instead of ranking by noise.
     per_name = aggregate(
-        lookup(scores, tags, ["tag_id"]),
+        lookup(scores, broadcast_if_small(tags), ["tag_id"]),
         ["tag_name"],
         f"avg(rint(relevance_score * {_SCORE_UNITS})) / {_SCORE_UNITS} AS avg_relevance",
         "count(DISTINCT movie_id) AS movies_tagged",

@@ -84,12 +84,11 @@ class Biases:
         return cls(mean, movies, estimate_given("user", "movie", movies))
 
     def expect(self, pairs: DataFrame) -> DataFrame:
-        """Add each pair's ``expected`` rating. An unseen user or movie has no bias."""
-        movies = self.movies.selectExpr("movie_id", "movie_bias")
-        users = self.users.selectExpr("user_id", "user_bias")
+        """Add each pair's biases and ``expected`` rating. An unseen user or movie has no bias."""
+        movies, users = (side.drop("ratings", "stars") for side in (self.movies, self.users))
         biased = lookup(lookup(pairs, movies, ["movie_id"], "left"), users, ["user_id"], "left")
         expected = f"{literal(self.mean)} + zeroifnull(movie_bias) + zeroifnull(user_bias)"
-        return biased.selectExpr(*pairs.columns, f"{expected} AS expected")
+        return biased.selectExpr("*", f"{expected} AS expected")
 
 
 def adjusted_ratings(ratings: DataFrame) -> DataFrame:

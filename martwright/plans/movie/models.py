@@ -13,7 +13,7 @@ from martwright.functions.text import split_on, title_case
 from martwright.functions.times import from_epoch
 from martwright.operators.frames import with_scalar
 from martwright.operators.incremental import HighWaterMark
-from martwright.operators.joins import expand_to_children, lookup
+from martwright.operators.joins import broadcast_if_small, expand_to_children, lookup
 from martwright.operators.quality import Check, ModelChecks
 from martwright.sources.archive import Archive, Source, arrived_by
 
@@ -123,7 +123,7 @@ def final_fact_ratings(staging: Staging) -> DataFrame:
 
 def movies_with_tags(movies: DataFrame, scores: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per movie and scored tag, and one for each movie that has no score."""
-    named_scores = lookup(scores, tags, ["tag_id"], "left")
+    named_scores = lookup(scores, broadcast_if_small(tags), ["tag_id"], "left")
     expanded = expand_to_children(movies, named_scores, ["movie_id"])
     return expanded.selectExpr("movie_id", "movie_title", "genres", "tag_name", "relevance_score")
 

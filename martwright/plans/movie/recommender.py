@@ -63,9 +63,9 @@ def movie_themes(scores: DataFrame, themes: int = THEMES) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tastes:
-    """A fitted model: the rated pairs with their movie's ``theme``, the biases and the themes."""
+    """A fitted model: the pairs that it learned from, the biases and each movie's ``theme``."""
 
-    rated: DataFrame
+    pairs: DataFrame
     biases: Biases
     themes: DataFrame
 
@@ -81,12 +81,13 @@ class Tastes:
         (pairs, biases), themes = run_together(
             ratings.sparkSession, [fit_biases, lambda: materialize(movie_themes(scores), "themes")]
         )
-        return cls(lookup(pairs, themes, ["movie_id"]), biases, themes)
+        return cls(pairs, biases, themes)
 
     def affinities(self) -> DataFrame:
         """Each user's ``affinity`` for the themes that they like."""
         affinity = f"sum(stars - ratings * expected) / (sum(ratings) + {AFFINITY_DAMPING})"
-        rated = self.biases.expect(self.rated)
+        themed = replace(self.biases, movies=self.biases.movies.join(self.themes, "movie_id"))
+        rated = themed.expect(self.pairs).where("theme IS NOT NULL")
         per_theme = aggregate(rated, ["user_id", "theme"], f"{affinity} AS affinity")
         return per_theme.where("affinity > 0")
 

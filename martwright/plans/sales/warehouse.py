@@ -6,8 +6,6 @@ the change, and the two can never disagree.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -110,11 +108,17 @@ class CleanSales:
         """Apply raw changes in their order of arrival, and quarantine the unreadable ones."""
         bookkeeping = [*_ARRIVAL, *CHANGE_COLUMNS]
         raw = raw_changes.selectExpr(*bookkeeping, *LAYOUT.values())
-        changes = conform(raw, FIELDS, keep=bookkeeping)
-        net = net_changes(self.table.read_if_exists(), changes, SALE_KEY, _ARRIVAL)
-        unreadable = rejected_rows(raw, FIELDS).hint("rebalance")
-        quarantine = partial(self.rejected.append, batch, unreadable)
-        run_together(self.table.spark, [partial(self.table.merge, batch, net), quarantine])
+
+        def apply() -> None:
+            if self.table.needs(batch):
+                changes = conform(raw, FIELDS, keep=bookkeeping)
+                stored = self.table.read_if_exists()
+                self.table.merge(batch, net_changes(stored, changes, SALE_KEY, _ARRIVAL))
+
+        def quarantine() -> None:
+            self.rejected.append(batch, rejected_rows(raw, FIELDS).hint("rebalance"))
+
+        run_together(self.table.spark, [apply, quarantine])
 
     def restore(self, before_batch: int, copy: Table) -> None:
         """Write the table as it stood before a batch to ``copy``; the live table is not touched."""

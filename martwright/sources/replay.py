@@ -14,15 +14,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.sql import quoted
+from martwright.functions.sql import literal, quoted
 from martwright.operators.frames import aggregate, pick
-from martwright.operators.joins import broadcast_if_small
+from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.session import run_together
 from martwright.sources.archive import in_order
 from martwright.sources.csv_files import QUOTED_RECORDS, WHOLE_LINES
 from martwright.sources.folders import Folder
 from martwright.sources.stage import DELTA, INITIAL, Stage
-from martwright.sources.tables import Table, batch_at
+from martwright.sources.tables import Table, batch_at, clock_of
 
 _FILE = ["loaded_at", "src_file"]
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,23 +38,24 @@ def _load_folders(folder: Folder) -> dict[datetime, Folder]:
 
 
 def replay_into(table: Table, rows: DataFrame, clock: str = "loaded_at") -> Iterator[int]:
-    """Append ``rows`` to ``table`` load by load, yielding each batch once it has arrived."""
+    """Append the loads in ``rows`` that ``table`` lacks, yielding each batch once it is there."""
+    if table.exists():
+        yield from table.batches()
+        rows = rows.where(f"{quoted(clock)} > {literal(clock_of(table.last_batch()))}")
     outbox = Folder.scratch(table.spark, "outbox")
     rows.selectExpr("*", f"{quoted(clock)} AS load").write.partitionBy("load").parquet(outbox.path)
-    written = _load_folders(outbox)
-    for loaded_at in in_order(written):
-        batch = batch_at(loaded_at)
-        if written:
-            table.append_folder(batch, written[loaded_at], rows.schema)
-        else:
-            table.append(batch, rows)
-        yield batch
+    for loaded_at, written in sorted(_load_folders(outbox).items()):
+        table.append_folder(batch_at(loaded_at), written, rows.schema)
+        yield batch_at(loaded_at)
+    if not table.exists():
+        table.append(0, rows)
+        yield 0
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header`` to archived lines: true for the first line of each file."""
     starts = broadcast_if_small(aggregate(lines, _FILE, "min(row_no) AS first_row_no"))
-    return pick(lines.join(starts, _FILE), lines.columns, "row_no = first_row_no AS is_header")
+    return pick(lookup(lines, starts, _FILE), lines.columns, "row_no = first_row_no AS is_header")
 
 
 class FileReplay:
