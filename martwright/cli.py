@@ -32,12 +32,12 @@ def _hotel(spark: SparkSession, args: Namespace) -> None:
 
 def _rental(spark: SparkSession, args: Namespace) -> None:
     """Bring the rental tables and snapshots up to date with the staging tables."""
-    run_rental_warehouse(Archive(spark, args.sources), args.warehouse, args.clock)
+    run_rental_warehouse(Archive(spark, args.sources), args.warehouse, args.until)
 
 
 def _movie(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild and test the movie models."""
-    run_movie_warehouse(Archive(spark, args.sources), args.releases, args.warehouse, args.clock)
+    """Build and test the movie models for each new load."""
+    run_movie_warehouse(Archive(spark, args.sources), args.releases, args.warehouse, args.until)
 
 
 def _sales(spark: SparkSession, args: Namespace) -> None:
@@ -57,26 +57,28 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="warehouse")
 
-    def command(name: str, run: Callable, reads: str, clocked: bool = True) -> ArgumentParser:
+    def command(name: str, run: Callable, reads: str) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument(f"--{reads}", required=True, help="the folder to read")
         options.add_argument("--warehouse", required=True, help="the folder of stored tables")
-        if clocked:
-            now = datetime.now(UTC).isoformat()
-            options.add_argument("--clock", type=_utc_clock, default=now, help="the run's time")
         return options
 
     food = command("food", _food, "stage")
     food.add_argument("--as-of", type=date.fromisoformat, help="the last day of the calendar")
     food.add_argument("--numbered", action="store_true", help="records end with a serial number")
-    command("hotel", _hotel, "stage")
-    command("rental", _rental, "sources")
+    hotel = command("hotel", _hotel, "stage")
+    rental = command("rental", _rental, "sources")
     movie = command("movie", _movie, "sources")
     movie.add_argument("--releases", required=True, help="the CSV list of release dates")
-    sales = command("sales", _sales, "stage", clocked=False)
+    sales = command("sales", _sales, "stage")
     sales.add_argument("--every", default=MERGE_INTERVAL, help="how often to look for changes")
     sales.add_argument("--drain", action="store_true", help="handle what is pending, then stop")
+    for options in (food, hotel):
+        now = datetime.now(UTC).isoformat()
+        options.add_argument("--clock", type=_utc_clock, default=now, help="the time of the load")
+    for options in (rental, movie):
+        options.add_argument("--until", type=_utc_clock, default=datetime.max, help="the last load")
     return parser
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql import all_of, quoted
+from martwright.functions.sql import Sql, all_of, quoted
 from martwright.operators.frames import pick
 
 MAX_SUMMARY_ROWS = 100_000
@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aside), F.expr(matches), how).drop(*aside.values())
 
 
-def _untraceable(name: str) -> str:
+def _untraceable(name: str) -> Sql:
     return f"greatest({quoted(name)}, {quoted(name)})"
 
 
@@ -39,11 +39,10 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary of a few short columns now, and mark it for broadcast if it is small.
 
     The planner takes a summary to be as large as its input, and would start shuffling the other
-    side of a join before learning better. One with more than `MAX_SUMMARY_ROWS` is returned as it
-    is, to be shuffled.
+    side of a join before learning better. A large one is returned as it is, to be shuffled.
     """
     head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS:
+    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 

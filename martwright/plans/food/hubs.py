@@ -14,7 +14,7 @@ from martwright.operators.history import current_versions, dimension_changes
 from martwright.operators.keys import assign_sequence_keys
 from martwright.operators.merge import latest_per_key, upsert_all_loads, upsert_changes
 from martwright.plans.food.feeds import Dimension, Feed
-from martwright.session import run_together
+from martwright.session import run_overlapped, run_together
 from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import replay_into
@@ -22,6 +22,9 @@ from martwright.sources.tables import KeyedTable, Table
 from martwright.streaming.readers import appended_rows
 from martwright.streaming.sinks import run_stream, split_by_load
 
+# A batch number and the rows that were landed with it.
+Load = tuple[int, DataFrame]
+
 
 class FeedTables:
     """The stored tables that one feed passes through, from landing to its optional dimension.
@@ -43,24 +46,42 @@ class FeedTables:
 
     def replay(self, archive: Archive) -> Iterator[int]:
         """Land the feed's archived loads one at a time, yielding each batch once it is there."""
-        yield from replay_into(self.landing, self.feed.landed(archive), "ingested_at")
-
-    def refine(self, batches: Iterable[int]) -> None:
-        """Take the feed's share of each batch, if any, through quarantine, hub and dimension."""
-        for batch in batches:
-            if batch in self.landing.batches():
-                self._take(batch, self.landing.increment(batch))
-            else:
-                self._take(batch, self.landing.read().limit(0))
-        self._update_history(self.hub.batches())
+        return replay_into(self.landing, self.feed.landed(archive), "ingested_at")
+
+    def backfill(self, archive: Archive) -> None:
+        """Land all of the feed's archived loads, each as a batch of its own."""
+        for _ in self.replay(archive):
+            pass
+
+    def refine(self, through: int | None = None) -> None:
+        """Take each landed batch that is new through quarantine, hub and dimension, oldest first.
+
+        Args:
+            through: The last batch to take. If the feed sent nothing in it, it is taken as empty.
+        """
+        if self._checkpoint.exists():
+            raise ValueError(f"the {self.feed.name} hub is kept by a stream")
+        through = self.landing.last_batch() if through is None else through
+        landed = self.landing.as_of(through).batches()
+
+        def rows_of(batch: int) -> DataFrame:
+            sent = batch in landed
+            return self.landing.increment(batch) if sent else self.landing.read().limit(0)
+
+        last_steps = (self.rejected, self.history or self.hub)
+        self._take(
+            (batch, rows_of(batch))
+            for batch in sorted({*landed, through})
+            if any(table.needs(batch) for table in last_steps)
+        )
 
     def follow(self, every: str | None = None) -> StreamingQuery:
         """Instead of calling `refine`, consume the landing table as a stream; see `run_stream`."""
+        if self.hub.exists() and not self._checkpoint.exists():
+            raise ValueError(f"the {self.feed.name} hub was not built by this stream")
 
         def handle(batch: int, landed: DataFrame) -> None:
-            for load in split_by_load(batch, landed, "ingested_at"):
-                self._take(*load)
-            self._update_history(self.hub.batches())
+            self._take(split_by_load(batch, landed, "ingested_at"))
 
         landing = appended_rows(self.landing, self.landing.schema)
         return run_stream(landing, handle, self._checkpoint, every)
@@ -69,14 +90,12 @@ class FeedTables:
         """The dimension as its readers see it. Stored values stay clear, for later comparisons."""
         return mask_columns(self.history.read(), self.dimension.masks)
 
-    def _take(self, batch: int, landed: DataFrame) -> None:
-        """Split a load between quarantine and hub, while the dimension takes the load before."""
-        steps = [
-            partial(self._quarantine, batch, landed),
-            partial(self._merge, batch, landed),
-            partial(self._update_history, self.hub.batches()),
-        ]
-        run_together(self.hub.spark, steps)
+    def _take(self, loads: Iterable[Load]) -> None:
+        def split(load: Load) -> None:
+            steps = (self._quarantine, self._merge)
+            run_together(self.hub.spark, [partial(step, *load) for step in steps])
+
+        run_overlapped(self.hub.spark, loads, split, self._update_history)
 
     def _quarantine(self, batch: int, landed: DataFrame) -> None:
         self.rejected.append(batch, rejected_rows(landed, self.feed.fields).hint("rebalance"))
@@ -85,10 +104,10 @@ class FeedTables:
         if self.hub.needs(batch):
             self.hub.merge(batch, self._hub_changes(landed))
 
-    def _update_history(self, batches: Sequence[int]) -> None:
-        if self.history:
-            for batch in filter(self.history.needs, batches):
-                self.history.merge(batch, self._history_changes(self.hub.increment(batch)))
+    def _update_history(self, load: Load) -> None:
+        batch, _ = load
+        if self.history and self.history.needs(batch):
+            self.history.merge(batch, self._history_changes(self.hub.increment(batch)))
 
     def _hub_changes(self, landed: DataFrame) -> DataFrame:
         feed = self.feed

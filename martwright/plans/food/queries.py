@@ -62,7 +62,8 @@ def _replayed(
     spark: SparkSession, source_dir: str, feed: Feed, dimension: Dimension | None = None
 ) -> FeedTables:
     tables = FeedTables(Folder.scratch(spark, "food"), feed, dimension)
-    tables.refine(tables.replay(Archive(spark, source_dir)))
+    tables.backfill(Archive(spark, source_dir))
+    tables.refine()
     return tables
 
 
@@ -231,7 +232,7 @@ def fact_incremental(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
     """The fact maintained load by load, where untouched rows keep their old dimension versions."""
     archive = Archive(spark, source_dir)
     warehouse = FoodWarehouse(Folder.scratch(spark, "food"))
-    run_together(spark, [partial(list, each.replay(archive)) for each in warehouse.feeds.values()])
+    run_together(spark, [partial(each.backfill, archive) for each in warehouse.feeds.values()])
     warehouse.refine(as_of)
     return warehouse.fact_with_versions()
 

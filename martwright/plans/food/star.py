@@ -31,11 +31,11 @@ class Link:
     dimension: Dimension
     column: str
 
-    def targets(self, versions: DataFrame, *columns: str) -> DataFrame:
+    def targets(self, versions: DataFrame, *columns: Sql) -> DataFrame:
         """Some columns of the dimension's versions, keyed by the fact's name for their key."""
         return versions.selectExpr(f"{self.dimension.hash_key} AS {self.column}", *columns)
 
-    def follow(self, fact: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
+    def follow(self, fact: DataFrame, versions: DataFrame, *columns: Sql) -> DataFrame:
         """Add to each fact row some columns of the version that it points to."""
         return lookup(fact, self.targets(versions, *columns), [self.column])
 
@@ -149,10 +149,10 @@ class Star:
             "date_dim_hk AS order_date_dim_key",
         )
         customers = self._keys(CUSTOMER).join(self._primary_addresses(), "customer_id", how)
-        restaurants = self._keys(RESTAURANT, "location_id_fk")
-        restaurants = restaurants.withColumnRenamed("location_id_fk", "location_id")
+        restaurants = self._keys(RESTAURANT, "location_id_fk AS location_id")
         restaurants = lookup(restaurants, self._keys(LOCATION), ["location_id"], how)
 
+        # The calendar has at most MAX_CALENDAR_DAYS rows.
         orders = (
             _provides(headers, "order")
             .join(self._latest_deliveries().hint("merge"), "order_id", how)
@@ -162,7 +162,7 @@ class Star:
         orders = lookup(orders, self._keys(AGENT), ["delivery_agent_id"], how)
         return lookup(orders, customers, ["customer_id"], how)
 
-    def _keys(self, link: Link, *columns: str) -> DataFrame:
+    def _keys(self, link: Link, *columns: Sql) -> DataFrame:
         versions = link.targets(self.dimensions[link.role], link.dimension.key, *columns)
         return _provides(versions, link.role)
 

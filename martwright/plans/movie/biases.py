@@ -18,7 +18,7 @@ from martwright.sources.archive import load_times, one_load
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
-# Sweeps and damping: cautious for published ratings, and as tuned on held-out loads for prediction.
+# Sweeps and damping: cautious for published ratings, and lighter for prediction.
 PUBLISHED_FIT = {"sweeps": 10, "damping": 10}
 PREDICTIVE_FIT = {"sweeps": 2, "damping": 3}
 

@@ -6,8 +6,6 @@ lazy plans that store nothing.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.hashing import concat_digest, hash_key, surrogate_key
@@ -51,10 +49,7 @@ def _release_csv(staging: Staging) -> str:
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole warehouse after every load, and count the rows of each of its models."""
     sources, root = Archive(spark, source_dir), Folder.scratch(spark, "movie")
-    release_csv = _release_csv(Staging(sources))
-    for clock in load_times(sources.read(models.RATINGS), sources.read(models.TAGS)):
-        warehouse = run_movie_warehouse(sources, release_csv, root.path, clock)
-    return row_counts(warehouse)
+    return row_counts(run_movie_warehouse(sources, _release_csv(Staging(sources)), root.path))
 
 
 def staged_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,7 +112,8 @@ def release_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def tag_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of users' tags across extracts, in which removed tags are closed."""
     warehouse = _new_warehouse(spark, source_dir)
-    warehouse.snapshot_tags(datetime.max)
+    for clock in load_times(warehouse.sources.read(models.TAGS)):
+        warehouse.snapshot_tags(clock)
     versions = warehouse.tables["movie_tag_snapshot"].read()
     return versions.selectExpr("row_key", *TAG_KEY, "valid_from", "valid_to", "opened_at")
 

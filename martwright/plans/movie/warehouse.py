@@ -14,11 +14,11 @@ from martwright.operators.history import snapshot_changes
 from martwright.operators.quality import quality_report
 from martwright.plans.movie import models
 from martwright.plans.movie.models import Staging
-from martwright.session import run_together
+from martwright.session import run_overlapped, run_together
 from martwright.sources.archive import Archive, load_times, new_to, one_load
 from martwright.sources.csv_files import read_seed
 from martwright.sources.folders import Folder
-from martwright.sources.tables import KeyedTable, Table, batch_at, clock_of
+from martwright.sources.tables import KeyedTable, Table, batch_at
 
 TAG_KEY = ["user_id", "movie_id", "tag"]
 
@@ -45,12 +45,13 @@ class MovieWarehouse:
         self.test_results = Table(root / "test_results")
         self.views: dict[str, DataFrame] = {}
 
-    def run(self, releases: DataFrame, clock: datetime) -> None:
-        """Build and test every model as of ``clock``, after finishing a stopped run."""
-        self.views = _publish_staging(Staging(self.sources, clock), releases)
-        begun = {batch for table in self.tables.values() for batch in table.batches()[-1:]}
-        for batch in filter(self.test_results.needs, sorted({*begun, batch_at(clock)})):
-            self._build(releases, clock_of(batch))
+    def run(self, releases: DataFrame, until: datetime = datetime.max) -> None:
+        """Build and test every model once for each new load up to ``until``."""
+        self.views = _publish_staging(Staging(self.sources, until), releases)
+        feeds = [self.sources.read(source) for source in (models.RATINGS, models.TAGS)]
+        pending = load_times(*(new_to(self.test_results, rows, until) for rows in feeds))
+        clocks = [clock for clock in pending if self.test_results.needs(batch_at(clock))]
+        run_overlapped(self.spark, clocks, self._build_base, partial(self._build_marts, releases))
 
     def append_ratings(self, clock: datetime) -> None:
         """Append the newly loaded ratings that are newer than all in the fact."""
@@ -60,45 +61,39 @@ class MovieWarehouse:
         fact.append(batch_at(clock), newer.drop("loaded_at"))
 
     def snapshot_tags(self, clock: datetime) -> None:
-        """Apply, in order, each tag extract loaded by ``clock`` that the snapshot hasn't seen."""
+        """Apply the tag extract loaded at ``clock``. A load without one closes nothing."""
         snapshot = self.tables["movie_tag_snapshot"]
-        extracts = Staging(self.sources).tag_extracts()
-        for loaded_at in load_times(new_to(snapshot, extracts, clock)):
-            extract = one_load(extracts, loaded_at).drop("loaded_at")
-            changes = snapshot_changes(
-                snapshot.current(), extract, TAG_KEY, "tag_timestamp", loaded_at, close_missing=True
-            )
-            keyed = changes.selectExpr(f"{surrogate_key(*TAG_KEY)} AS row_key", "*")
-            snapshot.merge(batch_at(loaded_at), keyed)
+        extract = one_load(Staging(self.sources).tag_extracts(), clock).drop("loaded_at")
+        if snapshot.exists() and extract.isEmpty():
+            return
+        changes = snapshot_changes(
+            snapshot.current(), extract, TAG_KEY, "tag_timestamp", clock, close_missing=True
+        )
+        keyed = changes.selectExpr(f"{surrogate_key(*TAG_KEY)} AS row_key", "*")
+        snapshot.merge(batch_at(clock), keyed)
 
     def layers(self) -> dict[str, dict[str, Table | DataFrame]]:
         """The views of the last run and the warehouse's tables, by layer and name."""
         return {"staging": self.views, "model": self.tables}
 
-    def _build(self, releases: DataFrame, clock: datetime) -> None:
-        staging, batch = Staging(self.sources, clock), batch_at(clock)
-
-        def replace(name: str, model: Callable[..., DataFrame], *inputs) -> None:
-            self.tables[name].replace(batch, model(*inputs))
-
-        run_together(
-            self.spark,
-            [
-                partial(self.append_ratings, clock),
-                partial(self.snapshot_tags, clock),
-                *(partial(replace, name, model, staging) for name, model in REBUILT_MODELS.items()),
-            ],
-        )
-        built = {name: self.tables[name].read() for name in models.REQUIRED_COLUMNS}
-        tagged = built["movie_dim_movies"], built["movie_fact_scores"], built["movie_dim_tags"]
-        rated = built["movie_fact_ratings"], releases
-        run_together(
-            self.spark,
-            [
-                partial(replace, "movie_with_tags", models.movies_with_tags, *tagged),
-                partial(replace, "movie_release_mart", models.release_mart, *rated),
-            ],
-        )
+    def _build_base(self, clock: datetime) -> None:
+        staging = Staging(self.sources, clock)
+        steps = [partial(self.append_ratings, clock), partial(self.snapshot_tags, clock)]
+        for name, model in REBUILT_MODELS.items():
+            steps.append(partial(self.tables[name].replace, batch_at(clock), model(staging)))
+        run_together(self.spark, steps)
+
+    def _build_marts(self, releases: DataFrame, clock: datetime) -> None:
+        batch = batch_at(clock)
+        built = {name: self.tables[name].as_of(batch).read() for name in models.REQUIRED_COLUMNS}
+        marts = {
+            "movie_with_tags": models.movies_with_tags(
+                built["movie_dim_movies"], built["movie_fact_scores"], built["movie_dim_tags"]
+            ),
+            "movie_release_mart": models.release_mart(built["movie_fact_ratings"], releases),
+        }
+        steps = [partial(self.tables[name].replace, batch, rows) for name, rows in marts.items()]
+        run_together(self.spark, steps)
         self.test_results.replace(batch, quality_report(models.data_tests(built)))
 
 
@@ -117,12 +112,12 @@ def _publish_staging(staging: Staging, releases: DataFrame) -> dict[str, DataFra
 
 
 def run_movie_warehouse(
-    sources: Archive, release_csv: str, warehouse_folder: str, clock: datetime
+    sources: Archive, release_csv: str, warehouse_folder: str, until: datetime = datetime.max
 ) -> MovieWarehouse:
-    """Bring the warehouse up to ``clock``. After a stop, call it again with that or a later one.
+    """Take each new load up to ``until`` through all models. After a stop, call it again.
 
     Failed tests don't stop a run; their results are stored as `MovieWarehouse.test_results`.
     """
     warehouse = MovieWarehouse(sources, Folder(sources.spark, warehouse_folder))
-    warehouse.run(read_seed(sources.spark, release_csv, models.RELEASE_SCHEMA), clock)
+    warehouse.run(read_seed(sources.spark, release_csv, models.RELEASE_SCHEMA), until)
     return warehouse

@@ -146,6 +146,11 @@ DIM_LISTINGS = Snapshot(
 SNAPSHOTS = (DIM_BOOKINGS, DIM_HOSTS, DIM_LISTINGS)
 
 
+def source_tables(sources: Archive) -> list[DataFrame]:
+    """The staging tables. The warehouse runs once for each load in any of them."""
+    return [sources.table(name) for name in sorted({each.source.table for each in ENTITIES})]
+
+
 def wide(
     silver: Mapping[str, DataFrame], extensions: Sequence[Extension] = WIDE_EXTENSIONS
 ) -> DataFrame:

@@ -7,7 +7,6 @@ upstream, and the analyses, come from lazy plans that store nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from martwright.plans.rental import models
 from martwright.plans.rental.models import BOOKING, ENTITIES, HOST, LISTING, Entity, Snapshot
 from martwright.plans.rental.warehouse import RentalWarehouse, run_rental_warehouse
 from martwright.plans.results import row_counts, store
-from martwright.session import run_together
+from martwright.session import run_overlapped, run_together
 from martwright.sources.archive import Archive, arrived_by, load_times, one_load
 from martwright.sources.folders import Folder
 
@@ -30,10 +29,6 @@ def _new_warehouse(sources: Archive) -> RentalWarehouse:
     return RentalWarehouse(sources, Folder.scratch(sources.spark, "rental"))
 
 
-def _clocks(sources: Archive) -> list[datetime]:
-    return load_times(*(sources.table(entity.source.table) for entity in (BOOKING, LISTING)))
-
-
 def _final_bronze(sources: Archive, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
     jobs = [partial(entity.final_bronze, sources) for entity in entities]
     return dict(zip(entities, run_together(sources.spark, jobs)))
@@ -46,15 +41,15 @@ def _final_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
     warehouse = _new_warehouse(Archive(spark, source_dir))
-    for clock in load_times(entity.staged(warehouse.sources)):
-        warehouse.load_silver(entity, clock)
+    steps = partial(warehouse.load_bronze, entity), partial(warehouse.merge_silver, entity)
+    run_overlapped(spark, load_times(entity.staged(warehouse.sources)), *steps)
     return warehouse.silver[entity.name].read()
 
 
 def _snapshot(sources: Archive, snapshot: Snapshot, bronze: dict[Entity, DataFrame]) -> DataFrame:
     """Take a snapshot after each load, of the wide table as far as ``bronze`` reaches."""
     warehouse = _new_warehouse(sources)
-    for clock in _clocks(sources):
+    for clock in load_times(*models.source_tables(sources)):
         silver = {each.name: each.silver(arrived_by(rows, clock)) for each, rows in bronze.items()}
         extensions = [step for step in models.WIDE_EXTENSIONS if step.table in silver]
         warehouse.take_snapshot(snapshot, models.wide(silver, extensions), clock)
@@ -64,9 +59,7 @@ def _snapshot(sources: Archive, snapshot: Snapshot, bronze: dict[Entity, DataFra
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole warehouse after every load, and count the rows of each of its tables."""
     sources, root = Archive(spark, source_dir), Folder.scratch(spark, "rental")
-    for clock in _clocks(sources):
-        warehouse = run_rental_warehouse(sources, root.path, clock)
-    return row_counts(warehouse)
+    return row_counts(run_rental_warehouse(sources, root.path))
 
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from martwright.operators.history import snapshot_changes
 from martwright.operators.quality import enforce, quality_report
 from martwright.plans.rental import models
 from martwright.plans.rental.models import Entity, Snapshot
-from martwright.session import run_together
-from martwright.sources.archive import Archive, arrived_by, new_to
+from martwright.session import run_overlapped, run_together
+from martwright.sources.archive import Archive, arrived_by, load_times, new_to
 from martwright.sources.folders import Folder
-from martwright.sources.tables import KeyedTable, Table, batch_at, clock_of
+from martwright.sources.tables import KeyedTable, Table, batch_at
 
 
 class RentalWarehouse:
@@ -35,11 +35,11 @@ class RentalWarehouse:
         self.wide = Table(root / "gold" / "rental_wide")
         self.fact = Table(root / "gold" / "rental_fact")
 
-    def run(self, clock: datetime) -> None:
-        """Build every layer from the rows loaded by ``clock``, after finishing a stopped run."""
-        begun = {batch for table in self.bronze.values() for batch in table.batches()}
-        for batch in filter(self.fact.needs, sorted({*begun, batch_at(clock)})):
-            self._build(clock_of(batch))
+    def run(self, until: datetime = datetime.max) -> None:
+        """Build every layer once for each load, up to ``until``, that the fact lacks."""
+        pending = [new_to(self.fact, rows, until) for rows in models.source_tables(self.sources)]
+        clocks = [clock for clock in load_times(*pending) if self.fact.needs(batch_at(clock))]
+        run_overlapped(self.spark, clocks, self._build_silver, self._build_gold)
 
     def load_bronze(self, entity: Entity, clock: datetime) -> None:
         """Append the newly staged records that are newer than all in bronze."""
@@ -48,12 +48,11 @@ class RentalWarehouse:
         newer = models.NEWER_ROWS_ONLY.new_rows(bronze.read_if_exists(), offered)
         bronze.append(batch_at(clock), newer)
 
-    def load_silver(self, entity: Entity, clock: datetime) -> None:
-        """Load bronze, and merge what it gained into silver.
+    def merge_silver(self, entity: Entity, clock: datetime) -> None:
+        """Merge what bronze gained at ``clock`` into silver.
 
         Those records are newer than any before them, so they win without a look at silver.
         """
-        self.load_bronze(entity, clock)
         gained = self.bronze[entity.name].increment(batch_at(clock))
         self.silver[entity.name].merge(batch_at(clock), entity.silver(gained))
 
@@ -78,11 +77,16 @@ class RentalWarehouse:
             "gold": {"rental_wide": self.wide, **self.snapshots, "rental_fact": self.fact},
         }
 
-    def _build(self, clock: datetime) -> None:
-        loads = [partial(self.load_silver, entity, clock) for entity in models.ENTITIES]
+    def _build_silver(self, clock: datetime) -> None:
+        def load(entity: Entity) -> None:
+            self.load_bronze(entity, clock)
+            self.merge_silver(entity, clock)
+
+        loads = [partial(load, entity) for entity in models.ENTITIES]
         run_together(self.spark, [*loads, partial(self._test_sources, clock)])
 
-        silver = {name: table.read() for name, table in self.silver.items()}
+    def _build_gold(self, clock: datetime) -> None:
+        silver = {name: table.as_of(batch_at(clock)).read() for name, table in self.silver.items()}
         self.wide.replace(batch_at(clock), models.wide(silver))
         wide = self.wide.read()
         snapshots = [partial(self.take_snapshot, each, wide, clock) for each in models.SNAPSHOTS]
@@ -95,9 +99,9 @@ class RentalWarehouse:
 
 
 def run_rental_warehouse(
-    sources: Archive, warehouse_folder: str, clock: datetime
+    sources: Archive, warehouse_folder: str, until: datetime = datetime.max
 ) -> RentalWarehouse:
-    """Bring the warehouse up to ``clock``. After a stop, call it again with that or a later one."""
+    """Take each new load up to ``until`` through all layers. After a stop, call it again."""
     warehouse = RentalWarehouse(sources, Folder(sources.spark, warehouse_folder))
-    warehouse.run(clock)
+    warehouse.run(until)
     return warehouse

@@ -7,7 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import local_frame, run_together
+from martwright.functions.sql import literal
+from martwright.operators.frames import aggregate, union_all
+from martwright.session import local_frame
 from martwright.sources.folders import Folder
 from martwright.sources.tables import Table
 
@@ -29,8 +31,16 @@ def store(rows: DataFrame, name: str) -> DataFrame:
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """One row per table or view of a warehouse: its ``layer``, ``table_name`` and ``row_count``."""
-    layers = warehouse.layers()
-    tables = {(layer, name): table for layer in layers for name, table in layers[layer].items()}
-    counts = run_together(warehouse.spark, [table.count for table in tables.values()])
-    rows = [(*names, count) for names, count in zip(tables, counts)]
-    return local_frame(warehouse.spark, rows, "layer string, table_name string, row_count bigint")
+    tables = [
+        (layer, name, table.read() if isinstance(table, Table) else table)
+        for layer, by_name in warehouse.layers().items()
+        for name, table in by_name.items()
+    ]
+    ones = [
+        rows.selectExpr(f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "1 AS n")
+        for layer, name, rows in tables
+    ]
+    zeros = [(layer, name, 0) for layer, name, _ in tables]
+    even_if_empty = local_frame(warehouse.spark, zeros, "layer string, table_name string, n int")
+    counted = union_all([*ones, even_if_empty])
+    return aggregate(counted, ["layer", "table_name"], "sum(n) AS row_count")

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -72,3 +73,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def run_overlapped(
+    spark: SparkSession, loads: Iterable[T], begin: Callable[[T], None], finish: Callable[[T], None]
+) -> None:
+    """Begin and finish each load in order, beginning the next while one is being finished."""
+    finishing = []
+    for load in loads:
+        run_together(spark, [*finishing, partial(begin, load)])
+        finishing = [partial(finish, load)]
+    run_together(spark, finishing)

@@ -40,7 +40,6 @@ def _load_folders(folder: Folder) -> dict[datetime, Folder]:
 def replay_into(table: Table, rows: DataFrame, clock: str = "loaded_at") -> Iterator[int]:
     """Append the loads in ``rows`` that ``table`` lacks, yielding each batch once it is there."""
     if table.exists():
-        yield from table.batches()
         rows = rows.where(f"{quoted(clock)} > {literal(clock_of(table.last_batch()))}")
     outbox = Folder.scratch(table.spark, "outbox")
     rows.selectExpr("*", f"{quoted(clock)} AS load").write.partitionBy("load").parquet(outbox.path)

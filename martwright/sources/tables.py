@@ -171,10 +171,6 @@ class Table:
         """The table's rows, or None before its first batch."""
         return self.read() if self.exists() else None
 
-    def count(self) -> int:
-        """The number of rows."""
-        return self.read().count()
-
     def log(self) -> DataFrame:
         """The rows written since the newest image, that one included, with their ``batch_id``."""
         return self._scan(*self._live_batches())
@@ -235,7 +231,6 @@ class KeyedTable(Table):
         super().__init__(folder, partition_by)
         self.keys = list(keys)
         self._version = [version] if version else []
-        self._identity = [*self.keys, *self._version]
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Insert or overwrite rows, given once each, unless the table has the batch already."""
@@ -250,13 +245,11 @@ class KeyedTable(Table):
         base = self._scan(image, oldest).drop("batch_id")
         if not later:
             return base
+        # A key never changes partition. Saying so lets a filter on it skip files in every batch.
+        identity = [*self.keys, *self._version, *self._partition_by]
         changes = self._scan([], later)
-        untouched = pick(base.join(changes, self._identity, "left_anti"), base.columns)
-        return untouched.unionByName(self._newest(changes, self._identity))
-
-    def count(self) -> int:
-        """The number of rows."""
-        return pick(self.log(), self._identity).distinct().count()
+        untouched = pick(base.join(changes, identity, "left_anti"), base.columns)
+        return untouched.unionByName(self._newest(changes, identity))
 
     def current(self, wanted: DataFrame | None = None) -> DataFrame | None:
         """Each key's newest row, partitioned for a join on the key; None before the first batch.
@@ -299,9 +292,5 @@ class ChangeTable(KeyedTable):
         earlier = self.as_of(batch - 1)
         return restore_before((earlier if earlier.exists() else self).log(), self.keys, batch)
 
-    def count(self) -> int:
-        """The number of rows."""
-        return self.read().count()
-
     def _content(self) -> DataFrame:
         return self._newest(self.log(), self.keys).where("change_action = 'INSERT'")

@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Results must not depend on the session's zone, so use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -21,7 +21,8 @@ def archive(spark, odd_sources) -> Archive:
 def test_a_hub_and_its_dimension_keep_keys_and_tags_and_ignore_a_replay(archive, folder):
     def run() -> FeedTables:
         tables = FeedTables(folder, feeds.CUSTOMERS, feeds.DIM_CUSTOMER)
-        tables.refine(tables.replay(archive))
+        tables.backfill(archive)
+        tables.refine()
         return tables
 
     first, again = run(), run()
@@ -29,13 +30,15 @@ def test_a_hub_and_its_dimension_keep_keys_and_tags_and_ignore_a_replay(archive,
         assert bag(getattr(again, name).log()) == bag(getattr(first, name).log())
 
     ever_written = sorted(bag(again.hub.log(), "customer_sk", "inserted_at", "customer_uid"))
-    assert len(ever_written) == again.hub.count()
+    assert len(ever_written) == again.hub.read().count()
     assert sorted(ever_written, key=lambda row: row[1]) == ever_written
 
     for rows in (again.hub.read(), again.history.read(), again.masked_history()):
         assert column_tags(rows.schema) == feeds.CUSTOMERS.tags
     in_one_pass = final_versions(archive, feeds.DIM_CUSTOMER)
     assert bag(again.history.current(), *in_one_pass.columns) == bag(in_one_pass)
+    with pytest.raises(ValueError, match="not built by this stream"):
+        again.follow()
 
 
 def test_locations_are_enriched_and_keep_their_lineage_until_they_change(folder):
@@ -49,7 +52,7 @@ def test_locations_are_enriched_and_keep_their_lineage_until_they_change(folder)
         write_file(stage.folder, place, "\n".join(["header", *records, f"3,Agra,Goa,{rest}soon"]))
         files = new_files(tables.landing, stage.files("location")["location"])
         land_records(tables.landing, files, feeds.LOCATIONS.layout(), day(number))
-    tables.refine(tables.landing.batches())
+    tables.refine()
 
     assert bag(tables.hub.read(), "state", *feeds.GEOGRAPHY, "src_file") == bag(
         [

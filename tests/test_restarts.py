@@ -72,14 +72,13 @@ def test_hotel_warehouse(spark, folder, odd_sources):
     assert warehouse.preview("raw_bookings", 3).count() == 3
 
 
-def test_rental_warehouse_restarted_with_a_later_clock(spark, folder, odd_sources):
+def test_rental_warehouse_catching_up_on_all_loads(spark, folder, odd_sources):
     sources = Archive(spark, odd_sources)
-    with stop_before_writing("silver/host"):
-        run_rental_warehouse(sources, folder.path, LOADS[0])
-    with stop_before_writing("rental_dim_hosts", after=1):
-        run_rental_warehouse(sources, folder.path, LOADS[1])
-    for clock in (LOADS[2], LOADS[2] + timedelta(days=1)):
-        warehouse = run_rental_warehouse(sources, folder.path, clock)
+    for table, commits in (("silver/host", 0), ("rental_dim_hosts", 1), ("rental_fact", 0)):
+        with stop_before_writing(table, after=commits):
+            run_rental_warehouse(sources, folder.path)
+    run_rental_warehouse(sources, folder.path)
+    warehouse = run_rental_warehouse(sources, folder.path)
 
     assert_has_all_rows(warehouse, "rental_warehouse_build", odd_sources)
     hosts, generated = warehouse.snapshots["rental_dim_hosts"].read(), ["opened_at", "scd_id"]

@@ -66,7 +66,7 @@ def test_history_survives_a_stop_between_hub_and_dimension(spark, folder, odd_so
     def tables() -> FeedTables:
         return FeedTables(folder, feeds.CUSTOMERS, feeds.DIM_CUSTOMER)
 
-    list(tables().replay(Archive(spark, odd_sources)))
+    tables().backfill(Archive(spark, odd_sources))
     with stop_before_writing("food_dim_customer", after=1):
         tables().follow()
     assert len(tables().hub.batches()) > len(tables().history.batches())
@@ -74,6 +74,8 @@ def test_history_survives_a_stop_between_hub_and_dimension(spark, folder, odd_so
     tables().follow()
     history, sql = tables().history.read(), expected_sql("food_stream_customer_history")
     assert_matches_sql(history, sql, odd_sources, generated=["customer_hk"])
+    with pytest.raises(ValueError, match="kept by a stream"):
+        tables().refine()
 
 
 @pytest.mark.parametrize("max_files", [None, 1])

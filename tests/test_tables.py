@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -89,6 +90,17 @@ def test_compaction_keeps_content_and_increments(frame, folder, monkeypatch):
     assert bag(table.increment(1)) == bag([(0, "1"), (1, "1")])
 
 
+def test_a_filter_on_the_partition_reaches_every_scan(frame, folder):
+    table = KeyedTable(folder, ["k"], partition_by=["year"])
+    for batch in range(3):
+        table.merge(batch, frame(f"{ROW}, year int", (1, str(batch), 2024), (2, "x", 2025)))
+    one_year = table.read().where("year = 2024")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    pruned = re.findall(r"PartitionFilters: \[[^]]*year#\d+ = 2024", plan)
+    assert len(pruned) == plan.count("FileScan") > 0
+    assert bag(one_year) == bag([(1, "2", 2024)])
+
+
 def test_a_large_table_is_narrowed_to_few_wanted_keys_only(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
