@@ -8,7 +8,6 @@ spaces are ignored. Text in no accepted form, or too large for its type, reads a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from martwright.functions.sql import Sql, literal, literals
 
@@ -100,9 +99,16 @@ def read_time(text: Sql, form: str = ANY_TIME) -> Sql:
 def read_utc_time(text: Sql) -> Sql:
     """A time in any form, moved to UTC by its offset; without one it is taken to be UTC."""
     tail = f"substring(rtrim({text}), -6)"
-    hhmm = f"if(rlike({tail}, {literal(_OFFSET)}), try_cast(replace({tail}, ':') AS int), 0)"
-    utc = f"timestampadd(MINUTE, -({hhmm} DIV 100 * 60 + {hhmm} % 100), {read_time(text)})"
-    return f"if({utc} BETWEEN {literal(datetime.min)} AND {literal(datetime.max)}, {utc}, NULL)"
+    hours, minutes = f"substr({tail}, 1, 3)", f"overlay({tail} PLACING '' FROM 2 FOR 3)"
+    offset = f"try_cast({hours} AS int) * 60 + try_cast({minutes} AS int)"
+    shift = f"if(rlike({tail}, {literal(_OFFSET)}), {offset}, 0)"
+    return _within_calendar(f"timestampadd(MINUTE, -{shift}, {read_time(text)})")
+
+
+def _within_calendar(time: Sql) -> Sql:
+    """Null outside the years 1 to 9999. Unlike a range test, clamping computes ``time`` once."""
+    before, after = "TIMESTAMP_NTZ'0000-12-31 23:59:59.999999'", "TIMESTAMP_NTZ'+10000-01-01'"
+    return f"nullif(nullif(least(greatest({time}, {before}), {after}), {after}), {before})"
 
 
 def read_boolean(text: Sql) -> Sql:

@@ -73,7 +73,7 @@ def conform(
         keep: Further columns to pass through.
         defaults: Values for columns that the feed leaves out.
     """
-    # A required field is judged by its typed value, so that it is parsed only once.
+    # A required field is checked by its typed value, so that it is parsed only once.
     required = [field for field in fields if field.required]
     other_faults = [
         fault
@@ -81,13 +81,13 @@ def conform(
         for name, fault in field.faults.items()
         if name == "too_long" or not field.required
     ]
-    typed = raw.where(f"NOT {any_of(other_faults)}").selectExpr(
-        computed_once(*(field.value for field in required)),
+    typed = raw.selectExpr(
+        computed_once(*(field.value for field in required), f"{any_of(other_faults)} AS _faulty"),
         *(field.value for field in fields if not field.required),
         *map(quoted, keep),
     )
     return pick(
-        typed.where(none_null(field.name for field in required)),
+        typed.where(f"NOT _faulty AND {none_null(field.name for field in required)}"),
         [*(field.name for field in fields), *keep],
         *(f"{value} AS {quoted(name)}" for name, value in (defaults or {}).items()),
     )

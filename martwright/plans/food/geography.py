@@ -82,7 +82,7 @@ GEOGRAPHY = ("state_iso", "is_union_territory", "is_state_capital_city", "market
 
 
 def add_geography(locations: DataFrame) -> DataFrame:
-    """Add the `GEOGRAPHY` columns, judged by the exact ``city`` and ``state`` as sent."""
+    """Add the `GEOGRAPHY` columns, from the exact ``city`` and ``state`` as sent."""
     code = decode("state", STATE_CODES, default=literal(UNKNOWN_STATE))
     tiers = {tier: f"city IN ({literals(cities)})" for tier, cities in MARKET_TIERS.items()}
     return locations.selectExpr(

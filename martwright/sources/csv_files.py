@@ -2,7 +2,7 @@
 
 Every file has one header line and may be compressed. There are two ways to read one. `read_records`
 lets quoted values span lines and fails on a malformed record. `read_lines` with `well_formed`
-judges each line on its own, so that a stray quote can't swallow the lines after it, and lets Spark
+takes each line on its own, so that a stray quote can't swallow the lines after it, and lets Spark
 split large files over many tasks.
 """
 

@@ -25,6 +25,8 @@ from martwright.sources.stage import DELTA, INITIAL, Stage
 from martwright.sources.tables import Table, batch_at, clock_of
 
 _FILE = ["loaded_at", "src_file"]
+# A file is spread over this many shuffle keys; adaptive execution splits larger ones further.
+_LANES_PER_FILE = 4
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -113,14 +115,16 @@ class FileReplay:
         return max(self.deliver(backdate))
 
     def _write(self, feed: str, values: DataFrame, options: dict) -> None:
+        spread = values.selectExpr("*", f"pmod(hash(*), {_LANES_PER_FILE}) AS _lane")
+
         def write(codec: str) -> None:
             (
-                values.where(f"endswith(src_file, '.gz') = {codec == 'gzip'}")
-                .hint("rebalance", *_FILE)
+                spread.where(f"endswith(src_file, '.gz') = {codec == 'gzip'}")
+                .hint("rebalance", *_FILE, "_lane")
                 .selectExpr(
                     "loaded_at AS load",
                     "url_encode(src_file) AS src_file",
-                    "* EXCEPT (loaded_at, src_file)",
+                    "* EXCEPT (loaded_at, src_file, _lane)",
                 )
                 .write.partitionBy("load", "src_file")
                 .options(**options, **_VERBATIM, compression=codec)
