@@ -230,9 +230,8 @@ def fact_order_line(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
 
 def fact_incremental(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The fact maintained load by load, where untouched rows keep their old dimension versions."""
-    archive = Archive(spark, source_dir)
     warehouse = FoodWarehouse(Folder.scratch(spark, "food"))
-    run_together(spark, [partial(each.backfill, archive) for each in warehouse.feeds.values()])
+    warehouse.backfill(Archive(spark, source_dir))
     warehouse.refine(as_of)
     return warehouse.fact_with_versions()
 

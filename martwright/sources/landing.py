@@ -28,8 +28,8 @@ _ROW_BITS = 33
 
 
 def landed_files(table: Table, batch: int) -> list[StagedFile]:
-    """The files that make up a batch of a landing table."""
-    return [StagedFile(*file) for file in table.note(batch)]
+    """The files that make up a batch of a landing table; none if it was backfilled."""
+    return [StagedFile(*file) for file in table.note(batch) or ()]
 
 
 def new_files(table: Table, offered: Sequence[StagedFile]) -> list[StagedFile]:

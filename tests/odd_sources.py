@@ -6,6 +6,7 @@ purpose. Keys come from tiny ranges, so they repeat within and across loads and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -227,8 +228,9 @@ def _as_table(rows: list[dict]) -> pa.Table:
     return pa.table({n: pa.array([row.get(n) for row in rows], TYPES.get(n)) for n in names})
 
 
-def write_odd_sources(folder: Path, seed: int = SEED, keep_rows: bool = True) -> str:
-    """Store the tables in ``folder``, or only their schemas, and return its path."""
-    for name, table in odd_tables(seed).items():
-        pq.write_table(table if keep_rows else table.slice(0, 0), folder / f"{name}.parquet")
+def write_odd_sources(folder: Path, keep: Callable[[str, dict], bool] | None = None) -> str:
+    """Store the tables in ``folder``, with the rows to ``keep(table_name, row)``, and name it."""
+    for name, table in odd_tables().items():
+        kept = [keep is None or keep(name, row) for row in table.to_pylist()]
+        pq.write_table(table.filter(kept), folder / f"{name}.parquet")
     return str(folder)

@@ -1,4 +1,4 @@
-"""Queries on tables without rows, and on the paths that only large or long-lived tables take."""
+"""Queries on missing rows and loads, and on paths that only large or long-lived tables take."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from martwright.plans.movie import biases, models
 from martwright.session import run_together
 from martwright.sources import tables
 from martwright.sources.archive import Archive
-from tests.odd_sources import write_odd_sources
+from tests.odd_sources import LOADS, write_odd_sources
 from tests.support import bag
 from tests.test_queries import compare
 
@@ -19,7 +19,7 @@ def compare_all(spark, source_dir: str, *names: str) -> None:
 def test_sources_without_rows_give_empty_tables(spark, tmp_path):
     compare_all(
         spark,
-        write_odd_sources(tmp_path, keep_rows=False),
+        write_odd_sources(tmp_path, keep=lambda name, row: False),
         *(f"{name}_warehouse_build" for name in ("food", "hotel", "rental", "movie", "sales")),
         "food_lifetime_kpis",
         "food_stream_customer_history",
@@ -30,6 +30,28 @@ def test_sources_without_rows_give_empty_tables(spark, tmp_path):
     )
 
 
+def test_feeds_may_sit_out_a_load(spark, tmp_path):
+    first, middle, last = LOADS
+    silent_in = {
+        **dict.fromkeys(["food_orders", "host", "movie_tags"], first),
+        **dict.fromkeys(["food_deliveries", "rental_bookings", "movie_ratings"], middle),
+        **dict.fromkeys(["food_order_items", "menu", "listing"], last),
+    }
+
+    def keep(name: str, row: dict) -> bool:
+        feed = row.get("feed", name)
+        return feed not in silent_in or row["loaded_at"] != silent_in[feed]
+
+    compare_all(
+        spark,
+        write_odd_sources(tmp_path, keep),
+        *(f"{name}_warehouse_build" for name in ("food", "rental", "movie")),
+        "food_fact_incremental",
+        "rental_dim_hosts",
+        "late_row_audit",
+    )
+
+
 def test_narrowed_compacted_and_shuffled_tables_give_the_same_rows(spark, odd_sources, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)

@@ -1,5 +1,7 @@
 """What the stored food tables promise beyond their final rows."""
 
+from datetime import datetime
+
 import pytest
 
 from martwright.operators.governance import column_tags
@@ -64,6 +66,17 @@ def test_locations_are_enriched_and_keep_their_lineage_until_they_change(folder)
     assert violations == {("modifieddate", "unreadable", "soon"): 2}
 
 
+def test_files_can_follow_a_backfill(archive, folder):
+    stage, tables = Stage(folder / "stage"), FeedTables(folder / "food", feeds.ORDER_LINES)
+    tables.backfill(archive)
+    write_file(stage.folder, "delta/order-items/a.csv", "header\n9000,1,1,1,1,1,,\n")
+    files = new_files(tables.landing, stage.files("order-items")["order-items"])
+    land_records(tables.landing, files, feeds.ORDER_LINES.layout(), datetime(2026, 1, 1))
+    tables.refine()
+    newest = tables.hub.read().orderBy("order_line_sk", ascending=False).first()
+    assert (newest.order_line_id, newest.src_file) == (9000, "delta/order-items/a.csv")
+
+
 def test_building_the_whole_fact_again_adds_no_rows_and_keeps_keys(frame, folder):
     schema = "order_line_id bigint, subtotal int, order_year int"
     merge_whole_fact(fact_table(folder), 1, frame(schema))

@@ -18,7 +18,7 @@ from martwright.sources.csv_files import write_seed
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
 from tests.odd_sources import LOADS
-from tests.support import assert_matches_sql, bag, final_plan, stop_before_writing
+from tests.support import assert_matches_sql, bag, final_plan, stop_before_writing, write_file
 
 
 def run_with_stops(run, clocks, stops):
@@ -57,6 +57,15 @@ def test_food_warehouse(spark, folder, odd_sources):
     assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2024", one_year)
 
 
+def test_a_later_run_without_new_files_finishes_a_half_landed_load(spark, folder):
+    stage, root = folder / "stage", folder / "food"
+    write_file(stage, "initial/order-items/a.csv", "header\n1,1,1,1,1,1,,\n")
+    with stop_before_writing("landing/menu"):
+        run_food_warehouse(spark, stage.path, root.path, LOADS[0])
+    warehouse = run_food_warehouse(spark, stage.path, root.path, LOADS[1])
+    assert bag(warehouse.feeds["order-items"].hub.read(), "inserted_at") == bag([(LOADS[0],)])
+
+
 def test_hotel_warehouse(spark, folder, odd_sources):
     replay = FileReplay(Stage(folder / "stage"))
     add_hotel_files(replay, Archive(spark, odd_sources))
