@@ -1,5 +1,5 @@
 WITH names AS (
-    SELECT tag_name, avg(relevance_score::DECIMAL(18, 4)) AS avg_relevance,
+    SELECT tag_name, avg(round(relevance_score * 10000)) / 10000 AS avg_relevance,
         count(DISTINCT movie_id) AS movies_tagged
     FROM movie_fact_scores JOIN movie_dim_tags USING (tag_id)
     GROUP BY ALL
