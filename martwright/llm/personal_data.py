@@ -61,16 +61,21 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def identifiers(text: str) -> list[Identifier]:
-    """All plain identifiers of a text, and those disguised ones that have another span."""
+    """All plain identifiers of a text, and those disguised ones that have another span.
+
+    A plain number is whole: a word such as "one" beside it isn't taken for a further digit.
+    """
     found = {
         (kind, *match.span()): Identifier(kind, *match.span(), True, match[0])
         for kind, match in _detect(text)
     }
     plain = Rewritten(text, DEOBFUSCATION)
     if plain.text != text:
+        edges = {(kind, edge) for kind, *span in found if kind != "email" for edge in span}
         for kind, match in _detect(plain.text):
             span = plain.source_span(*match.span())
-            found.setdefault((kind, *span), Identifier(kind, *span, False, match[0]))
+            if edges.isdisjoint((kind, edge) for edge in span):
+                found.setdefault((kind, *span), Identifier(kind, *span, False, match[0]))
     return sorted(found.values(), key=lambda x: (x.start, KINDS.index(x.kind), x.end))
 
 
