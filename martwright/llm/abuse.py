@@ -7,10 +7,11 @@ logistic scores. A text is toxic if any of its hits is abusive.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_right
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from martwright.llm.optimizer import minimize
 from martwright.llm.words import SPACE, Words, code_points, fold_letters
 
 CONTEXT_WORDS = 5
-NEARBY_WORDS = 100
+NEARBY_WORDS = 200
 
 # Signs that stand for letters inside a word.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
@@ -36,7 +37,16 @@ ADDRESSING_WORDS = frozenset("you your youre yourself dich bist toi vous eres us
 DENYING_WORDS = frozenset("not never nobody isn aren kein keine jamais nunca".split())
 
 # Each feature with the weight that it keeps unless labels say otherwise.
-TERM_WEIGHTS = {"exact": 3.0, "stem": 2.0, "misspelled": 2.0, "edit_share": -15.0, "nearby": 2.5}
+TERM_WEIGHTS = {
+    "exact": 3.0,
+    "stem": 2.0,
+    "misspelled": 2.0,
+    "edit_share": -15.0,
+    "ambiguity": -5.0,
+    "exact_nearby": 2.5,
+    "misspelled_nearby": 2.5,
+    "text_length": 0.0,
+}
 CONTEXT_WEIGHTS = {"quoted": -5.0, "reported": -4.5, "addressed": 2.0, "denied": -3.5}
 PRIOR_WEIGHTS = (-4.0, *TERM_WEIGHTS.values(), *CONTEXT_WEIGHTS.values())
 
@@ -80,11 +90,13 @@ class AbuseModel:
     Attributes:
         terms: Words in lower case, and stems that end in ``*``.
         innocent: Ordinary words that happen to lie near a term, and are never hits.
+        ambiguity: For a term that isn't always abusive, the share of its uses in clean texts.
         weights: The logit of a text without hits, then one weight per feature of a `Hit`.
     """
 
     terms: Sequence[str]
     innocent: frozenset[str] = frozenset()
+    ambiguity: Mapping[str, float] = field(default_factory=dict)
     weights: Sequence[float] = PRIOR_WEIGHTS
 
     @cached_property
@@ -97,28 +109,30 @@ class AbuseModel:
         spoken, offsets = words.data.tobytes().decode("utf-32-le"), words.offsets()
 
         def between(first: int, last: int) -> list[str]:
-            return spoken[words.starts[first] : words.ends[last - 1]].split() if last > first else []
-
-        matches = np.stack(self._automaton.match(words.data, words.starts, words.ends), axis=1)
-        spans = zip(words.starts[matches[:, 0]].tolist(), words.ends[matches[:, 0]].tolist())
-        matches = matches[[spoken[start:end] not in self.innocent for start, end in spans]]
-        found: list[list[Hit]] = [[] for _ in texts]
-        cuts = np.searchsorted(matches[:, 0], offsets)
-        for row in np.flatnonzero(np.diff(cuts)).tolist():
-            own = matches[cuts[row] : cuts[row + 1]]
-            quotes = [edge for match in _QUOTATION.finditer(texts[row]) for edge in match.span()]
-            nearby = np.searchsorted(own[:, 0], own[:, :1] + [-NEARBY_WORDS, NEARBY_WORDS + 1])
-            for (place, number, edits), (first, last) in zip(own.tolist(), nearby.tolist()):
-                term, [word] = self.terms[number], between(place, place + 1)
-                start = int(words.starts[place] - words.text_offsets[row])
+            return [spoken[words.starts[place] : words.ends[place]] for place in range(first, last)]
+
+        def in_context(row: int, matches: list[list[int]]) -> Iterator[Hit]:
+            quotes = [edge for quote in _QUOTATION.finditer(texts[row]) for edge in quote.span()]
+            places = [place for place, _, _ in matches]
+            spellings = [between(place, place + 1)[0] for place in places]
+            for word, (place, number, edits) in zip(spellings, matches):
+                term, start = self.terms[number], int(words.starts[place] - words.text_offsets[row])
+                first, last = (bisect_right(places, place + x * NEARBY_WORDS) for x in (-1, 1))
                 before = between(max(place - CONTEXT_WORDS, offsets[row]), place)
                 after = between(place + 1, min(place + 1 + CONTEXT_WORDS, offsets[row + 1]))
+                nearby = {spellings[n]: matches[n][2] > 0 for n in range(first, last)}
+                del nearby[word]
                 features = (
-                    *_term_features(term, edits, len(set(own[first:last, 1].tolist())) - 1),
+                    *self._term_features(term, edits, list(nearby.values())),
+                    math.log2(max((offsets[row + 1] - offsets[row]) / NEARBY_WORDS, 1)),
                     *_context_features(bisect_right(quotes, start) % 2 == 1, before, after),
                 )
-                found[row].append(Hit(start, start + len(word), word, term, edits, features))
-        return found
+                yield Hit(start, start + len(word), word, term, edits, features)
+
+        found = np.stack(self._automaton.match(words.data, words.starts, words.ends), axis=1)
+        found = found[[self.innocent.isdisjoint(between(x, x + 1)) for x in found[:, 0].tolist()]]
+        by_text = np.split(found, np.searchsorted(found[:, 0], offsets[1:]))[:-1]
+        return [list(in_context(n, own.tolist())) if len(own) else [] for n, own in enumerate(by_text)]
 
     def hit_scores(self, hits: Sequence[Hit]) -> np.ndarray:
         """The probability that each hit is abusive."""
@@ -150,11 +164,11 @@ class AbuseModel:
 
         return replace(self, weights=tuple(minimize(gradient, prior, 400, 0.1).tolist()))
 
-
-def _term_features(term: str, edits: int, other_terms: int) -> list[float]:
-    stem = term.endswith(STEM_MARK)
-    kinds = [not edits and not stem, not edits and stem, edits > 0]
-    return [*map(float, kinds), edits / len(term), float(min(other_terms, 3))]
+    def _term_features(self, term: str, edits: int, misspelled: list[bool]) -> list[float]:
+        stem = term.endswith(STEM_MARK)
+        kinds = [not edits and not stem, not edits and stem, edits > 0]
+        nearby = [min(misspelled.count(kind), 3) for kind in (False, True)]
+        return list(map(float, [*kinds, edits / len(term), self.ambiguity.get(term, 0), *nearby]))
 
 
 def _context_features(quoted: bool, before: list[str], after: list[str]) -> list[float]:

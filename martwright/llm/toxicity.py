@@ -23,14 +23,16 @@ from martwright.session import materialize
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 MAX_CANDIDATE_TERMS = 20_000
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 9)
 TERM_LENGTHS = range(3, 31)
 
 _MIN_SUPPORT = 3
-_MIN_PRECISION = 0.9
+_SURE_SUPPORT = 10
+_MIN_LIFT = 8
 _HITS_THAT_EXPLAIN = 2
 _STEM_DISCOUNT = 0.8
 
+_TALLY = "map<string, int>"
 _HIT = "start: long, end: long, word: string, term: string, edits: int"
 
 
@@ -97,7 +99,8 @@ def train_abuse_model(
     examples = texts.join(F.broadcast(chosen), "id").groupBy("text")
     examples = materialize(examples.agg(F.max("toxic").alias("toxic")), "toxicity-examples")
 
-    model = AbuseModel(sorted({*known_terms, *_learn_terms(examples)}))
+    ambiguity = _learn_terms(examples)
+    model = AbuseModel(sorted({*known_terms, *ambiguity}), ambiguity=ambiguity)
     find = per_chunk(
         lambda texts: model.hits(texts.to_pylist()),
         f"array<struct<{_HIT}, features: array<double>>>",
@@ -123,35 +126,46 @@ def _term_counts(texts: pa.Array) -> list[Counter]:
     words = spoken_words(texts.to_pylist())
     spoken, tallies = words.data.tobytes().decode("utf-32-le"), []
     for start, end in pairwise(words.text_offsets.tolist()):
-        own = [word for word in spoken[start:end].split() if len(word) in TERM_LENGTHS]
-        stems = [word[:n] + STEM_MARK for n in STEM_LENGTHS for word in own if len(word) >= n]
-        tallies.append(Counter(own + stems))
+        tally = Counter(word for word in spoken[start:end].split() if len(word) in TERM_LENGTHS)
+        for word, count in list(tally.items()):
+            for length in STEM_LENGTHS:
+                if length > len(word):
+                    break
+                stem = word[:length] + STEM_MARK
+                tally[stem] = tally.get(stem, 0) + count
+        tallies.append(tally)
     return tallies
 
 
-def _learn_terms(examples: DataFrame) -> list[str]:
-    terms_of = per_chunk(lambda texts: [list(x) for x in _term_counts(texts)], "array<string>")
-    support = (
+def _learn_terms(examples: DataFrame) -> dict[str, float]:
+    """The terms that explain the toxic texts, each with the share of its uses that are clean."""
+    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    terms_of = per_chunk(lambda texts: [list(x.items()) for x in _term_counts(texts)], _TALLY)
+    uses = (
         examples.select("toxic", terms_of("text").alias("terms"))
-        .select("toxic", F.explode("terms").alias("term"))
+        .select("toxic", F.explode("terms").alias("term", "uses"))
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("support"), F.count("*").alias("texts"))
-        .where(f"support >= {_MIN_SUPPORT} AND support >= {_MIN_PRECISION} * texts")
+        .agg(
+            F.count_if("toxic").alias("support"),
+            F.expr("sum(if(toxic, uses, 0))").alias("abusive"),
+            F.expr("sum(if(toxic, 0, uses))").alias("harmless"),
+        )
+        .where(f"support >= {_MIN_SUPPORT} AND abusive * {clean} > harmless * {_MIN_LIFT * toxic}")
     )
-    best = support.orderBy(F.desc("support"), "term").limit(MAX_CANDIDATE_TERMS)
-    candidates = {row.term for row in best.collect()}
+    best = uses.orderBy(F.desc("support"), "term").limit(MAX_CANDIDATE_TERMS)
+    candidates = dict(best.selectExpr("term", "harmless / (harmless + abusive)").collect())
 
     def tally(texts: pa.Array) -> list[list[tuple[str, int]]]:
-        return [[(x, own[x]) for x in candidates & own.keys()] for own in _term_counts(texts)]
+        return [[x for x in own.items() if x[0] in candidates] for own in _term_counts(texts)]
 
-    tallies = examples.where("toxic").select(per_chunk(tally, "map<string, int>")("text"))
-    terms = _explain([row[0] for row in tallies.collect()])
+    tallies = examples.where("toxic").select(per_chunk(tally, _TALLY)("text"))
+    terms = _explain([row[0] for row in tallies.collect()], candidates)
     stems = tuple(term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK))
     forms = (x for x in candidates if x.startswith(stems) and not x.endswith(STEM_MARK))
-    return [*terms, *forms]
+    return {term: candidates[term] for term in (*terms, *forms)}
 
 
-def _explain(tallies: list[Mapping[str, int]]) -> list[str]:
+def _explain(tallies: list[Mapping[str, int]], ambiguity: Mapping[str, float]) -> list[str]:
     """A greedy cover: again and again, the term found in most toxic texts that still lack hits.
 
     Rare words that merely sit in a much copied toxic text lose to the real terms of that text,
@@ -165,10 +179,11 @@ def _explain(tallies: list[Mapping[str, int]]) -> list[str]:
 
     def entry(term: str) -> tuple[float, int, str]:
         gain = sum(hits[text] < _HITS_THAT_EXPLAIN for text in holders[term])
+        gain *= 1 - ambiguity[term]
         return -gain * (_STEM_DISCOUNT if term.endswith(STEM_MARK) else 1), -len(term), term
 
     queue, chosen = sorted(map(entry, holders)), []
-    while queue and -queue[0][0] >= _MIN_SUPPORT:
+    while queue and queue[0][0] < 0:
         known = heapq.heappop(queue)
         term = known[-1]
         if any(_same_words(term, other) for other in chosen):
@@ -176,9 +191,10 @@ def _explain(tallies: list[Mapping[str, int]]) -> list[str]:
         if (current := entry(term)) != known:
             heapq.heappush(queue, current)
             continue
-        chosen.append(term)
-        for text in holders[term]:
-            hits[text] += tallies[text][term]
+        if -known[0] >= _MIN_SUPPORT or (len(holders[term]) >= _SURE_SUPPORT and not ambiguity[term]):
+            chosen.append(term)
+            for text in holders[term]:
+                hits[text] += tallies[text][term]
     return chosen
 
 
