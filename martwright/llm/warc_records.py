@@ -63,9 +63,9 @@ def decode_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
+    """The file system of a folder, named as Spark would take it, and the path within that."""
     if urlsplit(folder).scheme:
-        return fs.FileSystem.from_uri(folder)
+        return fs.FileSystem.from_uri(quote(folder, ":/@"))
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 

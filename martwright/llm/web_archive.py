@@ -9,6 +9,7 @@ runs, and only they say which files belong to the collection.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -30,7 +31,8 @@ MAX_ARCHIVE_BYTES = 2**30
 MAX_ARCHIVE_RECORDS = 100_000
 
 _ROWS_AT_ONCE = 256
-_READ_SPLIT_BYTES = 32 * 2**20
+_READ_BYTES_PER_TASK = 64 * 2**20
+_READ_SPLIT_BYTES = 2**20
 _RUN = (
     "url_key string, timestamp string, record_id string, page_id long, record_type string,"
     " payload_digest string, offset long, length long, archive string, rank int"
@@ -97,11 +99,15 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that rows of the index point to, as the archives hold them.
 
     A revisit has an empty ``payload`` and ``refers_to_id``. ``payload_digest`` is computed from
-    what was read. Each task reads a stretch of an archive from front to back.
+    what was read. Each task reads stretches of archives from front to back.
     """
     wanted = ["archive", "offset", "length", "url_key", "timestamp", "position", "capture_no"]
     split = F.expr(f"offset div {_READ_SPLIT_BYTES}")
-    entries = index.select(wanted).repartition("archive", split)
+    # Spark would size the tasks by the small entries, not by the records that they point to.
+    size = index.select(F.zeroifnull(F.sum("length"))).first()[0]
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / _READ_BYTES_PER_TASK), cores)
+    entries = index.select(wanted).repartition(tasks, "archive", split)
     entries = entries.sortWithinPartitions("archive", "offset")
     schema = to_arrow_schema(StructType.fromDDL(_RECORD))
     return entries.mapInArrow(lambda x: _read_archives(x, f"{folder}/archives", schema), _RECORD)
