@@ -110,6 +110,8 @@ class Layout:
         marks = "furniture" if ancestry.in_furniture else "content" * ancestry.in_content
         landmark = self.in_landmark(block) if self.has_landmark else None
         headed = None if self._headline is None else number >= self._headline
+        held = self._unlinked[self._core.last] - self._unlinked[self._core.first]
+        bearing = (headed is not None, self._section is self._core, 2 * held > self._unlinked[-1])
         return [
             *(f"under {name}" for name in sorted(ancestry.tags)),
             f"marks {marks}",
@@ -118,6 +120,7 @@ class Layout:
             f"place {place}",
             f"place {place} {tag}",
             f"place {place} in {ancestry.container.tag}",
+            f"place {place} {bearing}",
             f"headed {headed}",
             f"size {size}",
             f"size {size} {tag}",
@@ -130,7 +133,8 @@ class Layout:
     def _edge(self, number: int) -> str:
         if number == 0:
             return "start"
-        one, other = (self._ancestry[x.element].container for x in self._blocks[number - 1 : number + 1])
+        pair = self._blocks[number - 1 : number + 1]
+        one, other = (self._ancestry[block.element].container for block in pair)
         if one is other:
             return "same container"
         if one.parent is other.parent:

@@ -13,6 +13,9 @@ from martwright.llm.optimizer import minimize
 
 _NEUTRAL = ((0.0, 0.0), (0.0, 0.0))
 
+# Training advances all sequences together, so longer ones are learned from in pieces.
+_PIECE_LENGTH = 256
+
 
 class Position(NamedTuple):
     """An element of a sequence: its features, and the kind of ``edge`` from the one before."""
@@ -36,10 +39,10 @@ class ChainCrf:
             to_off, to_on = (off + from_off[0], on + from_on[0]), (off + from_off[1], on + from_on[1])
             trail.append((to_off[1] > to_off[0], to_on[1] > to_on[0]))
             off, on = max(to_off), max(to_on) + sum(self.weights.get(x, 0.0) for x in features)
-        label, labels = on > off, []
+        label, labels = bool(on > off), []
         for previous in reversed(trail):
             labels.append(label)
-            label = previous[label]
+            label = bool(previous[label])
         return labels[::-1]
 
 
@@ -55,10 +58,11 @@ def train_crf(
     if not positions:
         return ChainCrf({}, {})
     names, features = _numbered([name for position in positions for name in position.features])
-    kinds, edges = _numbered([position.edge for position in positions])
     holders = owners(offsets_of(np.array([len(position.features) for position in positions])))
-    lengths = np.array([len(sequence) for sequence in sequences])
-    depths = ranges(0, lengths)
+    places = ranges(0, np.array([len(sequence) for sequence in sequences]))
+    depths = places % _PIECE_LENGTH
+    cuts = (depths == 0) & (places > 0)
+    kinds, edges = _numbered(["cut" if cut else x.edge for x, cut in zip(positions, cuts)])
     levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
 
     truth = np.array([label for own in labels for label in own], int)

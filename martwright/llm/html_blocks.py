@@ -51,6 +51,8 @@ _ENDS = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
+_OPEN_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass(eq=False)
@@ -88,9 +90,10 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read any text as HTML. Stray end tags are ignored, and open elements end with the page."""
+    """Read any text as HTML. Stray end tags and markup that is cut off are ignored."""
     reader = _Reader()
-    reader.feed(html)
+    # Python refuses to convert numbers of thousands of digits. Eight are already out of range.
+    reader.feed(_LONG_REFERENCE.sub(r"&#0\1", html))
     reader.close()
     return reader.page
 
@@ -143,7 +146,13 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do, where the base class would fail."""
+        return self.parse_bogus_comment(i)
+
     def close(self) -> None:
+        if _OPEN_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
         while self._open:

@@ -19,6 +19,10 @@ _MAIN = f' {LABEL_ATTRIBUTE}="true"'
 _OTHER = f' {LABEL_ATTRIBUTE}="false"'
 
 
+def _as_cell(division: str) -> str:
+    return division and f"<td{division.removeprefix('<div').removesuffix('</div>')}</td>"
+
+
 class PageMaker:
     """Makes one labelled page in one of the `STYLES` from some ``paragraphs``."""
 
@@ -30,16 +34,20 @@ class PageMaker:
         """The page's HTML."""
         top = self._some(0.7, self._notice, self._masthead, self._menu, self._advert, self._crumbs)
         below = self._some(0.5, self._share, self._related, self._comments, self._form)
+        bottom = self._some(0.3, self._advert, self._notice) + self._some(0.9, self._footer)
         nested = self._chance(0.3) and self._style in ("tags", "names")
-        column = self._article(below) if nested else self._article("") + below
-        columns = [column, self._sidebar()] if self._chance(0.7) else [column]
+        article = self._article(below if nested else "")
+        columns = [article if nested else article + below, self._some(0.7, self._sidebar)]
+        if self._style == "table":
+            columns[0] = _as_cell(article) if self._chance(0.6) else f"<td>{columns[0]}</td>"
+            columns[1:] = [f"<td>{columns[1]}</td>", _as_cell(self._some(0.5, self._advert))]
         self._random.shuffle(columns)
         if self._style == "table":
-            middle = f"<table><tr>{''.join(f'<td>{x}</td>' for x in columns)}</tr></table>"
-        else:
-            middle = self._wrapped("".join(map(self._wrapped, columns)))
-            middle = f"<main>{middle}</main>" if self._style == "tags" and self._chance(0.4) else middle
-        bottom = self._some(0.3, self._advert, self._notice) + self._some(0.9, self._footer)
+            rows = [f"<td>{top}</td>", "".join(columns), _as_cell(self._footer())]
+            return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+        middle = self._wrapped("".join(map(self._wrapped, columns)))
+        if self._style == "tags" and self._chance(0.4):
+            middle = f"<main>{middle}</main>"
         return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"
 
     def _chance(self, share: float) -> bool:
@@ -75,7 +83,7 @@ class PageMaker:
 
     def _part(self, tag: str, name: str, inner: str, label: str = _OTHER) -> str:
         """An element that says what it is as far as the style does, and sometimes not at all."""
-        silent = self._style in ("bare", "table") or (label == _OTHER and self._chance(0.15))
+        silent = self._style in ("bare", "table") or (label == _OTHER and self._chance(0.08))
         if silent:
             return f"<div{label}>{inner}</div>"
         if self._style == "tags" and tag != "div":
@@ -132,7 +140,8 @@ class PageMaker:
         return self._part("footer", "footer", self._some(0.5, lambda: self._links(2)) + line)
 
     def _article(self, tail: str) -> str:
-        shape = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
+        shapes = ["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
+        shape, group = self._random.choice(shapes), self._random.choice(["section", "div"])
         rich = self._chance(0.6)
 
         def passage() -> str:
@@ -140,9 +149,13 @@ class PageMaker:
             return shape.format(text) + (self._insert() if rich and self._chance(0.35) else "")
 
         def section() -> str:
-            return f"<section>{self._heading()}{self._several(1, 4, passage)}</section>"
+            heading = self._some(0.7, self._heading)
+            return f"<{group}>{heading}{self._several(1, 4, passage)}</{group}>"
 
-        body = self._several(1, 4, section) if self._chance(0.15) else self._several(1, 10, passage)
+        if self._chance(0.25 if self._style in ("tags", "names") else 0.05):
+            body = self._several(0, 2, passage) + self._several(1, 4, section)
+        else:
+            body = self._several(1, 10, passage)
         body = self._part("div", "text", body, _MAIN) if self._chance(0.3) else body
         tag = self._random.choice(["h1"] * 7 + ["h2"])
         title = f"<{tag}>{self._phrase(1, 12)}</{tag}>" if self._chance(0.9) else ""
