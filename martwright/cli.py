@@ -1,4 +1,4 @@
-"""The command line: one subcommand per warehouse, each safe to rerun after a stop."""
+"""The command line: one subcommand per warehouse, each safe to rerun, and one for reporting."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from martwright.plans.food.dashboard import revenue_dashboard
 from martwright.plans.food.warehouse import run_food_warehouse
 from martwright.plans.hotel.warehouse import run_hotel_warehouse
 from martwright.plans.movie.warehouse import run_movie_warehouse
@@ -48,6 +49,13 @@ def _sales(spark: SparkSession, args: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Print the revenue dashboard of a built food warehouse, as one JSON object per row."""
+    dashboard = revenue_dashboard(spark, args.warehouse, args.year, args.month)
+    for row in dashboard.orderBy("panel", "place").selectExpr("to_json(struct(*))").collect():
+        print(row[0])
+
+
 def _utc_clock(text: str) -> datetime:
     clock = datetime.fromisoformat(text)
     return clock.astimezone(UTC).replace(tzinfo=None) if clock.tzinfo else clock
@@ -55,12 +63,13 @@ def _utc_clock(text: str) -> datetime:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="warehouse")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, reads: str) -> ArgumentParser:
+    def command(name: str, run: Callable, reads: str | None = None) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument(f"--{reads}", required=True, help="the folder to read")
+        if reads:
+            options.add_argument(f"--{reads}", required=True, help="the folder to read")
         options.add_argument("--warehouse", required=True, help="the folder of stored tables")
         return options
 
@@ -74,6 +83,9 @@ def _parser() -> ArgumentParser:
     sales = command("sales", _sales, "stage")
     sales.add_argument("--every", default=MERGE_INTERVAL, help="how often to look for changes")
     sales.add_argument("--drain", action="store_true", help="handle what is pending, then stop")
+    report = command("report", _report)
+    report.add_argument("--year", type=int, help="by default the last year with a delivery")
+    report.add_argument("--month", type=int, help="by default the year's last active month")
     for options in (food, hotel):
         now = datetime.now(UTC).isoformat()
         options.add_argument("--clock", type=_utc_clock, default=now, help="the time of the load")
@@ -83,6 +95,6 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the chosen warehouse."""
+    """Parse the arguments and run the chosen command."""
     args = _parser().parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(), args)

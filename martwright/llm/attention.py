@@ -6,6 +6,9 @@ than ``window - stride`` tokens before it.
 
 With one head, the key projection folds into the query projection and the value projection into
 the output layer, so the embeddings serve as keys and values at no loss.
+
+In all arrays the windows of a batch run along the last axis. The other axes are short, and numpy
+is fast only over a long one.
 """
 
 from __future__ import annotations
@@ -26,12 +29,10 @@ class Weights(NamedTuple):
     query: np.ndarray
     position_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
-    current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
@@ -51,11 +52,10 @@ class Network:
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
-            (self.inputs, self.width),
+            (self.width, self.inputs),
             (self.width, self.width),
             (self.stride, self.window),
-            (2 * self.width, self.classes),
-            (self.classes,),
+            (self.classes, 2 * self.width + 1),
         ]
 
     def weights(self, vector: np.ndarray) -> Weights:
@@ -71,7 +71,7 @@ class Network:
         weights.embedding[:] = random.normal(0, 0.3, weights.embedding.shape)
         weights.query[:] = random.normal(0, 0.1, weights.query.shape)
         weights.position_bias[:] = -0.7 * np.abs(self.distances() - 1)
-        weights.output_bias[:] = np.log(class_shares)
+        weights.output[:, -1] = np.log(class_shares)
         return vector
 
     def distances(self) -> np.ndarray:
@@ -80,77 +80,89 @@ class Network:
 
 
 class Model:
-    """A network with parameters. Its methods take ``inputs`` of shape (windows, window) and the
-    classes that follow the predicting positions, ``targets``, of shape (windows * stride)."""
+    """A network with parameters.
+
+    Its methods take ``inputs`` of shape (window, windows), and as ``targets`` of shape
+    (stride, windows) the classes that follow the predicting positions.
+    """
 
     def __init__(self, network: Network, parameters: np.ndarray):
         self.network = network
         self.parameters = parameters.copy()
         self._weights = network.weights(self.parameters)
-        self._visible = (network.distances() >= 0).astype(parameters.dtype)
         self._gradient = np.zeros_like(parameters)
         self._slopes = network.weights(self._gradient)
+        self._buffers: dict[str, np.ndarray] = {}
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability."""
         state = self._forward(inputs)
-        return np.log(state.odds.take(self._cells(targets)) / state.total_odds)
+        return np.log(state.odds.take(_cells(targets)) / state.total_odds).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """The gradient of ``-shares @ log_probabilities``, valid until the next call."""
+        """The gradient of ``-sum(shares * log_probabilities)``, valid until the next call."""
         weights, slopes, state = self._weights, self._slopes, self._forward(inputs)
         width, stride = self.network.width, self.network.stride
 
         d_logits = state.odds
-        d_logits *= (shares / state.total_odds)[:, None]
-        d_logits.reshape(-1)[self._cells(targets)] -= shares
-        slopes.output[:] = state.hidden.T @ d_logits
-        slopes.output_bias[:] = _sum_first(d_logits)
-        d_current = d_logits @ weights.output[:width].T
-        d_context = (d_logits @ weights.output[width:].T).reshape(state.queries.shape)
-
-        d_scores = d_context @ state.embedded.swapaxes(1, 2)
-        d_scores -= _sum_last(d_scores * state.attention)[..., None]
+        d_logits *= shares.ravel() / state.total_odds
+        d_logits.reshape(-1)[_cells(targets)] -= shares.ravel()
+        slopes.output[:] = d_logits @ state.hidden.T
+        d_current, d_context = (weights.output[:, :-1].T @ d_logits).reshape(2, width, stride, -1)
+
+        d_scores = self._product("d_scores", "dsb,dwb->swb", d_context, state.embedded)
+        context = state.hidden[width:-1].reshape(d_context.shape)
+        d_scores -= np.einsum("dsb,dsb->sb", d_context, context)[:, None]
         d_scores *= state.attention
-        slopes.position_bias[:] = _sum_first(d_scores)
-        d_queries = (d_scores @ state.embedded).reshape(-1, width)
-        slopes.query[:] = state.current.T @ d_queries
-        d_current += d_queries @ weights.query.T
-
-        d_embedded = state.attention.swapaxes(1, 2) @ d_context
-        d_embedded += d_scores.swapaxes(1, 2) @ state.queries
-        d_embedded[:, -stride:] += d_current.reshape(state.queries.shape)
-        for axis, values in enumerate(d_embedded.reshape(-1, width).T):
-            slopes.embedding[:, axis] = np.bincount(inputs.ravel(), values, self.network.inputs)
+        slopes.position_bias[:] = d_scores.sum(axis=2)
+        d_queries = self._product("d_queries", "swb,dwb->dsb", d_scores, state.embedded)
+        slopes.query[:] = d_queries.reshape(width, -1) @ state.hidden[:width].T
+        d_current += np.tensordot(weights.query.T, d_queries, 1)
+
+        d_embedded = self._product("d_values", "swb,dsb->dwb", state.attention, d_context)
+        d_embedded += self._product("d_keys", "swb,dsb->dwb", d_scores, state.queries)
+        d_embedded[:, -stride:] += d_current
+        for slope, values in zip(slopes.embedding, d_embedded):
+            slope[:] = np.bincount(inputs.ravel(), values.ravel(), len(slope))
         return self._gradient
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(len(targets)) * self.network.classes + targets
-
     def _forward(self, inputs: np.ndarray) -> _Activations:
         weights, width, stride = self._weights, self.network.width, self.network.stride
-        embedded = weights.embedding.take(inputs, axis=0)
-        current = embedded[:, -stride:].reshape(-1, width)
-        queries = (current @ weights.query).reshape(-1, stride, width)
-        attention = _exponentiate(queries @ embedded.swapaxes(1, 2), weights.position_bias)
-        attention *= self._visible
-        attention *= 1 / _sum_last(attention)[..., None]
-        hidden = np.hstack([current, (attention @ embedded).reshape(-1, width)])
-        odds = _exponentiate(hidden @ weights.output, weights.output_bias)
-        return _Activations(embedded, current, queries, attention, hidden, odds, _sum_last(odds))
-
-
-def _exponentiate(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    logits += bias
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-
-
-def _sum_last(values: np.ndarray) -> np.ndarray:
-    """A sum as a matrix product, which is several times faster over a short axis."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
-
-
-def _sum_first(values: np.ndarray) -> np.ndarray:
-    ones = np.ones(len(values), values.dtype)
-    return (ones @ values.reshape(len(ones), -1)).reshape(values.shape[1:])
+        embedded = self._buffer("embedded", width, *inputs.shape)
+        weights.embedding.take(inputs, axis=1, out=embedded, mode="clip")
+        hidden = self._buffer("hidden", 2 * width + 1, stride, inputs.shape[1])
+        hidden[:width], hidden[-1] = embedded[:, -stride:], 1
+        queries = np.tensordot(weights.query, hidden[:width], 1)
+
+        attention = self._product("attention", "dsb,dwb->swb", queries, embedded)
+        attention += weights.position_bias[..., None]
+        for visible, scores in enumerate(attention, start=self.network.window - stride + 1):
+            _exponentiate(scores[:visible])
+            scores[visible:] = 0
+        attention *= 1 / attention.sum(axis=1, keepdims=True)
+        np.einsum("swb,dwb->dsb", attention, embedded, out=hidden[width:-1])
+
+        hidden = hidden.reshape(len(hidden), -1)
+        odds = self._buffer("odds", self.network.classes, hidden.shape[1])
+        _exponentiate(np.matmul(weights.output, hidden, out=odds))
+        return _Activations(embedded, queries, attention, hidden, odds, odds.sum(axis=0))
+
+    def _buffer(self, name: str, *shape: int) -> np.ndarray:
+        """An array that is used again for the next batch, as fresh memory is slow to touch."""
+        if name not in self._buffers or self._buffers[name].shape != shape:
+            self._buffers[name] = np.empty(shape, self.parameters.dtype)
+        return self._buffers[name]
+
+    def _product(self, name: str, axes: str, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """An ``einsum`` over width ``d``, stride ``s``, window ``w`` and batch ``b``."""
+        network = self.network
+        sizes = {"d": network.width, "s": network.stride, "w": network.window, "b": one.shape[-1]}
+        return np.einsum(axes, one, other, out=self._buffer(name, *(sizes[x] for x in axes[-3:])))
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    return targets.ravel() * targets.size + np.arange(targets.size)
+
+
+def _exponentiate(logits: np.ndarray) -> None:
+    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

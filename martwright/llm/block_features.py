@@ -37,6 +37,7 @@ class Layout:
         for element in page.elements[1:]:
             self._ancestry[element] = self._inherit(element, self._ancestry[element.parent])
         self.has_landmark = any(map(self.in_landmark, page.blocks))
+        self._marks_content = any(x.in_content and not x.in_furniture for x in self._ancestry.values())
         self._core = self._section = self._find_core(root)
         self._headline = self._find_headline()
         while self._headline is not None and not _holds(self._section, self._headline):
@@ -105,18 +106,21 @@ class Layout:
     def _features(self, number: int) -> list[str]:
         block = self._blocks[number]
         ancestry, tag, place = self._ancestry[block.element], block.element.tag, self._place(number)
+        if ancestry.in_furniture:
+            return ["furniture", f"furniture {place}"]
         size = min((block.text.count(" ") + 1).bit_length(), 7)
         links = min(-(-4 * block.link_chars // len(block.text)), 4)
-        marks = "furniture" if ancestry.in_furniture else "content" * ancestry.in_content
+        content = ancestry.in_content if self._marks_content else None
         landmark = self.in_landmark(block) if self.has_landmark else None
         headed = None if self._headline is None else number >= self._headline
         held = self._unlinked[self._core.last] - self._unlinked[self._core.first]
         bearing = (headed is not None, self._section is self._core, 2 * held > self._unlinked[-1])
         return [
             *(f"under {name}" for name in sorted(ancestry.tags)),
-            f"marks {marks}",
+            f"content {content}",
             f"landmark {landmark}",
             f"landmark {landmark} {tag}",
+            f"landmark {landmark} content {content} {place}",
             f"place {place}",
             f"place {place} {tag}",
             f"place {place} in {ancestry.container.tag}",

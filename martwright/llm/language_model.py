@@ -54,7 +54,7 @@ class LanguageModel:
             inputs, targets = self._split(batch)
             logs = model.log_probabilities(inputs, self.classes.take(targets))
             logs = (logs + self.log_shares.take(targets)) * (targets != self.padding)
-            sums.append(logs.reshape(len(batch), -1).sum(axis=1))
+            sums.append(logs.sum(axis=0))
         return np.add.reduceat(np.concatenate(sums), offsets[:-1]) / np.log(10)
 
     def descend(self, batches: Iterator[pa.RecordBatch], rate: float) -> np.ndarray:
@@ -66,7 +66,7 @@ class LanguageModel:
             seen += len(windows)
             for chosen in _steps(random.permutation(len(windows))):
                 inputs, targets = self._split(windows.take(chosen, axis=0))
-                shares = (targets != self.padding) / np.float32(len(targets))
+                shares = (targets != self.padding) / np.float32(targets.size)
                 optimizer.step(model.gradient(inputs, self.classes.take(targets), shares), rate)
         return np.append(1.0, model.parameters) * seen
 
@@ -84,12 +84,12 @@ class LanguageModel:
         return sliding_window_view(stream, window + 1)[firsts], offsets_of(counts)
 
     def _split(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        targets = windows[:, -self.network.stride :].astype(np.intp).ravel()
-        return self.input_rows.take(windows[:, :-1]), targets
+        ids = windows.T.astype(np.intp, order="C")
+        return self.input_rows.take(ids[:-1]), ids[-self.network.stride :]
 
 
 def _steps(windows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(windows, -(-len(windows) // _WINDOWS_PER_STEP))
+    return np.split(windows, range(_WINDOWS_PER_STEP, len(windows), _WINDOWS_PER_STEP))
 
 
 def subword_ids(text: Column, subwords: Subwords) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.abuse import AbuseModel, Hit, spoken_words
-from martwright.llm.batches import column, per_chunk, text_of
+from martwright.llm.batches import chunks, column, per_chunk, text_of
 from martwright.llm.lexicon import STEM_MARK
 from martwright.session import materialize
 
@@ -32,7 +32,6 @@ _MIN_LIFT = 8
 _HITS_THAT_EXPLAIN = 2
 _STEM_DISCOUNT = 0.8
 
-_TALLY = "map<string, int>"
 _HIT = "start: long, end: long, word: string, term: string, edits: int"
 
 
@@ -137,19 +136,29 @@ def _term_counts(texts: pa.Array) -> list[Counter]:
     return tallies
 
 
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts per term: the toxic texts that have it, and its uses in toxic and clean ones."""
+    for batch in batches:
+        labels = iter(batch["toxic"].to_pylist())
+        for texts in chunks(batch["text"]):
+            support, uses = Counter(), {True: Counter(), False: Counter()}
+            for tally, toxic in zip(_term_counts(texts), labels):
+                uses[toxic].update(tally)
+                support.update(tally.keys() if toxic else ())
+            terms = list(support.keys() | uses[False].keys())
+            counts = {"support": support, "abusive": uses[True], "harmless": uses[False]}
+            columns = {name: [own.get(x, 0) for x in terms] for name, own in counts.items()}
+            if terms:
+                yield pa.record_batch({"term": terms, **columns})
+
+
 def _learn_terms(examples: DataFrame) -> dict[str, float]:
     """The terms that explain the toxic texts, each with the share of its uses that are clean."""
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    terms_of = per_chunk(lambda texts: [list(x.items()) for x in _term_counts(texts)], _TALLY)
     uses = (
-        examples.select("toxic", terms_of("text").alias("terms"))
-        .select("toxic", F.explode("terms").alias("term", "uses"))
+        examples.mapInArrow(_term_uses, "term string, support long, abusive long, harmless long")
         .groupBy("term")
-        .agg(
-            F.count_if("toxic").alias("support"),
-            F.expr("sum(if(toxic, uses, 0))").alias("abusive"),
-            F.expr("sum(if(toxic, 0, uses))").alias("harmless"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("support", "abusive", "harmless")))
         .where(f"support >= {_MIN_SUPPORT} AND abusive * {clean} > harmless * {_MIN_LIFT * toxic}")
     )
     best = uses.orderBy(F.desc("support"), "term").limit(MAX_CANDIDATE_TERMS)
@@ -158,7 +167,7 @@ def _learn_terms(examples: DataFrame) -> dict[str, float]:
     def tally(texts: pa.Array) -> list[list[tuple[str, int]]]:
         return [[x for x in own.items() if x[0] in candidates] for own in _term_counts(texts)]
 
-    tallies = examples.where("toxic").select(per_chunk(tally, _TALLY)("text"))
+    tallies = examples.where("toxic").select(per_chunk(tally, "map<string, int>")("text"))
     terms = _explain([row[0] for row in tallies.collect()], candidates)
     stems = tuple(term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK))
     forms = (x for x in candidates if x.startswith(stems) and not x.endswith(STEM_MARK))

@@ -10,18 +10,17 @@ from martwright.functions.hashing import hash_key
 from martwright.functions.sql import Sql, literal
 from martwright.functions.times import date_parts
 
-MAX_CALENDAR_DAYS = 10_000
 DEFAULT_LOOKBACK_YEARS = 5
 
 
-def date_spine(rows: DataFrame, time: Sql, as_of: date) -> DataFrame:
+def date_spine(rows: DataFrame, time: Sql, as_of: date, max_days: int | None = None) -> DataFrame:
     """One ``calendar_date`` per day from the earliest ``time`` in ``rows`` through ``as_of``.
 
-    Without any time the spine starts five years back. It ends after `MAX_CALENDAR_DAYS` at the
-    latest, which makes it safe to broadcast.
+    Without any time the spine starts five years back. ``max_days`` cuts off its newest days, so
+    never join facts to a spine that has it: one stray early date would make them miss.
     """
     fallback = f"add_months({literal(as_of)}, -12 * {DEFAULT_LOOKBACK_YEARS})"
-    days = f"least(datediff({literal(as_of)}, first_day) + 1, {MAX_CALENDAR_DAYS})"
+    days = f"least(datediff({literal(as_of)}, first_day) + 1, {literal(max_days)})"
     return (
         rows.selectExpr(f"coalesce(date(min({time})), {fallback}) AS first_day")
         .selectExpr("first_day", f"explode(if({days} > 0, sequence(0, {days} - 1), NULL)) AS step")
@@ -29,7 +28,15 @@ def date_spine(rows: DataFrame, time: Sql, as_of: date) -> DataFrame:
     )
 
 
-def calendar_dimension(rows: DataFrame, time: Sql, as_of: date) -> DataFrame:
-    """The `date_spine` with calendar attributes and a key that depends on the date alone."""
-    key = f"{hash_key('calendar_date')} AS date_dim_hk"
-    return date_spine(rows, time, as_of).selectExpr(key, "*", *date_parts("calendar_date"))
+def date_key(day: str) -> Sql:
+    """The calendar's key of a date column. It depends on the date alone, so it needs no join."""
+    return hash_key(day)
+
+
+def calendar_dimension(
+    rows: DataFrame, time: Sql, as_of: date, max_days: int | None = None
+) -> DataFrame:
+    """The `date_spine` with its `date_key` and calendar attributes."""
+    key = f"{date_key('calendar_date')} AS date_dim_hk"
+    spine = date_spine(rows, time, as_of, max_days)
+    return spine.selectExpr(key, "*", *date_parts("calendar_date"))

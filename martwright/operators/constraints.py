@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,11 @@ from martwright.functions.sql import (
     literal,
     none_null,
     quoted,
+    struct_of,
 )
 from martwright.operators.frames import pick
 from martwright.operators.governance import column_tags, tag_columns
+from martwright.session import kept
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,26 @@ def conform(
         keep: Further columns to pass through.
         defaults: Values for columns that the feed leaves out.
     """
+    return pick(
+        _typed(raw, fields, *map(quoted, keep)).where("_accepted"),
+        [*(field.name for field in fields), *keep],
+        *(f"{value} AS {quoted(name)}" for name, value in (defaults or {}).items()),
+    )
+
+
+@contextmanager
+def screened(
+    raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The results of `conform` and `rejected_rows`, from one pass that is kept for the block."""
+    names = [*(field.name for field in fields), *keep]
+    typed = _typed(raw, fields, *map(quoted, keep), f"{struct_of(raw.columns)} AS _raw")
+    with kept(pick(typed, names, "_accepted", "if(_accepted, NULL, _raw) AS _raw")) as rows:
+        refused = rows.where("NOT _accepted").selectExpr("_raw.*")
+        yield pick(rows.where("_accepted"), names), rejected_rows(refused, fields)
+
+
+def _typed(raw: DataFrame, fields: Sequence[Field], *more: Sql) -> DataFrame:
     # A required field is checked by its typed value, so that it is parsed only once.
     required = [field for field in fields if field.required]
     other_faults = [
@@ -84,13 +107,10 @@ def conform(
     typed = raw.selectExpr(
         computed_once(*(field.value for field in required), f"{any_of(other_faults)} AS _faulty"),
         *(field.value for field in fields if not field.required),
-        *map(quoted, keep),
-    )
-    return pick(
-        typed.where(f"NOT _faulty AND {none_null(field.name for field in required)}"),
-        [*(field.name for field in fields), *keep],
-        *(f"{value} AS {quoted(name)}" for name, value in (defaults or {}).items()),
+        *more,
     )
+    accepted = f"NOT _faulty AND {none_null(field.name for field in required)}"
+    return typed.selectExpr("*", f"{accepted} AS _accepted")
 
 
 def is_rejected(fields: Sequence[Field]) -> Sql:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from martwright.functions.hashing import surrogate_key
 from martwright.functions.sql import Sql, listed, literal, none_null, quoted, struct_of
-from martwright.operators.frames import aggregate, columns_except, pick
+from martwright.operators.frames import aggregate, columns_except, pick, union_all
 from martwright.operators.joins import lookup
 from martwright.operators.merge import latest_per_key
 
@@ -94,6 +94,41 @@ def current_versions(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pick(per_key, keys, "_current.*")
 
 
+def history_faults(versions: DataFrame, key: str, hash_key: str) -> dict[str, DataFrame]:
+    """The failing rows of four checks on a stored dimension.
+
+    They are the keys without exactly one current version, the versions that end before or after
+    the next one starts, and those whose ``hash_key`` is null or shared.
+    """
+    key_column, hash_column = quoted(key), quoted(hash_key)
+    keys = aggregate(versions, [key_column], "count_if(is_current_row) AS current_versions")
+    in_time = f"PARTITION BY {key_column} ORDER BY eff_start_ts, eff_end_ts NULLS LAST"
+    followed = versions.selectExpr("*", f"lead(eff_start_ts) OVER ({in_time}) AS next_start_ts")
+    followed = followed.where("next_start_ts IS NOT NULL")
+    shared = aggregate(versions, [hash_column], "count(*) AS holders").where("holders > 1")
+    clashes = lookup(versions, shared, [hash_key], "left")
+    return {
+        "bad_current_keys": keys.where("current_versions <> 1"),
+        "gap_count": followed.where("eff_end_ts < next_start_ts"),
+        "overlap_count": followed.where("eff_end_ts IS NULL OR eff_end_ts > next_start_ts"),
+        "bad_hash_keys": clashes.where(f"{hash_column} IS NULL OR holders IS NOT NULL"),
+    }
+
+
+def history_integrity(versions: DataFrame, key: str, hash_key: str) -> DataFrame:
+    """One row with a dimension's size, the count of each of its `history_faults`, and whether it
+    ``passed``."""
+    findings = {
+        "key_count": pick(versions, [key]).distinct(),
+        "version_count": versions,
+        "current_count": versions.where("is_current_row"),
+        **(faults := history_faults(versions, key, hash_key)),
+    }
+    tallied = union_all(rows.selectExpr(f"{literal(x)} AS kind") for x, rows in findings.items())
+    counts = tallied.selectExpr(*(f"count_if(kind = {literal(x)}) AS {x}" for x in findings))
+    return counts.selectExpr("*", f"{' + '.join(faults)} = 0 AS passed")
+
+
 def snapshot_changes(
     newest: DataFrame | None,
     source: DataFrame,

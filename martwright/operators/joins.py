@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql import Sql, all_of, quoted
+from martwright.functions.sql import Sql, all_of, quoted, struct_of
 from martwright.operators.frames import pick
 
 MAX_SUMMARY_ROWS = 100_000
@@ -39,12 +39,15 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary of a few short columns now, and mark it for broadcast if it is small.
 
     The planner takes a summary to be as large as its input, and would start shuffling the other
-    side of a join before learning better. A large one is returned as it is, to be shuffled.
+    side of a join before learning better. A large one is returned as it is, to be shuffled. Rows
+    are measured before they are fetched, so no more than `MAX_BROADCAST_BYTES` ever are.
     """
-    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    is_short = f"{_row_bytes(summary)} <= {MAX_BROADCAST_BYTES // (MAX_SUMMARY_ROWS + 1)}"
+    rows = summary.selectExpr(f"if({is_short}, {struct_of(summary.columns)}, NULL) AS row")
+    head = rows.limit(MAX_SUMMARY_ROWS + 1).selectExpr("row IS NULL", "row.*").toArrow()
+    if head.num_rows > MAX_SUMMARY_ROWS or any(head[0].to_pylist()):
         return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    return F.broadcast(summary.sparkSession.createDataFrame(head.remove_column(0), summary.schema))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -52,13 +55,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Otherwise all ``rows``: filtering would take the very shuffle that it is meant to save.
     """
-    lengths = [f"zeroifnull(octet_length(string({quoted(name)})))" for name in wanted.columns]
-    size = wanted.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {' + '.join(lengths)})").first()[0]
+    size = wanted.selectExpr(f"sum({_row_bytes(wanted)})").first()[0]
     if (size or 0) > MAX_BROADCAST_BYTES:
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def _row_bytes(rows: DataFrame) -> Sql:
+    lengths = [f"zeroifnull(octet_length(string({quoted(name)})))" for name in rows.columns]
+    return " + ".join([str(_ROW_OVERHEAD_BYTES), *lengths])
+
+
 @dataclass(frozen=True)
 class Extension:
     """One step of a wide table: which ``columns`` of which ``table`` to add, matched on ``keys``.

@@ -8,12 +8,9 @@ the source tables and the other files by name. It may also call the `HELPERS` on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
-from martwright.plans.food.geography import MARKET_TIERS, STATE_CODES
-
 # `#0` is a helper's first argument and `#1` the rest. A helper may use those below it.
 HELPERS = {
     "kpis": """
@@ -83,18 +80,10 @@ def _expanded(sql: str) -> str:
     return sql
 
 
-def _code_list(columns: str, pairs: Iterable[tuple[str, str]]) -> str:
-    return f"SELECT * FROM (VALUES {', '.join(map(repr, pairs))}) AS codes ({columns})\n"
-
-
 @cache
 def _statements() -> dict[str, str]:
     files = Path(__file__).parent.glob("*/sql/*.sql")
-    tiers = [(city, tier) for tier, cities in MARKET_TIERS.items() for city in cities]
-    return {file.stem: _expanded(file.read_text()) for file in files} | {
-        "state_codes": _code_list("sent_state, code", STATE_CODES.items()),
-        "city_tiers": _code_list("city, tier", tiers),
-    }
+    return {file.stem: _expanded(file.read_text()) for file in files}
 
 
 def _inputs(select: str, found: dict[str, str]) -> dict[str, str]:

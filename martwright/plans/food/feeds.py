@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,7 +19,7 @@ from martwright.functions.parsing import (
     read_whole,
 )
 from martwright.functions.sql import Sql
-from martwright.operators.constraints import Field, conform
+from martwright.operators.constraints import Field, conform, screened
 from martwright.operators.governance import EMAIL_MASK, PHONE_MASK
 from martwright.plans.food.geography import GEOGRAPHY, add_geography
 from martwright.sources.archive import Archive, Source
@@ -28,6 +29,8 @@ from martwright.sources.landing import FILE_LINEAGE
 # What the feeds write for a missing value.
 NULL_TOKENS = ("", "NULL", r"\N")
 
+_ARRIVAL = (*FILE_LINEAGE, "ingested_at", "row_no")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -69,7 +72,15 @@ class Feed:
 
     def accepted(self, landed: DataFrame) -> DataFrame:
         """The landed rows that the hub accepts, typed, with their lineage and order of arrival."""
-        typed = conform(landed, self.fields, keep=[*FILE_LINEAGE, "ingested_at", "row_no"])
+        return self._enriched(conform(landed, self.fields, keep=_ARRIVAL))
+
+    @contextmanager
+    def screened(self, landed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The `accepted` and the rejected rows, parsed once for all jobs in the block."""
+        with screened(landed, self.fields, keep=_ARRIVAL) as (typed, rejected):
+            yield self._enriched(typed), rejected
+
+    def _enriched(self, typed: DataFrame) -> DataFrame:
         return self.enrich(typed) if self.enrich else typed
 
 

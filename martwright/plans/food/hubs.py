@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.constraints import rejected_rows
 from martwright.operators.governance import mask_columns, tag_columns
 from martwright.operators.history import current_versions, dimension_changes
 from martwright.operators.keys import assign_sequence_keys
@@ -19,8 +18,8 @@ from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import replay_into
 from martwright.sources.tables import KeyedTable, Table
-from martwright.streaming.readers import appended_rows
-from martwright.streaming.sinks import run_stream, split_by_load
+from martwright.streaming.readers import follow_table
+from martwright.streaming.sinks import split_by_load
 
 # A batch number and the rows that were landed with it.
 Load = tuple[int, DataFrame]
@@ -83,35 +82,38 @@ class FeedTables:
         def handle(batch: int, landed: DataFrame) -> None:
             self._take(split_by_load(batch, landed, "ingested_at"))
 
-        landing = appended_rows(self.landing, self.landing.schema)
-        return run_stream(landing, handle, self._checkpoint, every)
+        return follow_table(self.landing, self.landing.schema, handle, self._checkpoint, every)
+
+    def masked_hub(self) -> DataFrame:
+        """The hub's one row per key, with what the dimension masks masked here too."""
+        return mask_columns(self.hub.read(), self.dimension.masks if self.dimension else {})
 
     def masked_history(self) -> DataFrame:
         """The dimension as its readers see it. Stored values stay clear, for later comparisons."""
         return mask_columns(self.history.read(), self.dimension.masks)
 
     def _take(self, loads: Iterable[Load]) -> None:
-        def split(load: Load) -> None:
-            steps = (self._quarantine, self._merge)
-            run_together(self.hub.spark, [partial(step, *load) for step in steps])
+        run_overlapped(self.hub.spark, loads, self._merge, self._update_history)
 
-        run_overlapped(self.hub.spark, loads, split, self._update_history)
+    def _merge(self, load: Load) -> None:
+        batch, landed = load
+        with self.feed.screened(landed) as (accepted, rejected):
 
-    def _quarantine(self, batch: int, landed: DataFrame) -> None:
-        self.rejected.append(batch, rejected_rows(landed, self.feed.fields).hint("rebalance"))
+            def merge() -> None:
+                if self.hub.needs(batch):
+                    self.hub.merge(batch, self._hub_changes(accepted))
 
-    def _merge(self, batch: int, landed: DataFrame) -> None:
-        if self.hub.needs(batch):
-            self.hub.merge(batch, self._hub_changes(landed))
+            quarantine = partial(self.rejected.append, batch, rejected.hint("rebalance"))
+            run_together(self.hub.spark, [merge, quarantine])
 
     def _update_history(self, load: Load) -> None:
         batch, _ = load
         if self.history and self.history.needs(batch):
             self.history.merge(batch, self._history_changes(self.hub.increment(batch)))
 
-    def _hub_changes(self, landed: DataFrame) -> DataFrame:
+    def _hub_changes(self, accepted: DataFrame) -> DataFrame:
         feed = self.feed
-        records = feed.accepted(landed).selectExpr(
+        records = accepted.selectExpr(
             "* EXCEPT (ingested_at)", "ingested_at AS inserted_at", "ingested_at AS refined_at"
         )
         stored = self.hub.current(wanted=records.selectExpr(*feed.keys))
@@ -134,7 +136,7 @@ class FeedTables:
     def _history_changes(self, hub_changes: DataFrame) -> DataFrame:
         dimension = self.dimension
         images = dimension.images(hub_changes, "refined_at")
-        current = self.history.current(wanted=images.selectExpr(dimension.key))
+        current = self.history.current(images.selectExpr(dimension.key), among="is_current_row")
         versions = dimension.keyed(dimension_changes(current, images, [dimension.key]))
         return tag_columns(versions, self.feed.tags)
 

@@ -16,14 +16,16 @@ from martwright.functions.sql import listed
 from martwright.operators.calendar import calendar_dimension
 from martwright.operators.frames import union_labelled
 from martwright.operators.governance import PII_MASK, mask_columns, publish_view
-from martwright.plans.food import checks, estimates, feeds, reports
+from martwright.operators.history import history_integrity
+from martwright.plans.food import analyses, checks, estimates, feeds, reports
+from martwright.plans.food.dashboard import revenue_dashboard
 from martwright.plans.food.fact import FACT_SEQUENCE_KEY, fact_table, merge_whole_fact
 from martwright.plans.food.feeds import Dimension, Feed
 from martwright.plans.food.hubs import FeedTables, final_hub_rows
-from martwright.plans.food.star import LOCATION, MENU, RESTAURANT, Link, Star
+from martwright.plans.food.star import AGENT, LOCATION, MENU, RESTAURANT, Link, Star
 from martwright.plans.food.warehouse import FoodWarehouse, run_food_warehouse
 from martwright.plans.results import row_counts
-from martwright.session import materialize, run_together
+from martwright.session import local_frame, materialize, run_together
 from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay
@@ -33,6 +35,9 @@ from martwright.sources.tables import Table, batch_at
 # The day of the run: the last day of the calendar.
 AS_OF = date(2025, 10, 1)
 
+# The length of the stand-alone calendar. The warehouse's own calendar and the fact have no limit.
+MAX_CALENDAR_DAYS = 10_000
+
 
 def _run_clock(as_of: date) -> datetime:
     return datetime.combine(as_of, time())
@@ -89,16 +94,27 @@ def _star(spark: SparkSession, source_dir: str, *links: Link) -> Star:
     return Star.from_archive(Archive(spark, source_dir), AS_OF, links)
 
 
-def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole warehouse from CSV files, load after load, and count each table's rows."""
+def _built(spark: SparkSession, source_dir: str) -> Folder:
     replay = FileReplay(Stage(Folder.scratch(spark, "stage")))
     add_food_files(replay, Archive(spark, source_dir), numbered=True)
     root = Folder.scratch(spark, "food")
     for clock in replay.deliver():
-        warehouse = run_food_warehouse(
+        run_food_warehouse(
             spark, replay.stage.folder.path, root.path, clock, as_of=AS_OF, numbered=True
         )
-    return row_counts(warehouse)
+    return root
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole warehouse from CSV files, load after load, and count each table's rows."""
+    return row_counts(FoodWarehouse(_built(spark, source_dir)))
+
+
+def stored_dashboard(
+    spark: SparkSession, source_dir: str, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Build the warehouse, then serve the whole revenue dashboard from its folder alone."""
+    return revenue_dashboard(spark, _built(spark, source_dir).path, year, month)
 
 
 def landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,10 +229,11 @@ def dim_agent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The stored calendar from the earliest order day through ``as_of``."""
+    """The stored calendar from the earliest order day through ``as_of``, 10,000 days at most."""
     headers = final_hub_rows(Archive(spark, source_dir), feeds.ORDERS, "ordered_at")
     calendar = Table(Folder.scratch(spark, "calendar"))
-    calendar.refill(batch_at(_run_clock(as_of)), calendar_dimension(headers, "ordered_at", as_of))
+    days = calendar_dimension(headers, "ordered_at", as_of, MAX_CALENDAR_DAYS)
+    calendar.refill(batch_at(_run_clock(as_of)), days)
     return calendar.read()
 
 
@@ -298,6 +315,40 @@ def top_restaurants(
     return reports.top_restaurants(by_restaurant, year, month)
 
 
+def menu_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each price change of a dish, with the units delivered before and after it."""
+    history, star = run_together(
+        spark,
+        [partial(_dimension, spark, source_dir, feeds.DIM_MENU), partial(_star, spark, source_dir)],
+    )
+    return analyses.price_changes(history, star.fact("ordered_at"))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's new customers through the later months: how many return, and what they spend."""
+    return analyses.customer_cohorts(_star(spark, source_dir).fact())
+
+
+def rider_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rider's orders, delivery times and late deliveries per month."""
+    star = _star(spark, source_dir, AGENT)
+    fact = star.fact("ordered_at", "delivered_ts")
+    return analyses.rider_performance(fact, star.dimensions[AGENT.role])
+
+
+def dimension_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored dimension, whether each key has one current version and an unbroken history."""
+
+    def check(dimension: Dimension) -> DataFrame:
+        versions = _dimension(spark, source_dir, dimension)
+        report = history_integrity(versions, dimension.key, dimension.hash_key)
+        return local_frame(spark, report.collect(), report.schema)
+
+    checks_by_name = {each.name: partial(check, each) for each in feeds.DIMENSIONS}
+    results = run_together(spark, checks_by_name.values())
+    return union_labelled("dimension", dict(zip(checks_by_name, results)))
+
+
 def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose header total disagrees with their lines, and headers or lines that are alone."""
     archive = Archive(spark, source_dir)

@@ -1,7 +1,7 @@
 """Revenue KPIs over the order-line fact, and the dashboard figures derived from them.
 
-The calendar spans at most 10,000 days, so a frame with one row per year or month is small enough
-for a window without partitions.
+Years run from 1 to 9999, so a frame with one row per year or month is small enough for a window
+without partitions.
 """
 
 from __future__ import annotations
@@ -112,14 +112,19 @@ def dated_statuses(fact: DataFrame) -> DataFrame:
 def top_restaurants(
     by_restaurant: DataFrame, year: int | None = None, month: int | None = None
 ) -> DataFrame:
-    """The `restaurant_monthly` rows with most revenue in a month, by default the last active one.
+    """The `leaderboard` of a month, by default the last active one."""
+    period = f"max(year) * 100 + coalesce({literal(month)}, max(month))"
+    rows = with_scalar(by_restaurant, "chosen", active_months(by_restaurant, year), period)
+    return leaderboard(rows.where("year * 100 + month = chosen"))
+
+
+def leaderboard(by_restaurant: DataFrame) -> DataFrame:
+    """The `restaurant_monthly` rows with most revenue.
 
     Status is not filtered, so a brand can appear once per status.
     """
-    period = f"max(year) * 100 + coalesce({literal(month)}, max(month))"
-    rows = with_scalar(by_restaurant, "chosen", active_months(by_restaurant, year), period)
     leaders = top_k(
-        rows.where("year * 100 + month = chosen"),
+        by_restaurant,
         LEADERBOARD_SIZE,
         F.desc_nulls_first("total_revenue"),
         F.asc("restaurant_name"),

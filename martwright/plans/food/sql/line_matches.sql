@@ -6,8 +6,7 @@ WITH runs AS (
     FROM runs JOIN line_states ON loaded_at <= run
     ORDER BY loaded_at DESC
 ), headers AS (
-    SELECT DISTINCT ON (run, order_id) *,
-        (min(ordered_at) OVER (PARTITION BY run))::DATE + 9999 AS calendar_limit
+    SELECT DISTINCT ON (run, order_id) *
     FROM runs JOIN order_states ON loaded_at <= run
     ORDER BY loaded_at DESC
 ), delivery_rows AS (
@@ -45,7 +44,7 @@ SELECT lines.order_line_id, lines.order_id_fk AS order_id, customer.customer_id,
         WHEN place.location_id IS NULL THEN 'location'
         WHEN dish.menu_id IS NULL THEN 'menu'
         WHEN rider.delivery_agent_id IS NULL THEN 'agent'
-        WHEN (order_date <= least(calendar_limit, DATE '2025-10-01')) IS NOT TRUE THEN 'date'
+        WHEN (order_date <= DATE '2025-10-01') IS NOT TRUE THEN 'date'
     END AS reason
 FROM lines
 LEFT JOIN headers ON headers.run = lines.run AND headers.order_id = lines.order_id_fk

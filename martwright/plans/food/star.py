@@ -8,14 +8,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.parsing import is_truthy
-from martwright.functions.sql import Sql, first_that_holds
-from martwright.operators.calendar import calendar_dimension
+from martwright.functions.sql import Sql, first_that_holds, literal
+from martwright.operators.calendar import date_key
 from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
-from martwright.operators.merge import latest_per_key
 from martwright.plans.food import feeds
 from martwright.plans.food.feeds import Dimension
 from martwright.plans.food.hubs import final_attributes, final_hub_rows, final_versions
@@ -70,7 +68,10 @@ LINE_INPUTS = ("order_id_fk", "menu_id_fk", "qty", "unit_price_inr", "line_total
 _HUB_INPUTS = (
     (feeds.ORDER_LINES, LINE_INPUTS),
     (feeds.ORDERS, ("customer_uid_fk", "restaurant_id_fk", "ordered_at")),
-    (feeds.DELIVERIES, ("ship_status", "eta_text", "ship_to_address_id", "updated_ts")),
+    (
+        feeds.DELIVERIES,
+        ("ship_status", "eta_text", "ship_to_address_id", "delivered_ts", "updated_ts"),
+    ),
 )
 
 
@@ -80,13 +81,17 @@ def _provides(rows: DataFrame, requirement: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Star:
-    """The current hub rows, dimension versions and calendar that the fact is built from."""
+    """The current hub rows and dimension versions that the fact is built from.
+
+    The calendar holds every day from the earliest order through ``as_of``, so an order's day is
+    tested against that alone, and its key is computed.
+    """
 
     lines: DataFrame
     headers: DataFrame
     deliveries: DataFrame
     dimensions: Mapping[str, DataFrame]
-    calendar: DataFrame
+    as_of: date
 
     @classmethod
     def from_archive(cls, archive: Archive, as_of: date, links: Collection[Link] = LINKS) -> Star:
@@ -106,8 +111,7 @@ class Star:
         dimensions = [partial(current, link) for link in LINKS]
         lines, headers, deliveries, *versions = run_together(archive.spark, [*hubs, *dimensions])
         by_role = {link.role: rows for link, rows in zip(LINKS, versions)}
-        calendar = calendar_dimension(headers, "ordered_at", as_of)
-        return cls(lines, headers, deliveries, by_role, calendar)
+        return cls(lines, headers, deliveries, by_role, as_of)
 
     def fact(self, *more: Sql) -> DataFrame:
         """One row per order line that meets all `REQUIREMENTS`, plus ``more`` columns."""
@@ -142,22 +146,21 @@ class Star:
             "order_id",
             "customer_uid_fk AS customer_id",
             "restaurant_id_fk AS restaurant_id",
+            "ordered_at",
             "date(ordered_at) AS order_date",
+        ).selectExpr(
+            "*",
+            f"{date_key('order_date')} AS order_date_dim_key",
+            f"if(order_date <= {literal(self.as_of)}, true, NULL) AS has_date",
         )
-        days = self.calendar.selectExpr(
-            "calendar_date AS order_date",
-            "date_dim_hk AS order_date_dim_key",
-        )
+        if how == "inner":
+            headers = headers.where("has_date")
         customers = self._keys(CUSTOMER).join(self._primary_addresses(), "customer_id", how)
         restaurants = self._keys(RESTAURANT, "location_id_fk AS location_id")
         restaurants = lookup(restaurants, self._keys(LOCATION), ["location_id"], how)
 
-        # The calendar has at most MAX_CALENDAR_DAYS rows.
-        orders = (
-            _provides(headers, "order")
-            .join(self._latest_deliveries().hint("merge"), "order_id", how)
-            .join(F.broadcast(_provides(days, "date")), "order_date", how)
-        )
+        deliveries = self._latest_deliveries().hint("merge")
+        orders = _provides(headers, "order").join(deliveries, "order_id", how)
         orders = lookup(orders, restaurants, ["restaurant_id"], how)
         orders = lookup(orders, self._keys(AGENT), ["delivery_agent_id"], how)
         return lookup(orders, customers, ["customer_id"], how)
@@ -179,13 +182,14 @@ class Star:
 
     def _latest_deliveries(self) -> DataFrame:
         """Of each order's deliveries, the one that was updated last."""
-        deliveries = self.deliveries.selectExpr(
-            "order_id_fk AS order_id",
-            "updated_ts",
-            "delivery_id",
-            "rider_id_fk AS delivery_agent_id",
-            "ship_status AS delivery_status",
-            "eta_text AS estimated_time",
-        )
-        recency = ["updated_ts", "delivery_id", "delivery_agent_id"]
-        return _provides(latest_per_key(deliveries, ["order_id"], recency), "delivery")
+        columns = {
+            "delivery_agent_id": "rider_id_fk",
+            "delivery_status": "ship_status",
+            "estimated_time": "eta_text",
+            "delivered_ts": "delivered_ts",
+        }
+        # One aggregate per column lets Catalyst drop, and never parse, those that go unused.
+        recency = "struct(updated_ts, delivery_id, rider_id_fk)"
+        latest = [f"max_by({source}, {recency}) AS {name}" for name, source in columns.items()]
+        by_order = aggregate(self.deliveries, ["order_id_fk AS order_id"], *latest)
+        return _provides(by_order, "delivery")

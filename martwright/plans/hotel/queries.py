@@ -33,7 +33,7 @@ FORECAST_FROM = date(2025, 7, 1)
 
 def add_hotel_files(replay: FileReplay, archive: Archive) -> None:
     """Prepare the archived booking exports for delivery."""
-    replay.add_lines(bookings.FEED, archive.table(bookings.SOURCE_TABLE), bookings.LAYOUT.fields)
+    replay.add_lines(bookings.FEED, archive.table(bookings.SOURCE_TABLE))
 
 
 def _replay(spark: SparkSession, source_dir: str) -> FileReplay:

@@ -20,13 +20,12 @@ def daily_bookings(bookings: DataFrame) -> DataFrame:
     return aggregate(bookings, ["check_in_date AS date"], "count(*) AS total_booking", _REVENUE)
 
 
-def add_to_daily_bookings(daily: DataFrame | None, bookings: DataFrame) -> DataFrame:
-    """A `daily_bookings` table with more bookings counted in, however old their dates."""
-    if daily is None:
-        return daily_bookings(bookings)
-    one_each = bookings.selectExpr("check_in_date", "1", "total_amount")
-    totals = [f"sum({name}) AS {name}" for name in ("total_booking", "total_revenue")]
-    return aggregate(daily.union(one_each), ["date"], *totals)
+def add_totals(stored: DataFrame | None, more: DataFrame) -> DataFrame:
+    """A table of sums by its first column, such as `daily_bookings`, with ``more`` counted in."""
+    if stored is None:
+        return more
+    key, *totals = more.columns
+    return aggregate(stored.unionByName(more), [key], *(f"sum({x}) AS {x}" for x in totals))
 
 
 def city_sales(bookings: DataFrame) -> DataFrame:

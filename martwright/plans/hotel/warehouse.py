@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.frames import union_all
 from martwright.plans.hotel import bookings, reports
 from martwright.session import run_together
 from martwright.sources.folders import Folder
 from martwright.sources.landing import land_lines, new_files
 from martwright.sources.stage import Stage
 from martwright.sources.tables import Table
-from martwright.streaming.readers import arriving_lines
-from martwright.streaming.sinks import run_stream
+from martwright.streaming.readers import follow_files
 
 Model = Callable[[DataFrame], DataFrame]
 
@@ -41,7 +41,7 @@ class HotelWarehouse:
     def land(self, stage: Stage, clock: datetime) -> None:
         """Load the stage's new exports into bronze, setting malformed lines aside."""
         bronze, malformed = self.tables["raw_bookings"], self.tables["malformed_lines"]
-        files = new_files(bronze, stage.files(bookings.FEED)[bookings.FEED])
+        files = new_files(stage, {bookings.FEED: bronze})[bookings.FEED]
         land_lines(bronze, malformed, files, bookings.LAYOUT, clock)
 
     def refine(self) -> None:
@@ -78,8 +78,10 @@ class HotelWarehouse:
             table.append(batch, transform(source.increment(batch)))
 
     def _summarize(self, name: str, report: Model) -> None:
-        silver = self.tables["bookings"]
-        self.tables[name].replace(silver.last_batch(), report(silver.read()))
+        silver, table = self.tables["bookings"], self.tables[name]
+        if pending := list(filter(table.needs, silver.batches())):
+            more = report(union_all(map(silver.increment, pending)))
+            table.replace(pending[-1], reports.add_totals(table.read_if_exists(), more))
 
 
 def run_hotel_warehouse(
@@ -101,8 +103,10 @@ def follow_daily_bookings(
     """
 
     def add(batch: int, bronze: DataFrame) -> None:
-        new = bookings.cleanse(bronze)
-        gold.replace(batch, reports.add_to_daily_bookings(gold.read_if_exists(), new))
+        more = reports.daily_bookings(bookings.cleanse(bronze))
+        gold.replace(batch, reports.add_totals(gold.read_if_exists(), more))
 
-    arriving = arriving_lines(exports, bookings.LAYOUT, max_files)
-    return run_stream(arriving, add, gold.folder / "checkpoint", every)
+    checkpoint = gold.folder / "checkpoint"
+    return follow_files(
+        exports, bookings.LAYOUT, add, checkpoint, every, strict=False, max_files=max_files
+    )

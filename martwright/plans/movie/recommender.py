@@ -16,11 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.functions.sql import computed_once, literal, none_null
+from martwright.functions.sql import literal, none_null
 from martwright.operators.frames import aggregate
 from martwright.operators.joins import lookup
 from martwright.plans.movie.biases import PAIR, PREDICTIVE_FIT, Biases, on_scale, rating_pairs
@@ -30,9 +31,6 @@ RECOMMENDATIONS = 10
 THEMES = 8
 AFFINITY_DAMPING = 3
 
-# Tags are folded into this many features, so a movie's vector has a fixed size.
-TAG_FEATURES = 128
-
 _WHOLE_CATALOG = -1
 _PAGE_PLACES = 16
 _BIAS_PLACES = 3
@@ -41,20 +39,28 @@ _BIAS_PLACES = 3
 TIE_LANE = "pmod(xxhash64(movie_id), 64)"
 
 
+def movie_profiles(scores: DataFrame) -> DataFrame:
+    """Each scored movie's tag relevance as sparse ``features``, one per distinct tag."""
+    scores = scores.where(none_null(["movie_id", "tag_id"]))
+    # A cluster's center holds a number per tag, so the tags are few enough for one task.
+    feature = "row_number() OVER (ORDER BY tag_id) - 1 AS feature"
+    tags = scores.select("tag_id").distinct().selectExpr("*", feature, "count(*) OVER () AS size")
+    cells = aggregate(scores, ["movie_id", "tag_id"], "avg(least(relevance_score, 1)) AS relevance")
+    movies = aggregate(
+        lookup(cells, tags, ["tag_id"]),
+        ["movie_id", "size"],
+        "sort_array(collect_list(struct(feature, relevance))) AS entries",
+    )
+    # SQL can't cast to a vector, but it can read one in its stored form, where type 0 is sparse.
+    sparse = "struct(0 AS type, size, entries.feature AS indices, entries.relevance AS values)"
+    stored = F.expr(f"to_json(struct({sparse} AS features))")
+    vector = F.from_json(stored, StructType().add("features", VectorUDT()))["features"]
+    return movies.select("movie_id", vector.alias("features"))
+
+
 def movie_themes(scores: DataFrame, themes: int = THEMES) -> DataFrame:
     """The ``theme`` of each scored movie, by k-means on its tag relevance."""
-    features = aggregate(
-        scores.where(none_null(["movie_id", "tag_id"])),
-        ["movie_id", f"int(pmod(tag_id, {TAG_FEATURES})) AS feature"],
-        "avg(least(relevance_score, 1)) AS relevance",
-    )
-    dense = f"transform(sequence(0, {TAG_FEATURES - 1}), feature -> zeroifnull(sparse[feature]))"
-    vectors = (
-        aggregate(features, ["movie_id"], "collect_list(struct(feature, relevance)) AS entries")
-        .selectExpr("movie_id", computed_once("map_from_entries(entries) AS sparse"))
-        .select("movie_id", array_to_vector(F.expr(dense)).alias("features"))
-    )
-    profiles = materialize(vectors, "movie-profiles")
+    profiles = materialize(movie_profiles(scores), "movie-profiles")
     if profiles.isEmpty():
         return local_frame(scores.sparkSession, [], "movie_id bigint, theme int")
     clusters = KMeans(k=themes, maxIter=10, seed=1, predictionCol="theme").fit(profiles)

@@ -12,7 +12,7 @@ from martwright.functions.numbers import band
 from martwright.operators.frames import aggregate
 from martwright.operators.history import join_as_of
 from martwright.operators.incremental import HighWaterMark
-from martwright.operators.joins import Extension, wide_table
+from martwright.operators.joins import Extension, lookup, wide_table
 from martwright.operators.merge import latest_per_key
 from martwright.operators.quality import WARN, Check, ModelChecks
 from martwright.sources.archive import Archive, Source
@@ -126,22 +126,42 @@ WIDE_EXTENSIONS = (
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The history of some ``attributes`` of the wide table per ``key``, in the source's time."""
+    """The history of some ``attributes`` that the wide table has from one entity, in source time.
+
+    Attributes:
+        path: The entities that lead from a booking to that one, each naming the key of the next.
+    """
 
     name: str
-    key: str
+    path: Sequence[Entity]
     attributes: Sequence[str]
     source_time: str
 
+    @property
+    def key(self) -> str:
+        """The column whose history is kept."""
+        return self.path[-1].key
+
+    def visible(self, silver: Mapping[str, DataFrame]) -> DataFrame:
+        """One row per key that the wide table shows, found from ids without building that table."""
+        rows = silver[BOOKING.name]
+        for entity in self.path[1:]:
+            named = rows.selectExpr(entity.key).distinct()
+            rows = lookup(silver[entity.name], named, [entity.key], "left_semi")
+        return rows.selectExpr(self.key, *self.attributes, f"created_at AS {self.source_time}")
+
 
 DIM_BOOKINGS = Snapshot(
-    "rental_dim_bookings", "booking_id", ("booking_date", "booking_status"), "created_at"
+    "rental_dim_bookings", (BOOKING,), ("booking_date", "booking_status"), "created_at"
 )
 DIM_HOSTS = Snapshot(
-    "rental_dim_hosts", "host_id", (*_PROFILE, "response_rate_quality"), "host_created_at"
+    "rental_dim_hosts", ENTITIES, (*_PROFILE, "response_rate_quality"), "host_created_at"
 )
 DIM_LISTINGS = Snapshot(
-    "rental_dim_listings", "listing_id", (*_PLACE, "price_per_night_tag"), "listing_created_at"
+    "rental_dim_listings",
+    (BOOKING, LISTING),
+    (*_PLACE, "price_per_night_tag"),
+    "listing_created_at",
 )
 SNAPSHOTS = (DIM_BOOKINGS, DIM_HOSTS, DIM_LISTINGS)
 
@@ -151,11 +171,9 @@ def source_tables(sources: Archive) -> list[DataFrame]:
     return [sources.table(name) for name in sorted({each.source.table for each in ENTITIES})]
 
 
-def wide(
-    silver: Mapping[str, DataFrame], extensions: Sequence[Extension] = WIDE_EXTENSIONS
-) -> DataFrame:
+def wide(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Every silver booking with its listing and that listing's host, where they are known."""
-    return wide_table(silver[BOOKING.name], silver, extensions)
+    return wide_table(silver[BOOKING.name], silver, WIDE_EXTENSIONS)
 
 
 def fact(wide_rows: DataFrame) -> DataFrame:

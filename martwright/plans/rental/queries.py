@@ -19,7 +19,7 @@ from martwright.plans.rental.models import BOOKING, ENTITIES, HOST, LISTING, Ent
 from martwright.plans.rental.warehouse import RentalWarehouse, run_rental_warehouse
 from martwright.plans.results import row_counts, store
 from martwright.session import run_overlapped, run_together
-from martwright.sources.archive import Archive, arrived_by, load_times, one_load
+from martwright.sources.archive import Archive, load_times
 from martwright.sources.folders import Folder
 
 STAY_COLUMNS = ("nights_booked", "booking_id", "booking_amount")
@@ -29,14 +29,10 @@ def _new_warehouse(sources: Archive) -> RentalWarehouse:
     return RentalWarehouse(sources, Folder.scratch(sources.spark, "rental"))
 
 
-def _final_bronze(sources: Archive, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
-    jobs = [partial(entity.final_bronze, sources) for entity in entities]
-    return dict(zip(entities, run_together(sources.spark, jobs)))
-
-
 def _final_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    bronze = _final_bronze(Archive(spark, source_dir), ENTITIES)
-    return models.wide({entity.name: entity.silver(rows) for entity, rows in bronze.items()})
+    sources = Archive(spark, source_dir)
+    bronze = run_together(spark, [partial(entity.final_bronze, sources) for entity in ENTITIES])
+    return models.wide({each.name: each.silver(rows) for each, rows in zip(ENTITIES, bronze)})
 
 
 def _silver(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
@@ -46,14 +42,10 @@ def _silver(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
     return warehouse.silver[entity.name].read()
 
 
-def _snapshot(sources: Archive, snapshot: Snapshot, bronze: dict[Entity, DataFrame]) -> DataFrame:
-    """Take a snapshot after each load, of the wide table as far as ``bronze`` reaches."""
-    warehouse = _new_warehouse(sources)
-    for clock in load_times(*models.source_tables(sources)):
-        silver = {each.name: each.silver(arrived_by(rows, clock)) for each, rows in bronze.items()}
-        extensions = [step for step in models.WIDE_EXTENSIONS if step.table in silver]
-        warehouse.take_snapshot(snapshot, models.wide(silver, extensions), clock)
-    return warehouse.snapshots[snapshot.name].read()
+def _history(spark: SparkSession, source_dir: str, snapshot: Snapshot) -> DataFrame:
+    warehouse = _new_warehouse(Archive(spark, source_dir))
+    warehouse.run_snapshot(snapshot)
+    return warehouse.snapshots[snapshot.name].read().drop("opened_at")
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,33 +96,25 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of each booking's date and status in source time."""
-    warehouse = _new_warehouse(Archive(spark, source_dir))
-    bronze = BOOKING.final_bronze(warehouse.sources)
-    # Only a booking that a load brings can have a new version.
-    for clock in load_times(BOOKING.staged(warehouse.sources)):
-        warehouse.take_snapshot(models.DIM_BOOKINGS, BOOKING.silver(one_load(bronze, clock)), clock)
-    return warehouse.snapshots[models.DIM_BOOKINGS.name].read().drop("opened_at")
+    return _history(spark, source_dir, models.DIM_BOOKINGS)
 
 
 def dim_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of booked listings in source time."""
-    sources = Archive(spark, source_dir)
-    bronze = _final_bronze(sources, [BOOKING, LISTING])
-    return _snapshot(sources, models.DIM_LISTINGS, bronze).drop("opened_at")
+    return _history(spark, source_dir, models.DIM_LISTINGS)
 
 
 def dim_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of the hosts of booked listings in source time."""
-    sources = Archive(spark, source_dir)
-    return _snapshot(sources, models.DIM_HOSTS, _final_bronze(sources, ENTITIES)).drop("opened_at")
+    return _history(spark, source_dir, models.DIM_HOSTS)
 
 
 def listing_as_of_booking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price band in force when each booking was recorded, beside the present one."""
-    sources = Archive(spark, source_dir)
-    bronze = _final_bronze(sources, [BOOKING, LISTING])
-    history = _snapshot(sources, models.DIM_LISTINGS, bronze)
-    return models.price_band_then_and_now(BOOKING.silver(bronze[BOOKING]), history)
+    warehouse = _new_warehouse(Archive(spark, source_dir))
+    warehouse.run_snapshot(models.DIM_LISTINGS)
+    history = warehouse.snapshots[models.DIM_LISTINGS.name].read()
+    return models.price_band_then_and_now(warehouse.silver[BOOKING.name].read(), history)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:

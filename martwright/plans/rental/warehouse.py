@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from martwright.operators.history import snapshot_changes
 from martwright.operators.quality import enforce, quality_report
 from martwright.plans.rental import models
@@ -37,10 +36,22 @@ class RentalWarehouse:
 
     def run(self, until: datetime = datetime.max) -> None:
         """Build every layer once for each load, up to ``until``, that the fact lacks."""
-        pending = [new_to(self.fact, rows, until) for rows in models.source_tables(self.sources)]
-        clocks = [clock for clock in load_times(*pending) if self.fact.needs(batch_at(clock))]
+        clocks = self._pending(self.fact, until)
         run_overlapped(self.spark, clocks, self._build_silver, self._build_gold)
 
+    def run_snapshot(self, snapshot: Snapshot, until: datetime = datetime.max) -> None:
+        """Like `run`, for one snapshot and only the tables that it depends on."""
+
+        def for_each_entity(step: Callable[[Entity, datetime], None], clock: datetime) -> None:
+            run_together(self.spark, [partial(step, entity, clock) for entity in snapshot.path])
+
+        def finish(clock: datetime) -> None:
+            for_each_entity(self.merge_silver, clock)
+            self.take_snapshot(snapshot, clock)
+
+        clocks = self._pending(self.snapshots[snapshot.name], until)
+        run_overlapped(self.spark, clocks, partial(for_each_entity, self.load_bronze), finish)
+
     def load_bronze(self, entity: Entity, clock: datetime) -> None:
         """Append the newly staged records that are newer than all in bronze."""
         bronze = self.bronze[entity.name]
@@ -56,18 +67,24 @@ class RentalWarehouse:
         gained = self.bronze[entity.name].increment(batch_at(clock))
         self.silver[entity.name].merge(batch_at(clock), entity.silver(gained))
 
-    def take_snapshot(self, snapshot: Snapshot, rows: DataFrame, clock: datetime) -> None:
-        """Record the versions that ``rows``, the wide table or a part of it, show at ``clock``."""
-        table = self.snapshots[snapshot.name]
+    def take_snapshot(self, snapshot: Snapshot, clock: datetime) -> None:
+        """Record the versions that silver shows at ``clock``."""
+        table, batch = self.snapshots[snapshot.name], batch_at(clock)
+        if snapshot.key == models.BOOKING.key:
+            # Only a booking that the load brought can have a new version.
+            silver = {models.BOOKING.name: self.silver[models.BOOKING.name].increment(batch)}
+        else:
+            silver = {x.name: self.silver[x.name].as_of(batch).read() for x in snapshot.path}
+        rows = snapshot.visible(silver)
         changes = snapshot_changes(
-            table.current(),
-            rows.selectExpr(snapshot.key, *snapshot.attributes, snapshot.source_time),
+            table.current(wanted=rows.selectExpr(snapshot.key)),
+            rows,
             [snapshot.key],
             snapshot.source_time,
             clock,
             open_end=models.OPEN_END,
         )
-        table.merge(batch_at(clock), changes)
+        table.merge(batch, changes)
 
     def layers(self) -> dict[str, dict[str, Table]]:
         """The warehouse's tables by layer and name."""
@@ -77,6 +94,10 @@ class RentalWarehouse:
             "gold": {"rental_wide": self.wide, **self.snapshots, "rental_fact": self.fact},
         }
 
+    def _pending(self, table: Table, until: datetime) -> list[datetime]:
+        arrived = [new_to(table, rows, until) for rows in models.source_tables(self.sources)]
+        return [clock for clock in load_times(*arrived) if table.needs(batch_at(clock))]
+
     def _build_silver(self, clock: datetime) -> None:
         def load(entity: Entity) -> None:
             self.load_bronze(entity, clock)
@@ -87,11 +108,10 @@ class RentalWarehouse:
 
     def _build_gold(self, clock: datetime) -> None:
         silver = {name: table.as_of(batch_at(clock)).read() for name, table in self.silver.items()}
-        self.wide.replace(batch_at(clock), models.wide(silver))
-        wide = self.wide.read()
-        snapshots = [partial(self.take_snapshot, each, wide, clock) for each in models.SNAPSHOTS]
-        run_together(self.spark, snapshots)
-        self.fact.replace(batch_at(clock), models.fact(wide))
+        widen = partial(self.wide.replace, batch_at(clock), models.wide(silver))
+        snapshots = [partial(self.take_snapshot, each, clock) for each in models.SNAPSHOTS]
+        run_together(self.spark, [widen, *snapshots])
+        self.fact.replace(batch_at(clock), models.fact(self.wide.read()))
 
     def _test_sources(self, clock: datetime) -> None:
         staged = arrived_by(models.BOOKING.staged(self.sources), clock)

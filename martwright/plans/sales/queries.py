@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.sql import literal
-from martwright.functions.times import from_epoch_micros
+from martwright.operators.frames import with_scalar
 from martwright.plans.results import row_counts
 from martwright.plans.sales.warehouse import (
     LAYOUT,
@@ -14,11 +15,11 @@ from martwright.plans.sales.warehouse import (
     SalesWarehouse,
     changes_since,
 )
-from martwright.sources.archive import Archive, load_times, one_load
+from martwright.sources.archive import Archive
 from martwright.sources.folders import Folder
 from martwright.sources.replay import FileReplay, replay_into
 from martwright.sources.stage import Stage
-from martwright.sources.tables import Table, batch_at
+from martwright.sources.tables import Table
 
 SOURCE_TABLE = "daily_sales_changes"
 
@@ -40,13 +41,34 @@ def ingested_sales(spark: SparkSession, source_dir: str) -> RawSales:
     return raw
 
 
+def streamed_sales(spark: SparkSession, source_dir: str) -> CleanSales:
+    """A clean table kept by the stream of all logged changes, with a restart after every load."""
+    root = Folder.scratch(spark, "sales")
+    raw_log, clean = Table(root / "raw"), CleanSales(root / "clean")
+    for _ in replay_into(raw_log, Archive(spark, source_dir).table(SOURCE_TABLE)):
+        clean.follow(raw_log, every=None)
+    return clean
+
+
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drain all arrived files through both streams, and count the rows of each table."""
+    """Take all files through both streams, then the deletion of the dates that the log deletes.
+
+    Returns each table's row count and, for the clean table, its ``total_amount``.
+    """
     replay = _sales_files(spark, source_dir)
-    replay.deliver_all()
+    replay.deliver_all(backdate=True)
     warehouse = SalesWarehouse(Folder.scratch(spark, "sales"))
     warehouse.run(replay.stage.folder, every=None)
-    return row_counts(warehouse)
+
+    changes = Archive(spark, source_dir).table(SOURCE_TABLE)
+    deletes = changes.where("change_action = 'DELETE' AND NOT is_update")
+    warehouse.raw.delete_matching(deletes.select("date_text"))
+    warehouse.clean.follow(warehouse.raw.log, every=None)
+
+    total = "sum(cast(sale_amount AS decimal(28, 0)))"
+    counts = with_scalar(row_counts(warehouse), "total", warehouse.clean.read(), total)
+    is_clean = "layer = 'clean' AND table_name = 'sales'"
+    return counts.selectExpr("* EXCEPT (total)", f"if({is_clean}, total, NULL) AS total_amount")
 
 
 def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,31 +78,23 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean sales table, kept by a change stream that is restarted between loads."""
-    root = Folder.scratch(spark, "sales")
-    raw_log, clean = Table(root / "raw"), CleanSales(root / "clean")
-    for _ in replay_into(raw_log, Archive(spark, source_dir).table(SOURCE_TABLE)):
-        clean.follow(raw_log, every=None)
-    return clean.table.read()
+    return streamed_sales(spark, source_dir).read()
 
 
 def change_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each load did to the clean table, net, which shows where a mistake came in."""
-    changes = Archive(spark, source_dir).table(SOURCE_TABLE)
-    clean = CleanSales(Folder.scratch(spark, "sales"))
-    for clock in load_times(changes):
-        clean.merge(batch_at(clock), one_load(changes, clock))
-    loaded_at = f"{from_epoch_micros('batch_id')} AS loaded_at"
-    return clean.table.changes().selectExpr(loaded_at, "* EXCEPT (batch_id)")
-
-
-def restore_before_last_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A copy of the clean table from just before the last load, compared with the live table."""
-    changes = Archive(spark, source_dir).table(SOURCE_TABLE)
-    mistake = load_times(changes)[-1]
-    root = Folder.scratch(spark, "sales")
-    clean, copy = CleanSales(root / "clean"), Table(root / "restored")
-    sound_batch, mistaken_batch = range(2)
-    clean.merge(sound_batch, changes.where(f"loaded_at < {literal(mistake)}"))
-    clean.merge(mistaken_batch, one_load(changes, mistake))
-    clean.restore(mistaken_batch, copy)
-    return changes_since(copy.read(), clean.table.read())
+    """What each load did to the streamed clean table, net, which shows where a mistake came in."""
+    changes = streamed_sales(spark, source_dir).changes()
+    return changes.selectExpr("loaded_at", "* EXCEPT (statement_no, kind, loaded_at)")
+
+
+def restore_before(
+    spark: SparkSession, source_dir: str, point: datetime | int | None = None
+) -> DataFrame:
+    """A copy of the streamed clean table from an earlier point, compared with the live table.
+
+    Args:
+        point: The time of a load, or the number of a statement; by default the last one.
+    """
+    clean, copy = streamed_sales(spark, source_dir), Table(Folder.scratch(spark, "restored"))
+    clean.restore(len(clean.table.batches()) if point is None else point, copy)
+    return changes_since(copy.read(), clean.read())

@@ -6,21 +6,29 @@ the change, and the two can never disagree.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.parsing import read_date, read_whole
-from martwright.functions.sql import Sql, first_that_holds
+from martwright.functions.sql import Sql, first_that_holds, literal
 from martwright.functions.times import utc_now
 from martwright.operators.changes import CHANGE_COLUMNS, as_changes, net_changes
-from martwright.operators.constraints import Field, conform, rejected_rows
+from martwright.operators.constraints import Field, match_schema, screened
 from martwright.operators.frames import union_all
+from martwright.operators.joins import lookup
+from martwright.operators.merge import only_per_key
 from martwright.session import local_frame, run_together
+from martwright.sources.archive import one_load
 from martwright.sources.csv_files import CsvLayout
 from martwright.sources.folders import Folder
-from martwright.sources.tables import ChangeTable, Table
-from martwright.streaming.readers import appended_rows, arriving_records
-from martwright.streaming.sinks import BATCHES_PER_TRIGGER, run_stream
+from martwright.sources.tables import ChangeTable, Table, batch_at, clock_of
+from martwright.streaming.readers import follow_files, follow_table
+from martwright.streaming.sinks import BATCHES_PER_TRIGGER, load_clocks
 
 LAYOUT = CsvLayout(["date_text", "sales_text"], null_tokens=("", "NULL", "null"))
 CHANGE_SCHEMA = (
@@ -31,6 +39,7 @@ FIELDS = (
     Field("date_text", "sale_date", read_date, required=True),
     Field("sales_text", "sale_amount", read_whole, strict=True),
 )
+SALE_SCHEMA = "sale_date date, sale_amount bigint"
 SALE_KEY = ["sale_date"]
 MERGE_INTERVAL = "1 minute"
 
@@ -51,19 +60,31 @@ class RawSales:
     def ingest(
         self, drop: Folder, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
-        """Append each CSV file that appears under ``drop`` exactly once; see `run_stream`."""
-        arriving = arriving_records(drop, LAYOUT, max_files)
-        return run_stream(arriving, self._insert, self.log.folder / "checkpoint", every)
+        """Append each CSV file that appears under ``drop`` exactly once; see `run_stream`.
+
+        Rows are numbered by file time, path and position, however the files fall into batches.
+        """
+        checkpoint = self.log.folder / "checkpoint"
+        return follow_files(
+            drop, LAYOUT, self._insert, checkpoint, every, strict=True, max_files=max_files
+        )
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows of ``date_text`` and ``sales_text``, logging an insert for each."""
-        self._insert(self._correction_batch(), rows)
+        numbered = rows.selectExpr(*LAYOUT.fields, "monotonically_increasing_id() AS line_no")
+        self._insert(self._correction_batch(), numbered)
 
     def delete(self, condition: Sql) -> None:
         """Remove the rows for which ``condition`` is true, logging a delete for each."""
         if self.log.exists():
             self._record(self._correction_batch(), self._live_rows().where(condition), "DELETE")
 
+    def delete_matching(self, values: DataFrame) -> None:
+        """Like `delete`, for the rows that equal a row of ``values`` in all its columns."""
+        if self.log.exists():
+            matching = lookup(self._live_rows(), values.distinct(), values.columns, "left_semi")
+            self._record(self._correction_batch(), matching, "DELETE")
+
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.log.exists():
@@ -71,7 +92,7 @@ class RawSales:
         return self._live_rows().selectExpr(*LAYOUT.fields)
 
     def _insert(self, batch: int, rows: DataFrame) -> None:
-        row_id = f"{batch}L AS inserted_in", "monotonically_increasing_id() AS row_no"
+        row_id = f"{batch}L AS inserted_in", "line_no AS row_no"
         self._record(batch, rows.selectExpr("*", *row_id), "INSERT")
 
     def _record(self, batch: int, rows: DataFrame, action: str) -> None:
@@ -91,38 +112,121 @@ class RawSales:
         return inserted.join(deleted.selectExpr(*_ROW_ID), _ROW_ID, "left_anti")
 
 
+class Statement(NamedTuple):
+    """One step in the life of the clean table: a ``load``, or a ``delete`` or ``insert`` by hand."""
+
+    number: int
+    kind: str
+    loaded_at: datetime | None
+
+    def stamps(self) -> list[Sql]:
+        """The kind and the load's time as columns."""
+        time = f"cast({literal(self.loaded_at)} AS timestamp_ntz) AS loaded_at"
+        return [f"{literal(self.kind)} AS kind", time]
+
+
 class CleanSales:
-    """One typed amount per date, kept in step with the changes of a raw table."""
+    """One typed amount per date, kept in step with the changes of a raw table.
+
+    Each load and each manual change is one `Statement`, and one batch of the table, however the
+    loads fall into micro-batches. Stop the stream while changing the table by hand.
+    """
 
     def __init__(self, folder: Folder):
-        self.table = ChangeTable(folder / "sales", SALE_KEY)
+        self.table = ChangeTable(folder / "sales", SALE_KEY, stamps=["kind", "loaded_at"])
         self.rejected = Table(folder / "rejected")
         self._checkpoint = folder / "checkpoint"
 
     def follow(self, raw_log: Table, every: str | None = MERGE_INTERVAL) -> StreamingQuery:
         """Merge the pending changes every minute or, with ``every=None``, drain them and stop."""
-        changes = appended_rows(raw_log, CHANGE_SCHEMA)
-        return run_stream(changes, self.merge, self._checkpoint, every)
+        return follow_table(raw_log, CHANGE_SCHEMA, self.merge, self._checkpoint, every)
 
     def merge(self, batch: int, raw_changes: DataFrame) -> None:
         """Apply raw changes in their order of arrival, and quarantine the unreadable ones."""
         bookkeeping = [*_ARRIVAL, *CHANGE_COLUMNS]
         raw = raw_changes.selectExpr(*bookkeeping, *LAYOUT.values())
+        with screened(raw, FIELDS, keep=bookkeeping) as (changes, rejected):
+
+            def apply() -> None:
+                for clock in load_clocks(raw, "loaded_at"):
+                    if (position := [batch, batch_at(clock)]) > self._position():
+                        load = one_load(changes, clock)
+                        net = net_changes(self.table.read_if_exists(), load, SALE_KEY, _ARRIVAL)
+                        self._log(net, "load", position)
+
+            quarantine = partial(self.rejected.append, batch, rejected.hint("rebalance"))
+            run_together(self.table.spark, [apply, quarantine])
+
+    def delete(self, condition: Sql) -> None:
+        """Remove the rows for which ``condition`` is true."""
+        self._log(as_changes(self.read().where(condition), "DELETE"), "delete", self._position())
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose date is absent. Null dates are skipped, and a repeated one is an error."""
+        stored = self.read()
+        rows = match_schema(rows, stored.schema).where("sale_date IS NOT NULL")
+        absent = only_per_key(rows, SALE_KEY).join(stored, SALE_KEY, "left_anti")
+        self._log(as_changes(absent, "INSERT"), "insert", self._position())
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        if not self.table.exists():
+            return local_frame(self.table.spark, [], SALE_SCHEMA)
+        return self.table.read()
+
+    def changes(self) -> DataFrame:
+        """Every net change, with the ``statement_no``, ``kind`` and ``loaded_at`` that made it."""
+        if not self.table.exists():
+            stamps = Statement(0, "load", None).stamps()
+            return as_changes(self.read(), "INSERT").selectExpr("*", *stamps, "0L AS statement_no")
+        return self.table.changes().withColumnRenamed("batch_id", "statement_no")
+
+    def statements(self) -> list[Statement]:
+        """All statements in order, numbered from 1, those that changed nothing included."""
+        return [_statement(number, **self.table.note(number)) for number in self.table.batches()]
+
+    def restore(self, before: int | datetime, copy: Table) -> None:
+        """Write the table as it once stood to ``copy``; the live table is not touched.
+
+        Args:
+            before: A statement's number, or a time, which means the first load from then on.
+        """
+        if isinstance(before, datetime):
+            numbers, clock = self.table.batches(), [batch_at(before)]
+            before = 1 + bisect_left(numbers, clock, key=lambda x: self._position(x)[1:])
+        rows = self.table.before(before) if self.table.exists() else self.read()
+        copy.replace(len(copy.batches()), rows)
+
+    def _position(self, number: int | None = None) -> list[int]:
+        """The micro-batch and time of the last load up to a statement, by default the newest."""
+        number = number or self.table.last_batch()
+        return self.table.note(number)["position"] if number else []
+
+    def _log(self, changes: DataFrame, kind: str, position: list[int]) -> None:
+        note = {"kind": kind, "position": position}
+        statement = _statement((self.table.last_batch() or 0) + 1, **note)
+        self.table.merge(statement.number, changes.selectExpr("*", *statement.stamps()), note)
+
+
+def _statement(number: int, kind: str, position: list[int]) -> Statement:
+    return Statement(number, kind, clock_of(position[1]) if kind == "load" else None)
 
-        def apply() -> None:
-            if self.table.needs(batch):
-                changes = conform(raw, FIELDS, keep=bookkeeping)
-                stored = self.table.read_if_exists()
-                self.table.merge(batch, net_changes(stored, changes, SALE_KEY, _ARRIVAL))
 
-        def quarantine() -> None:
-            self.rejected.append(batch, rejected_rows(raw, FIELDS).hint("rebalance"))
+def restore_every_state(clean: CleanSales, copies: Folder) -> DataFrame:
+    """Restore the table to before each statement, and list the copies and then the live rows."""
+    statements = clean.statements()
 
-        run_together(self.table.spark, [apply, quarantine])
+    def restored(number: int) -> DataFrame:
+        copy = Table(copies / f"before-{number}")
+        clean.restore(number, copy)
+        return copy.read()
 
-    def restore(self, before_batch: int, copy: Table) -> None:
-        """Write the table as it stood before a batch to ``copy``; the live table is not touched."""
-        copy.replace(before_batch, self.table.before(before_batch))
+    states = run_together(copies.spark, [partial(restored, each.number) for each in statements])
+    live = Statement(len(statements) + 1, "live", None)
+    return union_all(
+        rows.selectExpr(f"{statement.number} AS statement_no", *statement.stamps(), "*")
+        for statement, rows in zip([*statements, live], [*states, clean.read()])
+    )
 
 
 class SalesWarehouse:
@@ -142,10 +246,9 @@ class SalesWarehouse:
 
     def layers(self) -> dict[str, dict[str, Table | DataFrame]]:
         """The warehouse's tables by layer and name. Until a file arrives, all are empty."""
-        raw = self.raw.read()
-        clean = {"sales": self.clean.table, "rejected": self.clean.rejected}
-        missing = {name: raw.limit(0) for name, table in clean.items() if not table.exists()}
-        return {"raw": {"sales": raw}, "clean": clean | missing}
+        raw, rejected = self.raw.read(), self.clean.rejected
+        rejected = rejected if rejected.exists() else raw.limit(0)
+        return {"raw": {"sales": raw}, "clean": {"sales": self.clean.read(), "rejected": rejected}}
 
 
 def changes_since(restored: DataFrame, live: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Read CSV files by position into all-text columns.
 
-Every file has one header line and may be compressed. There are two ways to read one. `read_records`
-lets quoted values span lines and fails on a malformed record. `read_lines` with `well_formed`
-takes each line on its own, so that a stray quote can't swallow the lines after it, and lets Spark
-split large files over many tasks.
+Every file has one header line, which is skipped whatever it holds, and may be compressed. Files
+are scanned once as plain lines, in as many splits as their size calls for, and the fields are cut
+by native expressions. Spark's own CSV parser is not used for them: it lets an open quote swallow
+the rest of a file, changes line breaks in values and takes the first line with text as the header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,16 +18,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions.parsing import null_if_token
 from martwright.functions.sql import Sql, computed_once, literal, quoted
-from martwright.operators.frames import columns_except, pick
+from martwright.operators.frames import aggregate, columns_except, pick
+from martwright.session import kept, local_frame
 
-# With a separator and a quote that no line can hold, Spark treats each line as a single value.
-WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r"}
 QUOTED_RECORDS = {"header": True, "escape": '"'}
 
 FILE_URI = "_metadata.file_path AS file_uri"
 
-_BLANK = r"\A[\x00-\x20]*+\z"
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+# A quote that is still open after this many lines is taken for a fault, and fails the load.
+MAX_RECORD_LINES = 1_000_000
+
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'{_OPEN_FIELD}"|(?!")[^,]*+'
+_ENDS_IN_QUOTES = literal(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
+_OPENS_QUOTE = f"""(contains(csv_line, '"') AND rlike(csv_line, {_ENDS_IN_QUOTES}))"""
+_SPLIT = ["file_uri", "split_start"]
 
 
 @dataclass(frozen=True)
@@ -47,29 +53,120 @@ class CsvLayout:
         return [f"{null_if_token(column, self.null_tokens)} AS {column}" for column in columns]
 
 
-def read_records(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], layout: CsvLayout
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], multiline: bool = False
 ) -> DataFrame:
-    """The records of the files, each with its ``file_uri``; a malformed one fails the job.
+    """Every line of the files, for `open_lines`.
 
-    Spark checks only the fields that a query uses, so store all of them before selecting some.
+    Args:
+        multiline: Quoted values may hold line breaks, so a carriage return is kept as data.
     """
-    records = reader.schema(layout.schema).options(
-        **QUOTED_RECORDS, multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR"
+    lines = reader.text(paths, lineSep="\n" if multiline else None)
+    return lines.selectExpr(
+        "value AS csv_line",
+        FILE_URI,
+        "_metadata.file_block_start AS split_start",
+        "unix_micros(_metadata.file_modification_time) AS file_time",
     )
-    return records.csv(paths).selectExpr(*layout.values(), FILE_URI)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Each ``csv_line`` below the files' headers, with its ``file_uri``, except blank ones."""
-    lines = reader.schema("csv_line string").options(**WHOLE_LINES).csv(paths)
-    return lines.selectExpr("csv_line", FILE_URI)
+@dataclass(frozen=True)
+class CsvLines:
+    """The lines below the headers of some files. Further columns of ``rows`` are passed on.
+
+    Attributes:
+        rows: Each ``csv_line`` with its ``file_uri``, a ``line_no`` that runs through all files,
+            and ``spanning``: whether some line of its file ends inside quotes.
+        any_spanning: Whether there is such a file.
+    """
+
+    rows: DataFrame
+    layout: CsvLayout
+    any_spanning: bool
+
+    def sound(self) -> DataFrame:
+        """The fields of the lines that are a well-formed record each."""
+        return well_formed(self.rows.drop("file_uri", "line_no", "spanning"), self.layout)
+
+    def malformed(self) -> DataFrame:
+        """All other lines."""
+        lines = self.rows.drop("file_uri", "line_no", "spanning")
+        return lines.where(f"NOT {is_well_formed(self.layout)}")
+
+    def records(self) -> DataFrame:
+        """The fields and ``line_no`` of each record. A malformed one fails the job.
+
+        Records end in LF or CRLF, even mixed, and empty lines between them are skipped.
+        """
+        records = self.rows.where("NOT spanning")
+        if self.any_spanning:
+            records = records.unionByName(_joined(self.rows.where("spanning")))
+        others = columns_except(records, "csv_line", "spanning")
+        text = r"if(endswith(csv_line, '\r'), left(csv_line, length(csv_line) - 1), csv_line)"
+        records = pick(records, others, computed_once(f"{text} AS csv_line")).where("csv_line <> ''")
+        split = pick(records, others, computed_once(f"{_raw_fields(self.layout)} AS _fields"))
+        checked = split.where(_or_fail(_has_all_fields("_fields", self.layout)))
+        return _named_fields(checked.drop("file_uri"), self.layout)
+
+
+@contextmanager
+def open_lines(
+    scan: DataFrame, layout: CsvLayout, multiline: bool = False, file_order: Sequence[str] = ()
+) -> Iterator[CsvLines]:
+    """Read a `scan_lines` once, and keep its lines for the block.
+
+    Files are numbered in ``file_order``, or else by time and path. One row per split is collected,
+    which is no more than Spark holds to plan the scan.
+    """
+    with kept(scan.selectExpr("*", "monotonically_increasing_id() AS line_id")) as lines:
+        splits = aggregate(
+            lines,
+            [*_SPLIT, "file_time"],
+            "min(line_id) AS first_id",
+            "count(*) AS lines",
+            f"bool_or({multiline} AND {_OPENS_QUOTE}) AS opens_quote",
+        ).collect()
+        ranks = {uri: rank for rank, uri in enumerate(file_order)}
+        splits.sort(key=lambda x: (ranks.get(x.file_uri, 0), x.file_time, x.file_uri, x.split_start))
+        spanning = {split.file_uri for split in splits if split.opens_quote}
+        places, before = [], 0
+        for uri, start, _, first_id, count, _ in splits:
+            places.append((uri, start, first_id, before, uri in spanning))
+            before += count
+        schema = "file_uri string, split_start long, first_id long, before long, spanning boolean"
+        placed = lines.join(local_frame(scan.sparkSession, places, schema), _SPLIT)
+        rows = placed.where("split_start > 0 OR line_id > first_id").selectExpr(
+            "csv_line", "file_uri", "before + line_id - first_id AS line_no", "spanning"
+        )
+        yield CsvLines(rows, layout, bool(spanning))
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. This orders a file's lines in one task.
+
+    Whether a line ends inside quotes is known for both ways that it can start. If they agree, the
+    line settles the matter; if not, it either keeps or flips the state of the line before.
+    """
+    in_file = "PARTITION BY file_uri ORDER BY line_no"
+    so_far = f"OVER ({in_file} ROWS UNBOUNDED PRECEDING)"
+    stays_open = f"""rlike(concat('"', csv_line), {_ENDS_IN_QUOTES})"""
+    settled = f"last(if(opens = stays, int(opens) + flips, NULL), true) {so_far}"
+    started = (
+        lines.selectExpr("*", f"{_OPENS_QUOTE} AS opens", f"{stays_open} AS stays")
+        .selectExpr("*", f"count_if(opens AND NOT stays) {so_far} AS flips")
+        .selectExpr("*", f"(zeroifnull({settled}) + flips) % 2 = 1 AS open")
+        .selectExpr("*", f"lag(open, 1, false) OVER ({in_file}) AS continues")
+        .selectExpr("*", f"max(if(continues, NULL, line_no)) {so_far} AS first_line")
+        .where(_or_fail(f"line_no - first_line < {MAX_RECORD_LINES}"))
+    )
+    text = r"array_join(sort_array(collect_list(struct(line_no, csv_line))).csv_line, '\n')"
+    others = map(quoted, columns_except(lines, "csv_line", "line_no"))
+    records = aggregate(started, [*others, "first_line"], f"{text} AS csv_line")
+    return records.withColumnRenamed("first_line", "line_no")
 
 
-def read_blank_lines(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
-    """The lines that Spark's CSV reader, and so `read_lines`, passes over."""
-    lines = reader.text(paths).selectExpr("value AS csv_line", FILE_URI)
-    return lines.where(f"rlike(csv_line, {literal(_BLANK)})")
+def _or_fail(is_sound: Sql) -> Sql:
+    return f"assert_true({is_sound}, concat('malformed record in ', file_uri)) IS NULL"
 
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -88,26 +185,33 @@ def is_well_formed(layout: CsvLayout) -> Sql:
     A field that starts with a quote runs to its closing quote, which must end the field. Inside
     it a doubled quote is one quote. Other quotes, and all backslashes, are data.
     """
-    return _has_all_fields(_raw_fields(layout), layout)
+    return _has_all_fields(_line_fields(layout), layout)
 
 
 def well_formed(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The well-formed lines split into the layout's fields, after their other columns."""
     others = columns_except(lines, "csv_line")
-    split = pick(lines, others, computed_once(f"{_raw_fields(layout)} AS _fields"))
+    split = pick(lines, others, computed_once(f"{_line_fields(layout)} AS _fields"))
+    return _named_fields(split.where(_has_all_fields("_fields", layout)), layout)
+
+
+def _named_fields(split: DataFrame, layout: CsvLayout) -> DataFrame:
+    others = columns_except(split, "_fields")
     values = [
         f"{_unquoted(f'get(_fields, {position})')} AS {quoted(name)}"
         for position, name in enumerate(layout.fields)
     ]
-    complete = split.where(_has_all_fields("_fields", layout))
-    return pick(pick(complete, others, *values), others, *layout.values())
+    return pick(pick(split, others, *values), others, *layout.values())
+
+
+def _line_fields(layout: CsvLayout) -> Sql:
+    return rf"if(contains(csv_line, '\r') OR contains(csv_line, '\n'), NULL, {_raw_fields(layout)})"
 
 
 def _raw_fields(layout: CsvLayout) -> Sql:
     """The fields of ``csv_line`` with their quotes. Most lines have none, and need no regex."""
     record = rf"\A(?:(?:{_FIELD}),){{{len(layout.fields) - 1}}}+(?:{_FIELD})\z"
     return rf"""CASE
-        WHEN contains(csv_line, '\r') OR contains(csv_line, '\n') THEN NULL
         WHEN NOT contains(csv_line, '"') THEN split(csv_line, ',')
         WHEN rlike(csv_line, {literal(record)})
             THEN regexp_extract_all(concat(csv_line, ','), {literal(f"({_FIELD}),")}, 1)

@@ -48,6 +48,10 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._location)
 
+    def uri(self) -> str:
+        """The absolute path, with scheme and authority."""
+        return self._system.makeQualified(self._location).toString()
+
     def uri_path(self) -> str:
         """The absolute path, without scheme and authority."""
         return self._system.makeQualified(self._location).toUri().getPath()
@@ -59,6 +63,11 @@ class Folder:
         entries = self._system.listStatus(self._location)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether a path below the folder matches a glob."""
+        glob = Folder(self.spark, literal_path(self.path)) / pattern
+        return bool(self._system.globStatus(glob._location))
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._system.getContentSummary(self._location).getLength()

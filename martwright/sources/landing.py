@@ -1,30 +1,30 @@
 """Land staged CSV files in all-text tables, each file exactly once and with its lineage.
 
-The list of a batch's files is committed together with its rows. Only file names pass through the
-application, as they do for any Spark read; rows never do.
+The list of a batch's files is committed together with its rows. Every few batches these lists are
+moved into a ledger table, so only the names of new and recent files pass through the application.
+Rows never do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.sql import literal
 from martwright.functions.times import from_epoch_micros
+from martwright.operators.frames import union_all
 from martwright.session import local_frame
-from martwright.sources import csv_files
-from martwright.sources.csv_files import CsvLayout
+from martwright.sources.csv_files import CsvLayout, CsvLines, open_lines, scan_lines
 from martwright.sources.folders import literal_path
-from martwright.sources.stage import StagedFile
+from martwright.sources.stage import Stage, StagedFile
 from martwright.sources.tables import Table, batch_at, clock_of
 
 FILE_LINEAGE = ("src_file", "src_file_ts", "src_file_key")
-
-# `monotonically_increasing_id` counts a task's rows in this many low bits.
-_ROW_BITS = 33
+LEDGER_AFTER_BATCHES = 16
 
 
 def landed_files(table: Table, batch: int) -> list[StagedFile]:
@@ -32,59 +32,49 @@ def landed_files(table: Table, batch: int) -> list[StagedFile]:
     return [StagedFile(*file) for file in table.note(batch) or ()]
 
 
-def new_files(table: Table, offered: Sequence[StagedFile]) -> list[StagedFile]:
-    """The offered files that ``table`` has not landed."""
-    landed = {file.file_key for batch in table.batches() for file in landed_files(table, batch)}
-    return [file for file in offered if file.file_key not in landed]
-
-
-@dataclass(frozen=True)
-class _Load:
-    """Reads some files, adding `FILE_LINEAGE` and the run's time as ``ingested_at``."""
-
-    spark: SparkSession
-    files: Sequence[StagedFile]
-    layout: CsvLayout
-    clock: datetime
-
-    def records(self) -> DataFrame:
-        records = csv_files.read_records(self.spark.read, self._paths(), self.layout)
-        if "row_no" in self.layout.fields:
-            numbered = records.selectExpr("* EXCEPT (row_no)", "bigint(row_no) AS row_no")
-            return self._with_lineage(numbered).drop("file_no")
-        position = f"monotonically_increasing_id() % {2**_ROW_BITS} AS position"
-        return self._with_lineage(records.selectExpr("*", position)).selectExpr(
-            "* EXCEPT (file_no, position)", f"shiftleft(file_no, {_ROW_BITS}) + position AS row_no"
-        )
-
-    def sound_lines(self) -> DataFrame:
-        lines = csv_files.read_lines(self.spark.read, self._paths())
-        return self._with_lineage(csv_files.well_formed(lines, self.layout)).drop("file_no")
-
-    def malformed_lines(self) -> DataFrame:
-        lines = csv_files.read_lines(self.spark.read, self._paths())
-        broken = lines.where(f"NOT {csv_files.is_well_formed(self.layout)}")
-        blank = csv_files.read_blank_lines(self.spark.read, self._paths())
-        return self._with_lineage(broken.unionByName(blank)).drop("file_no")
-
-    def _paths(self) -> list[str]:
-        return [literal_path(file.path) for file in self.files]
-
-    def _with_lineage(self, rows: DataFrame) -> DataFrame:
-        listing = local_frame(
-            self.spark,
-            [(number, *file) for number, file in enumerate(self.files)],
-            "file_no long, file_uri string, path string, src_file string, micros long, key string",
-        )
-        lineage = listing.selectExpr(
-            "file_no",
-            "file_uri",
-            "src_file",
-            f"{from_epoch_micros('micros')} AS src_file_ts",
-            "key AS src_file_key",
-            f"{literal(self.clock)} AS ingested_at",
-        )
-        return rows.join(lineage, "file_uri", "left").drop("file_uri")
+def new_files(stage: Stage, tables: Mapping[str, Table]) -> dict[str, list[StagedFile]]:
+    """By feed, the staged files that the feed's table has not landed."""
+    stored, recent = [], []
+    for table in tables.values():
+        ledger = Table(table.folder / "ledger")
+        batches = list(filter(ledger.needs, table.batches()))
+        keys = [file.file_key for batch in batches for file in landed_files(table, batch)]
+        if len(batches) >= LEDGER_AFTER_BATCHES:
+            earlier = [ledger.read()] if ledger.exists() else []
+            ledger.replace(batches[-1], _keys(stage.spark, earlier, keys).hint("rebalance"))
+        else:
+            recent += keys
+        if ledger.exists():
+            stored.append(ledger.read())
+    landed = _keys(stage.spark, stored, recent) if stored or recent else None
+    return stage.files(*tables, except_keys=landed)
+
+
+def _keys(spark: SparkSession, stored: list[DataFrame], more: list[str]) -> DataFrame:
+    return union_all([*stored, local_frame(spark, zip(more), "file_key string")])
+
+
+@contextmanager
+def _opened(
+    spark: SparkSession,
+    files: Sequence[StagedFile],
+    layout: CsvLayout,
+    clock: datetime,
+    multiline: bool = False,
+) -> Iterator[CsvLines]:
+    """The lines of some files, with `FILE_LINEAGE` and the run's time as ``ingested_at``."""
+    lineage = local_frame(
+        spark, files, "file_uri string, path string, src_file string, micros long, key string"
+    ).selectExpr(
+        "file_uri",
+        "src_file",
+        f"{from_epoch_micros('micros')} AS src_file_ts",
+        "key AS src_file_key",
+        f"{literal(clock)} AS ingested_at",
+    )
+    scan = scan_lines(spark.read, [literal_path(file.path) for file in files], multiline)
+    with open_lines(scan, layout, multiline, [file.file_uri for file in files]) as lines:
+        yield replace(lines, rows=lines.rows.join(lineage, "file_uri", "left"))
 
 
 def land_records(
@@ -95,7 +85,10 @@ def land_records(
     ``row_no`` orders the records of the load. It is the layout's field of that name if the sender
     numbers its records, and otherwise follows the order of the files and of the records in them.
     """
-    table.append(batch_at(clock), _Load(table.spark, files, layout, clock).records(), note=files)
+    row_no = "bigint(row_no)" if "row_no" in layout.fields else "line_no"
+    with _opened(table.spark, files, layout, clock, multiline=True) as lines:
+        records = lines.records().selectExpr("*", f"{row_no} AS serial").drop("row_no", "line_no")
+        table.append(batch_at(clock), records.withColumnRenamed("serial", "row_no"), note=files)
 
 
 def land_lines(
@@ -103,14 +96,15 @@ def land_lines(
 ) -> None:
     """Append the files' well-formed lines to ``table`` and set the others aside in ``malformed``.
 
-    The lines of a run that stopped between the two writes are set aside too.
+    The lines of a run that stopped between the two writes are set aside first.
     """
-    if files or not table.exists():
-        load = _Load(table.spark, files, layout, clock)
-        table.append(batch_at(clock), load.sound_lines(), note=files)
     for batch in filter(malformed.needs, table.batches()):
-        load = _Load(table.spark, landed_files(table, batch), layout, clock_of(batch))
-        malformed.append(batch, load.malformed_lines().hint("rebalance"))
+        with _opened(table.spark, landed_files(table, batch), layout, clock_of(batch)) as lines:
+            malformed.append(batch, lines.malformed().hint("rebalance"))
+    if (files or not table.exists()) and table.needs(batch_at(clock)):
+        with _opened(table.spark, files, layout, clock) as lines:
+            table.append(batch_at(clock), lines.sound(), note=files)
+            malformed.append(batch_at(clock), lines.malformed().hint("rebalance"))
 
 
 class MalformedLoadError(ValueError):
@@ -129,8 +123,7 @@ def land_lines_strictly(
     Raises:
         MalformedLoadError: If any line is malformed. That is known before anything is written.
     """
-    load = _Load(table.spark, files, layout, clock)
-    malformed_lines = load.malformed_lines().count()
-    if malformed_lines:
-        raise MalformedLoadError(malformed_lines)
-    table.append(batch_at(clock), load.sound_lines(), note=files)
+    with _opened(table.spark, files, layout, clock) as lines:
+        if malformed_lines := lines.malformed().count():
+            raise MalformedLoadError(malformed_lines)
+        table.append(batch_at(clock), lines.sound(), note=files)

@@ -6,8 +6,9 @@ so it arrives whole, and a replay costs the same however many loads there are.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
@@ -19,14 +20,16 @@ from martwright.operators.frames import aggregate, pick
 from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.session import run_together
 from martwright.sources.archive import in_order
-from martwright.sources.csv_files import QUOTED_RECORDS, WHOLE_LINES
+from martwright.sources.csv_files import QUOTED_RECORDS
 from martwright.sources.folders import Folder
-from martwright.sources.stage import DELTA, INITIAL, Stage
+from martwright.sources.stage import DELTA, HASH_MARK, INITIAL, Stage, folder_label
 from martwright.sources.tables import Table, batch_at, clock_of
 
 _FILE = ["loaded_at", "src_file"]
 # A file is spread over this many shuffle keys; adaptive execution splits larger ones further.
 _LANES_PER_FILE = 4
+_LINES_PER_PART = 1_000_000
+_FOLDERS = ["load", "src_file"]
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -53,10 +56,15 @@ def replay_into(table: Table, rows: DataFrame, clock: str = "loaded_at") -> Iter
         yield 0
 
 
+def _with_file_summary(lines: DataFrame) -> DataFrame:
+    files = aggregate(lines, _FILE, "min(row_no) AS first_row_no", "count(*) AS file_lines")
+    summarized = lookup(lines, broadcast_if_small(files), _FILE)
+    return summarized.selectExpr("*", "row_no = first_row_no AS is_header")
+
+
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header`` to archived lines: true for the first line of each file."""
-    starts = broadcast_if_small(aggregate(lines, _FILE, "min(row_no) AS first_row_no"))
-    return pick(lookup(lines, starts, _FILE), lines.columns, "row_no = first_row_no AS is_header")
+    return pick(_with_file_summary(lines), lines.columns, "is_header")
 
 
 class FileReplay:
@@ -71,24 +79,46 @@ class FileReplay:
         self._outbox = Folder.scratch(stage.spark, "outbox")
 
     def add_records(self, feed: str, rows: DataFrame, fields: Sequence[str]) -> None:
-        """Prepare the files of a feed whose archive has a column per field."""
-        self._write(feed, pick(rows, [*_FILE, *fields]), {**QUOTED_RECORDS, "quoteAll": True})
+        """Prepare the files of a feed whose archive has a column per field.
+
+        If the archive has a ``row_no`` that the files won't carry, they keep its order instead.
+        """
+        order = ["row_no"] if "row_no" in rows.columns and "row_no" not in fields else []
+
+        def write(values: DataFrame, path: str, codec: str) -> None:
+            if order:
+                parts = values.repartitionByRange(*_FOLDERS, *order)
+                parts = parts.sortWithinPartitions(*_FOLDERS, *order)
+            else:
+                parts = values.selectExpr("*", f"pmod(hash(*), {_LANES_PER_FILE}) AS _lane")
+                parts = parts.hint("rebalance", *_FOLDERS, "_lane")
+            writer = pick(parts, [*_FOLDERS, *fields]).write.partitionBy(_FOLDERS)
+            writer.csv(path, compression=codec, quoteAll=True, **QUOTED_RECORDS, **_VERBATIM)
 
-    def add_lines(self, feed: str, lines: DataFrame, fields: Sequence[str]) -> None:
+        self._write(feed, pick(rows, [*_FILE, *order, *fields]), write)
+
+    def add_lines(self, feed: str, lines: DataFrame) -> None:
         """Prepare the files of a feed whose archive has a row per line, headers included.
 
         A file can't hold a null line or a line with a line break inside. These are written as
-        lines that are just as malformed: a blank, and a quote that is never closed.
+        lines that are just as malformed: an empty one, and a quote that is never closed.
         """
-        # The writer skips nulls, and heads each part with the column's name.
         line = r"""CASE
-            WHEN is_header THEN NULL
             WHEN contains(csv_line, '\r') OR contains(csv_line, '\n')
                 THEN concat('"', translate(csv_line, '"\r\n', '   '))
             ELSE coalesce(csv_line, '')
         END"""
-        values = pick(mark_headers(lines), _FILE, f"{line} AS {quoted(','.join(fields))}")
-        self._write(feed, values, {**WHOLE_LINES, "comment": "\n", "emptyValue": " "})
+        count = f"ceil(file_lines / {_LINES_PER_PART})"
+        parts = f"if(is_header, sequence(0, {count} - 1), array(pmod(hash(row_no), {count})))"
+
+        def write(values: DataFrame, path: str, codec: str) -> None:
+            folders = [*_FOLDERS, "part"]
+            ordered = values.repartition(*folders).sortWithinPartitions(*folders, "row_no")
+            writer = ordered.drop("row_no").write.partitionBy(folders)
+            writer.option("maxRecordsPerFile", 0).text(path, compression=codec)
+
+        placed = f"{line} AS line", f"explode({parts}) AS part"
+        self._write(feed, pick(_with_file_summary(lines), [*_FILE, "row_no"], *placed), write)
 
     def deliver(self, backdate: bool = False) -> Iterator[datetime]:
         """Move the files to the stage load by load, yielding each load's clock once it is there.
@@ -114,21 +144,19 @@ class FileReplay:
         """Deliver every load at once, and return the clock of the last."""
         return max(self.deliver(backdate))
 
-    def _write(self, feed: str, values: DataFrame, options: dict) -> None:
-        spread = values.selectExpr("*", f"pmod(hash(*), {_LANES_PER_FILE}) AS _lane")
-
-        def write(codec: str) -> None:
-            (
-                spread.where(f"endswith(src_file, '.gz') = {codec == 'gzip'}")
-                .hint("rebalance", *_FILE, "_lane")
-                .selectExpr(
-                    "loaded_at AS load",
-                    "url_encode(src_file) AS src_file",
-                    "* EXCEPT (loaded_at, src_file, _lane)",
-                )
-                .write.partitionBy("load", "src_file")
-                .options(**options, **_VERBATIM, compression=codec)
-                .csv((self._outbox / feed / codec).path)
+    def _write(
+        self, feed: str, values: DataFrame, write: Callable[[DataFrame, str, str], None]
+    ) -> None:
+        outbox, label = self._outbox / feed, folder_label("src_file")
+
+        def write_all(codec: str) -> None:
+            chosen = values.where(f"endswith(src_file, '.gz') = {codec == 'gzip'}").selectExpr(
+                "loaded_at AS load", f"{label} AS src_file", "* EXCEPT (loaded_at, src_file)"
             )
+            write(chosen, (outbox / codec).path, codec)
 
-        run_together(self.stage.spark, [partial(write, "none"), partial(write, "gzip")])
+        run_together(self.stage.spark, [partial(write_all, "none"), partial(write_all, "gzip")])
+        if outbox.has_any(f"*/*/src_file={HASH_MARK}*"):
+            names = values.select("src_file").distinct()
+            names = names.selectExpr(f"{label} AS label", "src_file AS long_name")
+            names.write.parquet((self.stage.long_names / uuid.uuid4().hex).path)

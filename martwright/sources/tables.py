@@ -15,6 +15,7 @@ streaming checkpoints, this needs one writer per table and a file system with at
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from copy import copy
@@ -25,18 +26,20 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from martwright.functions.sql import listed, quoted
+from martwright.functions.sql import Sql, listed, quoted
 from martwright.functions.times import EPOCH
 from martwright.operators.changes import CHANGE_COLUMNS, restore_before
 from martwright.operators.constraints import match_schema
 from martwright.operators.frames import pick, union_all
 from martwright.operators.joins import narrow_to
+from martwright.sources.buckets import can_bucket, read_bucketed, write_bucketed
 from martwright.sources.folders import Folder, literal_path
 
 COMPACT_AFTER_BATCHES = 16
 LARGE_TABLE_BYTES = 32 * 2**20
+BUCKET_BYTES = 128 * 2**20
+BATCH_PREFIX = "batch_id="
 
-_BATCH_PREFIX = "batch_id="
 _DESCRIPTION = "_batch.json"
 
 
@@ -50,27 +53,39 @@ def clock_of(batch: int) -> datetime:
     return EPOCH + timedelta(microseconds=batch)
 
 
+def _numbered(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch_id", LongType())])
+
+
 class BatchFolders:
     """Parquet data partitioned by ``batch_id``. It is listed once, and then tracks what it adds."""
 
     def __init__(self, root: Folder):
         self.root = root
+        self._descriptions: dict[int, dict] = {}
 
     @cached_property
     def batches(self) -> list[int]:
         """The batches that are there, in order."""
-        names = [name for name in self.root.names() if name.startswith(_BATCH_PREFIX)]
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        names = [name for name in self.root.names() if name.startswith(BATCH_PREFIX)]
+        return sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
 
     def up_to(self, last: int) -> BatchFolders:
         """The same folders without the batches after ``last``."""
-        earlier = BatchFolders(self.root)
+        earlier = copy(self)
         earlier.batches = [batch for batch in self.batches if batch <= last]
         return earlier
 
     def folder(self, batch: int) -> Folder:
         """Where a batch is kept."""
-        return self.root / f"{_BATCH_PREFIX}{batch}"
+        return self.root / f"{BATCH_PREFIX}{batch}"
+
+    def description(self, batch: int) -> dict:
+        """What was committed with a batch: its schema, note, bytes and number of buckets."""
+        if batch not in self._descriptions:
+            stored = json.loads(self.folder(batch).read_text(_DESCRIPTION))
+            self._descriptions[batch] = {"bytes": 0, "buckets": 0} | stored
+        return self._descriptions[batch]
 
     def add(self, batch: int, written: Folder) -> None:
         """Make a finished folder the newest batch."""
@@ -82,8 +97,7 @@ class BatchFolders:
         """The rows of some batches, with their ``batch_id``."""
         reader = self.root.spark.read.option("basePath", self.root.path)
         paths = [literal_path(self.folder(batch).path) for batch in batches]
-        numbered = StructType([*schema, StructField("batch_id", LongType())])
-        return reader.schema(numbered).parquet(*paths)
+        return reader.schema(_numbered(schema)).parquet(*paths)
 
 
 class Table:
@@ -108,11 +122,11 @@ class Table:
 
     def last_batch(self) -> int | None:
         """The newest batch; None if the table doesn't exist yet."""
-        return max(self.batches(), default=None)
+        return max(self.increments.batches[-1:] + self.images.batches[-1:], default=None)
 
     def exists(self) -> bool:
         """Whether the table has taken a batch, even an empty one."""
-        return bool(self.batches())
+        return self.last_batch() is not None
 
     def needs(self, batch: int) -> bool:
         """Whether ``batch`` is newer than all that the table has taken."""
@@ -141,14 +155,14 @@ class Table:
         if self.needs(batch):
             self._publish(self.increments, batch, written, schema)
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
+    def replace(self, batch: int, rows: DataFrame, note: Any = None) -> None:
         """Create or replace the table, unless it has the batch already."""
         if self.needs(batch):
-            self._commit(self.images, batch, rows)
+            self._commit(self.images, batch, rows, note)
 
-    def refill(self, batch: int, rows: DataFrame) -> None:
+    def refill(self, batch: int, rows: DataFrame, note: Any = None) -> None:
         """Like `replace`, but keep the table's schema and refuse rows that don't have it."""
-        self.replace(batch, self._matched(rows))
+        self.replace(batch, self._matched(rows), note)
 
     def compact(self) -> None:
         """Store the content as one image, so that reads no longer open earlier batches."""
@@ -160,8 +174,8 @@ class Table:
     def schema(self) -> StructType:
         """The table's columns, with their tags."""
         _, increments = self._live_batches()
-        newest = (self.increments if increments else self.images).folder(self.last_batch())
-        return StructType.fromJson(json.loads(newest.read_text(_DESCRIPTION))["schema"])
+        newest = (self.increments if increments else self.images).description(self.last_batch())
+        return StructType.fromJson(newest["schema"])
 
     def read(self) -> DataFrame:
         """The table's rows. Batches committed later don't change the returned frame."""
@@ -180,8 +194,9 @@ class Table:
         return self._scan([], [batch]).drop("batch_id")
 
     def note(self, batch: int) -> Any:
-        """The note that was appended with a batch."""
-        return json.loads(self.increments.folder(batch).read_text(_DESCRIPTION))["note"]
+        """The note that was committed with a batch."""
+        kind = self.increments if batch in self.increments.batches else self.images
+        return kind.description(batch)["note"]
 
     def _matched(self, rows: DataFrame) -> DataFrame:
         return match_schema(rows, self.schema) if self.exists() else rows
@@ -192,13 +207,19 @@ class Table:
 
     def _commit(self, target: BatchFolders, batch: int, rows: DataFrame, note: Any = None) -> None:
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
-        rows.write.parquet(attempt.path, partitionBy=self._partition_by or None)
-        self._publish(target, batch, attempt, rows.schema, note)
+        buckets = self._write(rows, attempt, batch, whole=target is self.images)
+        self._publish(target, batch, attempt, rows.schema, note=note, buckets=buckets)
+
+    def _write(self, rows: DataFrame, folder: Folder, batch: int, whole: bool) -> int:
+        """Write an image or an increment, and return its number of buckets, if it has any."""
+        rows.write.parquet(folder.path, partitionBy=self._partition_by or None)
+        return 0
 
     def _publish(
-        self, target: BatchFolders, batch: int, files: Folder, schema: StructType, note: Any = None
+        self, target: BatchFolders, batch: int, files: Folder, schema: StructType, **more: Any
     ) -> None:
-        files.write_text(_DESCRIPTION, json.dumps({"schema": schema.jsonValue(), "note": note}))
+        description = {"schema": schema.jsonValue(), "bytes": files.size(), "note": None} | more
+        files.write_text(_DESCRIPTION, json.dumps(description))
         target.add(batch, files)
         self.schema = schema
 
@@ -219,6 +240,9 @@ class KeyedTable(Table):
 
     A merge writes only the rows that it changes, and readers pick each key's newest row. A history
     table also names the column that tells one ``version`` of a key from the next.
+
+    Once a table without partitions is large, it is kept in buckets by key. A merge then shuffles
+    only its load, however large that is. Each compaction fits the number of buckets to the size.
     """
 
     def __init__(
@@ -232,10 +256,11 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._version = [version] if version else []
 
-    def merge(self, batch: int, changes: DataFrame) -> None:
+    def merge(self, batch: int, changes: DataFrame, note: Any = None) -> None:
         """Insert or overwrite rows, given once each, unless the table has the batch already."""
-        self.append(batch, changes)
-        if len(self._live_batches()[1]) >= COMPACT_AFTER_BATCHES:
+        self.append(batch, changes, note)
+        outgrown = self._fitting_buckets() and not self._buckets()
+        if outgrown or len(self._live_batches()[1]) >= COMPACT_AFTER_BATCHES:
             self.compact()
 
     def read(self) -> DataFrame:
@@ -251,20 +276,55 @@ class KeyedTable(Table):
         untouched = pick(base.join(changes, identity, "left_anti"), base.columns)
         return untouched.unionByName(self._newest(changes, identity))
 
-    def current(self, wanted: DataFrame | None = None) -> DataFrame | None:
+    def current(self, wanted: DataFrame | None = None, among: Sql | None = None) -> DataFrame | None:
         """Each key's newest row, partitioned for a join on the key; None before the first batch.
 
         Args:
             wanted: Values of columns that never change for a key. Rows that match none of them may
-                be left out: a few are broadcast, so that a small merge shuffles no large table.
+                be left out: a few are broadcast, so that a small merge sorts no large table.
+            among: A condition that each key's newest row meets, to skip other rows in the scan.
         """
         if not self.exists():
             return None
-        log = self.log()
-        if wanted is not None and self.folder.size() >= LARGE_TABLE_BYTES:
+        log = self.log().where(among) if among else self.log()
+        if wanted is not None and self.is_large():
             log = narrow_to(log, wanted)
         return self._newest(log, self.keys)
 
+    def is_large(self) -> bool:
+        """Whether a read opens enough bytes to be worth extra steps that spare it a shuffle."""
+        return self.exists() and self._live_bytes() >= LARGE_TABLE_BYTES
+
+    def _live_bytes(self) -> int:
+        parts = zip((self.images, self.increments), self._live_batches())
+        return sum(kind.description(batch)["bytes"] for kind, batches in parts for batch in batches)
+
+    def _buckets(self) -> int:
+        """The buckets of the newest image, and so of the increments after it."""
+        return sum(self.images.description(batch)["buckets"] for batch in self.images.batches[-1:])
+
+    def _fitting_buckets(self) -> int:
+        if self._partition_by or not self.is_large() or not can_bucket(self.folder):
+            return 0
+        # With fewer buckets than shuffle partitions, a join would shuffle the table, not the load.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(math.ceil(self._live_bytes() / BUCKET_BYTES), partitions)
+
+    def _write(self, rows: DataFrame, folder: Folder, batch: int, whole: bool) -> int:
+        buckets = self._fitting_buckets() if whole else self._buckets()
+        if not buckets:
+            return super()._write(rows, folder, batch, whole)
+        write_bucketed(rows.selectExpr("*", f"{batch}L AS batch_id"), folder, self.keys, buckets)
+        return buckets
+
+    def _scan(self, image: Sequence[int], increments: Sequence[int]) -> DataFrame:
+        buckets = self._buckets() if image else 0
+        if not buckets:
+            return super()._scan(image, increments)
+        folders = [*map(self.images.folder, image), *map(self.increments.folder, increments)]
+        parts = [each.path.removeprefix(f"{self.folder.path}/") for each in folders]
+        return read_bucketed(self.folder, parts, _numbered(self.schema), self.keys, buckets)
+
     def _newest(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
         # A key has at most one row per batch and version, so no window is large.
         newest_first = ", ".join(f"{quoted(name)} DESC" for name in ("batch_id", *self._version))
@@ -273,15 +333,20 @@ class KeyedTable(Table):
 
 
 class ChangeTable(KeyedTable):
-    """A keyed table stored as the log of each batch's net changes, so any past state is at hand."""
+    """A keyed table stored as the log of each batch's net changes, so any past state is at hand.
+
+    Args:
+        stamps: Columns that describe a change rather than the row, and show only in `changes`.
+    """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
+    def __init__(self, folder: Folder, keys: Sequence[str], stamps: Sequence[str] = ()):
         # INSERT sorts after DELETE, so the new image of an update is its batch's newest version.
         super().__init__(folder, keys, version="change_action")
+        self._stamps = stamps
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._content().drop(*CHANGE_COLUMNS)
+        return self._content().drop(*CHANGE_COLUMNS, *self._stamps)
 
     def changes(self) -> DataFrame:
         """Every change ever made, with its ``batch_id``."""
@@ -290,7 +355,8 @@ class ChangeTable(KeyedTable):
     def before(self, batch: int) -> DataFrame:
         """The table's rows as they stood before ``batch``."""
         earlier = self.as_of(batch - 1)
-        return restore_before((earlier if earlier.exists() else self).log(), self.keys, batch)
+        log = (earlier if earlier.exists() else self).log()
+        return restore_before(log.drop(*self._stamps), self.keys, batch)
 
     def _content(self) -> DataFrame:
         return self._newest(self.log(), self.keys).where("change_action = 'INSERT'")

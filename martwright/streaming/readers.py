@@ -3,40 +3,82 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.sources import csv_files
-from martwright.sources.csv_files import CsvLayout
-from martwright.sources.folders import Folder
-from martwright.sources.tables import Table
+from martwright.sources.csv_files import CsvLayout, open_lines, scan_lines
+from martwright.sources.folders import Folder, literal_path
+from martwright.sources.tables import BATCH_PREFIX, Table
+from martwright.streaming.sinks import BatchHandler, run_stream
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
-_NEVER_TOO_OLD = "36500d"
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
-def _watch(folder: Folder, max_files: int | None = None) -> DataStreamReader:
+def follow_files(
+    folder: Folder,
+    layout: CsvLayout,
+    handle: BatchHandler,
+    checkpoint: Folder,
+    every: str | None = None,
+    *,
+    strict: bool,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Pass on the records of each CSV file that appears under ``folder``; see `run_stream`.
+
+    Args:
+        strict: Quoted values may span lines, a malformed record stops the stream, and ``line_no``
+            orders a batch by file time, path and position. Otherwise each line is a record, and
+            malformed ones are skipped.
+        max_files: The most files to take in one batch, oldest first; the rest wait for the next.
+    """
+
+    def parse(batch: int, scan: DataFrame) -> None:
+        with open_lines(scan, layout, multiline=strict) as lines:
+            handle(batch, lines.records() if strict else lines.sound())
+
     folder.create()
-    reader = folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    reader = folder.spark.readStream.options(**_EVERY_FILE)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return run_stream(scan_lines(reader, folder.path, multiline=strict), parse, checkpoint, every)
 
 
-def arriving_records(folder: Folder, layout: CsvLayout, max_files: int | None = None) -> DataFrame:
-    """The records of each CSV file that appears under ``folder``; a malformed one stops the stream.
+def follow_table(
+    table: Table,
+    schema: StructType | str,
+    handle: BatchHandler,
+    checkpoint: Folder,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Pass on the rows appended to ``table``, each batch whole and in order; see `run_stream`.
 
-    Args:
-        max_files: The most files to take in one batch; the rest wait for the next.
+    What is pending is drained first and noted in the checkpoint. From then on only later batches
+    are opened, so a trigger's cost follows the time since the last start, not the table's age.
     """
-    return csv_files.read_records(_watch(folder, max_files), folder.path, layout).drop("file_uri")
+    drained = checkpoint / "drained"
 
+    def start(interval: str | None) -> StreamingQuery:
+        done = max(map(int, drained.names()), default=-1)
+        unread = f"{literal_path(table.increments.root.path)}/{BATCH_PREFIX}{numbers_above(done)}"
+        stream = table.spark.readStream.options(**_EVERY_FILE).schema(schema).parquet(unread)
+        return run_stream(stream, handle, checkpoint, interval)
 
-def arriving_lines(folder: Folder, layout: CsvLayout, max_files: int | None = None) -> DataFrame:
-    """Like `arriving_records`, but each line is a record and malformed lines are skipped."""
-    lines = csv_files.read_lines(_watch(folder, max_files), folder.path).drop("file_uri")
-    return csv_files.well_formed(lines, layout)
+    newest, query = table.last_batch(), start(None)
+    if newest is not None:
+        (drained / str(newest)).create()
+    return start(every) if every else query
 
 
-def appended_rows(table: Table, schema: StructType | str) -> DataFrame:
-    """The rows appended to ``table``. Each of its batches is consumed whole, and in order."""
-    folder = table.increments.root
-    return _watch(folder).schema(schema).parquet(folder.path)
+def numbers_above(number: int) -> str:
+    """A glob for the greater whole numbers; for all numbers if this one is negative."""
+    if number < 0:
+        return "*"
+    digits = str(number)
+    equally_long = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([*equally_long, f"[1-9]{'?' * len(digits)}*"]) + "}"

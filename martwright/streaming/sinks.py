@@ -8,6 +8,7 @@ between any two writes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,8 +41,12 @@ def run_stream(
     return query
 
 
+def load_clocks(rows: DataFrame, clock: str) -> list[datetime]:
+    """The times of the loads that arrived together in a micro-batch, in order."""
+    return sorted(row[0] for row in rows.selectExpr(quoted(clock)).distinct().collect())
+
+
 def split_by_load(batch: int, rows: DataFrame, clock: str) -> Iterator[tuple[int, DataFrame]]:
     """The loads that arrived together in a micro-batch, in ``clock`` order, each as a batch."""
-    clocks = sorted(row[0] for row in rows.selectExpr(quoted(clock)).distinct().collect())
-    for step, loaded_at in enumerate(clocks or [None]):
+    for step, loaded_at in enumerate(load_clocks(rows, clock) or [None]):
         yield batch + step, rows.where(f"{quoted(clock)} = {literal(loaded_at)}")

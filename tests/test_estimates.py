@@ -165,6 +165,34 @@ def test_users_go_on_to_rate_their_liked_themes_above_expectation(spark):
     assert surprises.mean() > 3 * surprises.std() / np.sqrt(len(surprises))
 
 
+def test_every_tag_has_a_feature_of_its_own(frame):
+    scores = [(1, 1, 0.5), (2, 129, 0.5), (2, 2**40, 7.0), (3, None, 1.0)]
+    schema = "movie_id bigint, tag_id bigint, relevance_score double"
+    profiles = recommender.movie_profiles(frame(schema, *scores)).collect()
+    assert {key: list(vector) for key, vector in profiles} == {1: [0.5, 0, 0], 2: [0, 0.5, 1]}
+
+
+def test_recommendations_rank_held_out_ratings_better_than_a_list_of_the_best_movies(spark):
+    staging = models.Staging(Archive(spark, data_folder("sf0.1")))
+    *_, before_last, last = load_times(staging.ratings())
+    earlier = models.Staging(staging.sources, before_last).ratings()
+    tastes = recommender.Tastes.fit(earlier, models.fact_scores(staging))
+    held_out = (
+        biases.rating_pairs(one_load(staging.ratings(), last))
+        .join(tastes.pairs, biases.PAIR, "left_anti")
+        .join(tastes.catalog(models.dim_movies(staging)), "movie_id")
+        .join(tastes.affinities(), ["user_id", "theme"], "left")
+        .selectExpr("*", "stars / ratings AS given", "movie_bias + zeroifnull(affinity) AS appeal")
+        .toPandas()
+    )
+    pairs = held_out.merge(held_out, on="user_id").query("given_x > given_y")
+
+    def rightly_ordered(score: str) -> float:
+        return (np.sign(pairs[f"{score}_x"] - pairs[f"{score}_y"]).mean() + 1) / 2
+
+    assert rightly_ordered("appeal") > rightly_ordered("movie_bias") > 0.6
+
+
 def test_every_user_gets_ten_recommendations(spark):
     source_dir = data_folder("sf0.01")
     users = table("SELECT DISTINCT userid FROM movie_ratings", source_dir).userid.dropna()

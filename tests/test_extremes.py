@@ -1,15 +1,20 @@
 """Queries on missing rows and loads, and on paths that only large or long-lived tables take."""
 
 from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from martwright.operators import joins
+from martwright.plans.expected import expected_sql
 from martwright.plans.movie import biases, models
 from martwright.session import run_together
 from martwright.sources import tables
 from martwright.sources.archive import Archive
 from tests.odd_sources import LOADS, write_odd_sources
-from tests.support import bag
-from tests.test_queries import compare
+from tests.support import assert_matches_sql, bag, data_folder
+from tests.test_queries import QUERIES, compare
 
 
 def compare_all(spark, source_dir: str, *names: str) -> None:
@@ -52,7 +57,24 @@ def test_feeds_may_sit_out_a_load(spark, tmp_path):
     )
 
 
-def test_narrowed_compacted_and_shuffled_tables_give_the_same_rows(spark, odd_sources, monkeypatch):
+def test_one_order_from_1970_costs_the_fact_no_row(spark, tmp_path):
+    sample = data_folder("sf0.001")
+    for name in ("food_masters", "food_orders", "food_order_items", "food_deliveries"):
+        rows = pq.read_table(Path(sample, f"{name}.parquet"))
+        if name == "food_orders":
+            stray = {"row_no": -1, "orderid": "-1", "orderdate": "1970-01-01"}
+            more = pa.Table.from_pylist([rows.to_pylist()[0] | stray], rows.schema)
+            rows = pa.concat_tables([rows, more])
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    def unchanged(name: str) -> None:
+        assert assert_matches_sql(QUERIES[name](spark, str(tmp_path)), expected_sql(name), sample)
+
+    names = ("food_yearly_kpis", "food_fact_incremental")
+    run_together(spark, [partial(unchanged, name) for name in names])
+
+
+def test_narrowed_bucketed_and_shuffled_tables_give_the_same_rows(spark, odd_sources, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
     monkeypatch.setattr(joins, "MAX_SUMMARY_ROWS", 0)

@@ -6,13 +6,15 @@ import pytest
 
 from martwright.operators.governance import column_tags
 from martwright.plans.food import checks, feeds
+from martwright.plans.food import queries as food
 from martwright.plans.food.fact import FACT_SEQUENCE_KEY, fact_table, merge_whole_fact
 from martwright.plans.food.hubs import FeedTables, final_versions
+from martwright.plans.food.star import LINKS
 from martwright.sources.archive import Archive
 from martwright.sources.landing import land_records, new_files
 from martwright.sources.stage import Stage
 from martwright.sources.tables import Table
-from tests.support import bag, day, write_file
+from tests.support import bag, data_folder, day, write_file
 
 
 @pytest.fixture
@@ -52,7 +54,7 @@ def test_locations_are_enriched_and_keep_their_lineage_until_they_change(folder)
     }
     for number, (place, records) in enumerate(loads.items(), start=1):
         write_file(stage.folder, place, "\n".join(["header", *records, f"3,Agra,Goa,{rest}soon"]))
-        files = new_files(tables.landing, stage.files("location")["location"])
+        files = new_files(stage, {"location": tables.landing})["location"]
         land_records(tables.landing, files, feeds.LOCATIONS.layout(), day(number))
     tables.refine()
 
@@ -70,7 +72,7 @@ def test_files_can_follow_a_backfill(archive, folder):
     stage, tables = Stage(folder / "stage"), FeedTables(folder / "food", feeds.ORDER_LINES)
     tables.backfill(archive)
     write_file(stage.folder, "delta/order-items/a.csv", "header\n9000,1,1,1,1,1,,\n")
-    files = new_files(tables.landing, stage.files("order-items")["order-items"])
+    files = new_files(stage, {"order-items": tables.landing})["order-items"]
     land_records(tables.landing, files, feeds.ORDER_LINES.layout(), datetime(2026, 1, 1))
     tables.refine()
     newest = tables.hub.read().orderBy("order_line_sk", ascending=False).first()
@@ -97,3 +99,14 @@ def test_only_sound_restaurants_are_inserted_and_get_the_default_time(archive, f
     sound = landed.count() - len(bag(violations, "row_no"))
     assert sound > 0
     assert bag(table.read(), "refined_at") == {(day(1),): sound}
+
+
+def test_each_key_of_the_fact_points_to_the_row_that_its_id_names(spark):
+    source_dir = data_folder("sf0.001")
+    fact = food.fact_order_line(spark, source_dir)
+    for link in LINKS:
+        versions = final_versions(Archive(spark, source_dir), link.dimension)
+        known = bag(versions, link.dimension.key, link.dimension.hash_key)
+        assert set() < bag(fact, link.dimension.key, link.column).keys() <= known.keys()
+    days = bag(food.dim_date(spark, source_dir), "calendar_date", "date_dim_hk")
+    assert bag(fact, "order_date", "order_date_dim_key").keys() <= days.keys()

@@ -5,6 +5,7 @@ import pytest
 from martwright.operators.history import (
     current_versions,
     dimension_changes,
+    history_integrity,
     join_as_of,
     snapshot_changes,
 )
@@ -100,3 +101,18 @@ def test_as_of_join_takes_the_version_that_covers_each_time(frame, snapshot):
         [(day(1), None, "b"), (day(2), "a", "b"), (day(4), "b", "b")]
         + [(None, None, "b"), (day(3), None, None)]
     )
+
+
+def test_each_fault_of_a_damaged_dimension_is_counted(frame):
+    sound = [(1, 10, day(1), day(2), False), (1, 11, day(2), None, True)]
+    gap = [(2, 20, day(1), day(2), False), (2, 21, day(3), None, True)]
+    two_open = [(3, 30, day(1), None, True), (3, 30, day(2), None, True)]
+    none_open = [(4, None, day(1), day(2), False)]
+    schema = "k int, hk int, eff_start_ts timestamp_ntz, eff_end_ts timestamp_ntz, is_current_row boolean"
+
+    def report(*versions):
+        return tuple(history_integrity(frame(schema, *versions), "k", "hk").first())
+
+    assert report() == (0, 0, 0, 0, 0, 0, 0, True)
+    assert report(*sound) == (1, 2, 1, 0, 0, 0, 0, True)
+    assert report(*sound, *gap, *two_open, *none_open) == (4, 7, 4, 2, 1, 1, 3, False)

@@ -1,16 +1,21 @@
 """Loading CSV files. Their content is made up for the tests, and some is damaged on purpose."""
 
+import csv
+import io
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
+from random import Random
 
 import pytest
 
-from martwright.sources import landing
+from martwright.sources import csv_files, landing
 from martwright.sources.csv_files import CsvLayout, read_seed
+from martwright.sources.folders import Folder
 from martwright.sources.landing import MalformedLoadError, new_files
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
-from martwright.sources.tables import Table
+from martwright.sources.tables import Table, batch_at
 from tests.support import bag, day, write_file
 
 LAYOUT = CsvLayout(["a", "b"], null_tokens=["", "NULL"])
@@ -27,7 +32,7 @@ def table(folder) -> Table:
 
 
 def land(stage: Stage, table: Table, clock: datetime) -> None:
-    landing.land_records(table, new_files(table, stage.files("feed")["feed"]), LAYOUT, clock)
+    landing.land_records(table, new_files(stage, {"feed": table})["feed"], LAYOUT, clock)
 
 
 def test_records_are_read_by_position_with_lineage(stage, table):
@@ -66,7 +71,7 @@ def test_each_file_lands_once_until_it_changes(stage, table):
     assert landed == bag([("1", day(1)), ("1", day(3)), ("22", day(4))])
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '1,"2"x'])
+@pytest.mark.parametrize("record", ["1", "1,2,3", '1,"2"x', '1,"open', '1,"open\n3,ok\n4,ok'])
 def test_a_malformed_record_aborts_the_load_until_it_is_fixed(stage, table, record):
     write_file(stage.folder, "initial/feed/sound.csv", "a,b\n1,2\n")
     write_file(stage.folder, "initial/feed/broken.csv", f"a,b\n{record}\n")
@@ -106,6 +111,88 @@ def test_a_replayed_file_round_trips_any_text(frame, stage, table):
     assert bag(table.read(), "ingested_at", "src_file", "a", "b") == bag(rows)
 
 
+@pytest.mark.parametrize("header_end, record_end", [("\r\n", "\r\n"), ("\n", "\r\n"), ("\r\n", "\n")])
+def test_line_breaks_in_values_survive_any_line_endings(stage, table, header_end, record_end):
+    records = ['"x\r\ny",ok', "", '"x\n\ny","\r"', "last,ok"]
+    write_file(stage.folder, "delta/feed/x.csv", f"a,b{header_end}{record_end.join(records)}")
+    land(stage, table, day(1))
+    landed = table.read().orderBy("row_no").select("a", "b").collect()
+    assert landed == [("x\r\ny", "ok"), ("x\n\ny", "\r"), ("last", "ok")]
+
+
+@pytest.fixture
+def small_splits(spark, folder) -> Folder:
+    """The test's folder in a session that cuts files into splits of two kilobytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return Folder(session, folder.path)
+
+
+@pytest.mark.parametrize("signs", ['ab ,"', 'ab ,"\r\n'])
+def test_a_large_file_is_read_in_splits_with_the_same_rows_and_order(small_splits, signs):
+    random, text = Random(0), io.StringIO()
+    records = [(str(n), "".join(random.choices(signs, k=1 + n % 12))) for n in range(1000)]
+    csv.writer(text).writerows([LAYOUT.fields, *records])
+    stage, table = Stage(small_splits / "stage"), Table(small_splits / "landed")
+    write_file(stage.folder, "delta/feed/x.csv", text.getvalue())
+    land(stage, table, day(1))
+    assert table.read().orderBy("row_no").select("a", "b").collect() == records
+    assert "\n" in signs or len(table.read().inputFiles()) > 4
+
+
+@pytest.mark.parametrize("header", ["", " ", "1,2", '"open'])
+def test_every_line_is_the_header_or_lands_or_is_set_aside(small_splits, header):
+    lines = [f"{n},x" if n % 5 else "" for n in range(1, 1500)]
+    stage = Stage(small_splits / "stage")
+    table, malformed = Table(small_splits / "landed"), Table(small_splits / "malformed")
+    write_file(stage.folder, "delta/feed/x.csv", "\n".join([header, *lines, ""]))
+    landing.land_lines(table, malformed, stage.files("feed")["feed"], LAYOUT, day(1))
+    assert bag(table.read(), "concat(a, ',', b)") + bag(malformed.read(), "csv_line") == bag(zip(lines))
+
+
+def test_files_are_scanned_once(spark, folder):
+    path = write_file(folder, "x.csv", "a,b\n1,2\nshort\n")
+    with csv_files.open_lines(csv_files.scan_lines(spark.read, str(path)), LAYOUT) as lines:
+        path.write_text("a,b\n8,9\nother\n")
+        assert (bag(lines.sound()), bag(lines.malformed())) == (bag([("1", "2")]), bag([("short",)]))
+
+
+def test_only_new_and_recent_names_are_read_however_many_files_have_landed(
+    frame, stage, table, monkeypatch
+):
+    for number in range(100):
+        write_file(stage.folder, f"delta/feed/{number:03}.csv", "a,b\n")
+    schema = frame("a string").schema
+    for number, file in enumerate(stage.files("feed")["feed"]):
+        empty = table.folder / f"_load-{number}"
+        empty.create()
+        table._publish(table.increments, number, empty, schema, note=[file])
+    assert new_files(stage, {"feed": table}) == {"feed": []}
+
+    opened, landed_files = [], landing.landed_files
+    monkeypatch.setattr(landing, "landed_files", lambda *x: opened.append(x[1]) or landed_files(*x))
+    for number in (1, 2):
+        write_file(stage.folder, f"delta/feed/new-{number}.csv", "a,b\n")
+        [file] = new_files(stage, {"feed": Table(table.folder)})["feed"]
+        assert file.src_file == f"delta/feed/new-{number}.csv"
+        table.append(batch_at(day(number)), frame("a string"), note=[file])
+    assert opened == [batch_at(day(1))]
+
+
+@pytest.mark.parametrize("name", ["delta/होटल बुकिंग का मासिक निर्यात विवरण.csv", "x" * 900 + ".gz", ""])
+def test_a_file_of_any_name_is_staged_with_its_own_header(frame, stage, table, folder, name):
+    lines = [(day(1), name, 7, "their,header"), (day(1), name, 8, "1,2")]
+    later = [(day(1) + timedelta(1), "short.csv", 9, "other,header")]
+    schema = "loaded_at timestamp_ntz, src_file string, row_no long, csv_line string"
+    replay = FileReplay(stage)
+    replay.add_lines("feed", frame(schema, *lines, *later))
+    clock = replay.deliver_all()
+    landing.land_lines(table, Table(folder / "bad"), stage.files("feed")["feed"], LAYOUT, clock)
+    assert bag(table.read(), "src_file", "a", "b") == bag([(name, "1", "2")])
+    [staged] = Path(stage.folder.path).glob("delta/**/part-*")
+    assert staged.read_text() == "other,header\n"
+
+
 def test_the_inventory_counts_records_and_is_repeatable(stage):
     write_file(stage.folder, "initial/records/x.csv.gz", 'a,b\n"1\n",2\nshort\n')
     write_file(stage.folder, "delta/records/y.csv", "a,b\n")

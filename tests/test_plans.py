@@ -42,7 +42,7 @@ def test_no_python_and_no_pairing_of_all_rows(plan_of, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query))
 
 
-def test_the_main_report_reads_little_and_broadcasts_only_the_calendar(plan_of):
+def test_the_main_report_reads_little_and_broadcasts_nothing_unmeasured(plan_of):
     plan = plan_of(food.yearly_kpis)
     scans = [set(re.findall(r"(\w+):", read)) for read in re.findall(r"ReadSchema: (.*)", plan)]
     arrival = {"row_no", "loaded_at"}
@@ -51,7 +51,7 @@ def test_the_main_report_reads_little_and_broadcasts_only_the_calendar(plan_of):
     assert {*arrival, "feed", "addressid", "customerid", "primaryflag"} in scans
     assert {"feed", "customerid", "name"} in scans
     assert "EqualTo(feed,menu)" in plan
-    assert plan.count("BroadcastExchange") == 1
+    assert "BroadcastExchange" not in plan
 
 
 def test_the_high_water_mark_filters_without_a_shuffle(plan_of):

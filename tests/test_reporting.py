@@ -4,9 +4,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.calendar import MAX_CALENDAR_DAYS, calendar_dimension, date_spine
+from martwright.operators.calendar import calendar_dimension, date_spine
 from martwright.operators.metrics import period_over_period, revenue_kpis, top_k
 from martwright.plans.food import reports
+from martwright.plans.movie.analyses import top_rated
 from tests.support import bag
 
 AS_OF = date(2024, 2, 29)
@@ -18,7 +19,7 @@ AS_OF = date(2024, 2, 29)
         ([datetime(2024, 2, 27, 23), None, datetime(2030, 1, 1)], date(2024, 2, 27), 3),
         ([None], date(2019, 2, 28), 1828),
         ([datetime(2024, 3, 1)], None, 0),
-        ([datetime(1970, 1, 1)], date(1970, 1, 1), MAX_CALENDAR_DAYS),
+        ([datetime(1970, 1, 1)], date(1970, 1, 1), 19_783),
     ],
 )
 def test_the_spine_runs_from_the_earliest_day(frame, times, first_day, days):
@@ -26,6 +27,20 @@ def test_the_spine_runs_from_the_earliest_day(frame, times, first_day, days):
     assert bag(spine) == bag((first_day + timedelta(step),) for step in range(days))
 
 
+def test_a_spine_is_cut_only_on_request(frame):
+    spine = date_spine(frame("t timestamp_ntz", (datetime(1970, 1, 1),)), "t", AS_OF, 10_000)
+    assert bag(spine) == bag((date(1970, 1, 1) + timedelta(step),) for step in range(10_000))
+
+
+def test_the_top_rated_list_needs_101_ratings_and_ends_at_twenty(spark):
+    movies = spark.range(25).selectExpr("id AS movie_id", "string(id) AS movie_title")
+    ratings = movies.selectExpr(
+        "movie_id", "movie_id / 5 AS rating", "explode(sequence(1, if(movie_id = 24, 100, 101)))"
+    )
+    listed = bag(top_rated(ratings, movies), "place", "movie_id")
+    assert listed == bag((place, 24 - place) for place in range(1, 21))
+
+
 def test_a_date_keeps_its_key_and_attributes_in_any_calendar(frame):
     def sunday(first: datetime):
         calendar = calendar_dimension(frame("t timestamp_ntz", (first,)), "t", AS_OF)

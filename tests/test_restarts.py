@@ -1,9 +1,13 @@
 """Each warehouse is stopped in the middle of its runs, restarted, and run once too often."""
 
+import json
 import re
 from datetime import timedelta
+from pathlib import Path
 
+from martwright.cli import main
 from martwright.plans.expected import expected_sql
+from martwright.plans.food.dashboard import revenue_dashboard
 from martwright.plans.food.fact import FACT_SEQUENCE_KEY
 from martwright.plans.food.queries import AS_OF, add_food_files
 from martwright.plans.food.warehouse import run_food_warehouse
@@ -34,7 +38,7 @@ def assert_has_all_rows(warehouse, sql_name: str, source_dir: str) -> None:
     assert_matches_sql(row_counts(warehouse), expected_sql(sql_name), source_dir)
 
 
-def test_food_warehouse(spark, folder, odd_sources):
+def test_food_warehouse(spark, folder, odd_sources, capsys):
     replay = FileReplay(Stage(folder / "stage"))
     add_food_files(replay, Archive(spark, odd_sources), numbered=True)
 
@@ -55,6 +59,24 @@ def test_food_warehouse(spark, folder, odd_sources):
     assert bag(spark.table("food_yearly_kpis"), "sum(total_orders)") == bag([(len(delivered),)])
     one_year = final_plan(spark.table("food_monthly_kpis").where("year = 2024"))
     assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = 2024", one_year)
+    assert_serves_other_sessions(spark, Path(folder.path, "food"), odd_sources, capsys)
+
+
+def assert_serves_other_sessions(spark, root: Path, source_dir: str, capsys) -> None:
+    reader, files = spark.newSession(), set(root.rglob("*"))
+    reader.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    dashboard = revenue_dashboard(reader, str(root))
+    rows = assert_matches_sql(dashboard, expected_sql("food_stored_dashboard"), source_dir)
+    assert all(f"{root}/analytics/" in file for file in dashboard.inputFiles())
+    scans = re.findall(r"FileScan.*food_fact_incremental.*", final_plan(dashboard))
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = ", x) for x in scans)
+
+    assert bag(reader.table("food_orders_hub"), "count(*) = count(DISTINCT order_id)") == {(True,): 1}
+    assert set(bag(reader.table("food_customer_hub"), "phone")) == {("[phone redacted]",)}
+    main(["report", "--warehouse", str(root), "--year", "1999", "--month", "1"])
+    printed = [json.loads(line)["panel"] for line in capsys.readouterr().out.splitlines()]
+    assert printed == sorted(row.panel for row in rows if row.panel in ("lifetime", "year"))
+    assert set(root.rglob("*")) == files
 
 
 def test_a_later_run_without_new_files_finishes_a_half_landed_load(spark, folder):

@@ -1,19 +1,26 @@
 """The streaming jobs. The sales and bookings in their files are made up for the tests."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from martwright.plans.expected import expected_sql
+from martwright.plans.expected import expected_sql, standalone
 from martwright.plans.food import feeds
 from martwright.plans.food.hubs import FeedTables
 from martwright.plans.hotel.warehouse import follow_daily_bookings
-from martwright.plans.sales.warehouse import LAYOUT, CleanSales, RawSales, SalesWarehouse
-from martwright.sources.archive import Archive
+from martwright.plans.sales.warehouse import (
+    LAYOUT,
+    SALE_SCHEMA,
+    CleanSales,
+    RawSales,
+    SalesWarehouse,
+)
+from martwright.sources.archive import Archive, load_times
 from martwright.sources.replay import replay_into
 from martwright.sources.tables import Table
-from tests.support import assert_matches_sql, bag, stop_before_writing, write_file
+from martwright.streaming.readers import follow_table
+from tests.support import assert_matches_sql, bag, data_folder, stop_before_writing, write_file
 
 
 def test_files_flow_through_raw_to_clean_and_a_mistake_can_be_undone(spark, frame, folder):
@@ -34,7 +41,7 @@ def test_files_flow_through_raw_to_clean_and_a_mistake_can_be_undone(spark, fram
     assert bag(clean.rejected.read(), "date_text") == bag([("total",), (None,)])
 
     copy = Table(folder / "copy")
-    clean.restore(clean.table.last_batch(), copy)
+    clean.restore(2, copy)
     assert bag(copy.read()) == bag([(date(2025, 12, 5), 11), (date(2025, 12, 6), None)])
     assert bag(clean.table.read()) == bag([(date(2025, 12, 6), None), (date(2025, 12, 7), 7)])
 
@@ -56,12 +63,84 @@ def test_streams_on_an_interval_keep_picking_up_files(spark, folder):
 
 def test_the_sales_merge_is_the_same_when_all_loads_come_together(spark, folder, odd_sources):
     log, clean = Table(folder / "raw"), CleanSales(folder / "clean")
-    list(replay_into(log, Archive(spark, odd_sources).table("daily_sales_changes")))
+    changes = Archive(spark, odd_sources).table("daily_sales_changes")
+    list(replay_into(log, changes))
     clean.follow(log, every=None)
-    assert clean.table.batches() == [0]
+    assert clean.rejected.batches() == [0]
+    assert [each.loaded_at for each in clean.statements()] == load_times(changes)
     assert_matches_sql(clean.table.read(), expected_sql("sales_stream_merge"), odd_sources)
 
 
+@pytest.mark.parametrize("drained", ["singly", "together", "one file per batch"])
+def test_the_first_sale_to_arrive_wins_however_files_are_batched(folder, drained):
+    drop, warehouse = folder / "drop", SalesWarehouse(folder / "sales")
+    files = {
+        "z-oldest.csv": ["2025-01-01,1"],
+        "a-larger.csv": ["2025-01-01,2", *(f"2025-01-02,{n}" for n in range(3, 500))],
+        "m-newest.csv": ["2025-01-02,0"] * 2000,
+    }
+    for second, (name, lines) in enumerate(files.items(), start=1):
+        os.utime(write_file(drop, name, "\n".join(["day,amount", *lines])), (second, second))
+        if drained == "singly":
+            warehouse.run(drop, every=None)
+    warehouse.raw.ingest(drop, max_files=None if drained == "together" else 1)
+    warehouse.clean.follow(warehouse.raw.log, every=None)
+    assert bag(warehouse.clean.read()) == bag([(date(2025, 1, 1), 1), (date(2025, 1, 2), 3)])
+
+
+def test_an_open_quote_stops_the_ingest_and_lands_nothing(folder):
+    write_file(folder, "drop/cut.csv", 'day,amount\n2025-01-01,"1\n2025-01-02,2\n')
+    raw = RawSales(folder / "raw")
+    with pytest.raises(Exception, match="malformed record in .*cut.csv"):
+        raw.ingest(folder / "drop")
+    assert not raw.log.exists()
+
+
+def test_the_clean_table_is_restored_to_before_any_load_or_manual_change(spark, frame, folder):
+    source_dir, log = data_folder("sf0.001"), Table(folder / "raw")
+    changes = Archive(spark, source_dir).table("daily_sales_changes")
+    list(replay_into(log, changes))
+    with stop_before_writing("sales", after=2):
+        CleanSales(folder / "clean").follow(log, every=None)
+    clean, copy = CleanSales(folder / "clean"), Table(folder / "copy")
+    clean.follow(log, every=None)
+    streamed = bag(clean.read())
+    clean.delete("true")
+    clean.insert(frame(SALE_SCHEMA, (date(2030, 1, 1), 1), (None, 2)))
+    clean.insert(frame(SALE_SCHEMA, (date(2030, 1, 1), 3)))
+
+    clocks = load_times(changes)
+    assert [each.kind for each in clean.statements()] == ["load"] * 6 + ["delete", "insert", "insert"]
+    for point in [*clocks, clocks[2] + timedelta(seconds=1)]:
+        clean.restore(point, copy)
+        state = f"""
+            SELECT sale_date, sale_amount FROM (
+                SELECT DISTINCT ON (sale_date) * FROM sales_states WHERE loaded_at < '{point}'
+                ORDER BY loaded_at DESC, row_no DESC
+            ) WHERE is_present"""
+        assert_matches_sql(copy.read(), standalone(state), source_dir)
+    clean.restore(len(clocks) + 1, copy)
+    assert bag(copy.read()) == streamed
+    assert bag(clean.read()) == bag([(date(2030, 1, 1), 1)])
+
+
+def test_a_restarted_stream_opens_only_the_batches_that_it_has_not_drained(spark, folder):
+    table, seen = Table(folder / "a [b]"), []
+
+    def drain(*batches: int) -> None:
+        for batch in batches:
+            table.append(batch, spark.range(batch, batch + 1))
+        follow_table(table, "id long", lambda _, rows: seen.extend(rows.collect()), folder / "state")
+
+    drain()
+    drain(-5, 3, 19)
+    write_file(table.increments.folder(3), "stray.parquet", "would fail the stream if it were read")
+    drain(20, 99, 100)
+    drain(101, 110, 1000)
+    drain()
+    assert sorted(row.id for row in seen) == table.batches()
+
+
 def test_history_survives_a_stop_between_hub_and_dimension(spark, folder, odd_sources):
     def tables() -> FeedTables:
         return FeedTables(folder, feeds.CUSTOMERS, feeds.DIM_CUSTOMER)

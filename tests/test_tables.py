@@ -7,9 +7,11 @@ import pytest
 from martwright.operators import joins
 from martwright.operators.changes import change_feed
 from martwright.operators.constraints import SchemaDriftError
+from martwright.operators.merge import upsert_changes
 from martwright.sources import tables
+from martwright.sources.folders import Folder
 from martwright.sources.tables import ChangeTable, KeyedTable, Table, batch_at, clock_of
-from tests.support import bag
+from tests.support import bag, final_plan
 
 ROW = "k int, v string"
 
@@ -110,6 +112,36 @@ def test_a_large_table_is_narrowed_to_few_wanted_keys_only(spark, folder, monkey
     assert table.current(wanted=spark.range(4)).count() == 10
 
 
+def test_a_large_table_works_without_buckets_where_the_catalog_cannot_go(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    table = KeyedTable(folder / "a [b] c", ["id"])
+    for batch in range(2):
+        table.merge(batch, spark.range(batch + 2))
+    assert bag(table.current()) == bag(spark.range(3))
+
+
+def test_a_merge_into_a_large_table_shuffles_only_its_load(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    place = Folder(session, folder.path) / "a b%20c"
+
+    def changes(batch: int):
+        load = session.range(batch * 10, batch * 10 + 20).selectExpr("id", f"{batch} AS first")
+        stored = KeyedTable(place, ["id"]).current(wanted=load.select("id"))
+        return upsert_changes(stored, load.union(load), ["id"], order_by=["first"], fixed=["first"])
+
+    for batch in range(3):
+        KeyedTable(place, ["id"]).merge(batch, changes(batch))
+    plan = final_plan(changes(3))
+    assert plan.count("Bucketed: true") == plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("Range")
+    stored = KeyedTable(place, ["id"]).read()
+    assert bag(stored) == bag((key, max(key // 10 - 1, 0)) for key in range(40))
+    assert not session.catalog.listTables()
+
+
 def test_a_change_table_restores_every_state_across_compactions(frame, folder, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
     states = [{1: "a", 2: "a"}, {1: "b"}, {1: "b", 2: None}, {}, {3: "c"}]
