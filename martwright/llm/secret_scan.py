@@ -11,6 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,10 @@ from martwright.session import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
 
-# The shapes of credentials, by kind. Group 1 is the secret itself.
+# The shapes of credentials, by kind. The first group is the span, and the last the secret in it.
 PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-    r"([A-Za-z0-9+/_.=-]+)",
+    "assign": r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    r"([A-Za-z0-9+/_.=-]+))",
     "access": r"(AKIA[A-Z0-9]+)",
     "hex": r"([0-9a-f]{16,})",
     "vendor": r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k_live_|AIza)[\w-]{16,})",
@@ -37,20 +38,24 @@ PATTERNS = {
     "bearer": r"Bearer\x20([\w.~+/-]{20,}=*)",
     "url_password": r"://[\w.%-]+:([^\s:/@]{6,})@",
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END",
+    "opaque": r"([A-Za-z0-9+/_-]{32,}={0,2})",
 }
 MIN_LENGTHS = {"assign": 12, "access": 18}
 
 EXAMPLE_OWNERS = 3
 MIN_ENTROPY_BITS = 2.5
 
+# Random letters and digits change between capitals, small letters and digits at 6 places in 10.
+MIN_OPAQUE_CHANGES = 0.4
+
+_SAME_CLASS = re.compile(r"[A-Z]+|[a-z]+|[0-9]+")
 _PLACEHOLDER = re.compile(
     r"example|sample|dummy|change_?me|placeholder|your[_-]|redacted|x{6}|0123456789|abcdefgh", re.I
 )
 _CANDIDATES = (
-    "array<struct<start: long, rank: int, end: long, kind: string, secret_hash: string,"
-    " live_looking: boolean>>"
+    "array<struct<start: long, rank: int, end: long, kind: string, secret_start: long,"
+    " secret_hash: string, live_looking: boolean>>"
 )
-_PLACE = ("doc_id", "owner", "repository")
 
 
 class _Candidate(NamedTuple):
@@ -58,10 +63,25 @@ class _Candidate(NamedTuple):
     rank: int
     end: int
     kind: str
+    secret_start: int
     secret_hash: str
     live_looking: bool
 
 
+class _Columns(NamedTuple):
+    doc_id: str
+    owner: str
+    repository: str
+    text: str
+
+    def row_key(self) -> Column:
+        """Tells apart rows that differ in id or text, whatever is null or repeated."""
+        identity = F.struct(
+            column(self.doc_id).alias("id"), F.xxhash64(text_of(self.text)).alias("text")
+        )
+        return F.unhex(F.md5(F.to_json(identity))).alias("row_key")
+
+
 def find_secrets(
     docs: DataFrame,
     owner_column: str,
@@ -72,16 +92,16 @@ def find_secrets(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, its candidates by start and kind.
 
-    Besides its place, a span has ``secret_hash`` (SHA-256), ``n_repositories``, ``n_owners`` and a
-    ``verdict``: ``example`` if at least ``example_owners`` owners hold the secret, else ``live``
-    if it looks random, else ``placeholder``.
+    The span of an assignment includes its name; the secret runs from ``secret_start`` to the end.
+    A span also has ``secret_hash`` (SHA-256), ``n_repositories``, ``n_owners`` and a ``verdict``:
+    ``example`` if at least ``example_owners`` owners hold the secret, else ``live`` if it looks
+    random, else ``placeholder``. A long random string that no other kind covers is ``opaque``.
 
     A null or empty text has no spans, and a text of any length is searched whole. Null is one
     more owner or repository. Rows with null or repeated ids each get their own spans, and repeats
     don't raise a count. Other columns are ignored, and no rows give no rows.
     """
-    names = (id_column, owner_column, repository_column, text_column)
-    scanned = _scan(docs, *names)
+    scanned = _scan(docs, _Columns(id_column, owner_column, repository_column, text_column))
     spans = _judged_spans(scanned, example_owners)
     found = lookup(scanned.select("row_key", "doc_id"), spans, ["row_key"], "left")
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -95,15 +115,17 @@ def mask_live_secrets(
     text_column: str = "text",
     example_owners: int = EXAMPLE_OWNERS,
 ) -> DataFrame:
-    """The same rows and columns, with ``[KIND]`` for what `find_secrets` judges live.
+    """The same rows and columns, with ``[KIND]`` for each secret that `find_secrets` judges live.
 
-    Examples, placeholders and null texts stay as they are.
+    Examples, placeholders, the names in assignments and null texts stay as they are.
     """
-    names = (id_column, owner_column, repository_column, text_column)
-    live = _judged_spans(_scan(docs, *names), example_owners).select(
-        "row_key", F.filter("spans", lambda span: span["verdict"] == "live").alias("spans")
+    names = _Columns(id_column, owner_column, repository_column, text_column)
+    secrets = F.transform(
+        F.filter("spans", lambda span: span["verdict"] == "live"),
+        lambda span: span.withField("start", span["secret_start"]),
     )
-    rows = docs.select(_row_key(*names).alias("row_key"), F.struct("*").alias("row"))
+    live = _judged_spans(_scan(docs, names), example_owners).withColumn("spans", secrets)
+    rows = docs.select(names.row_key(), F.struct("*").alias("row"))
     rows = lookup(rows, live.where(F.size("spans") > 0), ["row_key"], "left")
     values = {name: F.col("row")[name] for name in docs.columns}
     values[text_column] = masked(F.make_valid_utf8(values[text_column]), F.col("spans"))
@@ -123,17 +145,13 @@ def ownership(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _row_key(*names: str) -> Column:
-    """Tells apart rows that differ in id or text, whatever is null or repeated."""
-    identity = F.md5(F.to_json(F.struct(column(names[0]).alias("id"))))
-    return F.unhex(F.md5(F.concat(identity, F.xxhash64(text_of(names[-1])).cast("string"))))
-
-
-def _scan(docs: DataFrame, *names: str) -> DataFrame:
+def _scan(docs: DataFrame, names: _Columns) -> DataFrame:
     scanned = docs.select(
-        _row_key(*names).alias("row_key"),
-        *(column(name).alias(alias) for name, alias in zip(names, _PLACE)),
-        per_chunk(_candidates, _CANDIDATES)(text_of(names[-1])).alias("candidates"),
+        names.row_key(),
+        column(names.doc_id).alias("doc_id"),
+        column(names.owner).alias("owner"),
+        column(names.repository).alias("repository"),
+        per_chunk(_candidates, _CANDIDATES)(text_of(names.text)).alias("candidates"),
     )
     return materialize(scanned, "secret-candidates")
 
@@ -147,7 +165,8 @@ def _judged_spans(scanned: DataFrame, example_owners: int) -> DataFrame:
         .otherwise("placeholder")
     )
     span = F.struct(
-        *("start", "rank", "end", "kind", "secret_hash", "n_repositories", "n_owners"),
+        *("start", "rank", "end", "kind", "secret_start", "secret_hash"),
+        *("n_repositories", "n_owners"),
         F.col("kind").isin(*BASE_KINDS).alias("base"),
         verdict.alias("verdict"),
     )
@@ -159,17 +178,36 @@ def _judged_spans(scanned: DataFrame, example_owners: int) -> DataFrame:
 def _candidates(texts: pa.Array) -> list[list[_Candidate]]:
     """Arrow picks out the texts with a match; only those are searched for its place."""
     found: list[list[_Candidate]] = [[] for _ in range(len(texts))]
-    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
+    for kind, pattern in PATTERNS.items():
         matching = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(matching).tolist():
-            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
-                if len(secret := match[1]) >= MIN_LENGTHS.get(kind, 0):
-                    digest = hashlib.sha256(secret.encode()).hexdigest()
-                    start, end = match.span(1)
-                    found[row].append(_Candidate(start, rank, end, kind, digest, _live(secret)))
+            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
+            if kind == "opaque":
+                matches = _unexplained(matches, found[row])
+            least = MIN_LENGTHS.get(kind, 0)
+            found[row] += [_candidate(kind, x) for x in matches if len(x.groups()[-1]) >= least]
     return found
 
 
+def _candidate(kind: str, match: re.Match) -> _Candidate:
+    (start, end), secret = match.span(1), match.groups()[-1]
+    rank, digest = list(PATTERNS).index(kind), hashlib.sha256(secret.encode()).hexdigest()
+    return _Candidate(start, rank, end, kind, end - len(secret), digest, _live(secret))
+
+
+def _unexplained(matches: Iterable[re.Match], known: list[_Candidate]) -> Iterator[re.Match]:
+    """The matches that overlap no known span, and are neither words, paths nor numbers."""
+    covered = np.zeros(max((span.end for span in known), default=0), bool)
+    for span in known:
+        covered[span.start : span.end] = True
+    for match in matches:
+        value = match[1]
+        mixed = value.lower() != value != value.upper() and any(map(str.isdigit, value))
+        restless = len(_SAME_CLASS.findall(value)) > MIN_OPAQUE_CHANGES * len(value)
+        if mixed and restless and not covered[match.start() : match.end()].any():
+            yield match
+
+
 def _live(secret: str) -> bool:
     shares = [count / len(secret) for count in Counter(secret).values()]
     entropy = -sum(share * math.log2(share) for share in shares)

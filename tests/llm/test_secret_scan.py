@@ -15,7 +15,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = {"assign": (assign, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in rules.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -63,6 +63,20 @@ def test_other_shapes_are_added_and_overlapping_spans_are_masked_once(spark):
     assert masked == "[VENDOR] db://me:[URL_PASSWORD]@host secret=[ASSIGN]"
 
 
+def test_a_random_string_without_a_name_is_masked_unless_many_owners_have_it(frame):
+    own, shared = LEAKED + TUTORIAL, TUTORIAL + LEAKED
+    harmless = "src/main/java/AbstractWidgetFactory2Impl_test " + "Z" * 40
+    files = frame(
+        FILES,
+        (0, "a", "app", f"use {own} or {shared} in {harmless}"),
+        *((n, owner, "app", shared) for n, owner in enumerate("bc", start=1)),
+    )
+    spans = find_secrets(files, "owner", "repository").where("doc_id = 0").first().spans
+    assert [(x.kind, x.verdict) for x in spans] == [("opaque", "live"), ("opaque", "example")]
+    masked = mask_live_secrets(files, "owner", "repository").where("doc_id = 0").first()
+    assert masked.text == f"use [OPAQUE] or {shared} in {harmless}"
+
+
 def test_odd_rows_each_get_their_spans_and_masks(spark):
     docs = odd_documents(spark, f"token={LEAKED}")
     found = find_secrets(docs, "source", "doc_id")
