@@ -15,5 +15,5 @@ UNION ALL SELECT 'analytics', 'food_dim_customer', count(*) FROM food_dim_custom
 UNION ALL SELECT 'analytics', 'food_dim_address', count(*) FROM food_dim_address
 UNION ALL SELECT 'analytics', 'food_dim_menu', count(*) FROM food_dim_menu
 UNION ALL SELECT 'analytics', 'food_dim_agent', count(*) FROM food_dim_agent
-UNION ALL SELECT 'analytics', 'food_dim_date', count(*) FROM food_dim_date
+UNION ALL SELECT 'analytics', 'food_dim_date', count(*) FROM calendar_days
 UNION ALL SELECT 'analytics', 'food_fact_incremental', count(*) FROM food_fact_incremental
