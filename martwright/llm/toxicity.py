@@ -82,10 +82,12 @@ def train_abuse_model(
     label_column: str = "toxic",
     known_terms: Sequence[str] = (),
     max_examples: int = MAX_EXAMPLES,
+    max_candidate_terms: int = MAX_CANDIDATE_TERMS,
 ) -> AbuseModel:
     """Learn terms to add to ``known_terms``, the innocent words near them, and the weights.
 
-    At most ``max_examples`` labelled documents, chosen by a hash of the id, are learned from. That
+    At most ``max_examples`` labelled documents, chosen by a hash of the id, are learned from, and
+    the lexicon is picked from the ``max_candidate_terms`` that most of the toxic ones hold. That
     bounds the one broadcast and what is collected. Null ids and labels are skipped. Repeats of an
     id or of a text count once, as toxic if any is. With no examples, only ``known_terms`` hit.
     """
@@ -98,7 +100,7 @@ def train_abuse_model(
     examples = texts.join(F.broadcast(chosen), "id").groupBy("text")
     examples = materialize(examples.agg(F.max("toxic").alias("toxic")), "toxicity-examples")
 
-    ambiguity = _learn_terms(examples)
+    ambiguity = _learn_terms(examples, max_candidate_terms)
     model = AbuseModel(sorted({*known_terms, *ambiguity}), ambiguity=ambiguity)
     find = per_chunk(
         lambda texts: model.hits(texts.to_pylist()),
@@ -152,7 +154,7 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": terms, **columns})
 
 
-def _learn_terms(examples: DataFrame) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, max_candidates: int) -> dict[str, float]:
     """The terms that explain the toxic texts, each with the share of its uses that are clean."""
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     uses = (
@@ -161,7 +163,7 @@ def _learn_terms(examples: DataFrame) -> dict[str, float]:
         .agg(*(F.sum(name).alias(name) for name in ("support", "abusive", "harmless")))
         .where(f"support >= {_MIN_SUPPORT} AND abusive * {clean} > harmless * {_MIN_LIFT * toxic}")
     )
-    best = uses.orderBy(F.desc("support"), "term").limit(MAX_CANDIDATE_TERMS)
+    best = uses.orderBy(F.desc("support"), "term").limit(max_candidates)
     candidates = dict(best.selectExpr("term", "harmless / (harmless + abusive)").collect())
 
     def tally(texts: pa.Array) -> list[list[tuple[str, int]]]:
