@@ -7,6 +7,8 @@ a stage does with nulls, empty texts and repeated rows is stated by the operator
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.queries import OWNERSHIP, RECIPE, abuse_model
 from martwright.llm.secret_scan import mask_live_secrets
 from martwright.llm.toxicity import drop_toxic
-from martwright.session import materialize
+from martwright.session import build_session, materialize
 from martwright.sources.archive import Archive
 
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the mix as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder to read")
+    parser.add_argument("--output", required=True, help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
