@@ -1,15 +1,16 @@
 """Grouping exact and near copies with Order MinHash, without ever listing pairs.
 
 1. Texts are sketched, and equal texts are reduced to one by an aggregate.
-2. Candidates share at least ``t`` sketches, so they still share one after each text gives up its
-   ``t - 1`` commonest. That takes shared boilerplate out without losing a candidate. Texts that
-   are connected through the remaining sketches form a neighbourhood.
-3. A neighbourhood is dealt into blocks of bounded size, and its most typical text joins each one.
-   A task verifies the candidates in a block by banded alignment and returns only spanning links.
-4. Texts that are now linked to the typical one need no comparison with each other, which settles
-   a flood of near copies in linear time. The others are compared, block by block, with their whole
-   neighbourhood. That is exact, and the only step whose cost can grow faster than the input.
-5. The classes are the connected components of all links.
+2. Texts that are connected through shared sketches form a group; see `candidate_groups`.
+3. A group is dealt into blocks of bounded size, and its most typical text joins each one. A task
+   verifies the candidates in a block by banded alignment and returns only spanning links. That
+   settles a small group, and a flood of near copies in linear time.
+4. A group of several blocks may keep *strays*, texts that aren't linked to the typical one. They
+   are compared with the rest of their group, block by block.
+5. That would copy the texts of a large group too often. So an exact bound first cuts it into the
+   groups in which a link can still be missing, and steps 3 and 4 run on these. It dissolves long
+   chains of candidates, and families that share only boilerplate.
+6. The classes are the connected components of all links. No size of block or group changes them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import column, per_chunk, text_of
+from martwright.llm.candidate_groups import shingle_groups, sketch_groups, within_reach
 from martwright.llm.components import connected_components
 from martwright.llm.order_minhash import Block, OrderMinHash, labelled_shingles
+from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup, narrow_to
 from martwright.session import materialize
 
@@ -30,8 +33,13 @@ BLOCK_BYTES = 4 * 2**20
 # A text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _TEXT_OVERHEAD_BYTES = 3 * 2**10
 
-# The first blocks are smaller, as only later ones pay for being small with copies of texts.
-_FIRST_BLOCK_SHARE = 1 / 8
+# Blocks that are compared only within are smaller, as the others pay for that with copies of texts.
+_LONE_BLOCK_SHARE = 1 / 8
+
+# A group is large if comparing across its blocks could ask each text more often than this.
+_MAX_ASKINGS = 4
+
+_FINDINGS = "stray boolean, length long, keys array<long>"
 
 
 def near_duplicate_classes(
@@ -98,34 +106,23 @@ def _copies(
     )
     exact = lookup(sketched.select("node", "digest"), originals.select("digest", "root"), ["digest"])
 
-    members = _neighbourhoods(originals.withColumnRenamed("root", "node"), scheme)
-    compared = _compare_within_blocks(texts, members, scheme, block_bytes * _FIRST_BLOCK_SHARE)
-    across = _compare_across_blocks(compared, scheme, block_bytes)
-    links = exact.select("node", "root").union(compared.select("node", "root")).union(across)
-    return connected_components(links)
-
-
-def _neighbourhoods(originals: DataFrame, scheme: OrderMinHash) -> DataFrame:
-    """The ``node``, ``weight``, ``typicality`` and ``hood`` of each text that has a candidate."""
-    entries = originals.select("node", F.explode("sketches").alias("sketch"), "weight")
-    buckets = entries.groupBy("sketch").agg(F.count("*").alias("n"), F.min("node").alias("least"))
-    shared = (
-        lookup(entries, buckets.where("n > 1"), ["sketch"])
-        .groupBy("node")
-        .agg(
-            F.max("weight").alias("weight"),
-            F.sum(F.log("n")).alias("typicality"),
-            F.sort_array(F.collect_list(F.struct("n", "least"))).alias("buckets"),
-        )
-        .where(F.size("buckets") >= scheme.least_agreement)
-    )
-    rarest = F.slice("buckets.least", 1, F.size("buckets") - scheme.least_agreement + 1)
-    shared = shared.withColumn("buckets", F.array_distinct(rarest))
-    shared = materialize(shared, "shared-sketches")
-    roots = connected_components(shared.select("node", F.explode("buckets")))
-    return shared.join(roots, "node", "left").select(
-        "node", "weight", "typicality", F.coalesce("root", "node").alias("hood")
-    )
+    members = sketch_groups(originals.withColumnRenamed("root", "node"), scheme)
+    first = _compare_within_blocks(texts, members, scheme, block_bytes)
+    crowded = first.where("text IS NOT NULL")
+    large = F.col("blocks") * _LONE_BLOCK_SHARE > _MAX_ASKINGS
+    links, undecided = [exact, first], [crowded.where(~large)]
+
+    unsettled = crowded.where(large & F.col("stray")).select("group").distinct()
+    if not unsettled.isEmpty():
+        members = shingle_groups(lookup(crowded, unsettled, ["group"]), scheme)
+        texts = crowded.where(large).select("node", "text")
+        second = _compare_within_blocks(texts, members, scheme, block_bytes)
+        links.append(second)
+        undecided.append(within_reach(second.where("text IS NOT NULL")))
+
+    members = union_all(x.select("group", "node", "root", "weight", "stray", "text") for x in undecided)
+    links.append(_compare_across_blocks(members, scheme, block_bytes))
+    return connected_components(union_all(part.select("node", "root") for part in links))
 
 
 def _block_of(count: str) -> Column:
@@ -136,60 +133,61 @@ def _every_block(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
+def _block_count(weight: Column, block_bytes: float) -> Column:
+    return F.least(F.ceil(F.sum(weight) / block_bytes), F.count(weight))
+
+
 def _compare_within_blocks(
-    texts: DataFrame, members: DataFrame, scheme: OrderMinHash, block_bytes: float
+    texts: DataFrame, members: DataFrame, scheme: OrderMinHash, block_bytes: int
 ) -> DataFrame:
-    """Each member's ``root`` within its block, and whether it is a ``stray``: not linked to the
-    typical text. The ``text`` is kept only where a neighbourhood has several blocks."""
-    hoods = members.groupBy("hood").agg(
-        F.ceil(F.sum("weight") / block_bytes).alias("blocks"),
+    """The members of groups with several roots, each with its new ``root`` and what
+    `shingle_groups` needs. ``text`` and ``keys`` are null where one block settled the group."""
+    groups = members.groupBy("group").agg(
+        _block_count(F.col("weight"), block_bytes * _LONE_BLOCK_SHARE).alias("blocks"),
         F.max_by("node", "typicality").alias("typical"),
-        F.count("*").alias("size"),
+        (F.min("root") < F.max("root")).alias("divided"),
     )
-    members = lookup(members.select("node", "hood"), hoods.where("size > 1"), ["hood"])
-    members = materialize(members.drop("size"), "neighbourhoods")
-    texts = narrow_to(texts, members.select("node")).distinct()
+    members = lookup(members, groups.where("divided"), ["group"])
+    members = materialize(members.drop("divided", "stray", "length"), "candidate-groups")
     blocks = F.when(F.col("node") == F.col("typical"), _every_block("blocks"))
     blocks = F.explode(blocks.otherwise(F.array(_block_of("blocks"))))
-    dealt = texts.join(members, "node").withColumn("block", blocks).groupBy("hood", "block")
-    schema = "hood long, node long, root long, stray boolean, text string"
-    compared = dealt.applyInArrow(lambda table: _link_all(scheme, table), schema)
-    return materialize(compared, "compared-texts")
-
-
-def _compare_across_blocks(compared: DataFrame, scheme: OrderMinHash, block_bytes: int) -> DataFrame:
-    """The links from strays to any text of their neighbourhood."""
-    texts = compared.where("text IS NOT NULL")
-    weight = (F.octet_length("text") + _TEXT_OVERHEAD_BYTES).cast("long")
-    hoods = texts.groupBy("hood").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), weight)) / block_bytes).alias("rows"),
-        F.ceil(F.sum(weight) / block_bytes).alias("columns"),
+    dealt = lookup(narrow_to(texts, members.select("node")), members, ["node"]).distinct()
+    schema = f"{dealt.schema.toNullable().toDDL()}, {_FINDINGS}"
+    dealt = dealt.withColumn("block", blocks).groupBy("group", "block")
+    return materialize(dealt.applyInArrow(lambda x: _link_all(scheme, x), schema), "compared-texts")
+
+
+def _compare_across_blocks(members: DataFrame, scheme: OrderMinHash, block_bytes: int) -> DataFrame:
+    """The links from strays to any text of their group."""
+    weight = F.col("weight")
+    groups = members.groupBy("group").agg(
+        _block_count(F.when(F.col("stray"), weight), block_bytes).alias("rows"),
+        _block_count(weight, block_bytes).alias("columns"),
     )
-    texts = lookup(texts, materialize(hoods.where("rows > 0"), "open-hoods"), ["hood"])
-    asking = texts.where("stray").withColumns({"row": _block_of("rows"), "asks": F.lit(True)})
+    members = lookup(members, materialize(groups.where("rows > 0"), "open-groups"), ["group"])
+    asking = members.where("stray").withColumns({"row": _block_of("rows"), "asks": F.lit(True)})
     asking = asking.withColumn("column", F.explode(_every_block("columns")))
-    asked = texts.withColumns({"column": _block_of("columns"), "asks": F.lit(False)})
+    asked = members.withColumns({"column": _block_of("columns"), "asks": F.lit(False)})
     asked = asked.withColumn("row", F.explode(_every_block("rows")))
-    tiles = asking.unionByName(asked).groupBy("hood", "row", "column")
-    return tiles.applyInArrow(lambda table: _link_strays(scheme, table), "node long, root long")
+    tiles = asking.unionByName(asked).groupBy("group", "row", "column")
+    links = tiles.applyInArrow(lambda table: _link_strays(scheme, table), "node long, root long")
+    return materialize(links, "stray-links")
 
 
 def _link_all(scheme: OrderMinHash, table: pa.Table) -> pa.Table:
-    nodes = table["node"].to_numpy()
-    block = Block(scheme, table["text"].combine_chunks(), nodes)
+    nodes, typical = table["node"].to_numpy(), table["typical"][0].as_py()
+    block = Block(scheme, table["text"].combine_chunks(), table["root"].to_numpy())
     for text in range(1, len(nodes)):
         block.link(text, np.arange(text))
-    typical = nodes == table["typical"].to_numpy()
-    needed = (table["blocks"].to_numpy() > 1) & (~typical | (table["block"].to_numpy() == 0))
-    return pa.table(
-        {
-            "hood": table["hood"],
-            "node": nodes,
-            "root": block.classes,
-            "stray": ~np.isin(block.classes, block.classes[typical]),
-            "text": table["text"].take(pa.array(np.arange(len(nodes)), mask=~needed)),
-        }
-    )
+    stray = ~np.isin(block.classes, block.classes[nodes == typical])
+    found = {name: table[name] for name in table.column_names if name != "block"}
+    found |= {"root": np.where(stray, block.classes, typical), "stray": stray, "length": block.lengths}
+    if table["blocks"][0].as_py() > 1:
+        found["keys"] = block.shingles_outside(nodes == typical)
+    else:
+        found["keys"] = pa.nulls(len(nodes), pa.list_(pa.int64()))
+        found["text"] = pa.nulls(len(nodes), table["text"].type)
+    return pa.table(found).filter((nodes != typical) | (table["block"].to_numpy() == 0))
 
 
 def _link_strays(scheme: OrderMinHash, table: pa.Table) -> pa.Table:

@@ -144,9 +144,10 @@ class Block:
         self._shingles = scheme.shingles(texts)
         labelled = [labelled_shingles(shingles) for shingles in self._shingles]
         self._sketches = np.array([scheme.sketch(shingles) for shingles in labelled])
-        self._lengths = np.array([len(shingles) for shingles in labelled])
-        self._offsets = offsets_of(self._lengths)
-        coded = pc.dictionary_encode(pa.array(np.concatenate(labelled)))
+        self.lengths = np.array([len(shingles) for shingles in labelled])
+        self._offsets = offsets_of(self.lengths)
+        self._labelled = np.concatenate(labelled).view(np.int64)
+        coded = pc.dictionary_encode(pa.array(self._labelled))
         self._codes, self._held = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
 
     def link(self, text: int, others: np.ndarray) -> None:
@@ -167,9 +168,17 @@ class Block:
             others, step = others[step:], step * 8
             others = others[self.classes[others] != self.classes[text]]
 
+    def shingles_outside(self, chosen: np.ndarray) -> pa.ListArray:
+        """Each text's `labelled_shingles` that are in none of the texts that ``chosen`` marks."""
+        held = np.zeros_like(self._held)
+        held[self._codes[np.repeat(chosen, self.lengths)]] = True
+        places = np.flatnonzero(~held[self._codes])
+        offsets = np.searchsorted(places, self._offsets)
+        return pa.ListArray.from_arrays(offsets, self._labelled[places])
+
     def _with_enough_overlap(self, text: int, others: np.ndarray) -> np.ndarray:
         """No alignment can match more shingles than two texts share in any order."""
-        own, lengths = self._codes[self._offsets[text] : self._offsets[text + 1]], self._lengths
+        own, lengths = self._codes[self._offsets[text] : self._offsets[text + 1]], self.lengths
         self._held[own] = True
         shared = self._held[self._codes[ranges(self._offsets[others], lengths[others])]]
         self._held[own] = False

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martwright.llm.candidate_groups import shingle_groups
 from martwright.llm.components import connected_components
 from martwright.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_classes
-from martwright.llm.order_minhash import OrderMinHash, align_within, labelled_shingles
+from martwright.llm.order_minhash import Block, OrderMinHash, align_within, labelled_shingles
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import bag
 
@@ -73,7 +74,7 @@ def test_sketches_notice_order_and_repetition():
         assert not scheme.similar(original, other)
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100_000])
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100_000, 20_000])
 def test_classes_equal_brute_force_however_small_the_blocks(spark, block_bytes):
     random, boilerplate = Random(0), prose(99, 60)
     texts = [edited(prose(seed % 12, 120), random.randint(0, 7), random) for seed in range(72)]
@@ -87,6 +88,22 @@ def test_classes_equal_brute_force_however_small_the_blocks(spark, block_bytes):
     assert dict(classes.collect()) == brute_force_classes(texts)
 
 
+@pytest.mark.parametrize("typical", [20, 302], ids=["one of them", "another text"])
+def test_texts_that_share_only_boilerplate_are_never_grouped_for_comparison(frame, typical):
+    scheme, boilerplate = OrderMinHash(), prose(99, 100)
+    texts = [f"{boilerplate} {n} {prose(1000 + n, 14 + n % 20)}" for n in range(300)]
+    texts += [f"{texts[0]} more", f"{texts[19]} more", prose(98, 100)]
+    nodes = np.arange(len(texts))
+    block = Block(scheme, pa.array(texts), nodes)
+    rows = zip(nodes, block.lengths, block.shingles_outside(nodes == typical).to_pylist())
+    members = frame("node long, length long, keys array<long>", *rows).selectExpr(
+        "*", "node AS root", "1 AS weight", "0 AS typicality", f"{typical}L AS typical"
+    )
+    groups = shingle_groups(members.withColumn("stray", members.node != typical), scheme)
+    expected = [(0, 0), (0, 300), (19, 19), (19, 301)]
+    assert bag(groups, "group", "node") == bag(expected)
+
+
 def test_odd_rows_are_classed_and_one_of_each_class_stays(spark):
     docs = odd_documents(spark)
     long_copy = docs.where("doc_id = 6").withColumn("doc_id", docs.doc_id - 9)
