@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions.parsing import null_if_token
-from martwright.functions.sql import Sql, computed_once, literal, quoted
+from martwright.functions.sql import Sql, computed_once, listed, literal, quoted
 from martwright.operators.frames import aggregate, columns_except, pick
 from martwright.session import kept, local_frame
 
@@ -28,6 +28,9 @@ FILE_URI = "_metadata.file_path AS file_uri"
 # A quote that is still open after this many lines is taken for a fault, and fails the load.
 MAX_RECORD_LINES = 1_000_000
 
+# No more lines than this are put in order by one task to find the records that span several.
+BLOCK_LINES = 200_000
+
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'{_OPEN_FIELD}"|(?!")[^,]*+'
 _ENDS_IN_QUOTES = literal(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
@@ -77,12 +80,12 @@ class CsvLines:
     Attributes:
         rows: Each ``csv_line`` with its ``file_uri``, a ``line_no`` that runs through all files,
             and ``spanning``: whether some line of its file ends inside quotes.
-        any_spanning: Whether there is such a file.
+        spanning_lines: The number of lines in all such files.
     """
 
     rows: DataFrame
     layout: CsvLayout
-    any_spanning: bool
+    spanning_lines: int
 
     def sound(self) -> DataFrame:
         """The fields of the lines that are a well-formed record each."""
@@ -93,17 +96,23 @@ class CsvLines:
         lines = self.rows.drop("file_uri", "line_no", "spanning")
         return lines.where(f"NOT {is_well_formed(self.layout)}")
 
-    def records(self) -> DataFrame:
-        """The fields and ``line_no`` of each record. A malformed one fails the job.
+    def record_texts(self) -> DataFrame:
+        """Each record, well-formed or not, as one ``csv_line`` with the ``line_no`` of its first.
 
         Records end in LF or CRLF, even mixed, and empty lines between them are skipped.
         """
         records = self.rows.where("NOT spanning")
-        if self.any_spanning:
-            records = records.unionByName(_joined(self.rows.where("spanning")))
+        if self.spanning_lines:
+            joined = _joined(self.rows.where("spanning"), self.spanning_lines > BLOCK_LINES)
+            records = records.unionByName(joined)
         others = columns_except(records, "csv_line", "spanning")
         text = r"if(endswith(csv_line, '\r'), left(csv_line, length(csv_line) - 1), csv_line)"
-        records = pick(records, others, computed_once(f"{text} AS csv_line")).where("csv_line <> ''")
+        return pick(records, others, computed_once(f"{text} AS csv_line")).where("csv_line <> ''")
+
+    def records(self) -> DataFrame:
+        """The fields and ``line_no`` of the `record_texts`. A malformed one fails the job."""
+        records = self.record_texts()
+        others = columns_except(records, "csv_line")
         split = pick(records, others, computed_once(f"{_raw_fields(self.layout)} AS _fields"))
         checked = split.where(_or_fail(_has_all_fields("_fields", self.layout)))
         return _named_fields(checked.drop("file_uri"), self.layout)
@@ -138,33 +147,71 @@ def open_lines(
         rows = placed.where("split_start > 0 OR line_id > first_id").selectExpr(
             "csv_line", "file_uri", "before + line_id - first_id AS line_no", "spanning"
         )
-        yield CsvLines(rows, layout, bool(spanning))
+        yield CsvLines(rows, layout, sum(x.lines for x in splits if x.file_uri in spanning))
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. This orders a file's lines in one task.
+def _joined(lines: DataFrame, in_blocks: bool) -> DataFrame:
+    """Join the lines of each record.
 
-    Whether a line ends inside quotes is known for both ways that it can start. If they agree, the
-    line settles the matter; if not, it either keeps or flips the state of the line before.
+    A block of lines is worked out for both ways that it can start, outside and inside quotes. So
+    all blocks of a file run in parallel, and one row per block then tells which way is true.
     """
-    in_file = "PARTITION BY file_uri ORDER BY line_no"
-    so_far = f"OVER ({in_file} ROWS UNBOUNDED PRECEDING)"
+    block = ["file_uri", "block"] if in_blocks else ["file_uri"]
     stays_open = f"""rlike(concat('"', csv_line), {_ENDS_IN_QUOTES})"""
-    settled = f"last(if(opens = stays, int(opens) + flips, NULL), true) {so_far}"
-    started = (
-        lines.selectExpr("*", f"{_OPENS_QUOTE} AS opens", f"{stays_open} AS stays")
-        .selectExpr("*", f"count_if(opens AND NOT stays) {so_far} AS flips")
-        .selectExpr("*", f"(zeroifnull({settled}) + flips) % 2 = 1 AS open")
-        .selectExpr("*", f"lag(open, 1, false) OVER ({in_file}) AS continues")
-        .selectExpr("*", f"max(if(continues, NULL, line_no)) {so_far} AS first_line")
-        .where(_or_fail(f"line_no - first_line < {MAX_RECORD_LINES}"))
-    )
+    effect = f"array(int({_OPENS_QUOTE}), int({stays_open})) AS effect"
+    states = _quote_states(lines.selectExpr("*", effect, f"line_no div {BLOCK_LINES} AS block"), block)
+    if in_blocks:
+        states = states.join(_block_entries(states), block)
+    else:
+        states = states.selectExpr("*", "0 AS entry", "bigint(NULL) AS begun_at")
+    started = states.selectExpr("*", "coalesce(record_starts[entry], begun_at) AS first_line")
+    started = started.where(_or_fail(f"line_no - first_line < {MAX_RECORD_LINES}"))
     text = r"array_join(sort_array(collect_list(struct(line_no, csv_line))).csv_line, '\n')"
     others = map(quoted, columns_except(lines, "csv_line", "line_no"))
     records = aggregate(started, [*others, "first_line"], f"{text} AS csv_line")
     return records.withColumnRenamed("first_line", "line_no")
 
 
+def _quote_states(steps: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Follow the state, 1 inside quotes and 0 outside, through each run of lines or of blocks.
+
+    A step's ``effect`` gives the state after it by that before. Added are the state ``before`` and
+    ``after`` it and the last of the ``record_starts``, each by the state in which the run begins.
+    A step either settles the state whatever it was, or keeps or flips it.
+    """
+    in_run = f"PARTITION BY {listed(run)} ORDER BY line_no"
+    so_far = f"OVER ({in_run} ROWS UNBOUNDED PRECEDING)"
+    settled = f"last(if(effect[0] = effect[1], effect[0] + flips, NULL), true) {so_far}"
+    after = _both_ways("int((coalesce(settled, {state}) + flips) % 2)")
+    starts = _both_ways(f"max(if(before[{{state}}] = 0, line_no, NULL)) {so_far}")
+    return (
+        steps.selectExpr("*", f"count_if(effect[0] > effect[1]) {so_far} AS flips")
+        .selectExpr("*", f"{settled} AS settled")
+        .selectExpr("*", f"{after} AS after")
+        .selectExpr("*", f"lag(after, 1, array(0, 1)) OVER ({in_run}) AS before")
+        .selectExpr("*", f"{starts} AS record_starts")
+    )
+
+
+def _both_ways(value: str) -> Sql:
+    return f"array({value.format(state=0)}, {value.format(state=1)})"
+
+
+def _block_entries(states: DataFrame) -> DataFrame:
+    """The state at each block's ``entry``, and where the last record before it has ``begun_at``."""
+    blocks = aggregate(
+        states,
+        ["file_uri", "block"],
+        "max(line_no) AS line_no",
+        "max_by(after, line_no) AS effect",
+        "max_by(record_starts, line_no) AS last_starts",
+    )
+    earlier = "PARTITION BY file_uri ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    begun_at = f"max(last_starts[before[0]]) OVER ({earlier}) AS begun_at"
+    entered = _quote_states(blocks, ["file_uri"])
+    return entered.selectExpr("file_uri", "block", "before[0] AS entry", begun_at)
+
+
 def _or_fail(is_sound: Sql) -> Sql:
     return f"assert_true({is_sound}, concat('malformed record in ', file_uri)) IS NULL"
 

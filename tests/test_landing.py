@@ -129,7 +129,10 @@ def small_splits(spark, folder) -> Folder:
 
 
 @pytest.mark.parametrize("signs", ['ab ,"', 'ab ,"\r\n'])
-def test_a_large_file_is_read_in_splits_with_the_same_rows_and_order(small_splits, signs):
+def test_a_large_file_is_read_by_many_tasks_with_the_same_rows(small_splits, monkeypatch, signs):
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 3)
+    # Adaptive execution would put so few rows into one task.
+    small_splits.spark.conf.set("spark.sql.adaptive.enabled", False)
     random, text = Random(0), io.StringIO()
     records = [(str(n), "".join(random.choices(signs, k=1 + n % 12))) for n in range(1000)]
     csv.writer(text).writerows([LAYOUT.fields, *records])
@@ -137,7 +140,8 @@ def test_a_large_file_is_read_in_splits_with_the_same_rows_and_order(small_split
     write_file(stage.folder, "delta/feed/x.csv", text.getvalue())
     land(stage, table, day(1))
     assert table.read().orderBy("row_no").select("a", "b").collect() == records
-    assert "\n" in signs or len(table.read().inputFiles()) > 4
+    assert len(table.read().inputFiles()) > 4
+    assert bag(stage.inventory(["feed"]), "record_count") == bag([(len(records),)])
 
 
 @pytest.mark.parametrize("header", ["", " ", "1,2", '"open'])
