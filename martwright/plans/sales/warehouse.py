@@ -98,6 +98,7 @@ class RawSales:
     def _record(self, batch: int, rows: DataFrame, action: str) -> None:
         changes = as_changes(rows.selectExpr(*_ROW_ID, *LAYOUT.fields), action)
         self.log.append(batch, changes.selectExpr("*", f"{utc_now()} AS loaded_at"))
+        self.log.compact_if_scattered()
 
     def _correction_batch(self) -> int:
         """The next number between the stream's last batch and its next one."""
@@ -156,6 +157,7 @@ class CleanSales:
 
             quarantine = partial(self.rejected.append, batch, rejected.hint("rebalance"))
             run_together(self.table.spark, [apply, quarantine])
+        self.rejected.compact_if_scattered()
 
     def delete(self, condition: Sql) -> None:
         """Remove the rows for which ``condition`` is true."""

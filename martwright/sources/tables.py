@@ -42,6 +42,9 @@ BATCH_PREFIX = "batch_id="
 
 _DESCRIPTION = "_batch.json"
 
+# Listing and opening a batch takes about as long as reading this much.
+_BATCH_COST_BYTES = 4 * 2**20
+
 
 def batch_at(clock: datetime) -> int:
     """The batch number of a run at ``clock``: its microseconds since 1970."""
@@ -170,6 +173,12 @@ class Table:
         if increments:
             self._commit(self.images, increments[-1], self._content().hint("rebalance"))
 
+    def compact_if_scattered(self) -> None:
+        """`compact` once opening the batches costs a reader more than their content does."""
+        _, increments = self._live_batches()
+        if len(increments) >= max(COMPACT_AFTER_BATCHES, self._live_bytes() / _BATCH_COST_BYTES):
+            self.compact()
+
     @cached_property
     def schema(self) -> StructType:
         """The table's columns, with their tags."""
@@ -230,6 +239,10 @@ class Table:
         image = self.images.batches[-1:]
         return image, [batch for batch in self.increments.batches if not image or batch > image[0]]
 
+    def _live_bytes(self) -> int:
+        parts = zip((self.images, self.increments), self._live_batches())
+        return sum(kind.description(batch)["bytes"] for kind, batches in parts for batch in batches)
+
     def _scan(self, image: Sequence[int], increments: Sequence[int]) -> DataFrame:
         parts = (self.images, image), (self.increments, increments)
         return union_all(kind.scan(batches, self.schema) for kind, batches in parts if batches)
@@ -295,10 +308,6 @@ class KeyedTable(Table):
         """Whether a read opens enough bytes to be worth extra steps that spare it a shuffle."""
         return self.exists() and self._live_bytes() >= LARGE_TABLE_BYTES
 
-    def _live_bytes(self) -> int:
-        parts = zip((self.images, self.increments), self._live_batches())
-        return sum(kind.description(batch)["bytes"] for kind, batches in parts for batch in batches)
-
     def _buckets(self) -> int:
         """The buckets of the newest image, and so of the increments after it."""
         return sum(self.images.description(batch)["buckets"] for batch in self.images.batches[-1:])

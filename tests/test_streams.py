@@ -16,6 +16,7 @@ from martwright.plans.sales.warehouse import (
     RawSales,
     SalesWarehouse,
 )
+from martwright.sources import tables
 from martwright.sources.archive import Archive, load_times
 from martwright.sources.replay import replay_into
 from martwright.sources.tables import Table
@@ -46,6 +47,21 @@ def test_files_flow_through_raw_to_clean_and_a_mistake_can_be_undone(spark, fram
     assert bag(clean.table.read()) == bag([(date(2025, 12, 6), None), (date(2025, 12, 7), 7)])
 
 
+def test_the_raw_table_is_compacted_as_it_ages_and_still_streams_every_change(
+    frame, folder, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
+    warehouse = SalesWarehouse(folder)
+    for number in (1, 2):
+        warehouse.raw.insert(frame(LAYOUT.schema, (f"2025-01-0{number}", "5")))
+    warehouse.raw.delete("date_text = '2025-01-01'")
+    warehouse.clean.follow(warehouse.raw.log, every=None)
+
+    assert len(warehouse.raw.log.images.batches) == 1
+    assert bag(SalesWarehouse(folder).raw.read()) == bag([("2025-01-02", "5")])
+    assert bag(warehouse.clean.read()) == bag([(date(2025, 1, 2), 5)])
+
+
 def test_streams_on_an_interval_keep_picking_up_files(spark, folder):
     drop, root = folder / "drop", folder / "sales"
     queries = SalesWarehouse(root).run(drop, every="100 milliseconds")
