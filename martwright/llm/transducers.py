@@ -35,7 +35,7 @@ _AT, _DOT = "|".join(AT_NAMES), "|".join(DOT_NAMES)
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _NUMBER_WORD = re.compile(rf"\b(?:{'|'.join(_NUMBER_WORDS)})\b")
 _NUMBER_FOLLOWS = re.compile(rf"\x20(?=[0-9]|{_NUMBER_WORD.pattern})")
-_DIGIT_LOOKALIKE = re.compile(r"[0-9][0-9OolI]*+(?![^\W_])")
+_DIGIT_LOOKALIKE = re.compile(r"[0-9][0-9OolI]*+(?P<other_letter>[^\W_])?")
 _LOOKALIKE_DIGITS = str.maketrans("OolI", "0011")
 _BRACKETED = re.compile(rf"[\[({{<_]\x20?(?:({_AT}|@)|{_DOT}|\.)\x20?[\])}}>_]\x20{{0,3}}")
 _SPACED_DOT = re.compile(rf"\x20(?:{_DOT}|\.)\x20(?=[a-z0-9])")
@@ -127,7 +127,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
 def lettered_digits(text: str) -> Iterator[Edit]:
     """Turn ``4O1l`` into ``4011``."""
     for match in _DIGIT_LOOKALIKE.finditer(text):
-        if not match[0].isdigit():
+        if not match["other_letter"] and not match[0].isdigit():
             yield *match.span(), match[0].translate(_LOOKALIKE_DIGITS)
 
 

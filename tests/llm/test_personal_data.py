@@ -92,6 +92,11 @@ def test_a_word_after_a_plain_number_is_not_read_as_its_last_digit():
     assert [span.value for span in identifiers("+1 (202) 555-0143 un ami")] == ["+1 (202) 555-0143"]
 
 
+@pytest.mark.parametrize("piece", ["1", "a", "+1 ", "a at "])
+def test_a_long_run_that_never_becomes_an_identifier_is_read_in_linear_time(piece):
+    assert identifiers(piece * (500_000 // len(piece)) + "x") == []
+
+
 def test_untouched_characters_map_to_themselves():
     source = "ﬁve [at] x​y"
     plain = Rewritten(source, DEOBFUSCATION)
