@@ -69,6 +69,9 @@ def assert_serves_other_sessions(spark, root: Path, source_dir: str, capsys) ->
     rows = assert_matches_sql(dashboard, expected_sql("food_stored_dashboard"), source_dir)
     assert all(f"{root}/analytics/" in file for file in dashboard.inputFiles())
     scans = re.findall(r"FileScan.*food_fact_incremental.*", final_plan(dashboard))
+    # A load that resolved no line leaves a batch without files, and so without partitions.
+    filled = {year.parent for year in root.glob("analytics/food_fact_incremental/*/*/order_year=*")}
+    scans = [scan for scan in scans if any(str(batch) in scan for batch in filled)]
     assert scans and all(re.search(r"PartitionFilters: \[[^]]*order_year#\d+ = ", x) for x in scans)
 
     assert bag(reader.table("food_orders_hub"), "count(*) = count(DISTINCT order_id)") == {(True,): 1}
