@@ -36,6 +36,7 @@ from martwright.sources.buckets import can_bucket, read_bucketed, write_bucketed
 from martwright.sources.folders import Folder, literal_path
 
 COMPACT_AFTER_BATCHES = 16
+ONE_TASK_BYTES = 8 * 2**20
 LARGE_TABLE_BYTES = 32 * 2**20
 BUCKET_BYTES = 128 * 2**20
 BATCH_PREFIX = "batch_id="
@@ -240,12 +241,17 @@ class Table:
         return image, [batch for batch in self.increments.batches if not image or batch > image[0]]
 
     def _live_bytes(self) -> int:
-        parts = zip((self.images, self.increments), self._live_batches())
+        return self._bytes(*self._live_batches())
+
+    def _bytes(self, image: Sequence[int], increments: Sequence[int]) -> int:
+        parts = (self.images, image), (self.increments, increments)
         return sum(kind.description(batch)["bytes"] for kind, batches in parts for batch in batches)
 
     def _scan(self, image: Sequence[int], increments: Sequence[int]) -> DataFrame:
+        """Few bytes come as one partition, which aggregates, windows and joins need not shuffle."""
         parts = (self.images, image), (self.increments, increments)
-        return union_all(kind.scan(batches, self.schema) for kind, batches in parts if batches)
+        rows = union_all(kind.scan(batches, self.schema) for kind, batches in parts if batches)
+        return rows.coalesce(1) if 0 < self._bytes(image, increments) < ONE_TASK_BYTES else rows
 
 
 class KeyedTable(Table):

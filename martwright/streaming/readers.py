@@ -59,11 +59,15 @@ def follow_table(
     """
     drained = checkpoint / "drained"
 
+    def take(batch: int, rows: DataFrame) -> None:
+        # Spark would shuffle a single split unless it is told that there is only one.
+        handle(batch, rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows)
+
     def start(interval: str | None) -> StreamingQuery:
         done = max(map(int, drained.names()), default=-1)
         unread = f"{literal_path(table.increments.root.path)}/{BATCH_PREFIX}{numbers_above(done)}"
         stream = table.spark.readStream.options(**_EVERY_FILE).schema(schema).parquet(unread)
-        return run_stream(stream, handle, checkpoint, interval)
+        return run_stream(stream, take, checkpoint, interval)
 
     newest, query = table.last_batch(), start(None)
     if newest is not None:

@@ -75,6 +75,7 @@ def test_one_order_from_1970_costs_the_fact_no_row(spark, tmp_path):
 
 
 def test_narrowed_bucketed_and_shuffled_tables_give_the_same_rows(spark, odd_sources, monkeypatch):
+    monkeypatch.setattr(tables, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", 2)
     monkeypatch.setattr(joins, "MAX_SUMMARY_ROWS", 0)

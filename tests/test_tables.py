@@ -120,6 +120,14 @@ def test_a_large_table_works_without_buckets_where_the_catalog_cannot_go(spark,
     assert bag(table.current()) == bag(spark.range(3))
 
 
+def test_a_small_table_is_read_without_a_shuffle(frame, folder):
+    table = KeyedTable(folder, ["id"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(2, "d"), (3, "e")]]):
+        table.merge(batch, frame("id int, name string", *rows))
+    assert bag(table.read()) == bag([(1, "a"), (2, "d"), (3, "e")])
+    assert "hashpartitioning" not in final_plan(table.read())
+
+
 def test_a_merge_into_a_large_table_shuffles_only_its_load(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
