@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.batches import use_small_batches
 from martwright.llm.decontamination import drop_contaminated
 from martwright.llm.mixing import mix_sources
 from martwright.llm.near_duplicates import drop_near_duplicates
@@ -24,21 +25,25 @@ from martwright.sources.archive import Archive
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from ``labels`` finds toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, abuse_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies. Null and empty texts are one such group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, Archive(spark, sf_dir).table("benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking secrets and count ``n_chars`` anew. All rows stay, null texts untouched."""
+    use_small_batches(spark)
     masked = mask_live_secrets(docs, **OWNERSHIP)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 

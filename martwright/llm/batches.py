@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,10 +18,20 @@ from martwright.functions.sql import quoted
 
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FAN_IN = 64
 _PART_SCHEMA = "part long, vector binary"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python two chunks at a time, unless it sets a size of its own.
+
+    By default a batch may have 64 MB, and an executor holds it several times outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, dots and all."""
     return F.col(quoted(name))
