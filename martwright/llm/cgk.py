@@ -8,6 +8,9 @@ at a small edit distance get embeddings at a small Hamming distance.
 One repetition is a walk and a few sampled steps of it, whose words make a bucket key. Items are
 grouped by length, and every window of a group's size is looked up under that group's repetitions.
 A collision is then verified by the exact edit distance.
+
+After a run of deleted or inserted words the walks seldom meet again. So every place that shares
+enough word pairs with an item is verified too, and no passage within the limit is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ _STEPS_PER_WORD = 1.6
 _SIZE_GROWTH = 1.25
 _TRIALS = 1000
 _WALKS_AT_ONCE = 2**15
+_GRAMS_AT_ONCE = 2**16
 _PAST_THE_END = 1
 
 
@@ -120,6 +124,18 @@ def nearest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
     return *divmod(int(row[end]), unit), end
 
 
+class _HashFilter:
+    """A set of hashes that also lets through up to one in 32 of all others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._table = np.zeros(2 ** (32 * len(hashes)).bit_length(), bool)
+        self._table[hashes & (len(self._table) - 1)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, false only if it isn't in the set."""
+        return self._table.take(hashes & (len(self._table) - 1))
+
+
 class _SizeGroup:
     """The buckets of the items that share a window size."""
 
@@ -130,8 +146,7 @@ class _SizeGroup:
         self.keys, self.items = keys[order], np.array(list(items), np.int32)[order % len(items)]
 
         pairs = np.concatenate([hash_windows(item, 2) for item in items.values()])
-        self.known_pairs = np.zeros(2 ** (32 * len(pairs)).bit_length(), bool)
-        self.known_pairs[pairs.view(np.int64) & (len(self.known_pairs) - 1)] = True
+        self.known_pairs = _HashFilter(pairs.view(np.int64))
         self.least_pairs = size - 1 - 2 * edits
 
     def collisions(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +155,7 @@ class _SizeGroup:
         An edit spoils at most two pairs of adjacent words. So a window with too few of the items'
         pairs provably starts no match, and needn't be embedded.
         """
-        known = offsets_of(self.known_pairs.take(pairs & (len(self.known_pairs) - 1)))
+        known = offsets_of(self.known_pairs.may_hold(pairs))
         known = known[self.size - 1 :] - known[: len(known) - self.size + 1]
         starts = np.flatnonzero(known >= self.least_pairs)
         windows, found = sliding_window_view(words, self.size), [np.zeros(0, np.int64)]
@@ -156,12 +171,61 @@ class _SizeGroup:
         return np.divmod(np.concatenate(found), 2**32)
 
 
+class _Anchors:
+    """For each item, grams of ``width`` words of which every match keeps at least one.
+
+    An edit spoils at most one of an item's disjoint grams, so one more than its edits suffice. The
+    rarest among the items are taken, which passes over wording that many of them share.
+    """
+
+    def __init__(self, items: dict[int, np.ndarray], width: int, edits: np.ndarray):
+        self.width, self.edits, self.items = width, edits, np.array(list(items))
+        grams = np.concatenate([hash_windows(x, width) for x in items.values()]).view(np.int64)
+        counts = np.array([len(item) - width + 1 for item in items.values()])
+        owner, places = owners(offsets_of(counts)), ranges(0, counts)
+        self.reach, self.least_grams = counts + 2 * edits, counts - width * edits
+        self.known_grams = _HashFilter(grams + owner)
+
+        _, kinds, repeats = np.unique(grams, return_inverse=True, return_counts=True)
+        disjoint = np.flatnonzero(places % width == 0)
+        ranked = disjoint[np.lexsort((repeats[kinds[disjoint]], owner[disjoint]))]
+        chosen = ranked[ranges(0, np.bincount(owner[ranked])) <= edits[owner[ranked]]]
+        chosen = chosen[np.argsort(grams[chosen])]
+        self.keys, self.owner, self.places = grams[chosen], owner[chosen], places[chosen]
+        self.known_keys = _HashFilter(self.keys)
+        self.reach_offsets = offsets_of(self.reach[self.owner])
+
+    def alignments(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where an item may match, to within its edits of the start, and that item.
+
+        An edit spoils at most ``width`` of all its grams. So an anchor with too few of them around
+        it provably lies in no match, and needn't be verified.
+        """
+        grams = hash_windows(words, self.width).view(np.int64)
+        met = np.flatnonzero(self.known_keys.may_hold(grams))
+        low, high = (np.searchsorted(self.keys, grams[met], side) for side in ("left", "right"))
+        work = np.cumsum(self.reach_offsets[high] - self.reach_offsets[low]) // _GRAMS_AT_ONCE
+        found = []
+        for batch in np.split(np.arange(len(met)), np.flatnonzero(np.diff(work)) + 1):
+            counts = high[batch] - low[batch]
+            anchors, places = ranges(low[batch], counts), np.repeat(met[batch], counts)
+            owner, starts = self.owner[anchors], places - self.places[anchors]
+            reach = self.reach[owner]
+            around = grams.take(ranges(starts - self.edits[owner], reach), mode="clip")
+            known = offsets_of(self.known_grams.may_hold(around + np.repeat(owner, reach)))
+            kept = np.diff(known[offsets_of(reach)]) >= self.least_grams[owner]
+            text_starts = offsets[np.searchsorted(offsets, places[kept], "right") - 1]
+            starts = np.maximum(starts[kept], text_starts)
+            found.append(np.unique(starts << 32 | self.items[owner[kept]]))
+        return np.divmod(np.concatenate(found), 2**32)
+
+
 class PassageIndex:
     """Finds ``items`` in texts, ignoring case, punctuation and spacing.
 
     An item of ``n`` words matches within ``n * max_edit_rate`` inserted, deleted or replaced
-    words. Unedited copies are always found, and those at the limit with about ``recall``. Items of
-    fewer than ``min_words`` words would occur by chance, and match nothing.
+    words. Every such copy is found, wherever its edits lie; ``recall`` and ``seed`` shape only the
+    buckets. Items of fewer than ``min_words`` words would occur by chance, and match nothing.
     """
 
     def __init__(
@@ -179,6 +243,13 @@ class PassageIndex:
             embedding = calibrate(size, self._lengths[longest], edits, recall, seed)
             group = _SizeGroup({x: self._items[x] for x in numbers}, size, edits, embedding)
             self._groups.append(group)
+        # Where the edits could spoil every pair, single words have to serve as anchors.
+        widths = np.where(self._lengths // 2 > self._edits, 2, 1)
+        self._anchors = [
+            _Anchors({x: self._items[x] for x in numbers}, width, self._edits[numbers])
+            for width in (1, 2)
+            if (numbers := [x for x in usable if widths[x] == width])
+        ]
 
     def search(self, texts: list[str]) -> list[list[Match]]:
         """For each text, its matches by item. Of equally near passages the first is given."""
@@ -197,13 +268,14 @@ class PassageIndex:
         return [sorted(matches.values()) for matches in best]
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text and item that collide, with the item-sized stretch where the window starts."""
+        """Each text and item to verify, with the item-sized stretch where the window starts."""
         overhang = max((group.size for group in self._groups), default=0)
         padded = np.append(hashes, np.full(overhang, _PAST_THE_END, np.uint64))
         pairs, row_of = hash_windows(padded, 2).view(np.int64), owners(offsets)
+        found = [group.collisions(padded, pairs) for group in self._groups]
+        found += [anchors.alignments(hashes, offsets) for anchors in self._anchors]
         candidates = set()
-        for group in self._groups:
-            starts, items = group.collisions(padded, pairs)
+        for starts, items in found:
             starts, items = starts[starts < len(hashes)], items[starts < len(hashes)]
             cells = (starts - offsets[row_of[starts]]) // self._lengths[items]
             candidates.update(zip(row_of[starts].tolist(), items.tolist(), cells.tolist()))

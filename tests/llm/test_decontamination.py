@@ -63,6 +63,49 @@ def test_copies_at_the_edit_limit_are_found_with_the_promised_recall_and_none_be
     assert found <= expected and len(found) >= 0.98 * len(expected) > 580
 
 
+@pytest.mark.parametrize("removed, added", [(1, 0), (0, 1), (1, 1)])
+def test_a_run_of_edits_at_the_limit_is_found_wherever_it_lies(removed, added):
+    items = [prose(length, length) for length in (5, 10, 15, 24, 30, 38, 48, 60)]
+    index = PassageIndex(items, max_edit_rate=0.2, recall=0.99, min_words=5, seed=0)
+    for number, words in enumerate(map(str.split, items)):
+        run = len(words) // 5
+        # The damage to these copies is made up for the test.
+        copies = [
+            words[:place] + ["other"] * (run * added) + words[place + run * removed :]
+            for place in range(len(words) - run * removed + 1)
+        ]
+        texts = [f"{prose(n, n % 3)} {' '.join(x)} {prose(n, n % 4)}" for n, x in enumerate(copies)]
+        for text, own in zip(texts, index.search(texts)):
+            distance = edit_distance(words, text.split(), anywhere=True)
+            assert (number, distance) in [(x.item, x.edit_distance) for x in own]
+
+
+@pytest.mark.parametrize("rate", [0, 0.2, 0.5])
+def test_a_search_equals_aligning_each_item_with_each_whole_text(rate):
+    random = np.random.default_rng(0)
+    items = [random.integers(4, size=length) for length in range(1, 17)]
+    texts = [random.integers(4, size=n % 50) for n in range(150)]
+    spelled = [" ".join(map(str, words)) for words in items + texts]
+    index = PassageIndex(spelled[: len(items)], rate, recall=0, min_words=1, seed=0)
+    for text, own in zip(texts, index.search(spelled[len(items) :])):
+        nearest = [(n, len(item), *nearest_passage(item, text)) for n, item in enumerate(items)]
+        assert own == [
+            (n, length, distance, 2 * start, 2 * end - 1)
+            for n, length, distance, start, end in nearest
+            if distance <= length * rate
+        ]
+
+
+def test_a_document_is_dropped_when_its_copy_lacks_a_clause(spark, frame):
+    words = prose(60, 60).split()
+    benchmark = frame(ITEMS, (1, " ".join(words)))
+    # The gaps in these copies are made up for the test; the last is one word over the limit.
+    copies = [words[:place] + words[place + 12 :] for place in range(49)] + [words[13:]]
+    docs = documents(spark, map(" ".join, copies)).coalesce(1)
+    assert bag(find_contamination(docs, benchmark), "doc_id") == bag(zip(range(49)))
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == bag(zip([49]))
+
+
 @pytest.mark.parametrize("max_block_bytes", [10**6, 150])
 def test_a_match_ignores_case_and_punctuation_but_never_spans_two_texts(spark, frame, max_block_bytes):
     first, second = prose(1, 20), prose(2, 30)
