@@ -42,9 +42,12 @@ class _Activations(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network that reads ids below ``inputs`` and predicts one of ``classes``."""
+    """The shape of a network that reads ids below ``inputs`` and predicts one of ``classes``.
 
-    inputs: int = 2048
+    Training sets ``inputs``: one for padding, one per subword seen, and one for all unseen.
+    """
+
+    inputs: int = 2
     classes: int = 32
     width: int = 8
     window: int = 16

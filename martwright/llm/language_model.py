@@ -137,12 +137,14 @@ def _id_counts(texts: DataFrame, size: int) -> np.ndarray:
 def _untrained(
     counts: np.ndarray, subwords: Subwords, network: Network, seed: int
 ) -> LanguageModel:
-    """The commonest ids get an input row each. Classes are slices of equal weight of the ids in
-    order of frequency, those that open a word apart from the others."""
+    """Padding and every id that was seen get an input row each; unseen ids share the last. Classes
+    are slices of equal weight of the ids in order of frequency, those that open a word apart from
+    the others."""
     weights = np.append(counts[: subwords.padding] + 0.01, 0.0)
     by_frequency = np.argsort(-weights[: subwords.padding], kind="stable")
+    inputs = int(np.count_nonzero(counts[: subwords.padding])) + 2
     input_rows = np.zeros(subwords.size, np.intp)
-    input_rows[by_frequency] = np.minimum(np.arange(len(by_frequency)) + 1, network.inputs - 1)
+    input_rows[by_frequency] = np.minimum(np.arange(len(by_frequency)) + 1, inputs - 1)
 
     order = by_frequency[np.argsort(subwords.opens_word[by_frequency], kind="stable")]
     before = (np.cumsum(weights[order]) - weights[order]) / weights.sum()
@@ -151,6 +153,6 @@ def _untrained(
     class_weights = np.bincount(classes, weights)
     log_shares = np.append(np.log(weights[:-1] / class_weights[classes[:-1]]), 0.0)
 
-    network = replace(network, classes=len(class_weights))
+    network = replace(network, inputs=inputs, classes=len(class_weights))
     parameters = network.initial(class_weights / weights.sum(), seed)
     return LanguageModel(network, parameters, input_rows, classes, log_shares, subwords.padding)

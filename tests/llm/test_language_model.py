@@ -79,6 +79,17 @@ def test_training_in_several_tasks_learns_word_order(spark, subwords):
     assert ordered < 2 and shuffled > 20
 
 
+def test_every_subword_seen_in_training_is_told_apart_as_context(spark, subwords):
+    seen = np.arange(0, subwords.end, 2, dtype=ID_TYPE)
+    encoded = local_frame(spark, [(seen.tobytes(),)], "ids binary").coalesce(1)
+    model = train_language_model(encoded, subwords)
+    rows = model.input_rows[[*seen, 1, subwords.padding]]
+    assert sorted(rows) == list(range(model.network.inputs))
+    texts = [np.array(ids, ID_TYPE).tobytes() for x in seen[-2:] for ids in ([x], [x, 0])]
+    one, after_one, other, after_other = model.score_batch(pa.array(texts))
+    assert after_one - one != pytest.approx(after_other - other)
+
+
 def test_the_baseline_matches_its_sql(spark):
     folder = data_folder("sf0.001")
     held_out = [n for n in range(10_000) if zlib.crc32(str(n).encode()) % 7 == 2]
