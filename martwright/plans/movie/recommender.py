@@ -13,6 +13,7 @@ it, which makes the work linear in users plus ratings.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -30,6 +31,7 @@ from martwright.session import local_frame, materialize, run_together
 RECOMMENDATIONS = 10
 THEMES = 8
 AFFINITY_DAMPING = 3
+CANDIDATES_PER_TASK = 1_000_000
 
 _WHOLE_CATALOG = -1
 _PAGE_PLACES = 16
@@ -131,14 +133,30 @@ def _charts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _tasks_for(ratings: DataFrame, n: int) -> int:
+    """Enough tasks that each weighs about `CANDIDATES_PER_TASK` movies at most.
+
+    Spark sizes tasks by the bytes that they read, which says little about the candidates that a
+    user's few rows unfold into.
+    """
+    rows, users = ratings.selectExpr("count(*)", "approx_count_distinct(user_id)").first()
+    # A rating rules out one movie, and has two charts read one place deeper.
+    candidates = 3 * rows + users * n * (THEMES + 1)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(candidates / CANDIDATES_PER_TASK), cores)
+
+
 def recommend(
     tastes: Tastes, ratings: DataFrame, movies: DataFrame, n: int = RECOMMENDATIONS
 ) -> DataFrame:
     """For every user in ``ratings``, the ``n`` best movies of those they have no row for."""
     catalog = materialize(tastes.catalog(movies), "catalog")
-    seen = ratings.where("user_id IS NOT NULL").selectExpr(*PAIR).distinct()
+    tasks = _tasks_for(ratings, n)
+    rated = ratings.where("user_id IS NOT NULL").selectExpr(*PAIR)
+    seen = rated.repartition(tasks, *PAIR).distinct()
 
     charted = _on_its_charts(lookup(seen, tastes.themes, ["movie_id"], "left"))
+    charted = charted.repartition(tasks, "user_id", "chart")
     readings = (
         aggregate(charted, ["user_id", "chart"], f"count(movie_id) + {n - 1} AS deepest")
         .join(tastes.affinities().withColumnRenamed("theme", "chart"), ["user_id", "chart"], "left")
@@ -147,17 +165,19 @@ def recommend(
     )
     pages = _charts(catalog).selectExpr("*", f"position DIV {_PAGE_PLACES} AS page")
     offers = lookup(readings, pages, ["chart", "page"]).where("position <= deepest")
-    candidates = aggregate(offers, PAIR, "max(movie_bias + zeroifnull(affinity)) AS appeal")
+    offers = offers.selectExpr(*PAIR, "movie_bias + zeroifnull(affinity) AS appeal")
 
-    # Spark turns a filter on this rank into a per-task limit ahead of the shuffle.
+    # A row without appeal rules its movie out, so one shuffle serves to merge, exclude and rank.
+    by_user = offers.unionByName(seen, allowMissingColumns=True).repartition(tasks, "user_id")
+    candidates = aggregate(by_user, PAIR, "max(appeal) AS appeal", "any(appeal IS NULL) AS seen")
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY appeal DESC, {TIE_LANE}, movie_id)"
     best = (
-        candidates.join(seen, PAIR, "left_anti")
-        .selectExpr("*", f"{place} AS place")
+        candidates.where("NOT seen")
+        .selectExpr(*PAIR, "appeal", f"{place} AS place")
         .where(f"place <= {n}")
-        .join(tastes.biases.users, "user_id", "left")
+        .join(tastes.biases.users.hint("merge"), "user_id", "left")
     )
     predicted = on_scale(f"{literal(tastes.biases.mean)} + zeroifnull(user_bias) + appeal")
-    return lookup(best, catalog, ["movie_id"]).selectExpr(
+    return lookup(best, catalog.hint("shuffle_hash"), ["movie_id"]).selectExpr(
         "user_id", "place", "movie_id", "movie_title", f"{predicted} AS predicted_rating"
     )

@@ -1,5 +1,6 @@
 """Queries whose values are estimates: against exact answers, brute force or held-out data."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
@@ -16,7 +17,7 @@ from martwright.plans.hotel import queries as hotel
 from martwright.plans.movie import biases, models, recommender
 from martwright.plans.movie import queries as movie
 from martwright.sources.archive import Archive, load_times, one_load
-from tests.support import bag, data_folder, run_sql
+from tests.support import bag, data_folder, final_plan, run_sql
 
 
 def table(sql: str, source_dir: str) -> pd.DataFrame:
@@ -153,6 +154,21 @@ def test_recommendations_are_the_best_of_all_unrated_movies(spark, odd_sources):
     assert bag(recommended, "user_id", "place", "movie_id") == bag(expected)
 
 
+def test_more_candidates_are_ranked_by_more_tasks_with_the_same_result(
+    spark, odd_sources, monkeypatch
+):
+    staging = models.Staging(Archive(spark, odd_sources))
+    ratings, movies = staging.ratings(), models.dim_movies(staging)
+    tastes = recommender.Tastes.fit(ratings, models.fact_scores(staging))
+    expected = bag(recommender.recommend(tastes, ratings, movies), "user_id", "place", "movie_id")
+
+    monkeypatch.setattr(recommender, "CANDIDATES_PER_TASK", ratings.count() // 10)
+    spread = recommender.recommend(tastes, ratings, movies).select("user_id", "place", "movie_id")
+    tasks = re.findall(r"hashpartitioning\(user_id#\w+, (\d+)\), REPARTITION", final_plan(spread))
+    assert tasks and min(map(int, tasks)) >= 30
+    assert bag(spread) == expected
+
+
 def test_users_go_on_to_rate_their_liked_themes_above_expectation(spark):
     staging = models.Staging(Archive(spark, data_folder("sf0.1")))
     *_, before_last, last = load_times(staging.ratings())
