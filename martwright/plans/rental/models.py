@@ -146,8 +146,8 @@ class Snapshot:
         """One row per key that the wide table shows, found from ids without building that table."""
         rows = silver[BOOKING.name]
         for entity in self.path[1:]:
-            named = rows.selectExpr(entity.key).distinct()
-            rows = lookup(silver[entity.name], named, [entity.key], "left_semi")
+            named = rows.selectExpr(entity.key).distinct().hint("merge")
+            rows = lookup(silver[entity.name], named, [entity.key])
         return rows.selectExpr(self.key, *self.attributes, f"created_at AS {self.source_time}")
 
 
@@ -172,8 +172,12 @@ def source_tables(sources: Archive) -> list[DataFrame]:
 
 
 def wide(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Every silver booking with its listing and that listing's host, where they are known."""
-    return wide_table(silver[BOOKING.name], silver, WIDE_EXTENSIONS)
+    """Every silver booking with its listing and that listing's host, where they are known.
+
+    Listings and hosts grow with the bookings, so they are shuffled however well they compress.
+    """
+    tables = {step.table: silver[step.table].hint("merge") for step in WIDE_EXTENSIONS}
+    return wide_table(silver[BOOKING.name], tables, WIDE_EXTENSIONS)
 
 
 def fact(wide_rows: DataFrame) -> DataFrame:

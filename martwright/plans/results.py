@@ -8,8 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.sql import literal
-from martwright.operators.frames import aggregate, union_all
-from martwright.session import local_frame
+from martwright.operators.frames import union_all
 from martwright.sources.folders import Folder
 from martwright.sources.tables import Table
 
@@ -36,11 +35,10 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         for layer, by_name in warehouse.layers().items()
         for name, table in by_name.items()
     ]
-    ones = [
-        rows.selectExpr(f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "1 AS n")
+    # Counted after the union, all tables would share a stage whose every task reports on them all.
+    return union_all(
+        rows.selectExpr(
+            f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "count(*) AS row_count"
+        )
         for layer, name, rows in tables
-    ]
-    zeros = [(layer, name, 0) for layer, name, _ in tables]
-    even_if_empty = local_frame(warehouse.spark, zeros, "layer string, table_name string, n int")
-    counted = union_all([*ones, even_if_empty])
-    return aggregate(counted, ["layer", "table_name"], "sum(n) AS row_count")
+    )

@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide how the reports scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from martwright.plans.food import queries as food
 from martwright.plans.hotel import queries as hotel
 from martwright.plans.movie import queries as movie
+from martwright.plans.rental import models as rental_models
 from martwright.plans.rental import queries as rental
-from tests.support import data_folder
+from martwright.plans.results import row_counts
+from martwright.sources.archive import Archive
+from tests.support import bag, data_folder, final_plan
 
 
 @pytest.fixture
@@ -69,3 +73,18 @@ def test_rankings_keep_each_tasks_best_rows_instead_of_sorting(plan_of, query):
 @pytest.mark.parametrize("query", [hotel.bronze_audit, hotel.booking_mix, food.approximate_kpis])
 def test_several_breakdowns_share_one_scan(plan_of, query):
     assert plan_of(query).count("FileScan") == 1
+
+
+def test_listings_and_hosts_are_never_sent_through_the_application(spark, odd_sources):
+    sources = Archive(spark, odd_sources)
+    silver = {each.name: each.silver(each.staged(sources)) for each in rental_models.ENTITIES}
+    assert "Broadcast" not in final_plan(rental_models.wide(silver))
+    assert "Broadcast" not in final_plan(rental_models.DIM_HOSTS.visible(silver))
+
+
+def test_each_table_is_counted_before_the_tables_are_united(spark):
+    layers = {"gold": {"full": spark.range(5), "empty": spark.range(5).where("id < 0")}}
+    counts = row_counts(SimpleNamespace(spark=spark, layers=lambda: layers))
+    above, _ = final_plan(counts).split("Union", 1)
+    assert "Aggregate" not in above
+    assert bag(counts) == bag([("gold", "full", 5), ("gold", "empty", 0)])

@@ -128,6 +128,16 @@ def test_a_small_table_is_read_without_a_shuffle(frame, folder):
     assert "hashpartitioning" not in final_plan(table.read())
 
 
+def test_the_keys_of_large_changes_are_not_broadcast_to_read_a_table(spark, folder):
+    table = KeyedTable(folder, ["id"])
+    table.merge(1, spark.range(10).selectExpr("id", "'old' AS v"))
+    table.merge(2, spark.range(5, 40_000).selectExpr("id", "sha2(string(id), 256) AS v"))
+    table.merge(3, spark.range(4, 8).selectExpr("id", "'new' AS v"))
+    kinds = table.read().selectExpr("if(length(v) = 3, v, 'hash') AS v").groupBy("v").count()
+    assert "Broadcast" not in final_plan(kinds)
+    assert bag(kinds) == bag([("old", 4), ("new", 4), ("hash", 39_992)])
+
+
 def test_a_merge_into_a_large_table_shuffles_only_its_load(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
