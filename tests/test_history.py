@@ -10,7 +10,7 @@ from martwright.operators.history import (
     snapshot_changes,
 )
 from martwright.sources.tables import KeyedTable
-from tests.support import bag, day
+from tests.support import bag, day, final_plan
 
 IMAGE = "k int, v string, eff_start_ts timestamp_ntz"
 
@@ -116,3 +116,12 @@ def test_each_fault_of_a_damaged_dimension_is_counted(frame):
     assert report() == (0, 0, 0, 0, 0, 0, 0, True)
     assert report(*sound) == (1, 2, 1, 0, 0, 0, 0, True)
     assert report(*sound, *gap, *two_open, *none_open) == (4, 7, 4, 2, 1, 1, 3, False)
+
+
+def test_each_integrity_check_is_counted_before_the_checks_are_united(dimension):
+    versions = dimension({1: "a", 2: "a"}, {1: "b"}).read()
+    keyed = versions.selectExpr("*", "xxhash64(k, eff_start_ts) AS hk")
+    report = history_integrity(keyed, "k", "hk")
+    _, checks = final_plan(report).split("Union", 1)
+    assert checks.count("HashAggregate(keys=[], functions=[count(1)]") == 7
+    assert bag(report) == bag([(2, 3, 2, 0, 0, 0, 0, True)])
