@@ -3,7 +3,9 @@
 import csv
 import io
 import os
+from contextlib import suppress
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -101,6 +103,24 @@ def test_malformed_lines_are_set_aside_or_abort_a_strict_load(stage, table, fold
     assert set_aside == bag((line, "delta/feed/x.csv") for line in broken)
 
 
+def test_lines_of_quoted_fields_are_cut_without_a_regex(frame, monkeypatch):
+    monkeypatch.setattr(csv_files, "_FIELD", "(?!)")
+    lines = frame("csv_line string", ('"1, 2","é"',), ('"",","',))
+    assert bag(csv_files.well_formed(lines, LAYOUT)) == bag([("1, 2", "é"), (None, ",")])
+
+
+def test_every_short_line_is_cut_as_a_strict_parser_cuts_it(frame):
+    texts = ["".join(signs) for size in range(1, 10) for signs in product('",x', repeat=size)]
+    expected = []
+    for text in texts:
+        with suppress(csv.Error):
+            [fields] = csv.reader([text], strict=True)
+            if len(fields) == 2:
+                expected.append((text, *(field or None for field in fields)))
+    lines = frame("text string, csv_line string", *zip(texts, texts))
+    assert bag(csv_files.well_formed(lines, LAYOUT)) == bag(expected)
+
+
 def test_a_replayed_file_round_trips_any_text(frame, stage, table):
     values = ['"', '""', ",", " x ", "\\", '\\"', "a\r\nb", "\r", "\n", "\0", "#", "﻿é", None]
     rows = [(day(1), "../a b+c%41.csv.gz", value, value) for value in values]
