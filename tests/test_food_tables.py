@@ -14,7 +14,7 @@ from martwright.sources.archive import Archive
 from martwright.sources.landing import land_records, new_files
 from martwright.sources.stage import Stage
 from martwright.sources.tables import Table
-from tests.support import bag, data_folder, day, write_file
+from tests.support import bag, data_folder, day, final_plan, write_file
 
 
 @pytest.fixture
@@ -68,6 +68,14 @@ def test_locations_are_enriched_and_keep_their_lineage_until_they_change(folder)
     assert violations == {("modifieddate", "unreadable", "soon"): 2}
 
 
+def test_a_load_with_few_checked_fields_is_screened_without_being_cached(archive):
+    landed = feeds.ORDER_LINES.landed(archive)
+    with feeds.ORDER_LINES.screened(landed) as (accepted, rejected):
+        assert "InMemoryRelation" not in final_plan(accepted) + final_plan(rejected)
+        taken, refused = bag(accepted, "row_no"), bag(rejected, "row_no")
+    assert taken and refused and taken + refused == bag(landed, "row_no")
+
+
 def test_files_can_follow_a_backfill(archive, folder):
     stage, tables = Stage(folder / "stage"), FeedTables(folder / "food", feeds.ORDER_LINES)
     tables.backfill(archive)

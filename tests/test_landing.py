@@ -18,7 +18,7 @@ from martwright.sources.landing import MalformedLoadError, new_files
 from martwright.sources.replay import FileReplay
 from martwright.sources.stage import Stage
 from martwright.sources.tables import Table, batch_at
-from tests.support import bag, day, write_file
+from tests.support import bag, day, final_plan, write_file
 
 LAYOUT = CsvLayout(["a", "b"], null_tokens=["", "NULL"])
 
@@ -131,6 +131,31 @@ def test_a_replayed_file_round_trips_any_text(frame, stage, table):
     assert bag(table.read(), "ingested_at", "src_file", "a", "b") == bag(rows)
 
 
+def test_a_small_file_is_staged_in_one_part_and_landed_without_a_shuffle(spark, folder, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    place = Folder(session, folder.path)
+    stage, table = Stage(place / "stage"), Table(place / "table")
+    arrival = "TIMESTAMP_NTZ'2025-01-01' AS loaded_at", "'x.csv' AS src_file"
+    records = session.range(100).selectExpr(*arrival, "string(id) AS a", "'b' AS b")
+    replay = FileReplay(stage)
+    replay.add_records("feed", records, LAYOUT.fields)
+    clock = replay.deliver_all()
+    [file] = stage.files("feed")["feed"]
+
+    seen = []
+
+    def append(batch, rows, note):
+        seen.append((final_plan(rows), bag(rows, "a", "b")))
+
+    monkeypatch.setattr(table, "append", append)
+    landing.land_records(table, [file], LAYOUT, clock)
+    [(plan, landed)] = seen
+    assert "hashpartitioning" not in plan
+    assert landed == bag(records, "a", "b")
+
+
 @pytest.mark.parametrize("header_end, record_end", [("\r\n", "\r\n"), ("\n", "\r\n"), ("\r\n", "\n")])
 def test_line_breaks_in_values_survive_any_line_endings(stage, table, header_end, record_end):
     records = ['"x\r\ny",ok', "", '"x\n\ny","\r"', "last,ok"]

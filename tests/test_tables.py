@@ -112,6 +112,38 @@ def test_a_large_table_is_narrowed_to_few_wanted_keys_only(spark, folder, monkey
     assert table.current(wanted=spark.range(4)).count() == 10
 
 
+@pytest.mark.parametrize("column, ids", [("id", [0, 1, 2]), ("parent", [0, 1, 2, 3, 4, 5])])
+def test_a_selective_read_is_narrowed_without_a_broadcast(spark, folder, monkeypatch, column, ids):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    table = KeyedTable(folder, ["id"])
+    for batch, size in enumerate([20, 2]):
+        table.merge(batch, spark.range(size).selectExpr("id", "id div 2 AS parent", f"{batch} AS v"))
+    rows = table.current(spark.range(9).selectExpr(f"id % 3 AS {column}"), selective=True)
+    assert "Broadcast" not in final_plan(rows)
+    assert bag(rows, "id", "v") == bag((key, int(key < 2)) for key in ids)
+
+
+def test_a_large_table_gets_buckets_only_once_it_can_fill_them(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 1_000)
+    table = KeyedTable(folder, ["id"])
+    table.merge(1, spark.range(500).coalesce(1))
+    assert table.is_large() and len(table.read().inputFiles()) == 1
+    table.merge(2, spark.range(5_000))
+    assert "Bucketed: true" in final_plan(table.read().groupBy("id").count())
+    assert bag(table.current()) == bag(spark.range(5_000))
+
+
+def test_rows_are_sorted_at_most_once_to_find_the_newest(frame, folder, monkeypatch):
+    monkeypatch.setattr(tables, "ONE_TASK_BYTES", 0)
+    table = KeyedTable(folder, ["k"])
+    table.merge(1, frame(ROW, (1, "a"), (2, "a")))
+    assert "Sort [" not in final_plan(table.current())
+    table.merge(2, frame(ROW, (2, None), (3, "b")))
+    assert final_plan(table.current()).count("Sort [") == 1
+    assert bag(table.current()) == bag([(1, "a"), (2, None), (3, "b")])
+
+
 def test_a_large_table_works_without_buckets_where_the_catalog_cannot_go(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     table = KeyedTable(folder / "a [b] c", ["id"])
